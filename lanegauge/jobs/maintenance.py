@@ -1,0 +1,141 @@
+"""Keeping stored extracts and rates right: publishing, correcting, merging and salvaging."""
+
+import logging
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lanegauge.cluster import materialize
+from lanegauge.operators.audits import month_totals
+from lanegauge.operators.checks import typed_rows, validate, with_problems
+from lanegauge.operators.lanes import distinct_months, lane_months
+from lanegauge.rules import IndexRules, IngestRules
+from lanegauge.sources.extracts import ExtractStore, read_extracts
+from lanegauge.sources.files import gathered, read_if_present, replace_partitions
+from lanegauge.sources.landing import Landing
+
+log = logging.getLogger(__name__)
+
+_RATE_KEYS = ["month_key", "lane"]
+_RATE_VALUES = ["row_count", "trips", "rate"]
+_RATE_SCHEMA = "lane string, row_count bigint, trips bigint, rate double, month_key bigint"
+
+
+def sync_extracts(
+    shipments: DataFrame, published: ExtractStore, listed: Collection[int] = ()
+) -> list[int]:
+    """Copy the months that a published store neither holds nor has ``listed``, and return them."""
+    new = sorted(set(distinct_months(shipments)) - {*published.months(), *listed})
+    if new:
+        published.write(shipments.where(F.col("month_key").isin(new)))
+    log.info("Published %d new month(s): %s", len(new), new)
+    return new
+
+
+def publish_folder(
+    spark: SparkSession, source_dir: str, published_dir: str, listed: Collection[int] = ()
+) -> DataFrame:
+    """:func:`sync_extracts` between folders. Returns the new months' totals as read back."""
+    published = ExtractStore(spark, published_dir)
+    new = sync_extracts(read_extracts(spark, source_dir), published, listed)
+    return month_totals(published.read(new))
+
+
+def reload_months(
+    landing: Landing, store: ExtractStore, rules: IngestRules = IngestRules()
+) -> DataFrame:
+    """Replace each stored month that was downloaded again, if its file passes every check.
+
+    Returns every stored month with its ``action`` and its rows and pesos before and after.
+    """
+
+    def figures(shipments: DataFrame, when: str) -> DataFrame:
+        sums = month_totals(shipments).select("month_key", "row_count", "paid")
+        return sums.toDF("month_key", f"rows_{when}", f"paid_{when}")
+
+    before = materialize(figures(store.read(), "before"))
+    again = landing.only(F.col("month_key").isin(distinct_months(before)))
+    corrected, refused = _sort_out(again, rules)
+    if corrected:
+        store.write(_typed_files(landing, corrected.values()))
+
+    month = F.col("month_key")
+    action = F.when(month.isin(*corrected), "replaced").when(month.isin(refused), "refused")
+    after = materialize(figures(store.read(corrected), "after"))
+    return before.join(after, "month_key", "left").select(
+        "month_key",
+        action.otherwise("untouched").alias("action"),
+        "rows_before",
+        F.coalesce("rows_after", "rows_before").alias("rows_after"),
+        "paid_before",
+        F.coalesce("paid_after", "paid_before").alias("paid_after"),
+    )
+
+
+def write_rate_table(cells: DataFrame, table_dir: str) -> None:
+    """Store lane-month rates by month, replacing the months that ``cells`` has."""
+    rows = gathered(cells.select(*_RATE_KEYS, *_RATE_VALUES), "month_key")
+    replace_partitions(rows, table_dir, ["month_key"])
+
+
+def read_rate_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored lane-month rates, without the markers of deleted rows."""
+    return read_if_present(spark, table_dir, _RATE_SCHEMA).where(F.isnotnull("row_count"))
+
+
+def merge_rates(
+    landing: Landing,
+    table_dir: str,
+    ingest_rules: IngestRules = IngestRules(),
+    index_rules: IndexRules = IndexRules(),
+) -> DataFrame:
+    """Let each valid file supply its month of the rate table anew, and rewrite only those months.
+
+    A deleted lane stays behind as a marker with null values, so that even a month that loses all
+    its lanes has rows to be replaced with. Returns every lane-month with its ``action``.
+    """
+    spark = landing.files.sparkSession
+    supplied, _ = _sort_out(landing, ingest_rules)
+    is_supplied = F.col("month_key").isin(*supplied)
+    fresh = lane_months(_typed_files(landing, supplied.values()), index_rules)
+    stored = read_if_present(spark, table_dir, _RATE_SCHEMA).where(is_supplied)
+
+    existed = F.col("existed")
+    action = F.when(F.isnull("row_count"), F.when(existed, "deleted")).when(existed, "updated")
+    merged = materialize(
+        stored.select(*_RATE_KEYS, F.isnotnull("row_count").alias("existed"))
+        .join(fresh, _RATE_KEYS, "full")
+        .select(*_RATE_KEYS, action.otherwise("inserted").alias("action"), *_RATE_VALUES)
+    )
+    write_rate_table(merged, table_dir)
+    kept = read_rate_table(spark, table_dir).where(~is_supplied).withColumn("action", F.lit("kept"))
+    return merged.where(F.isnotnull("action")).unionByName(kept)
+
+
+def salvage(landing: Landing, store: ExtractStore, quarantine_dir: str) -> DataFrame:
+    """Store the sound rows of every well-named file, and set the others aside unchanged.
+
+    Returns the quarantined rows as read back, each with its ``problems``.
+    """
+    judged = with_problems(landing.rows.drop("folder"))
+    sound = F.size("problems") == 0
+    store.write(typed_rows(judged.where(sound)))
+    replace_partitions(judged.where(~sound), quarantine_dir, ["file_month"])
+    return read_if_present(store.spark, quarantine_dir, judged.schema)
+
+
+def _sort_out(landing: Landing, rules: IngestRules) -> tuple[dict[int, object], list[int]]:
+    """Judge one folder: the id of each month's valid file, and the months of the invalid ones."""
+    valid, invalid = {}, []
+    for verdict in validate(landing, rules).collect():
+        if verdict.valid:
+            valid[verdict.month_key] = verdict.file_id
+        else:
+            invalid.append(verdict.month_key)
+            log.warning("Refused %s: %s", verdict.file_name, verdict.reason)
+    return valid, invalid
+
+
+def _typed_files(landing: Landing, file_ids: Collection[object]) -> DataFrame:
+    return typed_rows(landing.rows.where(F.col("file_id").isin(*file_ids)))

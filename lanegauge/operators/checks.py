@@ -1,0 +1,181 @@
+"""The checks that a monthly file must pass, run on all files in one aggregation."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lanegauge.functions.cells import to_bigint, to_double
+from lanegauge.functions.numbers import total
+from lanegauge.rules import IngestRules
+from lanegauge.schema import FIELDS, MEASURES, REQUIRED_HEADERS, Field
+from lanegauge.sources.landing import Landing, is_well_named
+
+LOADED, REJECTED, NOT_TRIED = "loaded", "rejected", "not_tried"
+ALREADY_LOADED, SKIPPED = "already_loaded", "skipped"
+
+NOT_NUMERIC, NEGATIVE, WRONG_MONTH = "not_numeric", "negative", "wrong_month"
+
+_MONTH = FIELDS[0]
+# Each way in which a cell can offend, in the order in which a file is checked.
+_CELL_CHECKS = [
+    *[(problem, field) for field in MEASURES for problem in (NOT_NUMERIC, NEGATIVE)],
+    (WRONG_MONTH, _MONTH),
+]
+_CONVERSIONS = {"bigint": to_bigint, "double": to_double, "string": lambda cell: cell}
+
+
+def typed_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """Turn text cells into the 17 shipment columns. A cell that is no number becomes null."""
+    typed = [_CONVERSIONS[field.type](F.col(field.cell)).alias(field.name) for field in FIELDS]
+    return rows.select(*keep, *typed)
+
+
+def with_problems(rows: DataFrame) -> DataFrame:
+    """Add ``problems``, an array of each offending cell's header, problem and text."""
+
+    def described(problem: str, field: Field) -> Column:
+        found = F.struct(
+            F.lit(field.header).alias("column_name"),
+            F.lit(problem).alias("problem"),
+            F.col(field.cell).alias("cell"),
+        )
+        return F.when(F.col(_fault(problem, field)), found)
+
+    problems = F.array_compact(F.array(*[described(*check) for check in _CELL_CHECKS]))
+    return _with_faults(rows).select(*rows.columns, problems.alias("problems"))
+
+
+def faulty_row_counts(rows: DataFrame) -> DataFrame:
+    """Count each file's rows, and those with each kind of problem. Works on streams too."""
+
+    def rows_with(wanted: str) -> Column:
+        faults = [_fault(problem, field) for problem, field in _CELL_CHECKS if problem == wanted]
+        return F.count_if(F.array_contains(F.array(*faults), True)).alias(f"{wanted}_rows")
+
+    month_key = F.col("file_month").cast("bigint").alias("month_key")
+    return (
+        _with_faults(rows)
+        .groupBy("file_id", month_key)
+        .agg(
+            F.count("*").alias("row_count"),
+            *map(rows_with, (NOT_NUMERIC, NEGATIVE, WRONG_MONTH)),
+            F.count_if(F.isnull("mercancia")).alias("unlabelled_rows"),
+            total(to_bigint(F.col("viajestotales"))).alias("trips"),
+        )
+    )
+
+
+def check_report(landing: Landing, rules: IngestRules = IngestRules()) -> DataFrame:
+    """One row per well-named file and check, with the measured value and its outcome."""
+
+    def result(check: str, header: str, observed: Column, bad: Column, outcome: str = "fail"):
+        return F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(header).alias("column_name"),
+            observed.cast("double").alias("observed"),
+            F.when(bad, outcome).otherwise("pass").alias("outcome"),
+        )
+
+    absent = {header: F.array_contains("absent_headers", header) for header in REQUIRED_HEADERS}
+    faults = {(problem, field): F.col(_fault(problem, field)) for problem, field in _CELL_CHECKS}
+    rows, unlabelled = F.col("row_count"), F.col("unlabelled_share")
+    results = F.array(
+        *[result("missing_columns", header, flag, flag) for header, flag in absent.items()],
+        result("too_few_rows", "*", rows, rows < rules.min_rows),
+        *[result(name, field.header, count, count > 0) for (name, field), count in faults.items()],
+        result("null_rate", "MERCANCIA", unlabelled, _poorly_labelled(rules), "warn"),
+    )
+    return _measured_files(landing).select("file_id", F.inline(results))
+
+
+def validate(landing: Landing, rules: IngestRules = IngestRules()) -> DataFrame:
+    """Judge each well-named file on its own, naming the first check that it fails."""
+
+    def failure(reason: str, failed: Column, columns: Column | None = None) -> Column:
+        headers = F.array().cast("array<string>") if columns is None else columns
+        return F.when(failed, F.struct(F.lit(reason).alias("reason"), headers.alias("columns")))
+
+    def cell_failure(problem: str, field: Field) -> Column:
+        columns = F.lit([field.header]) if field in MEASURES else None
+        return failure(problem, F.col(_fault(problem, field)) > 0, columns)
+
+    absent = F.col("absent_headers")
+    first_failure = F.coalesce(
+        failure("unreadable", ~F.col("readable")),
+        failure("missing_columns", F.size(absent) > 0, absent),
+        failure("too_few_rows", F.col("row_count") < rules.min_rows),
+        *[cell_failure(*check) for check in _CELL_CHECKS],
+    )
+    valid = F.isnull("failure")
+    return (
+        _measured_files(landing)
+        .withColumn("failure", first_failure)
+        .select(
+            "file_id",
+            "folder",
+            "file_name",
+            "month_key",
+            valid.alias("valid"),
+            "failure.reason",
+            F.coalesce("failure.columns", F.array()).alias("bad_columns"),
+            "row_count",
+            (valid & _poorly_labelled(rules)).alias("warned"),
+        )
+    )
+
+
+def with_load_status(verdicts: DataFrame, stop_at_failure: bool = True) -> DataFrame:
+    """Decide which judged files to load, taking each folder's months in order.
+
+    By default a bad file holds back the folder's later months, so that the history never gets a
+    hole that the index would silently bridge. A folder has at most one judged file per month.
+    """
+    own_merit = F.when(F.col("valid"), LOADED).otherwise(REJECTED)
+    if not stop_at_failure:
+        return verdicts.withColumn("status", own_merit)
+    failed_month = F.when(~F.col("valid"), F.col("month_key"))
+    held_back = F.col("month_key") > F.min(failed_month).over(Window.partitionBy("folder"))
+    return verdicts.withColumn("status", F.when(held_back, NOT_TRIED).otherwise(own_merit))
+
+
+def column_difference(headers: Column, others: Column) -> Column:
+    """The distinct names in ``headers`` that ``others`` lacks, ascending."""
+    return F.sort_array(F.array_except(headers, others))
+
+
+def _fault(problem: str, field: Field) -> str:
+    return f"{problem}_{field.name}"
+
+
+def _with_faults(rows: DataFrame) -> DataFrame:
+    """Add a flag for every cell check. Each measure is parsed once for both of its checks."""
+    numbers = {f"_{field.name}": to_double(F.col(field.cell)) for field in MEASURES}
+    faults = {_fault(WRONG_MONTH, _MONTH): ~F.col(_MONTH.cell).eqNullSafe(F.col("file_month"))}
+    for field, number in zip(MEASURES, numbers, strict=True):
+        faults[_fault(NOT_NUMERIC, field)] = F.isnotnull(field.cell) & F.isnull(number)
+        faults[_fault(NEGATIVE, field)] = F.col(number) < 0
+    return rows.withColumns(numbers).withColumns(faults)
+
+
+def _measured_files(landing: Landing) -> DataFrame:
+    """The well-named files with everything that the checks look at, even if they have no rows."""
+    faults = [_fault(*check) for check in _CELL_CHECKS]
+    tallies = (
+        _with_faults(landing.rows)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count_if(F.isnull("mercancia")) / F.count("*")).alias("unlabelled_share"),
+            *[F.count_if(name).alias(name) for name in faults],
+        )
+    )
+    absent = column_difference(F.lit(REQUIRED_HEADERS), F.coalesce("header", F.array()))
+    return (
+        landing.files.where(is_well_named())
+        .withColumn("absent_headers", absent)
+        .join(tallies, "file_id", "left")
+        .fillna(0, ["row_count", "unlabelled_share", *faults])
+    )
+
+
+def _poorly_labelled(rules: IngestRules) -> Column:
+    return F.col("unlabelled_share") > rules.max_unlabelled_share

@@ -1,0 +1,51 @@
+"""Connected components by alternating large-star and small-star steps.
+
+The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Even a
+long chain takes only a polylogarithmic number of steps, and no step adds edges.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanegauge.cluster import materialize
+from lanegauge.operators.skew import join_lookup
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` of a two-column edge list to its ``component``, the least node in it.
+
+    Those least nodes themselves have no row.
+    """
+    links = edges.select(
+        F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")
+    )
+    links = _tidy(links)
+    while not _are_stars(links):
+        links = _small_star(_large_star(links))
+    return links.withColumnRenamed("parent", "component")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node's greater neighbours at the least node that it knows."""
+    least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
+    moved = join_lookup(links, least, ["parent"], "left")
+    return _tidy(moved.select("node", F.coalesce("least", "parent").alias("parent")))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node and its lesser neighbours at the least of them."""
+    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
+    moved = join_lookup(links, least, ["node"])
+    return _tidy(moved.select(child.alias("node"), F.col("least").alias("parent")))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a parent has no other link."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
+    degrees = ends.groupBy("end").agg(F.count("*").alias("links"), F.max("is_child").alias("child"))
+    return degrees.where((F.col("child") == 1) & (F.col("links") > 1)).isEmpty()
+
+
+def _tidy(links: DataFrame) -> DataFrame:
+    return materialize(links.where(F.col("node") != F.col("parent")).distinct())

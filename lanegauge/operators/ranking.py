@@ -1,0 +1,58 @@
+"""Ranks, top-k and picks that need no sort of a whole table or group in one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lanegauge.cluster import materialize
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order.
+
+    A range sort cuts the table into slices. Each slice numbers its own rows, and is shifted by
+    the sizes of the slices before it; only one count per slice is collected and broadcast.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = materialize(
+        ordered.withColumns(
+            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )
+    extents = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_serial"))
+    slices = sorted(extents.collect())
+    first_ranks = accumulate((size for _, size, _ in slices), initial=1)
+    shifts = pa.table(
+        {
+            "_slice": pa.array([number for number, _, _ in slices], pa.int32()),
+            "_shift": pa.array(
+                [rank - serial for (_, _, serial), rank in zip(slices, first_ranks)], pa.int64()
+            ),
+        }
+    )
+    shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice")
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str
+) -> DataFrame:
+    """Keep each group's first ``k`` rows, numbered from 1. Spark prunes before the shuffle."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= k)
+
+
+def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Keep each key's row with the greatest ``version`` columns, compared in order."""
+    others = [name for name in rows.columns if name not in keys]
+    winner = F.max_by(F.struct(*others), F.struct(*version))
+    return rows.groupBy(*keys).agg(winner.alias("_winner")).select(*keys, "_winner.*")
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate counted values to the commonest non-null one, the smallest on a tie."""
+    candidate = F.struct((-F.col(count)).alias("rarity"), F.col(value).alias("value"))
+    return F.min(F.when(F.col(value).isNotNull(), candidate))["value"]

@@ -1,0 +1,73 @@
+"""Joins and splits that hold up when one key owns a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+
+from lanegauge.cluster import broadcast_limit, group_limit, materialize
+
+# Any key beyond this many of the heaviest holds under a ten-thousandth of the rows.
+_MAX_SALTED_KEYS = 10_000
+_FIELD_BYTES = 8
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with few rows per key, never sending a hot key to one task.
+
+    The lookup is computed once and measured. It is broadcast if it fits the session's broadcast
+    limit; otherwise both sides are shuffled, with the heavy keys salted.
+    """
+    keys = list(keys)
+    lookup = materialize(lookup)
+    if _size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows of groups that fit in a task, and the other rows if there are any."""
+    hot_keys = materialize(_hot_keys(rows, keys))
+    if hot_keys.isEmpty():
+        return rows, None
+    tagged = join_lookup(rows, hot_keys, keys, "left")
+    hot = F.col("_ways").isNotNull()
+    return tagged.where(~hot).drop("_ways"), materialize(tagged.where(hot).drop("_ways"))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ways to split each."""
+    ways = F.ceil(F.count("*") / group_limit(rows.sparkSession)).cast("int")
+    return rows.groupBy(*keys).agg(ways.alias("_ways")).where(F.col("_ways") > 1)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    heaviest = _hot_keys(rows, keys).orderBy(F.desc("_ways")).limit(_MAX_SALTED_KEYS)
+    heaviest = F.broadcast(materialize(heaviest))
+    ways = F.coalesce("_ways", F.lit(1))
+    # Salting by input partition splits identical rows too, and a retried task repeats its salts.
+    # Rows with a null key match nothing, so they may go anywhere.
+    unkeyed = F.array_contains(F.array(*[F.isnull(key) for key in keys]), True)
+    salt = F.when(unkeyed, F.spark_partition_id()).otherwise(F.spark_partition_id() % ways)
+    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
+    salted = rows.join(heaviest, keys, "left").withColumn("_salt", salt).drop("_ways")
+    copies = lookup.join(heaviest, keys, "left").withColumn("_salt", every_salt).drop("_ways")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(frame: DataFrame) -> int:
+    row_bytes = sum(map(_field_bytes, frame.schema.fields), F.lit(_FIELD_BYTES))
+    return frame.agg(F.sum(row_bytes)).collect()[0][0] or 0
+
+
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        content = F.col(field.name)
+    elif isinstance(field.dataType, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    else:
+        content = F.to_json(field.name)
+    return F.coalesce(F.octet_length(content), F.lit(0)) + _FIELD_BYTES
