@@ -26,7 +26,8 @@ def title_case(text: Column) -> Column:
     def capitalise(word: Column) -> Column:
         return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
 
-    return F.array_join(F.transform(F.split(text, r"(?<=\P{L})(?=\p{L})"), capitalise), "")
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    return F.array_join(F.transform(runs, capitalise), "")
 
 
 def plain_form(name: Column) -> Column:

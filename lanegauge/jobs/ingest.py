@@ -11,7 +11,7 @@ from lanegauge.operators.skew import join_lookup
 from lanegauge.rules import IngestRules
 from lanegauge.schema import SHIPMENT_SCHEMA
 from lanegauge.sources.extracts import ExtractStore, write_extracts
-from lanegauge.sources.files import TOP_FOLDER, read_files, read_if_present
+from lanegauge.sources.files import TOP_FOLDER, read_files, read_with_sizes
 from lanegauge.sources.landing import Landing, discover_drops, is_well_named
 
 
@@ -81,4 +81,4 @@ def load_folders(
 
 def read_stores(spark: SparkSession, out_dir: str) -> DataFrame:
     """The extracts of all folders under ``out_dir``, with their ``folder`` and ``month``."""
-    return read_if_present(spark, out_dir, f"{SHIPMENT_SCHEMA}, folder string, month bigint")
+    return read_with_sizes(spark, out_dir, f"{SHIPMENT_SCHEMA}, folder string, month bigint")

@@ -24,15 +24,14 @@ def close_ledger(files: DataFrame, decisions: DataFrame, extracts: DataFrame) ->
     Args:
         files: Every file that was seen.
         decisions: The verdict and load status of those that were checked.
-        extracts: A scan of the store with ``folder`` and ``month``. Written figures are read back
-            from it rather than assumed.
+        extracts: A scan of the store with ``folder``, ``month`` and ``file_bytes``. Written
+            figures are read back from it rather than assumed.
     """
-    file_size_once = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
     written = extracts.groupBy("folder", F.col("month").alias("month_key")).agg(
         F.lit(LOADED).alias("status"),
         F.count("*").alias("rows_written"),
         total("trips").alias("trips_written"),
-        total(file_size_once).alias("bytes_written"),
+        total("file_bytes").alias("bytes_written"),
     )
     checked = decisions.join(written, ["folder", "month_key", "status"], "left")
     outcomes = checked.select("file_id", "status", "reason", "bad_columns", "warned", *_WRITTEN)

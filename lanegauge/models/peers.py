@@ -1,23 +1,37 @@
-"""Peer groups of lanes that are alike in volume, distance, load and price."""
+"""Peer groups of lanes that are alike in volume, distance, load and price.
 
-import math
-from itertools import count
+The k-means here is a few aggregations rather than MLlib's, whose seeding depends on how the rows
+happen to be partitioned and which fails on fewer distinct points than groups.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import group_limit, materialize
+from lanegauge.cluster import materialize
 from lanegauge.operators.lanes import freight_totals
 
 _TRAITS = ["trips", "mean_km", "density", "rate"]
+_AXES = [f"scaled_{trait}" for trait in _TRAITS]
 _MIN_DEVIATION = 1e-12
-_ATTEMPTS = 5
+
+# The seeding grid spans this many standard deviations each way, in this many steps per trait.
+_GRID_REACH = 4.0
+_GRID_STEPS = 12
+_STARTS = 20
+_STEPS_PER_START = 25
+
+_Centre = Sequence[float]
 
 
-def peer_groups(rows: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
-    """Cluster lanes by k-means on the standardised logarithms of their four traits."""
+def peer_groups(rows: DataFrame, groups: int = 5, tolerance: float = 0.02) -> DataFrame:
+    """Cluster lanes on the standardised logarithms of their four traits.
+
+    Lloyd's iteration ends once at most a ``tolerance`` share of the lanes is nearer to the mean of
+    another group than to that of its own. The same lanes always give the same groups.
+    """
     totals = freight_totals(rows, ["lane"]).where("trips > 0 AND kg > 0")
     lanes = materialize(totals.select("lane", *_TRAITS))
     logs = [F.log(trait) for trait in _TRAITS]
@@ -26,33 +40,72 @@ def peer_groups(rows: DataFrame, groups: int = 5, seed: int = 0) -> DataFrame:
     ).collect()[0]
     if not lane_count:
         return lanes.withColumn("peer_group", F.lit(0))
+    points = lanes.withColumns(dict(zip(_AXES, map(_standardise, logs, means, deviations))))
 
-    point = array_to_vector(F.array(*map(_standardise, logs, means, deviations)))
-    points = lanes.withColumn("point", point)
-    # Seeding draws by partition and position. Fixing both gives the same groups on any cluster.
-    partitions = math.ceil(lane_count / group_limit(rows.sparkSession))
-    ordered = materialize(points.repartition(partitions, "lane").sortWithinPartitions("lane"))
-    return _fit(ordered, groups, seed).transform(ordered).drop("point")
+    centres = _top_up(points, _seed_centres(points, groups), groups)
+    assigned = F.lit(-1)
+    while True:
+        nearest = _nearest(centres)
+        found = points.groupBy(nearest).agg(_mean_point(), F.count_if(nearest != assigned))
+        _, group_means, moved = zip(*sorted(found.collect()))
+        if sum(moved) <= tolerance * lane_count:
+            return points.select(*lanes.columns, assigned.alias("peer_group"))
+        # A grouping that leaves a centre unused is never accepted; that centre is placed anew.
+        assigned = nearest if len(group_means) == len(centres) else F.lit(-1)
+        centres = _top_up(points, list(group_means), len(centres))
 
 
-def _standardise(value: Column, mean: float, deviation: float) -> Column:
-    return (value - mean) / deviation if deviation > _MIN_DEVIATION else F.lit(0.0)
+def _seed_centres(points: DataFrame, groups: int) -> list[_Centre]:
+    """The best of many starts on a fixed-size histogram of the lanes.
+
+    A single start often settles in a poor optimum, and each start on all lanes costs many passes.
+    """
+    bins = [F.width_bucket(axis, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), _GRID_STEPS) for axis in _AXES]
+    histogram = points.groupBy(F.array(*bins)).agg(_mean_point(), F.count("*"))
+    _, means, counts = map(np.array, zip(*sorted(histogram.collect())))
+    random = np.random.default_rng(0)
+    size = min(groups, len(means))
+    starts = [random.choice(means, size, False, counts / counts.sum()) for _ in range(_STARTS)]
+    return min(_settle(start, means, counts) for start in starts)[1]
+
+
+def _settle(centres: np.ndarray, means: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
+    """Run Lloyd's iteration on the histogram; return the cost and the centres."""
+    for _ in range(_STEPS_PER_START):
+        distances = ((means[:, None] - centres) ** 2).sum(axis=2)
+        nearest = distances.argmin(axis=1)
+        weights = (nearest == np.unique(nearest)[:, None]) * counts
+        centres = weights @ means / weights.sum(axis=1, keepdims=True)
+    return round(counts @ distances.min(axis=1) / counts.sum(), 9), sorted(centres.tolist())
+
 
+def _top_up(points: DataFrame, centres: list[_Centre], count: int) -> list[_Centre]:
+    """Add the farthest lane as a centre until there are enough, or every lane lies on one."""
+    while len(centres) < count:
+        distance = F.array_min(_squared_distances(centres))
+        apart = points.where(distance > _MIN_DEVIATION**2)
+        farthest = apart.agg(F.max_by(F.array(*_AXES), F.struct(distance, "lane"))).collect()[0][0]
+        if farthest is None:
+            break
+        centres = [*centres, farthest]
+    return centres
 
-def _fit(points: DataFrame, groups: int, seed: int) -> KMeansModel:
-    """Fit, and start again from more candidate centres if a group could be used but is empty."""
-    for attempt in count(1):
-        model = KMeans(
-            featuresCol="point",
-            predictionCol="peer_group",
-            k=groups,
-            seed=seed + attempt,
-            initSteps=2 * attempt,
-            maxIter=200,
-            tol=0.01,
-        ).fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == groups or attempt == _ATTEMPTS:
-            return model
-        if points.select("point").distinct().limit(groups).count() == used:
-            return model
+
+def _nearest(centres: Sequence[_Centre]) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _squared_distances(centres: Sequence[_Centre]) -> Column:
+    def squared_distance(centre: _Centre) -> Column:
+        return F.expr(" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centre)))
+
+    return F.array(*map(squared_distance, centres))
+
+
+def _mean_point() -> Column:
+    return F.array(*map(F.avg, _AXES))
+
+
+def _standardise(value: Column, mean: float, deviation: float) -> Column:
+    return (value - mean) / deviation if deviation > _MIN_DEVIATION else F.lit(0.0)

@@ -134,7 +134,8 @@ def with_load_status(verdicts: DataFrame, stop_at_failure: bool = True) -> DataF
         return verdicts.withColumn("status", own_merit)
     failed_month = F.when(~F.col("valid"), F.col("month_key"))
     held_back = F.col("month_key") > F.min(failed_month).over(Window.partitionBy("folder"))
-    return verdicts.withColumn("status", F.when(held_back, NOT_TRIED).otherwise(own_merit))
+    decided = verdicts.withColumn("status", F.when(held_back, NOT_TRIED).otherwise(own_merit))
+    return decided.withColumn("reason", F.when(F.col("status") == REJECTED, F.col("reason")))
 
 
 def column_difference(headers: Column, others: Column) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize
 from lanegauge.functions.numbers import row_rate, unit_rate
 from lanegauge.functions.robust import array_median_and_mad, let, robust_score
-from lanegauge.operators.lanes import freight_totals
 from lanegauge.operators.quantiles import with_median_and_mad
 from lanegauge.operators.skew import join_lookup, split_hot_groups
 from lanegauge.rules import OutlierRules
@@ -96,7 +95,8 @@ def _clip_within_rows(rows: DataFrame, rules: OutlierRules) -> DataFrame:
 
 def _clip_across_tasks(rows: DataFrame, rules: OutlierRules) -> DataFrame:
     """Repeat the test as Spark jobs, on ever fewer groups, with the rows left where they lie."""
-    before = freight_totals(rows, _GROUP).select(*_GROUP, "row_count", F.col("rate").alias("raw_rate"))
+    rate = unit_rate(F.sum("paid"), F.sum("kg"), F.avg("km"))
+    before = rows.groupBy(*_GROUP).agg(F.count("*").alias("row_count"), rate.alias("raw_rate"))
     finished = []
     for passes in count():
         judged = with_median_and_mad(rows, _GROUP, "x").withColumn("outlier", _is_outlier(rules))
@@ -104,7 +104,7 @@ def _clip_across_tasks(rows: DataFrame, rules: OutlierRules) -> DataFrame:
             judged.groupBy(*_GROUP).agg(
                 F.count("*").alias("kept_rows"),
                 F.lit(passes).alias("rounds"),
-                unit_rate(F.sum("paid"), F.sum("kg"), F.avg("km")).alias("clipped_rate"),
+                rate.alias("clipped_rate"),
                 F.bool_or("outlier").alias("shrinking"),
             )
         )

@@ -30,12 +30,12 @@ def join_lookup(
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of groups that fit in a task, and the other rows if there are any."""
-    hot_keys = materialize(_hot_keys(rows, keys))
+    hot_keys = materialize(_hot_keys(rows, keys).select(*keys, F.lit(True).alias("_hot")))
     if hot_keys.isEmpty():
         return rows, None
     tagged = join_lookup(rows, hot_keys, keys, "left")
-    hot = F.col("_ways").isNotNull()
-    return tagged.where(~hot).drop("_ways"), materialize(tagged.where(hot).drop("_ways"))
+    hot = F.isnotnull("_hot")
+    return tagged.where(~hot).drop("_hot"), materialize(tagged.where(hot).drop("_hot"))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

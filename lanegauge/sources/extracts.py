@@ -17,7 +17,7 @@ from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from lanegauge.sources.files import (
     escape_glob,
     exists,
-    read_if_present,
+    read_with_sizes,
     replace_partitions,
     subfolders,
 )
@@ -54,7 +54,7 @@ class ExtractStore:
 
     def extracts(self, months: Collection[int]) -> DataFrame:
         """Scan the folder's own files for some months, leaving the history out."""
-        files = read_if_present(self.spark, self.path, f"{SHIPMENT_SCHEMA}, month bigint")
+        files = read_with_sizes(self.spark, self.path, f"{SHIPMENT_SCHEMA}, month bigint")
         return files.where(F.col("month").isin(*months))
 
     def write(self, shipments: DataFrame) -> None:

@@ -64,6 +64,13 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_with_sizes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """:func:`read_if_present` with ``file_bytes``, which is each file's size on its first row."""
+    rows = read_if_present(spark, path, schema)
+    size = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
+    return rows.withColumn("file_bytes", size if exists(spark, path) else F.lit(0).cast("bigint"))
+
+
 def replace_partitions(
     rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet", **options: object
 ) -> None:
