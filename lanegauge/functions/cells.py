@@ -11,13 +11,25 @@ WORKBOOK_SUFFIX = ".xlsx"
 
 # Spark's own casts also accept texts such as "1d" and "NaN", so the shape is tested first.
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-_PLAIN_INTEGER = r"\A[0-9]{1,18}\z"
+_PLAIN_COUNT = r"\A[0-9]{1,18}+\z"
+
+
+def is_plain_count(cell: Column) -> Column:
+    """Whether the cell is a few bare digits, as nearly all are. Those need no closer look."""
+    return (cell == "0") | cell.rlike(_PLAIN_COUNT)
+
+
+def is_numeric(cell: Column) -> Column:
+    """Whether the cell is a finite decimal number, outer spaces aside; null for an empty cell."""
+    finite = F.abs(cell.try_cast("double")) < math.inf
+    return cell.rlike(_NUMBER) & finite
 
 
 def to_double(cell: Column) -> Column:
-    """The cell's value if it is a finite decimal number, outer spaces aside, or else null."""
-    value = cell.cast("double")
-    return F.when(cell.rlike(_NUMBER), F.when(F.abs(value) < math.inf, value))
+    """The cell's value if it is numeric, or else null."""
+    return F.when(is_plain_count(cell), cell.cast("bigint")).when(
+        is_numeric(cell), cell.cast("double")
+    )
 
 
 def to_bigint(cell: Column) -> Column:
@@ -25,7 +37,7 @@ def to_bigint(cell: Column) -> Column:
     size = F.abs(cell.cast("double"))
     # A decimal keeps the digits that a double would lose, but must not see extreme exponents.
     exact = cell.try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(cell.rlike(_PLAIN_INTEGER), cell.cast("bigint")).when(
+    return F.when(is_plain_count(cell), cell.cast("bigint")).when(
         cell.rlike(_NUMBER), F.when(size < 1, 0).when(size < 1e19, exact)
     )
 

@@ -1,6 +1,6 @@
 """Arithmetic on month keys, which are whole numbers of the form yyyyMM."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -51,11 +51,17 @@ def missing_months(month_keys: Column) -> Column:
     return F.coalesce(F.array_except(F.transform(span, month_key_of), month_keys), F.array())
 
 
-def month_array(month_keys: Sequence[int]) -> Column:
+def month_array(month_keys: Iterable[int]) -> Column:
     """A literal array of month keys."""
     return F.expr(f"array({', '.join(f'{key:d}' for key in month_keys)})").cast("array<bigint>")
 
 
+def by_month(values: Mapping[int, float], value_type: str) -> Column:
+    """A literal map from month keys to numbers."""
+    numbers = F.lit(list(values.values())).cast(f"array<{value_type}>")
+    return F.map_from_arrays(month_array(values), numbers)
+
+
 def along_calendar(order: Column | str = "month_key") -> WindowSpec:
     """A window for tables with one row per month. The calendar bounds its single partition."""
     return Window.orderBy(order)

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.functions.months import month_digits
+from lanegauge.functions.pages import html_page, markdown_page
 from lanegauge.jobs.ledger import LOGGED_EXAMPLES
 from lanegauge.operators.bulletin import bulletins
 from lanegauge.rules import BulletinRules
 from lanegauge.sources.documents import read_latest_documents
-from lanegauge.sources.files import replace_partitions
+from lanegauge.sources.files import TOP_FOLDER, write_files
 
 log = logging.getLogger(__name__)
 
+PUBLISHED, FAILED = "published", "failed"
 BULLETIN_COLUMNS = ["month", "months_available", "factor_pct", "headline", "summary", "table_rows"]
-LATEST = "latest"
 
 
 def publish_bulletins(
@@ -27,24 +28,24 @@ def publish_bulletins(
     Other months' issues are kept. An edition whose newest document is unreadable has ``status``
     'failed' and writes nothing: passing an older month off as the latest would mislead.
     """
-    readable = F.col("readable")
-    issues = materialize(
-        bulletins(read_latest_documents(spark, index_dir), rules).select(
-            "edition",
-            "month_key",
-            F.when(readable, "published").otherwise("failed").alias("status"),
-            *BULLETIN_COLUMNS,
-        )
-    )
-    published = F.col("status") == "published"
-    write_bulletins(issues.where(published), report_dir)
-    for failed in issues.where(~published).orderBy("edition").limit(LOGGED_EXAMPLES).collect():
-        log.warning("No bulletin for %s: its %d document is unreadable", *failed[:2])
-    return issues
+    worded = bulletins(read_latest_documents(spark, index_dir), rules)
+    status = F.when(F.col("readable"), PUBLISHED).otherwise(FAILED).alias("status")
+    issues = materialize(worded.select("edition", "month_key", status, *BULLETIN_COLUMNS, "table"))
+    write_bulletins(issues.where(F.col("status") == PUBLISHED), report_dir)
+
+    failures = issues.where(F.col("status") == FAILED).select("edition", "month_key")
+    for failure in failures.orderBy("edition").limit(LOGGED_EXAMPLES).collect():
+        log.warning("No bulletin for edition %s: its %s document is unreadable", *failure)
+    return issues.drop("table")
 
 
 def write_bulletins(issues: DataFrame, report_dir: str) -> None:
-    """Write each bulletin as JSON to ``edition=<name>/issue=<yyyyMM>`` and ``issue=latest``."""
-    copies = F.explode(F.array(month_digits(F.col("month_key")), F.lit(LATEST)))
-    rows = issues.select("edition", copies.alias("issue"), *BULLETIN_COLUMNS)
-    replace_partitions(rows, report_dir, ["edition", "issue"], "json", ignoreNullFields=False)
+    """Write each edition's page for the month, and its latest copy in Markdown and for the web."""
+    monthly = F.format_string("boletin_%s.md", month_digits(F.col("month_key")))
+    names = F.array(monthly, F.lit("boletin_ultimo.md"), F.lit("index.html"))
+    pages = F.map_from_arrays(names, F.array("markdown", "markdown", html_page()))
+    copies = issues.withColumn("markdown", markdown_page()).select(
+        "edition", F.explode(pages).alias("file_name", "content")
+    )
+    path = F.concat_ws("/", F.nullif("edition", F.lit(TOP_FOLDER)), "file_name")
+    write_files(copies.withColumn("file_id", path), report_dir)

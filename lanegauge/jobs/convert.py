@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize
 from lanegauge.functions.cells import is_registry_workbook
 from lanegauge.jobs.ledger import LOGGED_EXAMPLES
-from lanegauge.operators.checks import column_difference, typed_rows
+from lanegauge.operators.file_checks import MISSING_COLUMNS, UNREADABLE, absent_headers
+from lanegauge.operators.row_checks import typed_rows
 from lanegauge.operators.skew import join_lookup
-from lanegauge.schema import REQUIRED_HEADERS, SHIPMENT_SCHEMA
-from lanegauge.sources.files import (
-    exists,
-    list_files,
-    read_files,
-    read_if_present,
-    replace_partitions,
-)
-from lanegauge.sources.workbooks import HEADER_ROW, read_workbooks
+from lanegauge.schema import SHIPMENT_SCHEMA
+from lanegauge.sources.files import list_files, read_files
+from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.paths import exists
+from lanegauge.sources.workbooks import is_outline, read_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +31,7 @@ def convert(workbooks: DataFrame, out_dir: str, key: str = "workbook_id") -> Dat
 def convert_folder(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """:func:`convert` the files under a folder, keyed by path, reading only the new ones."""
     new = materialize(_unconverted(list_files(spark, raw_dir), out_dir, "file_id"))
-    return _convert_all(read_files(raw_dir, new), out_dir, "file_id")
+    return _convert_all(read_files(new, raw_dir), out_dir, "file_id")
 
 
 def read_converted(spark: SparkSession, out_dir: str, key: str, key_type: str) -> DataFrame:
@@ -54,13 +51,14 @@ def _unconverted(files: DataFrame, out_dir: str, key: str) -> DataFrame:
 
 def _convert_all(workbooks: DataFrame, out_dir: str, key: str) -> DataFrame:
     records = materialize(read_workbooks(workbooks.select(key, "file_name", "content")))
-    is_outline = F.col("row_no") == HEADER_ROW
-    incomplete = F.size(column_difference(F.lit(REQUIRED_HEADERS), F.col("header"))) > 0
-    reason = F.when(~F.col("readable"), "unreadable").when(incomplete, "missing_columns")
-    files = records.where(is_outline).select(key, "file_name", reason.alias("reason"))
-
-    sound = join_lookup(records.where(~is_outline), files.where(F.isnull("reason")).select(key), [key])
-    replace_partitions(typed_rows(sound, key, "row_no"), out_dir, [key])
+    reason = F.when(~F.col("readable"), UNREADABLE).when(
+        F.size(absent_headers()) > 0, MISSING_COLUMNS
+    )
+    files = records.where(is_outline()).select(key, "file_name", reason.alias("reason"))
+
+    usable = files.where(F.isnull("reason")).select(key)
+    rows = join_lookup(records.where(~is_outline()), usable, [key])
+    replace_partitions(typed_rows(rows, key, "row_no"), out_dir, [key])
 
     failures = files.where(F.isnotnull("reason"))
     for failure in failures.orderBy(key).limit(LOGGED_EXAMPLES).collect():

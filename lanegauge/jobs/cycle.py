@@ -8,7 +8,7 @@ from lanegauge.jobs.bulletin import BULLETIN_COLUMNS, publish_bulletins
 from lanegauge.jobs.index import publish_index
 from lanegauge.jobs.ingest import ingest
 from lanegauge.jobs.maintenance import sync_extracts
-from lanegauge.operators.checks import LOADED
+from lanegauge.operators.file_checks import LOADED
 from lanegauge.operators.lanes import distinct_months
 from lanegauge.rules import BulletinRules, IndexRules, IngestRules
 from lanegauge.sources.extracts import ExtractStore

@@ -14,7 +14,7 @@ from lanegauge.operators.scenarios import VINTAGE, vintage_panels
 from lanegauge.rules import IndexRules
 from lanegauge.sources.documents import read_documents, write_documents
 from lanegauge.sources.extracts import read_extracts
-from lanegauge.sources.files import read_if_present, replace_partitions
+from lanegauge.sources.partitions import read_if_present, replace_partitions
 
 log = logging.getLogger(__name__)
 

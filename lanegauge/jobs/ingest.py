@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
+from lanegauge.functions.months import by_month
 from lanegauge.jobs.ledger import close_ledger
-from lanegauge.operators.checks import LOADED, typed_rows, validate, with_load_status
-from lanegauge.operators.lanes import distinct_months
+from lanegauge.operators.file_checks import LOADED, validate, with_load_status
+from lanegauge.operators.row_checks import typed_rows
 from lanegauge.operators.skew import join_lookup
 from lanegauge.rules import IngestRules
-from lanegauge.schema import SHIPMENT_SCHEMA
-from lanegauge.sources.extracts import ExtractStore, write_extracts
-from lanegauge.sources.files import TOP_FOLDER, read_files, read_with_sizes
+from lanegauge.sources.extracts import ExtractStore, list_stores, write_extracts
+from lanegauge.sources.files import read_files
 from lanegauge.sources.landing import Landing, discover_drops, is_well_named
+from lanegauge.sources.paths import exists
+
+_EXTRACT = ["folder", "month_key"]
 
 
 def pending_months(landing: Landing, store: ExtractStore) -> Landing:
@@ -26,14 +29,13 @@ def ingest(landing: Landing, store: ExtractStore, rules: IngestRules = IngestRul
     Stored months are neither checked nor touched, so a second run writes nothing and a run after
     a repair carries on where the last one stopped. Returns the ledger.
     """
-    pending = pending_months(landing, store)
-    decisions = materialize(with_load_status(validate(pending, rules)))
+    decisions = materialize(with_load_status(validate(pending_months(landing, store), rules)))
     accepted = decisions.where(F.col("status") == LOADED)
     file_of_month = dict(accepted.select("month_key", "file_id").collect())
     if file_of_month:
-        store.write(typed_rows(landing.rows.where(F.col("file_id").isin(*file_of_month.values()))))
-    extracts = store.extracts(file_of_month).withColumn("folder", F.lit(TOP_FOLDER))
-    return close_ledger(landing.files, decisions, extracts)
+        store.write(typed_rows(landing.rows_of(file_of_month.values())))
+    sizes = by_month({month: store.extract_bytes(month) for month in file_of_month}, "bigint")
+    return close_ledger(landing.files, decisions.withColumn("size", sizes[F.col("month_key")]))
 
 
 def ingest_folder(
@@ -50,35 +52,22 @@ def ingest_folders(
     """Ingest every folder under ``raw_dir`` at once, each into ``<out_dir>/folder=<name>``.
 
     A bad file stops only its own folder. Workbooks that already have an extract are not read.
+    Returns the ledger.
     """
     files = discover_drops(spark, raw_dir)
-    stored = read_stores(spark, out_dir).select("folder", F.col("month").alias("month_key"))
-    new = files.where(is_well_named()).join(stored.distinct(), stored.columns, "left_anti")
-    landing = Landing.from_workbooks(read_files(raw_dir, materialize(new)))
-    return load_folders(landing, out_dir, rules, listed=files)
+    new = files.where(is_well_named())
+    if exists(spark, out_dir):
+        new = materialize(new.join(list_stores(spark, out_dir), _EXTRACT, "left_anti"))
+    decisions = load_folders(Landing.from_workbooks(read_files(new, raw_dir)), out_dir, rules)
+    return close_ledger(files, decisions.join(list_stores(spark, out_dir), _EXTRACT, "left"))
 
 
 def load_folders(
-    landing: Landing,
-    out_dir: str,
-    rules: IngestRules = IngestRules(),
-    stop_at_failure: bool = True,
-    listed: DataFrame | None = None,
+    landing: Landing, out_dir: str, rules: IngestRules = IngestRules(), stop_at_failure: bool = True
 ) -> DataFrame:
-    """Check the files of any number of folders, store the accepted ones and return the ledger.
-
-    ``listed`` widens the ledger to files that were seen but never opened.
-    """
+    """Check the files of any number of folders, store the accepted ones and return the verdicts."""
     decisions = materialize(with_load_status(validate(landing, rules), stop_at_failure))
-    accepted = decisions.where(F.col("status") == LOADED)
-    months = distinct_months(accepted)
-    if months:
-        rows = join_lookup(landing.rows, accepted.select("file_id"), ["file_id"])
-        write_extracts(typed_rows(rows, "folder"), out_dir, under=["folder"])
-    extracts = read_stores(decisions.sparkSession, out_dir).where(F.col("month").isin(months))
-    return close_ledger(landing.files if listed is None else listed, decisions, extracts)
-
-
-def read_stores(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The extracts of all folders under ``out_dir``, with their ``folder`` and ``month``."""
-    return read_with_sizes(spark, out_dir, f"{SHIPMENT_SCHEMA}, folder string, month bigint")
+    accepted = decisions.where(F.col("status") == LOADED).select("file_id")
+    rows = join_lookup(landing.rows, accepted, ["file_id"])
+    write_extracts(typed_rows(rows, "folder"), out_dir, under=["folder"])
+    return decisions

@@ -6,60 +6,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
-from lanegauge.functions.numbers import total, totals
-from lanegauge.operators.checks import ALREADY_LOADED, LOADED, REJECTED, SKIPPED
-from lanegauge.operators.ranking import top_per_group
+from lanegauge.operators.file_checks import ALREADY_LOADED, LOADED, REJECTED, SKIPPED
 from lanegauge.sources.landing import is_well_named
 
 log = logging.getLogger(__name__)
 
+# A log names this many files at most. The table that a job returns has them all.
 LOGGED_EXAMPLES = 20
 
-_WRITTEN = ["rows_written", "trips_written", "bytes_written"]
+LEDGER_COLUMNS = (
+    "folder string, file_name string, month_key bigint, status string, reason string, "
+    "bad_columns array<string>, warned boolean, rows_written bigint, trips_written bigint, "
+    "bytes_written bigint"
+)
 
 
-def close_ledger(files: DataFrame, decisions: DataFrame, extracts: DataFrame) -> DataFrame:
+def close_ledger(files: DataFrame, decisions: DataFrame) -> DataFrame:
     """Log and return one row per file: its ``status``, any ``reason``, and what was written.
 
     Args:
         files: Every file that was seen.
-        decisions: The verdict and load status of those that were checked.
-        extracts: A scan of the store with ``folder``, ``month`` and ``file_bytes``. Written
-            figures are read back from it rather than assumed.
+        decisions: The verdict and load status of those that were checked, with the ``size`` of
+            each one's extract where that was measured.
     """
-    written = extracts.groupBy("folder", F.col("month").alias("month_key")).agg(
-        F.lit(LOADED).alias("status"),
-        F.count("*").alias("rows_written"),
-        total("trips").alias("trips_written"),
-        total("file_bytes").alias("bytes_written"),
-    )
-    checked = decisions.join(written, ["folder", "month_key", "status"], "left")
-    outcomes = checked.select("file_id", "status", "reason", "bad_columns", "warned", *_WRITTEN)
+    loaded = F.col("status") == LOADED
     unchecked = F.when(is_well_named(), ALREADY_LOADED).otherwise(SKIPPED)
-    ledger = materialize(
-        files.select("file_id", "folder", "file_name", "file_month", "month_key")
-        .join(outcomes, "file_id", "left")
-        .withColumn("status", F.coalesce("status", unchecked))
-        .fillna({"warned": False, **dict.fromkeys(_WRITTEN, 0)})
-        .drop("file_month")
+    seen = files.select("file_id", "folder", "file_name", "month_key", unchecked.alias("unchecked"))
+    outcomes = decisions.drop("folder", "file_name", "month_key")
+    entries = seen.join(outcomes, "file_id", "left").select(
+        *seen.drop("unchecked").columns,
+        F.coalesce("status", "unchecked").alias("status"),
+        "reason",
+        "bad_columns",
+        F.when(loaded, F.col("warned")).otherwise(False).alias("warned"),
+        F.when(loaded, F.col("row_count")).otherwise(0).alias("rows_written"),
+        F.when(loaded, F.zeroifnull("trips")).otherwise(0).alias("trips_written"),
+        F.when(loaded, F.col("size")).otherwise(0).cast("bigint").alias("bytes_written"),
     )
-    _report(ledger)
+    ledger = materialize(entries)
+    _log_totals(ledger)
+    _log_problems(ledger)
     return ledger
 
 
-def _report(ledger: DataFrame) -> None:
-    """Log totals by status, and the first few files of each kind that need a look."""
-    statuses = ledger.groupBy("status").agg(F.count("*"), *totals("rows_written", "bytes_written"))
-    for status, files, rows, size in sorted(statuses.collect()):
-        log.info("%s: %d file(s), %d rows and %d bytes written", status, files, rows, size)
+def _log_totals(ledger: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        written = [F.sum("rows_written"), F.sum("bytes_written")]
+        for totals in sorted(ledger.groupBy("status").agg(F.count("*"), *written).collect()):
+            log.info("%s: %s file(s); rows written: %s, bytes: %s", *totals)
+
 
+def _log_problems(ledger: DataFrame) -> None:
     notable = ledger.where(F.col("status").isin(REJECTED, SKIPPED) | F.col("warned"))
-    first = top_per_group(notable, ["status"], ["folder", "file_name"], LOGGED_EXAMPLES, "position")
-    for file in first.collect():
+    gravest_first = [F.isnull("reason"), F.desc("warned"), "folder", "file_name"]
+    for file in notable.orderBy(*gravest_first).limit(LOGGED_EXAMPLES).collect():
         name = f"{file.folder}/{file.file_name}"
         if file.status == REJECTED:
             log.warning("Rejected %s: %s", name, " ".join([file.reason, *file.bad_columns]))
         elif file.status == SKIPPED:
             log.warning("Skipped %s: not the name of a monthly download", name)
-        elif file.status == LOADED:
+        else:
             log.warning("Loaded %s, but many of its commodities have no label", name)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.operators.audits import month_totals
-from lanegauge.operators.checks import typed_rows, validate, with_problems
+from lanegauge.operators.file_checks import validate
 from lanegauge.operators.lanes import distinct_months, lane_months
+from lanegauge.operators.row_checks import offending_rows, sound_rows, typed_rows
 from lanegauge.rules import IndexRules, IngestRules
 from lanegauge.sources.extracts import ExtractStore, read_extracts
-from lanegauge.sources.files import gathered, read_if_present, replace_partitions
 from lanegauge.sources.landing import Landing
+from lanegauge.sources.partitions import gathered, read_if_present, replace_partitions
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def reload_months(
     again = landing.only(F.col("month_key").isin(distinct_months(before)))
     corrected, refused = _sort_out(again, rules)
     if corrected:
-        store.write(_typed_files(landing, corrected.values()))
+        store.write(typed_rows(landing.rows_of(corrected.values())))
 
     month = F.col("month_key")
     action = F.when(month.isin(*corrected), "replaced").when(month.isin(refused), "refused")
@@ -98,7 +99,7 @@ def merge_rates(
     spark = landing.files.sparkSession
     supplied, _ = _sort_out(landing, ingest_rules)
     is_supplied = F.col("month_key").isin(*supplied)
-    fresh = lane_months(_typed_files(landing, supplied.values()), index_rules)
+    fresh = lane_months(typed_rows(landing.rows_of(supplied.values())), index_rules)
     stored = read_if_present(spark, table_dir, _RATE_SCHEMA).where(is_supplied)
 
     existed = F.col("existed")
@@ -118,11 +119,10 @@ def salvage(landing: Landing, store: ExtractStore, quarantine_dir: str) -> DataF
 
     Returns the quarantined rows as read back, each with its ``problems``.
     """
-    judged = with_problems(landing.rows.drop("folder"))
-    sound = F.size("problems") == 0
-    store.write(typed_rows(judged.where(sound)))
-    replace_partitions(judged.where(~sound), quarantine_dir, ["file_month"])
-    return read_if_present(store.spark, quarantine_dir, judged.schema)
+    store.write(typed_rows(sound_rows(landing.rows)))
+    offending = offending_rows(landing.rows.drop("folder"))
+    replace_partitions(offending, quarantine_dir, ["file_month"])
+    return read_if_present(store.spark, quarantine_dir, offending.schema)
 
 
 def _sort_out(landing: Landing, rules: IngestRules) -> tuple[dict[int, object], list[int]]:
@@ -135,7 +135,3 @@ def _sort_out(landing: Landing, rules: IngestRules) -> tuple[dict[int, object],
             invalid.append(verdict.month_key)
             log.warning("Refused %s: %s", verdict.file_name, verdict.reason)
     return valid, invalid
-
-
-def _typed_files(landing: Landing, file_ids: Collection[object]) -> DataFrame:
-    return typed_rows(landing.rows.where(F.col("file_id").isin(*file_ids)))

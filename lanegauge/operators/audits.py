@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lanegauge.functions.months import missing_months, month_label
 from lanegauge.functions.numbers import total, totals
-from lanegauge.operators.checks import typed_rows
 from lanegauge.operators.lanes import distinct_months, eligibility_tests, has_lane
+from lanegauge.operators.row_checks import typed_rows
 from lanegauge.rules import IndexRules
 from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, Field
 from lanegauge.sources.extracts import ExtractStore

@@ -22,6 +22,9 @@ from lanegauge.schema import LANE_FIGURES
 
 KEPT, LIGHT, VOLATILE, OUTSIDE_TOP = "kept", "light", "volatile", "outside_top"
 
+# What the basket needs to know about each cell.
+MONTHLY_FIGURES = ["trips", "kg", "rate", "density"]
+
 
 def is_kept() -> Column:
     """Whether a panel row's lane passed every gate."""
@@ -30,7 +33,7 @@ def is_kept() -> Column:
 
 def lane_histories(cells: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per lane: its overall ``trips`` and ``kg``, and ``months``, a map of its cells."""
-    month = F.struct("month_key", F.struct("trips", "kg", "rate", "density"))
+    month = F.struct("month_key", F.struct(*MONTHLY_FIGURES))
     return cells.groupBy(*scope, "lane").agg(
         *totals("trips", "kg"), F.map_from_entries(F.collect_list(month)).alias("months")
     )

@@ -96,7 +96,7 @@ def year_over_year(cells: DataFrame) -> DataFrame:
 def mix_effects(rows: DataFrame) -> DataFrame:
     """Split each lane's monthly move into price and mix with a Laspeyres index of its goods."""
     series = ["lane", "commodity_code"]
-    goods = on_own_axis(freight_totals(rows, ["month_key", *series])).repartition("lane")
+    goods = on_own_axis(freight_totals(rows, ["month_key", *series]))
     paired = goods.withColumn("before", previous(F.struct("rate", "kg"), series))
 
     now, then, weight = F.col("rate"), F.col("before.rate"), F.col("before.kg")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
@@ -30,26 +30,25 @@ def vintage_panels(
 ) -> DataFrame:
     """The basket panel of each ``vintage``, worked out afresh from the months up to it.
 
-    Lanes compete with nothing but their running trips. Only the winners, at most ``top_n`` a
-    vintage, are broadcast to fetch their histories.
+    Running trips never fall, so a lane can be among a vintage's busiest only if it was among the
+    busiest of the last month in which it had freight. That leaves ``top_n`` contenders a month,
+    whatever the size of the network, and only they are repeated for later vintages.
     """
-    histories = materialize(basket.lane_histories(cells).select("lane", "months"))
-    known = F.map_filter("months", lambda month_key, _: month_key <= F.col("vintage"))
-    known_cells = F.map_values(known)
-    trips = F.aggregate(known_cells, F.lit(0).cast("bigint"), lambda sum_, cell: sum_ + cell.trips)
-    kg = F.aggregate(known_cells, F.lit(0.0), lambda sum_, cell: sum_ + cell.kg)
-
-    standings = (
-        histories.withColumn("first_month", F.array_min(F.map_keys("months")))
+    cells = materialize(cells.select("month_key", "lane", *basket.MONTHLY_FIGURES))
+    known = F.col("month_key") <= F.col("vintage")
+    so_far = F.sum("trips").over(Window.partitionBy("lane").orderBy("month_key"))
+    standings = cells.select("month_key", "lane", so_far.alias("trips"))
+    contenders = (
+        basket.top_lanes(standings, rules.top_n, ["month_key"])
         .withColumn("vintage", F.explode(month_array(vintages)))
-        .where(F.col("first_month") <= F.col("vintage"))
-        .select("vintage", "lane", trips.alias("trips"))
-    )
-    winners = basket.top_lanes(standings, rules.top_n, VINTAGE).select("vintage", "lane")
-    candidates = histories.join(F.broadcast(winners), "lane").select(
-        "vintage", "lane", trips.alias("trips"), kg.alias("kg"), known.alias("months")
+        .where(known)
+        .repartition("vintage")
+        .groupBy("vintage", "lane")
+        .agg(F.max("trips").alias("trips"))
     )
-    grid = basket.lane_grid(candidates, rules.min_density, VINTAGE)
+    top_n_a_vintage = basket.top_lanes(contenders, rules.top_n, VINTAGE).select("vintage", "lane")
+    winners = cells.join(F.broadcast(top_n_a_vintage), "lane").where(known).repartition("vintage")
+    grid = basket.lane_grid(basket.lane_histories(winners, VINTAGE), rules.min_density, VINTAGE)
     return basket.split_moves(grid, rules.max_volatility, VINTAGE)
 
 

@@ -9,7 +9,7 @@ from lanegauge.jobs.cycle import run_cycle
 from lanegauge.operators import lanes, names
 from lanegauge.plans import inputs
 from lanegauge.sources.extracts import ExtractStore, write_extracts
-from lanegauge.sources.files import read_if_present, replace_partitions
+from lanegauge.sources.partitions import read_if_present, replace_partitions
 from lanegauge.sources.tables import read_table, table_path
 
 

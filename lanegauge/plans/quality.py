@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.functions.cells import is_registry_workbook
-from lanegauge.operators import audits, checks, file_profiles, names, outliers
+from lanegauge.operators import audits, file_checks, file_profiles, names, outliers
 from lanegauge.plans import inputs
 from lanegauge.sources.tables import read_table
 
@@ -32,13 +32,13 @@ def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check's measured value on every landed file, so all faults can be fixed at once."""
-    return checks.check_report(inputs.landing(spark, data_dir), inputs.SMALL_FILE_RULES)
+    return file_checks.check_report(inputs.landing(spark, data_dir), inputs.SMALL_FILE_RULES)
 
 
 def drop_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the ingest: whether each landed file would pass, and its first failure."""
-    verdicts = checks.validate(inputs.landing(spark, data_dir), inputs.SMALL_FILE_RULES)
-    return verdicts.drop("folder", "file_name")
+    verdicts = file_checks.validate(inputs.landing(spark, data_dir), inputs.SMALL_FILE_RULES)
+    return verdicts.drop("folder", "file_name", "trips")
 
 
 def drop_month_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,12 @@ from lanegauge.streaming import arrivals, movers, rates
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of ingesting workbooks as they land, where a bad file holds up no other."""
     out_dir = scratch_folder(spark, "workbook-stream")
-    workbooks = stream_table(spark, data_dir, "workbooks")
-    arrivals.follow_workbooks(workbooks, out_dir, SMALL_FILE_RULES).awaitTermination()
+    files = stream_table(spark, data_dir, "workbooks").withColumns(
+        {"file_id": F.col("workbook_id"), "folder": F.col("folder_id").cast("string")}
+    )
+    arrivals.follow_workbooks(files, out_dir, SMALL_FILE_RULES).awaitTermination()
     return arrivals.read_ledger(spark, out_dir).select(
-        F.col("file_id").alias("workbook_id"),
+        F.col("file_id").cast("bigint").alias("workbook_id"),
         "month_key",
         "status",
         "reason",
@@ -27,7 +29,8 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's running counts of faulty rows."""
     out_dir = scratch_folder(spark, "row-stream")
-    files, rows = read_table(spark, data_dir, "drop_files"), stream_table(spark, data_dir, "drop_rows")
+    files = read_table(spark, data_dir, "drop_files")
+    rows = stream_table(spark, data_dir, "drop_rows")
     arrivals.follow_rows(files, rows, out_dir).awaitTermination()
     return arrivals.counts_table(out_dir).read(spark).drop("batch_id", "year")
 

@@ -37,6 +37,9 @@ FIELDS = (
     Field("KILOGRAMOSREGRESO", "return_kg", "double"),
 )
 
+_BY_NAME = {field.name: field for field in FIELDS}
+MONTH, COMMODITY, TRIPS = _BY_NAME["month_key"], _BY_NAME["commodity"], _BY_NAME["trips"]
+
 # The quantities that must be numeric and non-negative. They are checked in stored order.
 _MEASURE_NAMES = {"trips", "kg", "km", "paid", "zero_value_trips", "liquid_trips", "gallons"}
 MEASURES = tuple(field for field in FIELDS if field.name in _MEASURE_NAMES)

@@ -8,19 +8,15 @@ from urllib.parse import unquote
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import ship_with_tasks
+from lanegauge.functions.text import percent_decode
 from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
-from lanegauge.sources.files import (
-    escape_glob,
-    exists,
-    read_with_sizes,
-    replace_partitions,
-    subfolders,
-)
+from lanegauge.sources.files import list_files, locate
+from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.paths import escape_glob, exists, size_in_bytes, subfolders
 
 ship_with_tasks(__name__)
 
@@ -45,22 +41,24 @@ class ExtractStore:
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """All shipments, or only those of the given months."""
         own = self._folder_months()
-        stored = self.extracts(own if months is None else months).select(*SHIPMENT_COLUMNS)
+        extracts = read_if_present(self.spark, self.path, f"{SHIPMENT_SCHEMA}, month bigint")
+        if months is not None:
+            extracts = extracts.where(F.col("month").isin(*months))
+        stored = extracts.select(*SHIPMENT_COLUMNS)
         if self.history is None:
             return stored
         month = F.col("month_key")
         inherited = ~month.isin(*own) if months is None else month.isin(*set(months) - own)
         return stored.unionByName(self.history.select(*SHIPMENT_COLUMNS).where(inherited))
 
-    def extracts(self, months: Collection[int]) -> DataFrame:
-        """Scan the folder's own files for some months, leaving the history out."""
-        files = read_with_sizes(self.spark, self.path, f"{SHIPMENT_SCHEMA}, month bigint")
-        return files.where(F.col("month").isin(*months))
-
     def write(self, shipments: DataFrame) -> None:
         """Store every month that ``shipments`` has, whole, and leave all other months alone."""
         write_extracts(shipments, self.path)
 
+    def extract_bytes(self, month_key: int) -> int:
+        """The size of a month that lies in the folder."""
+        return size_in_bytes(self.spark, f"{self.path}/month={month_key}")
+
     @cached_property
     def _history_months(self) -> set[int]:
         if self.history is None:
@@ -81,9 +79,28 @@ def write_extracts(shipments: DataFrame, path: str, under: Collection[str] = ())
     replace_partitions(rows, path, [*under, "month"])
 
 
+def list_stores(spark: SparkSession, path: str) -> DataFrame:
+    """The ``folder``, ``month_key`` and ``size`` of each extract in the stores ``folder=<name>``."""
+    layout = r"\Afolder=([^/]+)/month=([0-9]+)\z"
+    files = list_files(spark, path).where(F.col("folder").rlike(layout))
+    return files.groupBy(
+        percent_decode(F.regexp_extract("folder", layout, 1)).alias("folder"),
+        F.regexp_extract("folder", layout, 2).try_cast("bigint").alias("month_key"),
+    ).agg(F.sum("size").alias("size"))
+
+
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """Read extracts that have the declared column types, from a store, flat folder or file."""
-    return _scan(spark, path).select(*SHIPMENT_COLUMNS)
+    """Read extracts that have the declared column types, from a store, flat folder or file.
+
+    Raises:
+        FileNotFoundError: If there is no extract.
+    """
+    if exists(spark, path):
+        reader = spark.read.schema(SHIPMENT_SCHEMA).option("pathGlobFilter", "*.parquet")
+        scan = reader.option("recursiveFileLookup", True).parquet(escape_glob(path))
+        if not scan.isEmpty() or scan.inputFiles():
+            return scan
+    raise FileNotFoundError(f"No extracts in {path}")
 
 
 def read_drifted_extracts(spark: SparkSession, path: str) -> DataFrame:
@@ -91,14 +108,18 @@ def read_drifted_extracts(spark: SparkSession, path: str) -> DataFrame:
 
     Tools that infer types month by month store a weight as an integer in one file and a float in
     the next, which no single Parquet scan accepts. Executors read the footers, and files with the
-    same layout share a scan. Absent columns and NaN become null.
+    same layout share a scan, whose paths Spark's file index needs. Absent columns and NaN become
+    null.
+
+    Raises:
+        FileNotFoundError: If there is no extract.
     """
-    urls = pa.array(_scan(spark, path).inputFiles(), pa.string())
-    layout = F.pandas_udf(_layouts, "string")("url")
+    urls = pa.array(read_extracts(spark, path).inputFiles(), pa.string())
     files = spark.createDataFrame(pa.table({"url": urls}))
-    groups = files.groupBy(layout).agg(F.sort_array(F.collect_list("url")).alias("urls")).collect()
-    scans = [spark.read.parquet(*[escape_glob(unquote(url)) for url in row.urls]) for row in groups]
-    return union_extracts(scans)
+    paths_by_layout: dict[str, list[str]] = {}
+    for url, layout in files.select("url", F.pandas_udf(_layouts, "string")("url")).collect():
+        paths_by_layout.setdefault(layout, []).append(escape_glob(unquote(url)))
+    return union_extracts([spark.read.parquet(*paths) for paths in paths_by_layout.values()])
 
 
 def union_extracts(extracts: Collection[DataFrame]) -> DataFrame:
@@ -119,18 +140,9 @@ def union_extracts(extracts: Collection[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(conform, extracts))
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    if exists(spark, path):
-        reader = spark.read.schema(SHIPMENT_SCHEMA).option("pathGlobFilter", "*.parquet")
-        scan = reader.option("recursiveFileLookup", True).parquet(escape_glob(path))
-        if scan.inputFiles():
-            return scan
-    raise FileNotFoundError(f"No extracts in {path}")
-
-
 def _layouts(urls: pd.Series) -> pd.Series:
     def layout(url: str) -> str:
-        file_system, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", url))
+        file_system, path = locate(url)
         schema = pq.read_schema(path, filesystem=file_system)
         return repr(sorted((field.name, str(field.type)) for field in schema))
 

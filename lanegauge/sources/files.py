@@ -1,110 +1,131 @@
-"""Listing, reading and writing files on any file system that Spark can reach."""
+"""Whole files, such as workbooks and pages, listed, read and written by the executors.
 
+Spark's ``binaryFile`` source keeps every name in one process, passes over the empty files that a
+failed download leaves, and cannot be told by a join which files to open. Here a listing is a table
+like any other, so jobs choose files with joins and only the chosen bytes are read.
+"""
+
+import posixpath
 import re
-from collections.abc import Sequence
+import string
+import uuid
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-TOP_FOLDER = "."
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists."""
-    file_system, location = _hadoop_location(spark, path)
-    return file_system.exists(location)
-
+from lanegauge.cluster import materialize, ship_with_tasks
+from lanegauge.sources.paths import exists, full_url, make_folder
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly in ``path``, which need not exist."""
-    file_system, location = _hadoop_location(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+ship_with_tasks(__name__)
 
+TOP_FOLDER = "."
 
-def escape_glob(path: str) -> str:
-    """Quote a path so that Spark does not take its brackets or stars for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+_BYTES_PER_TASK = 32 << 20
+_HIDDEN = r"(\A|/)[._]"
+_ENTRY = "file_id string, is_folder boolean, size bigint, landed_at timestamp"
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file under ``root``, without opening any.
+    """A snapshot of the files under ``root`` with their ``size`` and ``landed_at``.
 
     ``file_id`` is the path relative to ``root``, which splits into ``folder`` and ``file_name``.
     Hidden names, starting with a dot or an underscore, are not listed.
-    """
-    # Unlike a scan, the input list includes empty files, which a failed download leaves behind.
-    urls = _binary_files(spark, [escape_glob(root)]).inputFiles()
-    listing = spark.createDataFrame(pa.table({"url": pa.array(urls, pa.string())}))
-    decoded = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-    return listing.select(*_name_parts(spark, root, decoded))
-
 
-def read_files(root: str, files: DataFrame) -> DataFrame:
-    """Read the ``content`` of just the given rows of :func:`list_files`.
-
-    Their paths are handed to Spark's file index; the bytes are read on the executors.
+    Raises:
+        FileNotFoundError: If there is no such folder.
     """
+    if not exists(spark, root):
+        raise FileNotFoundError(f"No such folder: {root}")
+    url = full_url(spark, root)
+    start = spark.sql("SELECT '' AS file_id, true AS is_folder").to(StructType.fromDDL(_ENTRY))
+    top = _open_folders(start, url, recursive=False)
+    shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    entries = _open_folders(shared_out, url, recursive=True)
+    return materialize(with_name_parts(entries.where(~F.col("is_folder")).drop("is_folder")))
+
+
+def with_name_parts(files: DataFrame) -> DataFrame:
+    """Split each relative path ``file_id`` into ``folder`` and ``file_name``."""
+    folder = F.nullif(F.regexp_extract("file_id", r"(?s)\A(.*)/", 1), F.lit(""))
+    return files.withColumns(
+        {
+            "folder": F.coalesce(folder, F.lit(TOP_FOLDER)),
+            "file_name": F.substring_index("file_id", "/", -1),
+        }
+    )
+
+
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Add the binary ``content`` to some rows of :func:`list_files`, in tasks of similar size."""
     spark = files.sparkSession
-    files = files.select("file_id", "folder", "file_name")
-    empty = files.withColumn("content", F.lit(b""))
-    paths = [escape_glob(f"{root}/{row.file_id}") for row in files.select("file_id").collect()]
-    if not paths:
-        return empty
-    filled = _binary_files(spark, paths).select(*_name_parts(spark, root, F.col("path")), "content")
-    return filled.unionByName(empty.join(filled.select("file_id"), "file_id", "left_anti"))
-
+    url = full_url(spark, root)
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a Parquet table that may not have been written yet."""
-    if exists(spark, path):
-        return spark.read.schema(schema).parquet(escape_glob(path))
-    return spark.createDataFrame([], schema).limit(0)
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(url)
+        for batch in batches:
+            for index, name in enumerate(batch["file_id"].to_pylist()):
+                with file_system.open_input_file(f"{base}/{name}") as file:
+                    content = pa.array([file.read()], pa.binary())
+                yield batch.slice(index, 1).append_column("content", content)
 
+    count, size = files.agg(F.count("*"), F.sum("size")).collect()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
+    shares = files.repartition(max(1, min(count, tasks)))
+    return shares.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
-def read_with_sizes(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """:func:`read_if_present` with ``file_bytes``, which is each file's size on its first row."""
-    rows = read_if_present(spark, path, schema)
-    size = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_size"))
-    return rows.withColumn("file_bytes", size if exists(spark, path) else F.lit(0).cast("bigint"))
 
+def write_files(files: DataFrame, root: str) -> None:
+    """Write each row's ``content``, text or bytes, to its relative path ``file_id``.
 
-def replace_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet", **options: object
-) -> None:
-    """Write the partitions that ``rows`` has, and leave all others as they are.
-
-    Spark writes into a hidden staging folder and moves each partition into place only after
-    every task has succeeded. A lost executor or a failed job leaves no partial partition.
+    A file takes its name only once it is whole, so neither a reader nor a retried task ever meets
+    half of one. Files that ``files`` does not name are left alone.
     """
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
-    writer.partitionBy(*by).format(file_format).save(path)
-
-
-def gathered(rows: DataFrame, *by: str) -> DataFrame:
-    """Bring each partition's rows together before a write, still splitting the large ones."""
-    return rows.hint("rebalance", *by)
-
-
-def _binary_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-
-
-def _name_parts(spark: SparkSession, root: str, path: Column) -> list[Column]:
-    file_system, location = _hadoop_location(spark, root)
-    prefix = file_system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
-    without_host = F.regexp_replace(path, r"\A[\w+.-]+:(//[^/]*)?", "")
-    relative = F.substr(without_host, F.lit(len(prefix) + 1))
-    folder = F.nullif(F.regexp_extract(relative, r"(?s)\A(.*)/", 1), F.lit(""))
-    return [
-        relative.alias("file_id"),
-        F.coalesce(folder, F.lit(TOP_FOLDER)).alias("folder"),
-        F.substring_index(relative, "/", -1).alias("file_name"),
-    ]
-
-
-def _hadoop_location(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    make_folder(files.sparkSession, root)
+    url = full_url(files.sparkSession, root)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(url)
+        for batch in batches:
+            for name, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+                folder = posixpath.dirname(f"{base}/{name}")
+                draft = f"{folder}/.{uuid.uuid4().hex}"
+                file_system.create_dir(folder)
+                with file_system.open_output_stream(draft, compression=None) as file:
+                    file.write(content.as_buffer())
+                file_system.move(draft, f"{base}/{name}")
+            yield batch.select(["file_id"])
+
+    rows = files.select("file_id", F.col("content").cast("binary"))
+    rows.mapInArrow(write, "file_id string").write.format("noop").mode("append").save()
+
+
+def locate(url: str) -> tuple[FileSystem, str]:
+    """Inside a task: the Arrow file system behind one of Spark's URLs, and the path within it."""
+    ascii_url = quote(url, safe=string.punctuation)
+    return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", ascii_url))
+
+
+def _open_folders(entries: DataFrame, url: str, recursive: bool) -> DataFrame:
+    """Replace each folder among the entries with what it holds."""
+
+    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = locate(url)
+        for batch in batches:
+            yield batch.filter(pc.invert(batch["is_folder"]))
+            for name in batch["file_id"].filter(batch["is_folder"]).to_pylist():
+                found = file_system.get_file_info(FileSelector(f"{base}/{name}", False, recursive))
+                columns = [
+                    [posixpath.relpath(entry.path, base) for entry in found],
+                    [entry.type == FileType.Directory for entry in found],
+                    [entry.size for entry in found],
+                    [entry.mtime for entry in found],
+                ]
+                yield pa.record_batch(columns, schema=batch.schema)
+
+    return entries.mapInArrow(visit, _ENTRY).where(~F.col("file_id").rlike(_HIDDEN))

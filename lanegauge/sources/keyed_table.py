@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from lanegauge.cluster import materialize
 from lanegauge.operators.ranking import newest
-from lanegauge.sources.files import exists, gathered, read_if_present, replace_partitions
+from lanegauge.sources.partitions import gathered, read_if_present, replace_partitions
+from lanegauge.sources.paths import exists
 
 
 @dataclass(frozen=True)

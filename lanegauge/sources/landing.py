@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from lanegauge.cluster import materialize
 from lanegauge.functions.cells import named_month
 from lanegauge.schema import CELL_COLUMNS
 from lanegauge.sources.files import TOP_FOLDER, list_files, read_files
-from lanegauge.sources.workbooks import HEADER_ROW, read_workbooks
+from lanegauge.sources.workbooks import is_outline, read_workbooks
 
 
 def with_named_month(files: DataFrame) -> DataFrame:
@@ -36,6 +37,9 @@ def discover_drops(spark: SparkSession, raw_dir: str) -> DataFrame:
 class Landing:
     """Files waiting to be checked and loaded.
 
+    Names are unique in a folder, so one folder has at most one well-named file per month. That
+    bounds whatever is broadcast or collected about a single folder's files.
+
     Attributes:
         files: ``file_id``, ``folder``, ``file_name``, ``file_month``, ``month_key``, ``readable``
             and ``header``, one row per file.
@@ -47,24 +51,22 @@ class Landing:
     rows: DataFrame
 
     @classmethod
-    def from_tables(cls, files: DataFrame, rows: DataFrame) -> "Landing":
+    def from_tables(cls, files: DataFrame, rows: DataFrame) -> Self:
         """One folder, already decoded into a table of files and a table of rows."""
         files = with_named_month(files).withColumns(
             {"folder": F.lit(TOP_FOLDER), "readable": F.lit(True)}
         )
-        # Names are unique in a folder, so it has at most one well-named file per month.
         one_per_month = files.where(is_well_named()).select("file_id", "folder", "file_month")
         return cls(files, rows.join(F.broadcast(one_per_month), "file_id"))
 
     @classmethod
-    def from_workbooks(cls, workbooks: DataFrame) -> "Landing":
+    def from_workbooks(cls, workbooks: DataFrame) -> Self:
         """Decode ``file_id``, ``folder``, ``file_name`` and ``content``; strays stay unopened."""
         named = with_named_month(workbooks.select("file_id", "folder", "file_name", "content"))
         content = F.when(is_well_named(), F.col("content")).otherwise(F.lit(b""))
         records = materialize(read_workbooks(named.withColumn("content", content)))
-        outline = F.col("row_no") == HEADER_ROW
-        files = records.where(outline).drop("row_no", "row_count", *CELL_COLUMNS)
-        rows = records.where(~outline).select(
+        files = records.where(is_outline()).drop("row_no", "row_count", *CELL_COLUMNS)
+        rows = records.where(~is_outline()).select(
             "file_id", "folder", "file_month", F.col("row_no").alias("row_id"), *CELL_COLUMNS
         )
         return cls(files, rows)
@@ -72,16 +74,20 @@ class Landing:
     @classmethod
     def from_folder(
         cls, spark: SparkSession, raw_dir: str, skip_months: Collection[int] = ()
-    ) -> "Landing":
+    ) -> Self:
         """The workbooks directly in a folder. Those of ``skip_months`` are listed but not read."""
         listing = discover_drops(spark, raw_dir).where(F.col("folder") == TOP_FOLDER)
         wanted = is_well_named() & ~F.col("month_key").isin(*skip_months)
-        opened = cls.from_workbooks(read_files(raw_dir, listing.where(wanted)))
-        files = opened.files.unionByName(listing.where(~wanted), allowMissingColumns=True)
-        return cls(files, opened.rows)
+        opened = cls.from_workbooks(read_files(listing.where(wanted), raw_dir))
+        unopened = listing.where(~wanted).drop("size", "landed_at")
+        return cls(opened.files.unionByName(unopened, allowMissingColumns=True), opened.rows)
 
     def only(self, condition: Column) -> "Landing":
         """Keep one folder's well-named files that meet a condition, and scan only their rows."""
         files = self.files.where(is_well_named() & condition)
         one_per_month = [row.file_id for row in files.select("file_id").collect()]
-        return Landing(files, self.rows.where(F.col("file_id").isin(one_per_month)))
+        return Landing(files, self.rows_of(one_per_month))
+
+    def rows_of(self, file_ids: Collection[object]) -> DataFrame:
+        """The rows of a few files, chosen by a filter that reaches the scan."""
+        return self.rows.where(F.col("file_id").isin(*file_ids))

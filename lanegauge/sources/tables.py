@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.schema import CELL_SCHEMA, SHIPMENT_SCHEMA
-from lanegauge.sources.files import escape_glob
+from lanegauge.sources.paths import escape_glob
 
 SCHEMAS = {
     "shipments": SHIPMENT_SCHEMA,

@@ -10,30 +10,26 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain
+from itertools import batched
+from string import digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanegauge.cluster import ship_with_tasks
-from lanegauge.schema import CELL_COLUMNS, CELL_SCHEMA, REQUIRED_HEADERS
+from lanegauge.schema import CELL_SCHEMA, REQUIRED_HEADERS
 
 ship_with_tasks(__name__)
 
-HEADER_ROW = 1
-
+_HEADER_ROW = 1
 _ROWS_PER_BATCH = 10_000
-_OUTLINE_SCHEMA = "readable boolean, header array<string>, row_count bigint"
-_ARROW_SCHEMA = pa.schema(
-    [
-        ("row_no", pa.int64()),
-        ("readable", pa.bool_()),
-        ("header", pa.list_(pa.string())),
-        ("row_count", pa.int64()),
-        *[(name, pa.string()) for name in CELL_COLUMNS],
-    ]
+_CHUNK_BYTES = 1 << 16
+_RECORD_SCHEMA = (
+    f"row_no bigint, readable boolean, header array<string>, row_count bigint, {CELL_SCHEMA}"
 )
 # What cut-off, encrypted, corrupted and foreign files raise.
 _DAMAGE = (
@@ -47,64 +43,60 @@ _DAMAGE = (
     ValueError,
 )
 
-_Row = tuple[int, dict[int, str]]
-
 
 def read_workbooks(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
-    """Decode each binary ``content`` into rows that keep the workbook's other columns.
+    """Decode each binary ``content`` into records that keep the workbook's other columns.
 
-    Every workbook gives one outline record, with ``row_no`` 1, that holds ``readable``, ``header``
-    and ``row_count``. A readable one also gives a record per data row, with the required cells as
-    text, unless ``with_rows`` is off.
+    Every workbook gives one outline record, which holds ``readable``, ``header`` and
+    ``row_count``. Unless ``with_rows`` is off, it also gives a record per data row, with its
+    ``row_no`` and the required cells as text. Damage may show only at a file's very end, so rows
+    count only if their outline says that the workbook is readable.
     """
-    carried = workbooks.drop("content").schema
-    decoded = StructType.fromDDL(f"row_no bigint, {_OUTLINE_SCHEMA}, {CELL_SCHEMA}")
-    names = carried.names
+    records = StructType.fromDDL(_RECORD_SCHEMA)
+    schema = StructType(workbooks.drop("content").schema.fields + records.fields)
+    record_types = to_arrow_schema(records).types
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for index, content in enumerate(batch["content"]):
-                for part in _decode(content.as_py(), with_rows):
-                    tags = [pa.repeat(batch[name][index], part.num_rows) for name in names]
-                    yield pa.record_batch(tags + part.columns, names + part.schema.names)
+            decoded = (
+                (owner, *record)
+                for owner, content in enumerate(batch["content"])
+                for record in _decode(content.as_py(), with_rows)
+            )
+            for chunk in batched(decoded, _ROWS_PER_BATCH):
+                owners, *columns = zip(*chunk, strict=True)
+                carried = batch.drop_columns("content").take(list(owners)).columns
+                yield pa.record_batch(carried + [*map(pa.array, columns, record_types)], schema.names)
+
+    return workbooks.mapInArrow(scan, schema)
+
 
-    return workbooks.mapInArrow(scan, StructType(carried.fields + decoded.fields))
+def is_outline() -> Column:
+    """Whether a record of :func:`read_workbooks` describes a whole workbook rather than a row."""
+    return F.col("readable").isNotNull()
 
 
-def _decode(content: bytes, with_rows: bool) -> list[pa.RecordBatch]:
-    """Decode a whole workbook before returning any of it, as damage may lie at its very end."""
-    parts, row_count = [], 0
+def _decode(content: bytes, with_rows: bool) -> Iterator[tuple]:
+    header, row_count, no_cells = {}, 0, [None] * len(REQUIRED_HEADERS)
+    required_columns = no_cells
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            header, rows = _split_header(_first_sheet_rows(archive))
-            for chunk in batched(rows, _ROWS_PER_BATCH):
-                row_count += len(chunk)
+            for number, cells in _first_sheet_rows(archive):
+                if number == _HEADER_ROW:
+                    header = dict(sorted(cells.items()))
+                    first_column = {name: column for column, name in reversed(header.items())}
+                    required_columns = [first_column.get(name) for name in REQUIRED_HEADERS]
+                    continue
+                row_count += 1
                 if with_rows:
-                    parts.append(_required_cells(header, chunk))
-        outline = {"readable": True, "header": list(header.values()), "row_count": row_count}
+                    yield number, None, None, None, *map(cells.get, required_columns)
     except _DAMAGE:
-        parts, outline = [], {"readable": False}
-    return [pa.RecordBatch.from_pylist([{"row_no": HEADER_ROW, **outline}], _ARROW_SCHEMA), *parts]
-
-
-def _split_header(rows: Iterator[_Row]) -> tuple[dict[int, str], Iterator[_Row]]:
-    number, cells = next(rows, (HEADER_ROW, {}))
-    if number == HEADER_ROW:
-        return dict(sorted(cells.items())), rows
-    return {}, chain([(number, cells)], rows)
-
-
-def _required_cells(header: dict[int, str], rows: tuple[_Row, ...]) -> pa.RecordBatch:
-    first_column = {name: column for column, name in reversed(header.items())}
-    columns = dict.fromkeys(_ARROW_SCHEMA.names, [None] * len(rows))
-    columns["row_no"] = [number for number, _ in rows]
-    for name, cell_column in zip(REQUIRED_HEADERS, CELL_COLUMNS, strict=True):
-        column = first_column.get(name)
-        columns[cell_column] = [cells.get(column) for _, cells in rows]
-    return pa.RecordBatch.from_pydict(columns, _ARROW_SCHEMA)
+        yield None, False, None, None, *no_cells
+    else:
+        yield None, True, list(header.values()), row_count, *no_cells
 
 
-def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[_Row]:
+def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
     """Yield the number of each row that has a value, and its non-empty cells by column."""
     book_part = dict(_linked_parts(archive, "").values())["officeDocument"]
     parts = _linked_parts(archive, book_part)
@@ -114,13 +106,23 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[_Row]:
     link = {key.rpartition("}")[2]: value for key, value in first_tab.items()}["id"]
 
     strings_part = dict(parts.values()).get("sharedStrings")
-    items = _elements(archive, strings_part, f"{namespace}si") if strings_part else []
+    items = _children(archive, strings_part, f"{namespace}sst") if strings_part else []
     strings = [_rich_text(item, namespace) for item in items]
 
-    number = 0
-    for row in _elements(archive, parts[link][1], f"{namespace}row"):
-        number = int(row.get("r", number + 1))
-        if cells := _row_cells(row, namespace, strings):
+    number, column_of = 0, _ColumnNumbers()
+    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
+    for row in _children(archive, parts[link][1], f"*/{namespace}sheetData"):
+        number, column, cells = int(row.get("r", number + 1)), 0, {}
+        for cell in row:
+            address, kind, text = cell.get("r"), cell.get("t"), cell.findtext(value_tag)
+            column = column_of[address.rstrip(digits)] if address else column + 1
+            if kind == "inlineStr":
+                text = "".join([_rich_text(item, namespace) for item in cell.findall(inline_tag)])
+            elif kind == "s" and text:
+                text = strings[int(text)]
+            if text:
+                cells[column] = text
+        if cells:
             yield number, cells
 
 
@@ -137,38 +139,31 @@ def _linked_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, s
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[ElementTree.Element]:
+    """Yield the children of the element at ``path``, holding only one chunk's worth at a time."""
+    builder = ElementTree.TreeBuilder()
+    # The parser grows the document under this element, where it can be reached half built.
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
-
-
-def _row_cells(row: ElementTree.Element, namespace: str, strings: list[str]) -> dict[int, str]:
-    cells, column, value_tag = {}, 0, f"{namespace}v"
-    for cell in row:
-        address, kind = cell.get("r"), cell.get("t")
-        column = _column_number(address) if address else column + 1
-        if kind == "inlineStr":
-            text = "".join(_rich_text(item, namespace) for item in cell.findall(f"{namespace}is"))
-        else:
-            text = cell.findtext(value_tag)
-            if text and kind == "s":
-                text = strings[int(text)]
-        if text:
-            cells[column] = text
-    return cells
-
-
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789").encode():
-        number = number * 26 + letter - ord("A") + 1
-    return number
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{path}/*")
 
 
 def _rich_text(item: ElementTree.Element, namespace: str) -> str:
     """Join a string's plain text and formatted runs, leaving out phonetic hints."""
     runs = [item, *item.findall(f"{namespace}r")]
-    return "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    return "".join([run.findtext(f"{namespace}t", "") for run in runs])
+
+
+class _ColumnNumbers(dict):
+    """Maps a column's letters to its number, A to 1, working each out only once."""
+
+    def __missing__(self, letters: str) -> int:
+        self[letters] = self[letters[:-1]] * 26 + ord(letters[-1]) - ord("A") + 1 if letters else 0
+        return self[letters]

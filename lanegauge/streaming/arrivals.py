@@ -1,5 +1,7 @@
 """Checking and loading monthly files while they arrive."""
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,18 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from lanegauge.cluster import spread
 from lanegauge.functions.months import year_of
 from lanegauge.jobs.ingest import load_folders
-from lanegauge.operators.checks import faulty_row_counts
+from lanegauge.jobs.ledger import LEDGER_COLUMNS, close_ledger
+from lanegauge.operators.row_checks import faulty_row_counts
 from lanegauge.rules import IngestRules
-from lanegauge.sources.files import read_if_present, replace_partitions
+from lanegauge.sources.files import with_name_parts
 from lanegauge.sources.keyed_table import KeyedTable
 from lanegauge.sources.landing import Landing
+from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.paths import escape_glob, full_url
 from lanegauge.streaming.runner import start
 
-_LEDGER_SCHEMA = (
-    "file_id bigint, folder string, file_name string, month_key bigint, status string, "
-    "reason string, bad_columns array<string>, warned boolean, rows_written bigint, "
-    "trips_written bigint, bytes_written bigint, batch_id bigint"
-)
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _COUNTS_SCHEMA = (
     "file_id bigint, month_key bigint, row_count bigint, not_numeric_rows bigint, "
     "negative_rows bigint, wrong_month_rows bigint, unlabelled_rows bigint, trips bigint, "
@@ -26,32 +27,44 @@ _COUNTS_SCHEMA = (
 )
 
 
+def arriving_files(spark: SparkSession, raw_dir: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Stream the files that land under a folder, in the form that :func:`follow_workbooks` takes.
+
+    Spark delivers each path once, so a file must be whole when it gets its name. One that is
+    replaced after its rejection is picked up by a batch ingest into the same extracts.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    files = reader.options(**options).load(escape_glob(raw_dir))
+    root = unquote(urlsplit(full_url(spark, raw_dir)).path).rstrip("/")
+    relative = F.regexp_replace("path", rf"\A[\w+.-]+:(//[^/]*)?\Q{root}/\E", "")
+    return with_name_parts(files.select(relative.alias("file_id"), "content"))
+
+
 def follow_workbooks(
-    workbooks: DataFrame, out_dir: str, rules: IngestRules = IngestRules(), every: str | None = None
+    files: DataFrame, out_dir: str, rules: IngestRules = IngestRules(), every: str | None = None
 ) -> StreamingQuery:
     """Load a stream of workbooks into ``<out_dir>/extracts``, judging each on its own.
 
-    A replayed batch replaces its own extracts and its own part of the ledger.
+    ``files`` has ``file_id``, ``folder``, ``file_name`` and ``content``. A replayed batch replaces
+    its own extracts and its own part of the ledger. No batch lists or reads what earlier ones
+    stored, so the ledger leaves the size of extracts unmeasured.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         landing = Landing.from_workbooks(spread(batch, "file_id"))
-        ledger = load_folders(landing, f"{out_dir}/extracts", rules, stop_at_failure=False)
+        decisions = load_folders(landing, f"{out_dir}/extracts", rules, stop_at_failure=False)
+        ledger = close_ledger(landing.files, decisions.withColumn("size", F.lit(None)))
         entries = ledger.withColumn("batch_id", F.lit(batch_id))
         replace_partitions(entries, f"{out_dir}/ledger", ["batch_id"])
 
-    files = workbooks.select(
-        F.col("workbook_id").alias("file_id"),
-        F.col("folder_id").cast("string").alias("folder"),
-        "file_name",
-        "content",
-    )
-    return start(files, load, out_dir, every)
+    return start(files.withColumn("file_id", F.col("file_id").cast("string")), load, out_dir, every)
 
 
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every workbook that :func:`follow_workbooks` has seen, rejected and skipped ones included."""
-    return read_if_present(spark, f"{out_dir}/ledger", _LEDGER_SCHEMA)
+    schema = f"file_id string, {LEDGER_COLUMNS}, batch_id bigint"
+    return read_if_present(spark, f"{out_dir}/ledger", schema)
 
 
 def counts_table(out_dir: str) -> KeyedTable:
@@ -65,7 +78,8 @@ def follow_rows(
     """Count the faulty ``rows`` of a stream per well-named file in the fixed table ``files``."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        counts_table(out_dir).upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+        stamps = {"batch_id": F.lit(batch_id), "year": year_of(F.col("month_key"))}
+        counts_table(out_dir).upsert(changed.withColumns(stamps))
 
     counts = faulty_row_counts(Landing.from_tables(files, rows).rows)
-    return start(counts.withColumn("year", year_of(F.col("month_key"))), store, out_dir, every, "update")
+    return start(counts, store, out_dir, every, "update")

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lanegauge.operators import basket
 from lanegauge.operators.lanes import lane_months
 from lanegauge.rules import IndexRules
-from lanegauge.sources.files import read_if_present, replace_partitions
 from lanegauge.sources.keyed_table import KeyedTable
+from lanegauge.sources.partitions import read_if_present, replace_partitions
 from lanegauge.streaming.runner import start
 
 _RATES_SCHEMA = (
