@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanegauge.functions.binding import let
+
 # How the registry names a monthly download: this prefix, the month's six digits, this suffix.
 WORKBOOK_PREFIX = "EstadisticasRNDC_"
 WORKBOOK_SUFFIX = ".xlsx"
@@ -27,9 +29,10 @@ def is_numeric(cell: Column) -> Column:
 
 def to_double(cell: Column) -> Column:
     """The cell's value if it is numeric, or else null."""
-    return F.when(is_plain_count(cell), cell.cast("bigint")).when(
-        is_numeric(cell), cell.cast("double")
-    )
+    # The binding also keeps a whole row's conversions from being fused into one generated method,
+    # which would be too long for the JVM to compile.
+    finite = let(cell.cast("double"), lambda value: F.when(F.abs(value) < math.inf, value))
+    return F.when(is_plain_count(cell), cell.cast("bigint")).when(cell.rlike(_NUMBER), finite)
 
 
 def to_bigint(cell: Column) -> Column:

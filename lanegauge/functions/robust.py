@@ -1,22 +1,14 @@
 """Medians and robust scores of arrays, for groups that are known to fit in one row."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanegauge.functions.binding import let
+
 # The median absolute deviation (MAD) of a standard normal distribution.
 NORMAL_MAD = 0.6745
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``.
-
-    Spark re-evaluates an expression at each use inside an array function, once per element.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def array_median(values: Column) -> Column:
     """The exact median of an array without nulls, averaging the middle two; null if empty."""
 

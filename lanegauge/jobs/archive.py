@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
+from lanegauge.operators.publications import DOCUMENT, WRITE_ORDER
 from lanegauge.schema import LANE_FIGURES
 from lanegauge.sources.documents import LANES_TYPE, parse_documents, with_document_month
 from lanegauge.sources.keyed_table import KeyedTable
 from lanegauge.sources.tables import SCHEMAS
 
-# Of two writes of a document, the later one counts.
-WRITE_ORDER = ["written_at", "doc_id"]
-
 
 def archive_table(archive_dir: str) -> KeyedTable:
     """The winning document of each edition and month.
@@ -22,8 +20,7 @@ def archive_table(archive_dir: str) -> KeyedTable:
         "edition_id bigint, doc_id bigint, written_at timestamp_ntz, factor_pct double, "
         f"lanes {LANES_TYPE}, month_key bigint"
     )
-    keys = ["edition_id", "month_key"]
-    return KeyedTable(f"{archive_dir}/documents", schema, keys, WRITE_ORDER, "month_key")
+    return KeyedTable(f"{archive_dir}/documents", schema, DOCUMENT, WRITE_ORDER, "month_key")
 
 
 def unreadable_table(out_dir: str) -> KeyedTable:
@@ -44,12 +41,10 @@ def set_unreadable_aside(files: DataFrame, out_dir: str) -> DataFrame:
 
 def merge_documents(files: DataFrame, archive_dir: str) -> None:
     """Merge documents into the archive, in any order and any number of times."""
-    documents = set_unreadable_aside(files, archive_dir)
-    columns = ["edition_id", "month_key", *WRITE_ORDER, "factor_pct", "lanes"]
-    archive_table(archive_dir).upsert(documents.select(*columns))
+    archive_table(archive_dir).upsert(set_unreadable_aside(files, archive_dir))
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The published figures, one row per edition, month and lane."""
     entries = archive_table(archive_dir).read(spark).select("*", F.inline("lanes"))
-    return entries.select("edition_id", "month_key", "lane", "doc_id", "factor_pct", *LANE_FIGURES)
+    return entries.select(*DOCUMENT, "lane", "doc_id", "factor_pct", *LANE_FIGURES)

@@ -1,5 +1,7 @@
 """The monthly routine, from landed files to the bulletin."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from lanegauge.functions.months import month_array
 from lanegauge.jobs.bulletin import BULLETIN_COLUMNS, publish_bulletins
 from lanegauge.jobs.index import publish_index
 from lanegauge.jobs.ingest import ingest
-from lanegauge.jobs.maintenance import sync_extracts
+from lanegauge.jobs.publishing import sync_extracts
 from lanegauge.operators.file_checks import LOADED
 from lanegauge.operators.lanes import distinct_months
 from lanegauge.rules import BulletinRules, IndexRules, IngestRules
@@ -15,6 +17,18 @@ from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.landing import Landing
 
 
+class CycleResult(NamedTuple):
+    """What a run of the monthly routine did.
+
+    Attributes:
+        ledger: What became of each landed file.
+        bulletin: The issue with ``months_loaded``, or no row if there is nothing to index.
+    """
+
+    ledger: DataFrame
+    bulletin: DataFrame
+
+
 def run_cycle(
     landing: Landing,
     working: ExtractStore,
@@ -24,14 +38,12 @@ def run_cycle(
     ingest_rules: IngestRules = IngestRules(),
     index_rules: IndexRules = IndexRules(),
     bulletin_rules: BulletinRules = BulletinRules(),
-) -> DataFrame:
+) -> CycleResult:
     """Ingest, publish the extracts, rebuild the index and issue the bulletin.
 
     Each stage reads what the one before it stored, not what that stage did in this run. After a
     stop at any point, running again therefore finishes the work with the same stored outputs. A
     rejected file is logged and ends the loading, but the months before it are still indexed.
-
-    Returns the bulletin with ``months_loaded``, or no row if there is nothing to index.
     """
     ledger = ingest(landing, working, ingest_rules)
     sync_extracts(working.read(), published)
@@ -40,4 +52,4 @@ def run_cycle(
 
     loaded = month_array(distinct_months(ledger.where(F.col("status") == LOADED)))
     month, *wording = BULLETIN_COLUMNS
-    return issue.select(month, loaded.alias("months_loaded"), *wording)
+    return CycleResult(ledger, issue.select(month, loaded.alias("months_loaded"), *wording))

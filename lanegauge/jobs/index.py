@@ -1,4 +1,4 @@
-"""Building and storing the index: the latest month, all history, past vintages and wide exports."""
+"""Building and storing the index: the latest month, all history, its scores and past vintages."""
 
 import logging
 
@@ -13,14 +13,13 @@ from lanegauge.operators.lanes import distinct_months, lane_months
 from lanegauge.operators.scenarios import VINTAGE, vintage_panels
 from lanegauge.rules import IndexRules
 from lanegauge.sources.documents import read_documents, write_documents
-from lanegauge.sources.extracts import read_extracts
+from lanegauge.sources.extracts import read_drifted_extracts, read_extracts
 from lanegauge.sources.partitions import read_if_present, replace_partitions
 
 log = logging.getLogger(__name__)
 
 INDEX_COLUMNS = ["lane", "month_key", "rate", "change_pct", "residual_pct", "trips", "density", "z"]
-
-_MATRICES = ["rate", "trips", "kg"]
+SCORE_COLUMNS = ["month_key", "lane", "residual", "past_median", "past_mad", "z"]
 
 
 def publish_index(
@@ -33,27 +32,40 @@ def publish_index(
     Raises:
         ValueError: If any row's month is not a calendar month.
     """
-    invalid = shipments.select("month_key").where(~is_calendar_month(F.col("month_key"))).first()
-    if invalid is not None:
-        raise ValueError(f"Not a yyyyMM month: {invalid.month_key}")
-    scored = basket.with_shadow_scores(basket.basket_panel(lane_months(shipments, rules), rules), rules)
-    document = materialize(basket.index_documents(basket.lane_snapshot(basket.latest_period(scored))))
+    _require_calendar_months(shipments)
+    latest = basket.latest_period(_scored_panel(shipments, rules))
+    document = materialize(basket.index_documents(basket.lane_snapshot(latest)))
     write_documents(document, index_dir)
-    _report(document)
+    _log_movers(document)
     return document
 
 
 def index_folder(
-    spark: SparkSession, extract_dir: str, index_dir: str, rules: IndexRules = IndexRules()
+    spark: SparkSession,
+    extract_dir: str,
+    index_dir: str,
+    rules: IndexRules = IndexRules(),
+    as_of: int | None = None,
+    drifted: bool = False,
 ) -> DataFrame:
-    """:func:`publish_index` for a folder of extracts; FileNotFoundError if it has none."""
-    return publish_index(read_extracts(spark, extract_dir), index_dir, rules)
+    """:func:`publish_index` for a folder of extracts.
+
+    Args:
+        as_of: Leave out the months after this one, to reproduce a past publication.
+        drifted: Whether another tool wrote the extracts, with its own column names or types.
+
+    Raises:
+        FileNotFoundError: If the folder has no extract.
+    """
+    shipments = (read_drifted_extracts if drifted else read_extracts)(spark, extract_dir)
+    if as_of is not None:
+        shipments = shipments.where(F.isnull("month_key") | (F.col("month_key") <= as_of))
+    return publish_index(shipments, index_dir, rules)
 
 
 def restated_documents(shipments: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
     """A document for every month, all with the lanes that the whole history selects today."""
-    panel = basket.basket_panel(lane_months(shipments, rules), rules)
-    return basket.index_documents(basket.lane_snapshot(basket.with_shadow_scores(panel, rules)))
+    return basket.index_documents(basket.lane_snapshot(_scored_panel(shipments, rules)))
 
 
 def publish_history(
@@ -64,6 +76,19 @@ def publish_history(
     return read_documents(shipments.sparkSession, index_dir)
 
 
+def publish_scores(
+    shipments: DataFrame, score_dir: str, rules: IndexRules = IndexRules()
+) -> DataFrame:
+    """Store every score of the basket for later calibration, and return them as read back.
+
+    Each run restates all history, so it replaces the run before it as a whole.
+    """
+    scored = _scored_panel(shipments, rules).where(basket.is_kept() & F.col("has_moves"))
+    table = scored.select(*SCORE_COLUMNS, F.lit("latest").alias("issue"))
+    replace_partitions(table, score_dir, ["issue"])
+    return read_if_present(table.sparkSession, score_dir, table.schema).drop("issue")
+
+
 def publish_vintages(
     shipments: DataFrame, vintage_dir: str, rules: IndexRules = IndexRules()
 ) -> DataFrame:
@@ -81,43 +106,19 @@ def publish_vintages(
     return stored.where(F.isnotnull("lane")).select(table.columns)
 
 
-def export_wide_panel(
-    shipments: DataFrame, out_dir: str, rules: IndexRules = IndexRules()
-) -> DataFrame:
-    """Write month-by-lane CSV matrices of rate, trips and kg for the busiest loaded lanes.
+def _scored_panel(shipments: DataFrame, rules: IndexRules) -> DataFrame:
+    panel = basket.basket_panel(lane_months(shipments, rules), rules)
+    return basket.with_shadow_scores(panel, rules)
 
-    The files are headed by lane names. The returned table has the fixed columns ``lane_01`` and
-    so on instead, in the same order.
-    """
-    top = basket.top_lanes(basket.lane_histories(lane_months(shipments, rules)), rules.top_n)
-    grid = materialize(basket.lane_grid(top, rules.min_density).where(~F.col("light")))
-    lanes = sorted(row.lane for row in basket.latest_period(grid).select("lane").collect())
-    slots = [f"lane_{number:02d}" for number in range(1, rules.top_n + 1)]
-    wide = materialize(wide_panel(grid, dict(zip(lanes, slots)), slots))
-
-    # Lane names may differ only in case, which column names cannot, so the header is a row.
-    filled = ["month_key", *slots[: len(lanes)]]
-    header = [F.lit(title).alias(name) for title, name in zip(["month_key", *lanes], filled)]
-    headers = wide.sparkSession.tvf.explode(F.lit(_MATRICES)).toDF("measure").select("*", *header)
-    values = wide.select("measure", *[F.col(name).cast("string") for name in filled])
-    lines = headers.unionByName(values).repartition("measure")
-    in_order = lines.sortWithinPartitions("measure", F.col("month_key").try_cast("bigint"))
-    verbatim = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    replace_partitions(in_order, out_dir, ["measure"], "csv", **verbatim)
-    return wide
-
-
-def wide_panel(grid: DataFrame, column_of: dict[str, str], columns: list[str]) -> DataFrame:
-    """Pivot a few lanes into ``columns``, with one row per measure and month."""
-    measures = [F.col(name).cast("double").alias(name) for name in _MATRICES]
-    long = grid.select("month_key", "lane", *measures).unpivot(
-        ["month_key", "lane"], _MATRICES, "measure", "value"
-    )
-    renamed = long.replace(column_of, subset=["lane"]) if column_of else long
-    return renamed.groupBy("measure", "month_key").pivot("lane", columns).max("value")
-
-
-def _report(document: DataFrame) -> None:
+
+def _require_calendar_months(shipments: DataFrame) -> None:
+    invalid = shipments.where(~is_calendar_month(F.col("month_key")))
+    count, example = invalid.agg(F.count("*"), F.min("month_key")).collect()[0]
+    if count:
+        raise ValueError(f"{count} row(s) have no yyyyMM month, such as {example}")
+
+
+def _log_movers(document: DataFrame) -> None:
     shown = document.select("month", "factor_pct", F.size("lanes"), top_movers(F.col("lanes")))
     for month, factor_pct, lanes, movers in shown.collect():
         log.info("Index for %s: %d lanes, market factor %s%%", month, lanes, factor_pct)

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
-from lanegauge.functions.months import month_array
-from lanegauge.functions.robust import array_median, let
+from lanegauge.functions.binding import let
+from lanegauge.functions.months import by_month
+from lanegauge.functions.robust import array_median
 from lanegauge.models.series import established_lanes
 from lanegauge.operators.lanes import distinct_months
 from lanegauge.operators.moves import log_change, market_factor, with_step
@@ -34,18 +35,18 @@ def forecast_rates(
     axis = distinct_months(cells)
     factors = dict(market_factor(materialize(log_change(with_step(cells, axis)))).collect())
     levels = list(accumulate(factors[month] or 0.0 for month in axis))
-    level_of = F.map_from_arrays(month_array(axis), F.lit(levels).cast("array<double>"))
+    level_of = by_month(dict(zip(axis, levels, strict=True)), "double")
 
     months = [*axis, *map(_next_month, axis[-1:])]
     known = range(max(len(axis) - backtest_months, 1), len(months))
-    targets = F.map_from_arrays(
-        month_array([months[count] for count in known]),
-        F.lit([_extrapolate(months, levels[:count]) for count in known]).cast("array<double>"),
-    )
+    targets = by_month({months[at]: _extrapolate(months, levels[:at]) for at in known}, "double")
+
+    def premium(entry: Column) -> Column:
+        return F.log(entry["rate"]) - level_of[entry["month_key"]]
 
     target = F.col("month_key")
     earlier = F.filter("rates", lambda entry: entry["month_key"] < target)
-    premiums = F.transform("earlier", lambda entry: F.log(entry["rate"]) - level_of[entry["month_key"]])
+    premiums = F.transform("earlier", premium)
     return (
         established_lanes(cells, rules.min_history)
         .select("*", F.explode(targets).alias("month_key", "market"))

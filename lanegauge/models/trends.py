@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanegauge.functions.binding import fields_of, let
 from lanegauge.functions.months import month_number
-from lanegauge.functions.robust import array_median, let
+from lanegauge.functions.robust import array_median
 from lanegauge.models.series import established_lanes
 from lanegauge.rules import IndexRules
 
@@ -19,7 +20,8 @@ def theil_sen(cells: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
     """
 
     def as_point(entry: Column) -> Column:
-        return F.struct(month_number(entry["month_key"]).alias("t"), F.log(entry["rate"]).alias("y"))
+        time, log_rate = month_number(entry["month_key"]), F.log(entry["rate"])
+        return F.struct(time.alias("t"), log_rate.alias("y"))
 
     def fit(points: Column) -> Column:
         def slopes_to(later: Column, index: Column) -> Column:
@@ -41,7 +43,7 @@ def theil_sen(cells: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
     return established_lanes(cells, rules.min_history).select(
         "lane",
         F.size("rates").cast("bigint").alias("months"),
-        F.inline(F.array(let(F.transform("rates", as_point), fit))),
+        fields_of(let(F.transform("rates", as_point), fit)),
     )
 
 

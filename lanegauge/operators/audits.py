@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.functions.months import missing_months, month_label
-from lanegauge.functions.numbers import total, totals
-from lanegauge.operators.lanes import distinct_months, eligibility_tests, has_lane
+from lanegauge.functions.numbers import total, totals, unit_rate
+from lanegauge.operators.lanes import distinct_months, eligibility_tests, has_lane, lane_rows
 from lanegauge.operators.row_checks import typed_rows
 from lanegauge.rules import IndexRules
 from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, Field
 from lanegauge.sources.extracts import ExtractStore
-from lanegauge.sources.landing import Landing
+from lanegauge.sources.landing import Landing, is_well_named
 
 
 def month_totals(shipments: DataFrame, *also: Column) -> DataFrame:
@@ -69,8 +69,8 @@ def column_profile(shipments: DataFrame) -> DataFrame:
 def repeated_rows(shipments: DataFrame) -> DataFrame:
     """How much of each month is rows that are equal in all 17 columns."""
     copies = F.col("copies")
-    groups = shipments.groupBy(*SHIPMENT_COLUMNS).agg(F.count("*").alias("copies"))
-    return groups.groupBy("month_key").agg(
+    months = _count_copies(shipments).groupBy("month_key")
+    return months.agg(
         F.sum(copies).alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.count_if(copies > 1).alias("repeated_groups"),
@@ -80,6 +80,23 @@ def repeated_rows(shipments: DataFrame) -> DataFrame:
     )
 
 
+def repeat_impact(shipments: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
+    """The lane-months that hold repeated rows, priced as stored and with each row counted once."""
+    copies, paid, kg, km = map(F.col, ("copies", "paid", "kg", "km"))
+    mean_km = F.sum(copies * km) / F.sum(copies)
+    cells = (
+        lane_rows(_count_copies(shipments), rules)
+        .groupBy("month_key", "lane")
+        .agg(
+            F.sum(copies).alias("row_count"),
+            F.count("*").alias("distinct_rows"),
+            unit_rate(F.sum(copies * paid), F.sum(copies * kg), mean_km).alias("rate"),
+            unit_rate(F.sum(paid), F.sum(kg), F.avg(km)).alias("distinct_rate"),
+        )
+    )
+    return cells.where(F.col("row_count") > F.col("distinct_rows"))
+
+
 def filter_funnel(shipments: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
     """Charge every row to the first eligibility test that it fails, and total by month."""
     tests = {**eligibility_tests(rules), "no_lane": has_lane()}
@@ -105,3 +122,34 @@ def changed_rows(landing: Landing, store: ExtractStore) -> DataFrame:
         F.count_if(~F.col("stored")).alias("file_copies"),
     )
     return counts.where(F.col("stored_copies") != F.col("file_copies"))
+
+
+def month_progress(landing: Landing, shipments: DataFrame, published: DataFrame) -> DataFrame:
+    """Where each month stands between landing, store and publication, and its ``next_step``.
+
+    A month is to 'ingest' if it only landed, to 'restore' if only the published copy has it, to
+    'publish' if it is stored but not published, and to 'compare' if it landed again afterwards.
+    """
+    sightings = (
+        landing.files.where(is_well_named())
+        .select("month_key", "landed_at")
+        .unionByName(month_totals(shipments), allowMissingColumns=True)
+        .unionByName(published, allowMissingColumns=True)
+    )
+    months = sightings.groupBy("month_key").agg(
+        F.max("landed_at").alias("landed_at"),
+        total("row_count").alias("stored_rows"),
+        F.max("published_at").alias("published_at"),
+    )
+    unstored = F.col("stored_rows") == 0
+    next_step = (
+        F.when(unstored & F.isnotnull("landed_at"), "ingest")
+        .when(unstored, "restore")
+        .when(F.isnull("published_at"), "publish")
+        .when(F.col("landed_at") > F.col("published_at"), "compare")
+    )
+    return months.withColumn("next_step", next_step)
+
+
+def _count_copies(shipments: DataFrame) -> DataFrame:
+    return shipments.groupBy(*SHIPMENT_COLUMNS).agg(F.count("*").alias("copies"))

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
+from lanegauge.functions.binding import fields_of
 from lanegauge.functions.months import along_calendar, month_label
-from lanegauge.functions.numbers import density, publish_round, totals
+from lanegauge.functions.numbers import density, publish_round, total, totals
 from lanegauge.operators.moves import is_light, lane_volatility, log_change, published_moves
 from lanegauge.operators.ranking import top_per_group, with_rank
 from lanegauge.operators.scores import robust_z
@@ -72,7 +73,7 @@ def lane_grid(
         "month_key",
         step.alias("step"),
         (step == F.size("axis")).alias("is_latest"),
-        F.inline_outer(F.array(cell)),
+        fields_of(cell),
     )
 
 
@@ -175,7 +176,8 @@ def explain_selection(cells: DataFrame, rules: IndexRules = IndexRules()) -> Dat
         "lane", "trips", density(F.col("kg"), F.col("trips")).alias("density")
     )
     ranked = with_rank(volumes, _busiest_first(), "trips_rank")
-    at_most_top_n = latest_period(_panel_of(histories, rules)).select("lane", "volatility", "status")
+    candidates = latest_period(_panel_of(histories, rules))
+    at_most_top_n = candidates.select("lane", "volatility", "status")
     # If every top lane is light there is no axis, and the panel has no rows to say so.
     status = F.when(F.col("trips_rank") > rules.top_n, OUTSIDE_TOP).otherwise(
         F.coalesce("status", F.lit(LIGHT))
@@ -185,6 +187,25 @@ def explain_selection(cells: DataFrame, rules: IndexRules = IndexRules()) -> Dat
     )
 
 
+def market_coverage(cells: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
+    """The share of each month's comparable trips and pesos that the basket's lanes carry."""
+    cells = materialize(cells)
+    members = latest_period(basket_panel(cells, rules)).where(is_kept())
+    at_most_top_n = members.select("lane", F.lit(True).alias("in_basket"))
+
+    def share(name: str) -> Column:
+        in_basket = total(F.when(F.col("in_basket"), F.col(name)))
+        return F.try_divide(in_basket, F.sum(name)).alias(f"{name}_share")
+
+    months = cells.join(F.broadcast(at_most_top_n), "lane", "left").groupBy("month_key")
+    return months.agg(
+        F.count("*").alias("lanes"),
+        F.count("in_basket").alias("basket_lanes"),
+        share("trips"),
+        share("paid"),
+    )
+
+
 def _panel_of(histories: DataFrame, rules: IndexRules) -> DataFrame:
     grid = lane_grid(top_lanes(histories, rules.top_n), rules.min_density)
     return split_moves(grid, rules.max_volatility)

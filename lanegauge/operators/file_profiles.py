@@ -13,7 +13,7 @@ from lanegauge.sources.workbooks import read_workbooks
 
 
 def workbook_profile(workbooks: DataFrame) -> DataFrame:
-    """Replace each ``content`` with ``readable``, ``header``, ``row_count`` and ``column_count``."""
+    """Replace ``content`` with ``readable``, ``header``, ``row_count`` and ``column_count``."""
     outlines = read_workbooks(workbooks, with_rows=False).drop("row_no", *CELL_COLUMNS)
     return outlines.withColumn("column_count", F.array_size("header"))
 
@@ -78,20 +78,20 @@ def month_contents(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def folder_inventory(files: DataFrame) -> DataFrame:
-    """Sum up each ``folder_id`` from its file names and landing times alone."""
+def folder_inventory(files: DataFrame, folder: str = "folder") -> DataFrame:
+    """Sum up each folder from its file names and landing times alone."""
     month = F.col("month_key")
-    named = with_named_month(files.select("folder_id", "file_name", "landed_at"))
+    named = with_named_month(files.select(folder, "file_name", "landed_at"))
     usable = is_calendar_month(month)
 
     # A folder has at most one usable file per month, which bounds this window.
-    later_months = Window.partitionBy("folder_id").orderBy(month.desc())
+    later_months = Window.partitionBy(folder).orderBy(month.desc())
     overtaken = F.col("landed_at") > F.min("landed_at").over(later_months)
-    months = named.where(usable).select("folder_id", "month_key", overtaken.alias("late"))
-    strays = named.where(~usable).select("folder_id", "file_name")
+    months = named.where(usable).select(folder, "month_key", overtaken.alias("late"))
+    strays = named.where(~usable).select(folder, "file_name")
     return (
         months.unionByName(strays, allowMissingColumns=True)
-        .groupBy("folder_id")
+        .groupBy(folder)
         .agg(
             F.count(month).alias("months"),
             F.min(month).alias("first_month"),

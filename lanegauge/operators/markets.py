@@ -1,58 +1,19 @@
-"""Prices of parts of the market other than the basket: routes, regions, goods and the whole."""
+"""Prices of parts of the market other than the basket: regions, directions, goods and the whole."""
 
-from functools import reduce
-from itertools import batched
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.functions.months import year_of
 from lanegauge.functions.numbers import tonne_km, total, totals, unit_rate
-from lanegauge.functions.text import contains_match
 from lanegauge.operators.basket import with_price_level
-from lanegauge.operators.lanes import CELL_SUMS, freight_totals, pool_cells
+from lanegauge.operators.lanes import freight_totals
 from lanegauge.operators.moves import log_change, on_own_axis, previous
 from lanegauge.operators.quantiles import exact_quantiles
+from lanegauge.operators.skew import join_lookup
 
 ALL, UNKNOWN = "(all)", "(unknown)"
 
-_PATTERNS_PER_PASS = 100
-
-
-def match_lanes(cells: DataFrame, pattern: str) -> DataFrame:
-    """Keep the lanes that contain a match of a regular expression, in any case."""
-    return cells.where(contains_match(F.col("lane"), pattern))
-
-
-def pooled_route(cells: DataFrame, pattern: str) -> DataFrame:
-    """The monthly rate of all lanes that match a pattern, with the lanes and trips behind it."""
-    return _pool_lanes(match_lanes(cells, pattern), ["month_key"])
-
-
-def pooled_routes(cells: DataFrame, routes: DataFrame) -> DataFrame:
-    """:func:`pooled_route` for every ``route_id`` and ``pattern`` of a watchlist.
-
-    Patterns become literals of the plan, so each is compiled once and tried once per lane, and
-    no lane is paired with a route that it does not match. A long list takes several passes.
-    """
-    months = F.collect_list(F.struct("month_key", *CELL_SUMS)).alias("months")
-    lanes = cells.groupBy("lane").agg(months)
-    routes = routes.select("route_id", "pattern").dropna()
-
-    def one_pass(batch: tuple[Row, ...]) -> DataFrame:
-        hits = [F.when(contains_match(F.col("lane"), pattern), key) for key, pattern in batch]
-        matched = F.array_compact(F.array(*hits).cast("array<bigint>"))
-        members = lanes.withColumn("route_id", F.explode(matched))
-        return _pool_lanes(members.select("route_id", F.inline("months")), ["route_id", "month_key"])
-
-    first = routes.limit(_PATTERNS_PER_PASS + 1).collect()
-    if len(first) <= _PATTERNS_PER_PASS:
-        return one_pass(tuple(first))
-    lanes = materialize(lanes)
-    batches = batched(routes.toLocalIterator(), _PATTERNS_PER_PASS)
-    return reduce(DataFrame.unionByName, [materialize(one_pass(batch)) for batch in batches])
-
 
 def department_rollup(rows: DataFrame, towns: DataFrame) -> DataFrame:
     """Monthly volume and price by pair of departments, by origin department and nationally.
@@ -67,11 +28,12 @@ def department_rollup(rows: DataFrame, towns: DataFrame) -> DataFrame:
     )
     for end in ("origin", "dest"):
         names = towns.select("town_code", "department").toDF(f"{end}_code", f"{end}_department")
-        flows = flows.join(names, f"{end}_code", "left")
+        flows = join_lookup(flows, names, [f"{end}_code"], "left")
 
     departments = ["origin_department", "dest_department"]
     pair = ["month_key", *departments]
-    level = F.when(F.isnull("origin_department"), "nation").when(F.isnull("dest_department"), "origin")
+    every_origin, every_dest = map(F.isnull, departments)
+    level = F.when(every_origin, "nation").when(every_dest, "origin")
     return (
         flows.fillna(UNKNOWN, departments)
         .groupingSets([pair, pair[:2], pair[:1]], *pair)
@@ -87,7 +49,9 @@ def direction_balance(rows: DataFrame) -> DataFrame:
     origin, dest = F.col("origin_name"), F.col("dest_name")
 
     def one_way(direction: Column, suffix: str) -> list[Column]:
-        trips, paid, kg, km = (F.when(direction, F.col(name)) for name in ("trips", "paid", "kg", "km"))
+        trips, paid, kg, km = (
+            F.when(direction, F.col(name)) for name in ("trips", "paid", "kg", "km")
+        )
         return [
             F.bool_or(direction).alias(f"served_{suffix}"),
             total(trips).alias(f"trips_{suffix}"),

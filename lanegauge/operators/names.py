@@ -7,6 +7,7 @@ from lanegauge.cluster import materialize
 from lanegauge.functions.numbers import total
 from lanegauge.functions.text import plain_form
 from lanegauge.operators.components import connected_components
+from lanegauge.operators.lanes import freight_totals, pool_cells, with_lane
 from lanegauge.operators.ranking import most_frequent
 from lanegauge.operators.skew import join_lookup
 
@@ -63,6 +64,18 @@ def resolve_places(shipments: DataFrame) -> DataFrame:
     return join_lookup(names, places, ["group"]).select("name", "place", "mentions", "spellings")
 
 
+def resolved_cells(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The cells of lanes between resolved ``places``, with the ``spellings`` that each one pools.
+
+    Rows are summed by their own spelling first, so the names are looked up per cell, not per row.
+    """
+    cells = freight_totals(rows, ["month_key", "origin_name", "dest_name"])
+    for end in ("origin_name", "dest_name"):
+        place_of = places.select(F.col("name").alias(end), "place")
+        cells = join_lookup(cells, place_of, [end]).drop(end).withColumnRenamed("place", end)
+    return pool_cells(with_lane(cells), ["month_key", "lane"], [F.count("*").alias("spellings")])
+
+
 def commodity_labels(shipments: DataFrame) -> DataFrame:
     """Each commodity code's most frequent ``label``, and how many blank rows it would fill."""
     counted = (
@@ -84,4 +97,5 @@ def fill_commodity_labels(shipments: DataFrame, labels: DataFrame) -> DataFrame:
     """Give unlabelled rows their code's label. Existing labels are never changed."""
     useful = labels.where(F.col("filled_rows") > 0).select("commodity_code", "label")
     joined = join_lookup(shipments, useful, ["commodity_code"], "left")
-    return joined.withColumn("commodity", F.coalesce("commodity", "label")).select(shipments.columns)
+    filled = joined.withColumn("commodity", F.coalesce("commodity", "label"))
+    return filled.select(shipments.columns)

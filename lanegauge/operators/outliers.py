@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
+from lanegauge.functions.binding import fields_of, let
 from lanegauge.functions.numbers import row_rate, unit_rate
-from lanegauge.functions.robust import array_median_and_mad, let, robust_score
+from lanegauge.functions.robust import array_median_and_mad, robust_score
 from lanegauge.operators.quantiles import with_median_and_mad
 from lanegauge.operators.skew import join_lookup, split_hot_groups
 from lanegauge.rules import OutlierRules
@@ -54,42 +55,43 @@ def clip_outliers(rows: DataFrame, rules: OutlierRules = OutlierRules()) -> Data
 
 
 def _clip_within_rows(rows: DataFrame, rules: OutlierRules) -> DataFrame:
-    """Gather each group into an array and repeat the test on that array."""
+    """Sort each group into an array. Outliers lie at its two ends, so what is kept is a slice."""
 
-    def state(kept: Column, passes: Column, done: Column) -> Column:
-        return F.struct(kept.alias("kept"), passes.alias("passes"), done.alias("done"))
+    def state(start: Column, size: Column, passes: Column, done: Column) -> Column:
+        fields = {"start": start, "size": size, "passes": passes, "done": done}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-    def plausible(values: Column) -> Column:
-        def within(centre: Column) -> Column:
-            def score(x: Column) -> Column:
-                return robust_score(x, centre["median"], centre["mad"], rules.mad_floor)
+    def scores_of(values: Column) -> Column:
+        def about(centre: Column) -> Column:
+            median, mad = centre["median"], centre["mad"]
+            return F.transform(values, lambda x: robust_score(x, median, mad, rules.mad_floor))
 
-            return F.filter(values, lambda x: F.abs(score(x)) <= rules.max_score)
-
-        return let(array_median_and_mad(values), within)
+        return let(array_median_and_mad(values), about)
 
     def next_state(last: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            shrank = F.size(kept) < F.size(last["kept"])
-            return state(kept, last["passes"] + shrank.cast("int"), ~shrank)
-
-        finished = last["done"] | (F.size(last["kept"]) < rules.min_rows)
-        return F.when(finished, last).otherwise(let(plausible(last["kept"]), after))
-
-    groups = rows.groupBy(*_GROUP).agg(F.collect_list(F.struct("x", "kg", "km", "paid")).alias("all"))
+        def trimmed(scores: Column) -> Column:
+            too_low = F.size(F.filter(scores, lambda score: score < -rules.max_score))
+            size = F.size(F.filter(scores, lambda score: F.abs(score) <= rules.max_score))
+            shrank = size < last["size"]
+            passes = last["passes"] + shrank.cast("int")
+            return state(last["start"] + too_low, size, passes, ~shrank)
+
+        scores = let(F.slice("all.x", last["start"], last["size"]), scores_of)
+        finished = last["done"] | (last["size"] < rules.min_rows)
+        return F.when(finished, last).otherwise(let(scores, trimmed))
+
+    in_order = F.sort_array(F.collect_list(F.struct("x", "kg", "km", "paid")))
+    groups = rows.groupBy(*_GROUP).agg(in_order.alias("all"))
+    whole = state(F.lit(1), F.size("all"), F.lit(0), F.lit(False))
     # Every pass but the last removes a row, so one step per row is always enough.
-    start = state(F.col("all.x"), F.lit(0), F.lit(False))
-    ended = groups.select("*", F.inline(F.array(F.aggregate("all", start, next_state))))
-    # Outliers lie at the two ends, so the kept rows are those between the kept extremes.
-    extremes = F.struct(F.array_min("kept").alias("low"), F.array_max("kept").alias("high"))
-    kept = let(extremes, lambda e: F.filter("all", lambda row: row["x"].between(e["low"], e["high"])))
+    ended = groups.select("*", fields_of(F.aggregate("all", whole, next_state)))
     return ended.select(
         *_GROUP,
         F.size("all").cast("bigint").alias("row_count"),
-        F.size("kept").cast("bigint").alias("kept_rows"),
+        F.col("size").cast("bigint").alias("kept_rows"),
         F.col("passes").alias("rounds"),
         _array_rate(F.col("all")).alias("raw_rate"),
-        let(kept, _array_rate).alias("clipped_rate"),
+        let(F.slice("all", "start", "size"), _array_rate).alias("clipped_rate"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Many runs of the index from one scan: as of each past month, or under other thresholds."""
+"""Many runs of the index from one scan: as of past months, under other gates, or less a lane."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.functions.months import along_calendar, month_array
+from lanegauge.functions.robust import array_median
 from lanegauge.operators import basket
 from lanegauge.operators.lanes import freight_totals, lane_rows
 from lanegauge.rules import IndexRules
@@ -66,7 +67,7 @@ def revisions(panels: DataFrame, vintages: Sequence[int]) -> DataFrame:
         "lane",
         F.when(month == F.col("vintage"), F.col("factor")).alias("first_factor"),
     )
-    as_restated = kept.where(is_current).select("month_key", F.col("factor").alias("current_factor"))
+    as_restated = kept.where(is_current).select(month, F.col("factor").alias("current_factor"))
     every_vintage = panels.sparkSession.tvf.explode(month_array(vintages)).toDF("month_key")
     months = (
         as_published.unionByName(as_restated, allowMissingColumns=True)
@@ -115,3 +116,19 @@ def gate_factors(
     panels = basket.split_moves(grid, F.col("max_volatility_pct") / 100, scope)
     factors = basket.monthly_factors(panels, scope).where(F.col("lanes") > 0)
     return factors.select(*scope, "month_key", "lanes", "factor")
+
+
+def leave_one_out(panel: DataFrame) -> DataFrame:
+    """Each basket lane's residual against the factor of the other lanes alone.
+
+    A lane helps to set the median that it is compared with, which flatters it in a small basket.
+    """
+    basket_moves = F.collect_list(F.struct("lane", "change")).over(Window.partitionBy("month_key"))
+    others = F.filter("moves", lambda move: move["lane"] != F.col("lane"))
+    return (
+        panel.where(F.isnotnull("residual"))
+        .withColumn("moves", basket_moves)
+        .withColumn("factor_without", array_median(others["change"]))
+        .withColumn("residual_without", F.col("change") - F.col("factor_without"))
+        .select("month_key", "lane", "factor", "residual", "factor_without", "residual_without")
+    )

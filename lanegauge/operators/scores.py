@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
+from lanegauge.functions.binding import fields_of
 from lanegauge.functions.robust import array_median_and_mad, robust_score
 from lanegauge.operators.quantiles import exact_quantiles
 from lanegauge.rules import IndexRules
@@ -30,8 +31,7 @@ def robust_z(
     z = robust_score(F.col("residual"), F.col("past_median"), F.col("past_mad"), rules.mad_floor)
     return (
         panel.withColumns({"_history": F.collect_list("residual").over(past), "_intact": intact})
-        # As a generator the statistics are evaluated once, however often they are used later.
-        .select("*", F.inline_outer(F.array(statistics)).alias("past_median", "past_mad"))
+        .select("*", fields_of(statistics).alias("past_median", "past_mad"))
         .withColumn("past_mad", F.when(F.col("_intact"), F.col("past_mad")))
         .withColumn("z", z)
         .drop("_history", "_intact")

@@ -111,6 +111,12 @@ BULLETIN_SUMMARIES = f"WITH {DOCUMENTS},{WORDING} SELECT * FROM summaries"
 
 BULLETIN_TABLE = f"WITH {DOCUMENTS},{WORDING} SELECT * FROM table_cells"
 
+SUPPORTED_LANES = f"""
+WITH {DOCUMENTS}
+SELECT doc_id, lane, trips::BIGINT AS trips, density, residual_pct,
+       coalesce(abs(residual_pct) >= 8, false) AS standout
+FROM entries WHERE {_SUPPORTED}"""
+
 HEADLINE_GATE_BACKTEST = f"""
 WITH {BASKET}
 SELECT month_key,
@@ -140,3 +146,40 @@ FROM (
 GROUP BY edition_id, lane, streak HAVING count(*) >= 2"""
 
 INDEX_ARCHIVE_MERGE = f"WITH {_ARCHIVE} SELECT * FROM archive"
+
+DOCUMENT_REWRITES = f"""
+WITH {DOCUMENTS},
+rewritten AS (
+    SELECT edition_id, month_key, count(*) AS writes,
+           first(doc_id ORDER BY written_at, doc_id) AS first_doc_id,
+           last(doc_id ORDER BY written_at, doc_id) AS last_doc_id,
+           last(factor_pct ORDER BY written_at, doc_id)
+               - first(factor_pct ORDER BY written_at, doc_id) AS factor_shift
+    FROM documents GROUP BY ALL HAVING count(*) > 1
+),
+versions AS (
+    SELECT last_doc_id, lane, bool_or(doc_id = first_doc_id) AS in_first,
+           bool_or(doc_id = last_doc_id) AS in_last,
+           count(DISTINCT ({", ".join(LANE_KEYS)})) > 1 AS differs
+    FROM (SELECT *, unnest([first_doc_id, last_doc_id]) AS doc_id FROM rewritten)
+    JOIN entries USING (doc_id) GROUP BY ALL
+)
+SELECT rewritten.*, coalesce(list(lane ORDER BY lane) FILTER (NOT in_first), []) AS entered,
+       coalesce(list(lane ORDER BY lane) FILTER (NOT in_last), []) AS exited,
+       coalesce(list(lane ORDER BY lane) FILTER (differs), []) AS changed
+FROM rewritten LEFT JOIN versions USING (last_doc_id) GROUP BY ALL"""
+
+ARCHIVE_CONSISTENCY = f"""
+WITH {_ARCHIVE},
+months_before AS (
+    SELECT edition_id, month_key + if(month_key % 100 = 12, 89, 1) AS month_key, lane, rate AS old
+    FROM archive WHERE rate > 0
+)
+SELECT edition_id, month_key, doc_id, count(*) AS lanes,
+       max(factor_pct) - median(change_pct) AS factor_gap,
+       count(*) FILTER (abs(change_pct - factor_pct - residual_pct) > 0.1503) AS unbalanced_lanes,
+       count(*) FILTER (
+           abs(change_pct - 100 * ln(if(rate > 0, rate / old, NULL)))
+               > 0.0501 + 5.01 / rate + 5.01 / old
+       ) AS restated_lanes
+FROM archive LEFT JOIN months_before USING (edition_id, month_key, lane) GROUP BY ALL"""

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import scratch_folder
-from lanegauge.jobs import index
+from lanegauge.jobs import index, matrices
 from lanegauge.operators import basket, moves, scenarios, scores
 from lanegauge.operators.lanes import distinct_months
 from lanegauge.plans import inputs
 from lanegauge.sources.tables import table_path
 
-_SCORE_COLUMNS = ["month_key", "lane", "residual", "past_median", "past_mad", "z"]
-
 
 def build_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest month's index document, and return the published figures of its lanes."""
@@ -25,6 +23,11 @@ def lane_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.explain_selection(inputs.cells(spark, data_dir))
 
 
+def basket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's comparable freight the index's few lanes stand for."""
+    return basket.market_coverage(inputs.cells(spark, data_dir))
+
+
 def index_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monthly move of the basket's lanes, split into market factor and residual."""
     kept = basket.basket_panel(inputs.cells(spark, data_dir)).where(basket.is_kept())
@@ -37,14 +40,14 @@ def market_factor_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.with_price_level(basket.monthly_factors(panel))
 
 
+def factor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane's residual if it had no say in the market factor that it is compared with."""
+    return scenarios.leave_one_out(basket.basket_panel(inputs.cells(spark, data_dir)))
+
+
 def shadow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the basket's robust scores for later calibration, and return them as read back."""
-    panel = basket.basket_panel(inputs.cells(spark, data_dir))
-    scored = basket.with_shadow_scores(panel).where(basket.is_kept() & F.col("has_moves"))
-    table = scored.select(*_SCORE_COLUMNS)
-    score_dir = scratch_folder(spark, "scores")
-    table.write.parquet(score_dir)
-    return spark.read.schema(table.schema).parquet(score_dir)
+    return index.publish_scores(inputs.shipments(spark, data_dir), scratch_folder(spark, "scores"))
 
 
 def index_history_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def gate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_panel_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export month-by-lane matrices of rate, trips and weight for the busiest loaded lanes."""
     shipments = inputs.shipments(spark, data_dir)
-    return index.export_wide_panel(shipments, scratch_folder(spark, "matrices"))
+    return matrices.export_wide_panel(shipments, scratch_folder(spark, "matrices"))
 
 
 def network_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def network_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust scores for the whole network, skipping the gaps that thin lanes have."""
     panel = moves.network_panel(inputs.cells(spark, data_dir))
-    return scores.gap_tolerant_scores(panel).select(*_SCORE_COLUMNS)
+    return scores.gap_tolerant_scores(panel).select(*index.SCORE_COLUMNS)
 
 
 def network_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

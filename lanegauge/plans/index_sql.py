@@ -99,6 +99,23 @@ LANE_SELECTION = f"WITH {BASKET} SELECT * EXCLUDE (run) FROM selection"
 
 INDEX_PANEL = f"WITH {BASKET} SELECT month_key, lane, rate, change, factor, residual FROM panel"
 
+BASKET_COVERAGE = f"""
+WITH {BASKET}
+SELECT month_key, count(*) AS lanes, count(run) AS basket_lanes,
+       sum(if(run IS NULL, 0, trips)) / nullif(sum(trips), 0) AS trips_share,
+       sum(if(run IS NULL, 0, paid)) / sum(paid) AS paid_share
+FROM cells LEFT JOIN survivors USING (lane) GROUP BY month_key"""
+
+FACTOR_INFLUENCE = f"""
+WITH {BASKET}
+SELECT month_key, lane, factor, residual, median(change) OVER other_lanes AS factor_without,
+       change - factor_without AS residual_without
+FROM panel WHERE change IS NOT NULL
+WINDOW other_lanes AS (
+    PARTITION BY month_key ORDER BY lane
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+)"""
+
 MARKET_FACTOR_SERIES = f"""
 WITH {BASKET}
 SELECT month_key, step AS months_available, lanes, factor,

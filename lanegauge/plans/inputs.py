@@ -6,7 +6,7 @@ from lanegauge.cluster import scratch_folder, spread
 from lanegauge.operators.lanes import lane_months, lane_rows
 from lanegauge.operators.moves import log_change, on_own_axis
 from lanegauge.rules import IngestRules
-from lanegauge.sources.documents import parse_documents
+from lanegauge.sources.documents import parse_documents, with_document_month
 from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.landing import Landing
 from lanegauge.sources.tables import read_table
@@ -58,4 +58,4 @@ def index_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable index documents, rewrites included."""
-    return parse_documents(index_files(spark, data_dir)).where("readable")
+    return with_document_month(parse_documents(index_files(spark, data_dir)).where("readable"))

@@ -1,15 +1,14 @@
-"""Queries that load, correct or publish extracts. Each stores its output in a new scratch folder."""
+"""Queries that load, correct or publish extracts. Each stores its output in a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize, scratch_folder
-from lanegauge.jobs import convert, ingest, maintenance
+from lanegauge.cluster import scratch_folder
+from lanegauge.jobs import convert, ingest, publishing, rate_table, repairs
 from lanegauge.jobs.cycle import run_cycle
-from lanegauge.operators import lanes, names
+from lanegauge.operators.lanes import distinct_months
 from lanegauge.plans import inputs
-from lanegauge.sources.extracts import ExtractStore, write_extracts
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.tables import read_table, table_path
 
 
@@ -30,7 +29,7 @@ def monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         index_dir=scratch_folder(spark, "index"),
         report_dir=scratch_folder(spark, "reports"),
         ingest_rules=inputs.SMALL_FILE_RULES,
-    )
+    ).bulletin
 
 
 def convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,49 +41,41 @@ def convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the months that the published store does not list yet, and total what was copied."""
-    listed = lanes.distinct_months(read_table(spark, data_dir, "published_months"))
+    listed = distinct_months(read_table(spark, data_dir, "published_months"))
     source_dir = table_path(data_dir, "shipments")
-    return maintenance.publish_folder(spark, source_dir, scratch_folder(spark, "published"), listed)
+    return publishing.publish_folder(spark, source_dir, scratch_folder(spark, "published"), listed)
 
 
 def reload_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace stored months with their valid new downloads, and compare before and after."""
     landing, store = inputs.landing(spark, data_dir), inputs.store(spark, data_dir)
-    return maintenance.reload_months(landing, store, inputs.SMALL_FILE_RULES)
+    return repairs.reload_months(landing, store, inputs.SMALL_FILE_RULES)
 
 
 def lane_month_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all lane-month rates, merge the valid landed files in, and say what each row did."""
     table_dir = scratch_folder(spark, "rates")
-    maintenance.write_rate_table(inputs.cells(spark, data_dir), table_dir)
+    rate_table.write_rate_table(inputs.cells(spark, data_dir), table_dir)
     landing = inputs.landing(spark, data_dir)
-    return maintenance.merge_rates(landing, table_dir, inputs.SMALL_FILE_RULES)
+    return rate_table.merge_rates(landing, table_dir, inputs.SMALL_FILE_RULES)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed rows that are sound, set the rest aside, and list the cells at fault."""
     out_dir = scratch_folder(spark, "salvage")
     store = ExtractStore(spark, f"{out_dir}/sound")
-    aside = maintenance.salvage(inputs.landing(spark, data_dir), store, f"{out_dir}/quarantine")
+    aside = repairs.salvage(inputs.landing(spark, data_dir), store, f"{out_dir}/quarantine")
     cells = aside.select("row_id", "file_id", F.inline("problems"))
     return cells.select("row_id", "column_name", "file_id", "problem", "cell")
 
 
 def eligible_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the comparable freight as a table kept by month, and return it as read back."""
-    eligible = lanes.eligible_shipments(inputs.shipments(spark, data_dir))
-    curated = lanes.with_lane(lanes.with_period(eligible)).select(
-        "period", "lane", "vehicle_config", "commodity_code", "trips", "kg", "km", "paid"
-    )
-    table_dir = scratch_folder(spark, "eligible")
-    replace_partitions(curated, table_dir, ["period"])
-    return read_if_present(spark, table_dir, curated.schema).select(curated.columns)
+    shipments = inputs.shipments(spark, data_dir)
+    return publishing.publish_eligible(shipments, scratch_folder(spark, "eligible"))
 
 
 def commodity_label_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shipments with blank commodity labels filled, and return the label of each code."""
-    shipments = inputs.shipments(spark, data_dir)
-    labels = materialize(names.commodity_labels(shipments))
-    repaired = names.fill_commodity_labels(shipments, labels)
-    write_extracts(repaired, scratch_folder(spark, "labelled"))
-    return labels
+    repaired = ExtractStore(spark, scratch_folder(spark, "labelled"))
+    return repairs.repair_labels(inputs.shipments(spark, data_dir), repaired)

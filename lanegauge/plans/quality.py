@@ -11,7 +11,7 @@ from lanegauge.sources.tables import read_table
 
 def discover_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regional folder's usable, missing and late months and its stray files."""
-    return file_profiles.folder_inventory(read_table(spark, data_dir, "workbooks"))
+    return file_profiles.folder_inventory(read_table(spark, data_dir, "workbooks"), "folder_id")
 
 
 def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,23 @@ def drop_month_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_row_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest, largest and typical size of a landed month."""
-    return file_profiles.row_count_stats(file_profiles.file_profile(inputs.landing(spark, data_dir)))
+    profiles = file_profiles.file_profile(inputs.landing(spark, data_dir))
+    return file_profiles.row_count_stats(profiles)
+
+
+def drop_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed month's size, and the columns that it lacks or adds against the first month."""
+    profiles = file_profiles.file_profile(inputs.landing(spark, data_dir))
+    return file_profiles.schema_drift(profiles).select(
+        "file_id", "month_key", "row_count", "column_count", "missing_columns", "extra_columns"
+    )
+
+
+def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months still have to be ingested, published, restored or compared with a new file."""
+    landing, shipments = inputs.landing(spark, data_dir), inputs.shipments(spark, data_dir)
+    published = read_table(spark, data_dir, "published_months")
+    return audits.month_progress(landing, shipments, published)
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +88,11 @@ def repeated_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_rows(inputs.shipments(spark, data_dir))
 
 
+def repeat_rate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lane-month with repeated rows would cost if every row counted only once."""
+    return audits.repeat_impact(inputs.shipments(spark, data_dir))
+
+
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, trips and pesos each of the index's filters removes in each month."""
     return audits.filter_funnel(inputs.shipments(spark, data_dir))

@@ -1,6 +1,6 @@
 """DuckDB statements of the quality queries."""
 
-from lanegauge.plans.inputs_sql import CELLS, LANDING, TRIPS, VERDICTS
+from lanegauge.plans.inputs_sql import CELLS, LANDING, TRIPS, VERDICTS, cells_of
 from lanegauge.schema import FIELDS, Field
 
 
@@ -136,3 +136,33 @@ SELECT month_key, lane, commodity_code, trips, kg, km, paid, row_rate,
 FROM (SELECT *, paid / (kg / 1000 * km) AS row_rate, ln(row_rate) AS x FROM lane_rows WHERE kg > 0)
 WINDOW cell AS (PARTITION BY month_key, lane)
 QUALIFY count(*) OVER cell >= 5 AND abs(z) > 3.5"""
+
+DROP_SCHEMA_DRIFT = f"""
+WITH {LANDING},
+headers AS (
+    SELECT file_id, list_filter(coalesce(header, []), lambda name: name IS NOT NULL) AS names,
+           first_value(names) OVER (ORDER BY file_name) AS baseline
+    FROM named
+)
+SELECT file_id, month_key, row_count, len(names)::INTEGER AS column_count,
+       list_sort(list_distinct(list_filter(baseline, lambda n: n NOT IN names))) AS missing_columns,
+       list_sort(list_distinct(list_filter(names, lambda n: n NOT IN baseline))) AS extra_columns
+FROM sizes JOIN headers USING (file_id)"""
+
+MONTH_RECONCILIATION = f"""
+WITH {LANDING}
+SELECT month_key, landed_at, coalesce(n, 0) AS stored_rows, published_at,
+       CASE WHEN n IS NULL THEN if(landed_at IS NULL, 'restore', 'ingest')
+            WHEN published_at IS NULL THEN 'publish'
+            WHEN landed_at > published_at THEN 'compare' END AS next_step
+FROM named
+FULL JOIN (SELECT month_key, count(*) AS n FROM shipments GROUP BY ALL) USING (month_key)
+FULL JOIN (SELECT month_key, max(published_at) AS published_at FROM published_months GROUP BY ALL)
+    USING (month_key)"""
+
+REPEAT_RATE_IMPACT = f"""
+WITH {CELLS},{cells_of("(SELECT DISTINCT * FROM shipments)", "distinct_")}
+SELECT month_key, lane, cells.row_count, once.row_count AS distinct_rows, cells.rate,
+       once.rate AS distinct_rate
+FROM cells JOIN distinct_cells once USING (month_key, lane)
+WHERE cells.row_count > once.row_count"""

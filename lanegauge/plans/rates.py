@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.operators import lane_profiles, markets, sketches
+from lanegauge.operators import lane_profiles, markets, names, routes, sketches
+from lanegauge.operators.lanes import freight_totals
 from lanegauge.plans import inputs
 from lanegauge.sources.tables import read_table
 
@@ -13,16 +14,30 @@ def lane_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.cells(spark, data_dir).drop("km_sum")
 
 
+def resolved_lane_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lane-month rates after merging the spellings of each town, which otherwise split a lane."""
+    places = names.resolve_places(inputs.shipments(spark, data_dir))
+    cells = names.resolved_cells(inputs.rows(spark, data_dir), places)
+    return cells.select("month_key", "lane", "spellings", "row_count", "trips", "rate")
+
+
 def route_series(spark: SparkSession, data_dir: str, pattern: str = "ALBARIZ.*ZUMAR") -> DataFrame:
     """One route's monthly rate, pooled over all lanes that match ``pattern``, with its trips."""
-    series = markets.pooled_route(inputs.cells(spark, data_dir), pattern)
+    series = routes.pooled_route(inputs.cells(spark, data_dir), pattern)
     return series.withColumn("rate_pesos", F.rint("rate"))
 
 
 def watchlist_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled monthly rate and trips of every watched route."""
-    routes = read_table(spark, data_dir, "route_watch")
-    return markets.pooled_routes(inputs.cells(spark, data_dir), routes)
+    watchlist = read_table(spark, data_dir, "route_watch")
+    return routes.pooled_routes(inputs.cells(spark, data_dir), watchlist)
+
+
+def watchlist_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lanes that each watched route pools, to catch a pattern that matches more than meant."""
+    lanes = freight_totals(inputs.rows(spark, data_dir), ["lane"])
+    members = routes.route_members(lanes, read_table(spark, data_dir, "route_watch"))
+    return members.select("route_id", "lane", "trips", "mean_km", "rate")
 
 
 def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:

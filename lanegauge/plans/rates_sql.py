@@ -20,14 +20,21 @@ WITH {CELLS}
 SELECT month_key, {_POOLED}, {rounded(RATE, 0)} AS rate_pesos
 FROM lane_rows WHERE regexp_matches(lane, 'ALBARIZ.*ZUMAR', 'i') GROUP BY month_key"""
 
-WATCHLIST_SERIES = f"""
-WITH {CELLS},
+_MEMBERS = f"""{CELLS},
 members AS (
     SELECT route_id, lane
     FROM route_watch JOIN (SELECT DISTINCT lane FROM cells) ON regexp_matches(lane, pattern, 'i')
-)
+)"""
+
+WATCHLIST_SERIES = f"""
+WITH {_MEMBERS}
 SELECT route_id, month_key, {_POOLED} FROM lane_rows JOIN members USING (lane) GROUP BY ALL"""
 
+WATCHLIST_LANES = f"""
+WITH {_MEMBERS}
+SELECT route_id, lane, {TRIPS} AS trips, avg(km) AS mean_km, {RATE} AS rate
+FROM lane_rows JOIN members USING (lane) GROUP BY ALL"""
+
 ROUTE_DISTANCE_CHECK = f"""
 WITH {CELLS}
 SELECT lane, count(*) AS row_count, count(DISTINCT km) AS distinct_km, min(km) AS min_km,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanegauge.cluster import spread
-from lanegauge.jobs.archive import WRITE_ORDER, set_unreadable_aside
+from lanegauge.jobs.archive import set_unreadable_aside
 from lanegauge.operators.bulletin import top_movers
+from lanegauge.operators.publications import WRITE_ORDER
 from lanegauge.sources.documents import LANES_TYPE
 from lanegauge.sources.keyed_table import KeyedTable
 from lanegauge.streaming.runner import start
