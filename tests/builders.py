@@ -82,6 +82,11 @@ def drop(month_key: int, size: int = 10, name: str = "", header=REQUIRED_HEADERS
     return {"file_name": name or download_name(month_key), "header": header, "rows": rows}
 
 
+def drop_of(shipments: Sequence[dict], **file) -> dict:
+    """A landed file that holds the given shipments, named for the month of the first."""
+    return {**drop(shipments[0]["month_key"], **file), "rows": list(map(as_cells, shipments))}
+
+
 def drop_tables(drops: Sequence[dict]) -> dict[str, list[dict]]:
     """The two landing tables for some files, whose ids count from 1."""
     files = [{"file_id": at, "landed_at": NOON, **file} for at, file in enumerate(drops, 1)]
@@ -103,6 +108,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def column_of(spark: SparkSession, values: Sequence, kind: str) -> DataFrame:
+    """A table with the single column ``value``, in the order given."""
+    return spark.createDataFrame(pa.table({"value": pa.array(values, _ARROW_TYPES[kind])}))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder; the tables that are not given are empty."""
     for name in SCHEMAS:
@@ -114,9 +124,9 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 
 
-def stored_files(folder: Path) -> dict[str, int]:
+def stored_files(folder: Path | str) -> dict[Path, int]:
     """The modification time of each data file under a folder, to show that none was rewritten."""
-    return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
 def package(sheet_data: str, strings: str = "") -> bytes:
@@ -176,7 +186,8 @@ def workbook_rows(*folders: Sequence[dict]) -> list[dict]:
     """The workbooks table for folders of files. Both ids count from 1."""
     files = [(number, file) for number, folder in enumerate(folders, 1) for file in folder]
     return [
-        {"workbook_id": at, "folder_id": number, "landed_at": NOON, "content": workbook(file), **file}
+        {"workbook_id": at, "folder_id": number, "landed_at": NOON, "content": workbook(file)}
+        | file
         for at, (number, file) in enumerate(files, 1)
     ]
 

@@ -18,6 +18,10 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs gain nothing from the JVM's slower, optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

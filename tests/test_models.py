@@ -327,6 +327,25 @@ def test_place_names_match_brute_force(spark, data_dir):
     assert_same_rows(quality.place_name_resolution(spark, data_dir), resolved(data_dir))
 
 
+def test_resolved_rates_are_the_rates_of_renamed_rows(spark, awkward_dir):
+    rows = table(awkward_dir, "lane_rows")
+    place_of = {row["name"]: row["place"] for row in resolved(awkward_dir)}
+    lanes = rows.origin_name.map(place_of) + " → " + rows.dest_name.map(place_of)
+    expected = [
+        {
+            "month_key": key,
+            "lane": lane,
+            "spellings": group.lane.nunique(),
+            "row_count": len(group),
+            "trips": int(group.trips.sum()),
+            "rate": pooled_rate(group) if group.kg.sum() else None,
+        }
+        for (key, lane), group in rows.groupby(["month_key", lanes])
+    ]
+    assert max(row["spellings"] for row in expected) > 1
+    assert_same_rows(rates.resolved_lane_rates(spark, awkward_dir), expected)
+
+
 def test_place_names_are_linked_through_a_long_chain(spark, tmp_path):
     codes = [(at * 7) % 23 for at in range(23)]
     rows = [
