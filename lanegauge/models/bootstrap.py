@@ -28,11 +28,11 @@ def median_interval(
     one_per_month = ranked.groupBy("month_key").agg(
         F.count("*").alias("lanes"), F.min("rank").alias("first_rank")
     )
-    lanes = F.col("lanes")
+    lanes, offset = F.col("lanes"), F.col("rank") - F.col("first_rank")
     band = (
         ranked.join(F.broadcast(one_per_month), "month_key")
-        .select("month_key", "lanes", "change", (F.col("rank") - F.col("first_rank")).alias("offset"))
-        .where(F.abs(F.col("offset") - (lanes - 1) / 2) <= _BAND * F.sqrt(lanes))
+        .where(F.abs(offset - (lanes - 1) / 2) <= _BAND * F.sqrt(lanes))
+        .select("month_key", "lanes", "change", offset.alias("offset"))
     )
 
     def interval(key: tuple, month: pd.DataFrame) -> pd.DataFrame:

@@ -16,12 +16,13 @@ from lanegauge.operators.skew import join_lookup
 
 ship_with_tasks(__name__)
 
+_PAIR_SCHEMA = "origin_name string, dest_a string, dest_b string, months bigint, correlation double"
 # Residuals that span less than this are constant but for rounding.
 _MIN_SPAN = 1e-9
 
 
 def origin_correlations(panel: DataFrame, min_months: int = 12, block_size: int = 128) -> DataFrame:
-    """Pearson's correlation for two lanes of an origin over their ``min_months`` or more in common."""
+    """Pearson's correlation for the lanes of an origin that have ``min_months`` in common."""
     entry = F.struct("month_key", F.col("residual").alias("value"))
     lanes = materialize(
         panel.where(F.isnotnull("residual"))
@@ -41,9 +42,7 @@ def origin_correlations(panel: DataFrame, min_months: int = 12, block_size: int
     def correlate(tile: pa.Table) -> pa.Table:
         return _correlate_tile(tile.sort_by("dest_name"), min_months)
 
-    return tiles.groupBy("origin_name", "low", "high").applyInArrow(
-        correlate, "origin_name string, dest_a string, dest_b string, months bigint, correlation double"
-    )
+    return tiles.groupBy("origin_name", "low", "high").applyInArrow(correlate, _PAIR_SCHEMA)
 
 
 def _correlate_tile(tile: pa.Table, min_months: int) -> pa.Table:

@@ -44,14 +44,16 @@ def fixed_effects(cells: DataFrame) -> DataFrame:
 
     linked = _linked_to_first(overlap > 0)
     free = np.flatnonzero(linked)[1:]
-    effects = np.zeros(months.num_rows)
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], months["centred"].to_numpy()[free])
+    effects, sums = np.zeros(months.num_rows), months["centred"].to_numpy()
+    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], sums[free])
     levels = pa.array(100 * np.exp(effects), mask=~linked)
     result = months.select(["month_key", "lanes"]).append_column("level", levels)
     return cells.sparkSession.createDataFrame(result)
 
 
-def median_polish(cells: DataFrame, sweeps: int = 10, rules: IndexRules = IndexRules()) -> DataFrame:
+def median_polish(
+    cells: DataFrame, sweeps: int = 10, rules: IndexRules = IndexRules()
+) -> DataFrame:
     """Fit lane and month effects by Tukey's median polish, and price every lane in every month.
 
     A lane's median is taken within its own row, so a sweep shuffles only for the months' medians.
@@ -59,11 +61,9 @@ def median_polish(cells: DataFrame, sweeps: int = 10, rules: IndexRules = IndexR
     lanes = materialize(established_lanes(cells, rules.min_history))
     counts = dict(lanes.select(F.inline("rates")).groupBy("month_key").count().collect())
     months = month_array(sorted(counts))
-    by_month = F.map_from_entries("rates")
-    lanes = lanes.withColumn("by_month", by_month).select(
-        "lane", F.transform(months, lambda month: F.try_element_at("by_month", month)).alias("rates")
-    )
-    lanes = materialize(lanes)
+    keyed = lanes.withColumn("by_month", F.map_from_entries("rates"))
+    with_gaps = F.transform(months, lambda month: F.try_element_at("by_month", month))
+    lanes = materialize(keyed.select("lane", with_gaps.alias("rates")))
 
     effects = F.lit(np.zeros(len(counts)))
     fitted = lanes.withColumn("lane_effect", F.lit(0.0))

@@ -41,8 +41,8 @@ def fit_fares(shipments: DataFrame, min_rows: int = 30) -> DataFrame:
     The coefficients are null where they are not unique.
     """
     first_month, _ = _month_span(shipments)
-    rows = _with_variables(shipments, first_month).where(_is_priced() & F.isnotnull("vehicle_config"))
-    classes = _class_moments(rows).where(F.col("row_count") >= min_rows)
+    rows = _with_variables(shipments, first_month).where(F.isnotnull("vehicle_config"))
+    classes = _class_moments(rows.where(_is_priced())).where(F.col("row_count") >= min_rows)
     fit_schema = ", ".join(f"{name} double" for name in _FIT_COLUMNS)
     return classes.mapInPandas(_solve, f"vehicle_config string, row_count bigint, {fit_schema}")
 
@@ -64,17 +64,15 @@ def estimate_values(shipments: DataFrame) -> DataFrame:
     classes = materialize(_class_moments(training))
     if classes.isEmpty():
         return wanted.select(*shown, F.lit(None).cast("double").alias("estimate")).limit(0)
-    means, covariance = _pooled_moments(classes)
-    ridge = _PRIOR_WEIGHT * np.eye(len(_FEATURES))
-    slopes = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1] + ridge @ _PRIOR_SLOPES)
+    slopes, overall_base = _common_fit(classes)
 
     def explained(features: Iterable[Column]) -> Column:
         return sum(float(slope) * feature for slope, feature in zip(slopes, features, strict=True))
 
     *mean_features, mean_fare = (F.col("means")[index] for index in range(len(_VARIABLES)))
-    intercepts = classes.select("vehicle_config", (mean_fare - explained(mean_features)).alias("base"))
-    overall_base = F.lit(float(means[-1] - slopes @ means[:-1]))
-    expected = F.coalesce("base", overall_base) + explained(map(F.col, _FEATURES))
+    base = mean_fare - explained(mean_features)
+    intercepts = classes.select("vehicle_config", base.alias("base"))
+    expected = F.coalesce("base", F.lit(overall_base)) + explained(map(F.col, _FEATURES))
 
     lane = ["origin_name", "dest_name"]
     surprise = _clamp(F.col("log_fare") - expected, _MAX_SURPRISE)
@@ -121,13 +119,17 @@ def _class_moments(rows: DataFrame) -> DataFrame:
     )
 
 
-def _pooled_moments(classes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The overall means, and the summed products of deviations within classes."""
+def _common_fit(classes: DataFrame) -> tuple[np.ndarray, float]:
+    """The slopes that fit best within all classes, and the intercept for a class never seen."""
     size, rows = len(_VARIABLES), F.col("row_count")
     means = [F.sum(rows * F.col("means")[index]) / F.sum(rows) for index in range(size)]
     products = [F.sum(rows * F.col("covariance")[index]) for index in range(size * size)]
     means, products = classes.agg(F.array(*means), F.array(*products)).collect()[0]
-    return np.array(means), np.reshape(products, (size, size))
+
+    within = np.reshape(products, (size, size))
+    ridge = _PRIOR_WEIGHT * np.eye(len(_FEATURES))
+    slopes = np.linalg.solve(within[:-1, :-1] + ridge, within[:-1, -1] + ridge @ _PRIOR_SLOPES)
+    return slopes, float(means[-1] - slopes @ means[:-1])
 
 
 def _solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

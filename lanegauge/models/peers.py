@@ -60,7 +60,8 @@ def _seed_centres(points: DataFrame, groups: int) -> list[_Centre]:
 
     A single start often settles in a poor optimum, and each start on all lanes costs many passes.
     """
-    bins = [F.width_bucket(axis, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), _GRID_STEPS) for axis in _AXES]
+    reach = F.lit(_GRID_REACH)
+    bins = [F.width_bucket(axis, -reach, reach, _GRID_STEPS) for axis in _AXES]
     histogram = points.groupBy(F.array(*bins)).agg(_mean_point(), F.count("*"))
     _, means, counts = map(np.array, zip(*sorted(histogram.collect())))
     random = np.random.default_rng(0)

@@ -45,8 +45,9 @@ def month_gram(panel: DataFrame, months: Sequence[int]) -> np.ndarray:
         filled = np.flatnonzero(product)
         yield pa.record_batch({"position": filled, "value": product.flat[filled]})
 
-    series = panel.groupBy("lane").agg(F.collect_list(F.struct("month_key", "value")).alias("series"))
-    products = series.select("series").mapInArrow(multiply, "position bigint, value double")
+    series = F.collect_list(F.struct("month_key", "value")).alias("series")
+    lanes = panel.groupBy("lane").agg(series)
+    products = lanes.select("series").mapInArrow(multiply, "position bigint, value double")
     gram = np.zeros((size, size))
     for position, value in products.groupBy("position").sum("value").collect():
         gram.flat[position] = value

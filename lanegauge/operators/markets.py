@@ -113,8 +113,3 @@ def tornqvist_index(cells: DataFrame) -> DataFrame:
     return with_price_level(months).select(
         "month_key", "lanes", F.exp("factor").alias("link"), "level", "coverage"
     )
-
-
-def _pool_lanes(cells: DataFrame, keys: list[str]) -> DataFrame:
-    pooled = pool_cells(cells, keys, [F.count("*").alias("lanes")])
-    return pooled.select(*keys, "lanes", "trips", "rate")

@@ -97,4 +97,5 @@ def published_moves() -> list[Column]:
 def monthly_top_movers(panel: DataFrame, k: int = 5) -> DataFrame:
     """Each month's ``k`` largest published residuals, ties going to the first lane by name."""
     moves = panel.where(F.col("change").isNotNull()).select("month_key", "lane", *published_moves())
-    return top_per_group(moves, ["month_key"], [F.abs("residual_pct").desc(), "lane"], k, "position")
+    largest_first = [F.abs("residual_pct").desc(), "lane"]
+    return top_per_group(moves, ["month_key"], largest_first, k, "position")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from lanegauge.operators.lanes import has_lane
 ship_with_tasks(__name__)
 
 _PERCENTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
+_BATCHES_PER_MERGE = 16
 
 
 def rate_quantiles(shipments: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -81,15 +83,17 @@ def busiest_lanes(rows: DataFrame, min_share: float = 0.005, counters: int = 200
 
 def _summarise(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
     """Yield each year's surviving counters, and its exact total under a null lane."""
-    summaries: dict[int, list[pa.Table]] = {}
+    summaries: dict[int, pa.Table] = {}
     year_trips = Counter()
-    for batch in batches:
-        for year in batch["year"].unique().to_pylist():
-            arrived = pa.table(batch.filter(pc.equal(batch["year"], year))).drop_columns("year")
-            year_trips[year] += pc.sum(arrived["trips"]).as_py()
-            together = pa.concat_tables([*summaries.get(year, []), arrived], promote_options="default")
-            summaries[year] = [_prune(together, counters)]
-    for year, (summary,) in summaries.items():
+    for several in batched(batches, _BATCHES_PER_MERGE):
+        rows = pa.Table.from_batches(several)
+        for year in rows["year"].unique().to_pylist():
+            counts = rows.filter(pc.equal(rows["year"], year)).drop_columns("year")
+            year_trips[year] += pc.sum(counts["trips"]).as_py()
+            if year in summaries:
+                counts = pa.concat_tables([summaries[year], counts])
+            summaries[year] = _prune(counts, counters)
+    for year, summary in summaries.items():
         yield pa.record_batch(
             {
                 "year": pa.array([year] * (summary.num_rows + 1), pa.int32()),
@@ -105,4 +109,4 @@ def _prune(counts: pa.Table, counters: int) -> pa.Table:
     trips = summed["trips_sum"].to_numpy()
     if len(trips) > counters:
         trips = trips - np.partition(trips, -counters - 1)[-counters - 1]
-    return pa.table({"lane": summed["lane"], "trips": trips}).filter(trips > 0)
+    return pa.table([summed["lane"], trips], schema=counts.schema).filter(trips > 0)

@@ -13,7 +13,8 @@ def _whole(value: str) -> str:
 
 
 def _movement(pct: str) -> str:
-    return f"if(abs({pct}) < 3, 'estable', if({pct} > 0, 'subió ', 'bajó ') || {_whole(pct)} || '%')"
+    verb = f"if({pct} > 0, 'subió ', 'bajó ')"
+    return f"if(abs({pct}) < 3, 'estable', {verb} || {_whole(pct)} || '%')"
 
 
 def _ends(shortened: str, joiner: str) -> str:

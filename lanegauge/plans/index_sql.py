@@ -193,7 +193,8 @@ NETWORK_TOP_MOVERS = f"""
 WITH {_NETWORK},
 published AS (
     SELECT month_key, lane, {rounded("rate", 1)} AS rate,
-           {rounded("100 * change", 1)} AS change_pct, {rounded("100 * residual", 1)} AS residual_pct
+           {rounded("100 * change", 1)} AS change_pct,
+           {rounded("100 * residual", 1)} AS residual_pct
     FROM network WHERE change IS NOT NULL
 )
 SELECT month_key,

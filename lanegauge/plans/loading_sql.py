@@ -54,7 +54,7 @@ _MONTH_SUMS = "SELECT month_key, count(*) AS size, coalesce(sum(paid), 0) AS pai
 RELOAD_CORRECTED_MONTHS = f"""
 WITH {_SUPPLIED}
 SELECT month_key,
-       CASE valid WHEN true THEN 'replaced' WHEN false THEN 'refused' ELSE 'untouched' END AS action,
+       CASE WHEN valid THEN 'replaced' WHEN NOT valid THEN 'refused' ELSE 'untouched' END AS action,
        stored.size AS rows_before, if(valid, fresh.size, stored.size) AS rows_after,
        stored.paid AS paid_before, if(valid, fresh.paid, stored.paid) AS paid_after
 FROM ({_MONTH_SUMS} FROM shipments GROUP BY ALL) AS "stored"

@@ -31,7 +31,8 @@ folders AS (
     SELECT folder_id, count(month_key) AS months, min(month_key) AS first_month,
            max(month_key) AS last_month, list(month_key) FILTER (month_key IS NOT NULL) AS present,
            coalesce(list(month_key ORDER BY month_key) FILTER (late), []) AS late_months,
-           coalesce(list(file_name ORDER BY file_name) FILTER (month_key IS NULL), []) AS stray_names
+           coalesce(list(file_name ORDER BY file_name) FILTER (month_key IS NULL), [])
+               AS stray_names
     FROM (
         SELECT *, EXISTS (
             FROM files later WHERE later.folder_id = f.folder_id
@@ -80,7 +81,8 @@ counted AS (
 SELECT * FROM counted WHERE stored_copies <> file_copies"""
 
 STORE_COVERAGE = f"""
-SELECT row_count, months, strftime(strptime(list_min(present)::TEXT, '%Y%m'), '%Y-%m') AS first_month,
+SELECT row_count, months,
+       strftime(strptime(list_min(present)::TEXT, '%Y%m'), '%Y-%m') AS first_month,
        strftime(strptime(list_max(present)::TEXT, '%Y%m'), '%Y-%m') AS last_month,
        list_transform({_missing("present")}, lambda k: printf('%04d-%02d', k // 100, k % 100))
            AS missing_months

@@ -38,7 +38,8 @@ FROM lane_rows JOIN members USING (lane) GROUP BY ALL"""
 ROUTE_DISTANCE_CHECK = f"""
 WITH {CELLS}
 SELECT lane, count(*) AS row_count, count(DISTINCT km) AS distinct_km, min(km) AS min_km,
-       max(km) AS max_km, first(km ORDER BY n DESC, km) AS usual_km, max(n) / count(*) AS usual_share,
+       max(km) AS max_km, first(km ORDER BY n DESC, km) AS usual_km,
+       max(n) / count(*) AS usual_share,
        sum(kg) * avg(km) / nullif(sum(kg * km), 0) AS formula_ratio
 FROM (SELECT *, count(*) OVER (PARTITION BY lane, km) AS n FROM lane_rows) GROUP BY lane"""
 
@@ -59,7 +60,8 @@ priced AS (
     FROM changes WHERE kg > 0 WINDOW w AS (PARTITION BY lane ORDER BY step)
 )
 SELECT lane, min(month_key) AS first_month, max(month_key) AS last_month, count(*) AS priced_months,
-       count(change) AS changes, max(run_length) AS longest_run, coalesce(max(gap), 0) AS longest_gap
+       count(change) AS changes, max(run_length) AS longest_run,
+       coalesce(max(gap), 0) AS longest_gap
 FROM (SELECT *, count(*) OVER (PARTITION BY lane, run) AS run_length FROM priced) GROUP BY lane"""
 
 LANE_YEAR_OVER_YEAR = f"""

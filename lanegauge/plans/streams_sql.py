@@ -19,7 +19,8 @@ SELECT * FROM faults JOIN (
     FROM typed GROUP BY file_id
 ) USING (file_id)"""
 
-STREAM_LANE_RATES = f"WITH {CELLS} SELECT month_key, lane, row_count, trips, rate, density FROM cells"
+STREAM_LANE_RATES = f"""
+WITH {CELLS} SELECT month_key, lane, row_count, trips, rate, density FROM cells"""
 
 STREAM_INDEX_REFRESH = f"""
 WITH {BASKET} SELECT lane, month_key, rate, change, factor, residual FROM panel WHERE is_latest"""

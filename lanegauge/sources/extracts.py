@@ -80,7 +80,7 @@ def write_extracts(shipments: DataFrame, path: str, under: Collection[str] = ())
 
 
 def list_stores(spark: SparkSession, path: str) -> DataFrame:
-    """The ``folder``, ``month_key`` and ``size`` of each extract in the stores ``folder=<name>``."""
+    """The ``folder``, ``month_key`` and ``size`` of each extract under ``folder=<name>``."""
     layout = r"\Afolder=([^/]+)/month=([0-9]+)\z"
     files = list_files(spark, path).where(F.col("folder").rlike(layout))
     return files.groupBy(

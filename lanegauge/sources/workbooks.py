@@ -66,7 +66,8 @@ def read_workbooks(workbooks: DataFrame, with_rows: bool = True) -> DataFrame:
             for chunk in batched(decoded, _ROWS_PER_BATCH):
                 owners, *columns = zip(*chunk, strict=True)
                 carried = batch.drop_columns("content").take(list(owners)).columns
-                yield pa.record_batch(carried + [*map(pa.array, columns, record_types)], schema.names)
+                typed = list(map(pa.array, columns, record_types))
+                yield pa.record_batch(carried + typed, schema.names)
 
     return workbooks.mapInArrow(scan, schema)
 

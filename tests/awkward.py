@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 from lanegauge.schema import MEASURES, REQUIRED_HEADERS, SHIPMENT_COLUMNS
@@ -18,6 +19,7 @@ _TOWNS = [
     " RÍO (ALTO), \"KM 4\" LLANO",
     "𝔸LTA SIERRA",
 ]
+_PATTERNS = ["cañas", "cañas", None, r"D\. C\.$", "^(sola|zz)", "", "zz"]
 _ODD_NUMBERS = [" 7 ", "2.0", "1e2", "-0", "+.5", "5.", None]
 _BAD_NUMBERS = ["1d", "1.234,5", "NaN", "Infinity", "1e999", "-1", "-.5", "7\n", " ", "0x1F"]
 
@@ -30,24 +32,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         **builders.drop_tables(_drops(random, shipments)),
         "workbooks": _workbooks(random),
         "index_files": _index_files(random),
-        "published_months": [{"month_key": month(at), "published_at": NOON} for at in range(5, 60, 2)],
+        "published_months": [
+            {"month_key": month(at), "published_at": NOON} for at in range(5, 60, 2)
+        ],
         "towns": [
             {"town_code": code, "town": town, "department": random.choice(["ESTE", "OESTE", None])}
             for code, town in enumerate(_TOWNS[:-2])
         ],
-        "route_watch": [
-            {"route_id": at, "pattern": pattern}
-            for at, pattern in enumerate(["cañas", "cañas", None, r"D\. C\.$", "^(sola|zz)", "", "zz"])
-        ],
+        "route_watch": [{"route_id": at, "pattern": each} for at, each in enumerate(_PATTERNS)],
     }
 
 
 def _shipments(random: Random) -> list[dict]:
-    codes = range(len(_TOWNS))
+    pairs = list(product(range(len(_TOWNS)), repeat=2))
     months = [at for at in range(44) if at != 17]
     market = {at: 0.01 * at + random.gauss(0, 0.02) for at in months}
     rows = []
-    for rank, (origin, dest) in enumerate(random.sample([(a, b) for a in codes for b in codes], 30)):
+    for rank, (origin, dest) in enumerate(random.sample(pairs, 30)):
         presence = random.choice([1, 1, 1, 0.95, 0.5, 0.05]) if rank else 1
         noise = random.choice([0.005, 0.03, 0.08, 0.4])
         tonnes = random.choice([6, 10, 11.95, 30, 30, 30])
@@ -89,8 +90,8 @@ def _spoilt(random: Random, row: dict) -> dict:
 
 def _drops(random: Random, shipments: list[dict]) -> list[dict]:
     def downloaded(at: int, source: int) -> dict:
-        rows = [{**row, "month_key": month(at)} for row in shipments if row["month_key"] == month(source)]
-        return {**builders.drop(month(at)), "rows": [builders.as_cells(row) for row in rows]}
+        rows = [row for row in shipments if row["month_key"] == month(source)]
+        return builders.drop_of([{**row, "month_key": month(at)} for row in rows])
 
     def marred(file: dict, texts: list[str | None]) -> dict:
         for row in random.sample(file["rows"], 8):
@@ -155,9 +156,11 @@ def _index_files(random: Random) -> list[dict]:
     rows = []
     for doc_id in range(90):
         month_key = month(random.randrange(9, 16))
-        lanes = {f"{_TOWNS[0]} → {town}": entry() for town in _TOWNS[: random.choice([0, 1, 8, 8, 8])]}
+        destinations = _TOWNS[: random.choice([0, 1, 8, 8, 8])]
+        lanes = {f"{_TOWNS[0]} → {town}": entry() for town in destinations}
         body = builders.document(lanes, figure(2.9, 3.0, -4.5), month_key)
-        body = random.choice([*[body] * 20, body[:-9], "", "[]", "null", "{}", body + "}", body * 2])
+        odd_bodies = [body[:-9], "", "[]", "null", "{}", body + "}", body * 2]
+        body = random.choice([body] * 20 + odd_bodies)
         written_at = NOON + timedelta(hours=random.randrange(2))
         edition = {"edition_id": random.randrange(6), "written_at": written_at}
         rows.append(builders.index_file(doc_id, body, month_key, **edition))

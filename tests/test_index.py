@@ -73,8 +73,8 @@ def test_gates_are_strict_and_unknown_statistics_exclude_nothing(spark):
         *series("one wild change → Z", [100, 900]),
         *series("two wild changes → Z", [100, 900, 100]),
     ]
-    left_out = {lane for lane, status in statuses(panel_of(spark, rows)).items() if status != "kept"}
-    assert left_out == {"two wild changes → Z"}
+    status_of = statuses(panel_of(spark, rows))
+    assert {lane for lane in status_of if status_of[lane] != "kept"} == {"two wild changes → Z"}
 
 
 def test_a_gap_voids_two_changes_but_a_month_missing_everywhere_is_bridged(spark):

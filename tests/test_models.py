@@ -123,7 +123,8 @@ def test_fare_model_gives_no_coefficients_unless_they_are_unique(spark, tmp_path
         *rows("too rare", 29, lambda at: 300.0 + at, lambda at: 900.0 + at * at),
     ]
     result = records(modelling.fare_model(spark, write_tables(tmp_path, shipments=shipments)))
-    assert [row.pop("vehicle_config") for row in result] == ["load follows distance", "one distance"]
+    vehicles = [row.pop("vehicle_config") for row in result]
+    assert vehicles == ["load follows distance", "one distance"]
     assert all(set(row.values()) == {30, None} for row in result)
 
 
@@ -160,7 +161,7 @@ def test_value_estimates_need_a_training_row(spark, tmp_path):
     assert modelling.unpaid_value_estimate(spark, data_dir).isEmpty()
 
     write_tables(tmp_path, shipments=[shipment(202101), *last_month])
-    estimates = [row["estimate"] for row in records(modelling.unpaid_value_estimate(spark, data_dir))]
+    estimates = [row.estimate for row in modelling.unpaid_value_estimate(spark, data_dir).collect()]
     assert estimates == pytest.approx([shipment()["paid"]] * 2)
 
 
@@ -191,7 +192,9 @@ def test_forecasts_beat_repeating_the_last_rate(spark, sample_dir):
 def test_forecasts_do_not_look_ahead(spark, awkward_dir, tmp_path):
     cut = month(40)
     rows = read_rows(awkward_dir, "shipments")
-    shocked = [{**row, "paid": 1e9} if row["month_key"] >= cut and row["paid"] else row for row in rows]
+    shocked = [
+        {**row, "paid": 1e9} if row["month_key"] >= cut and row["paid"] else row for row in rows
+    ]
     usual, after_shock = (
         modelling.lane_rate_forecast(spark, folder).where(f"month_key <= {cut}").drop("actual")
         for folder in (awkward_dir, write_tables(tmp_path, shipments=shocked))
@@ -367,8 +370,8 @@ def test_rate_quantiles_are_close_in_rank(spark, data_dir):
         values = np.sort(groups.get_group((row["month_key"], row["vehicle_config"] or "")))
         assert row["row_count"] == len(values)
         for name, p in {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            ranks = [math.floor((p - 0.002) * len(values)) - 1, math.ceil((p + 0.002) * len(values))]
-            low, high = values.take(ranks, mode="clip")
+            first, last = (p - 0.002) * len(values), (p + 0.002) * len(values)
+            low, high = values.take([math.floor(first) - 1, math.ceil(last)], mode="clip")
             assert low <= row[name] <= high
 
 
@@ -389,7 +392,8 @@ def test_busiest_lanes_miss_no_heavy_lane(spark, data_dir, min_share, counters):
     cells = table(data_dir, "cells", "trips > 0")
     trips = cells.groupby([cells.month_key // 100, "lane"]).trips.sum()
     year_trips = trips.groupby(level=0).sum()
-    shortlist = sketches.busiest_lanes(inputs.rows(spark, data_dir).repartition(3), min_share, counters)
+    rows = inputs.rows(spark, data_dir).repartition(3)
+    shortlist = sketches.busiest_lanes(rows, min_share, counters)
     found = {(row["year"], row["lane"]): row for row in records(shortlist)}
     assert found.keys() <= set(trips.index)
     for (year, lane), true_trips in trips.items():

@@ -121,7 +121,8 @@ def test_each_workbook_is_judged_on_its_own(spark, tmp_path):
         drop(202107, name="notas.xlsx"),
     ]
     data_dir = write_tables(tmp_path, workbooks=workbook_rows(files))
-    assert [row[1:] for row in sorted(streams.stream_workbook_ingest(spark, data_dir).collect())] == [
+    ledger = streams.stream_workbook_ingest(spark, data_dir)
+    assert [row[1:] for row in sorted(ledger.collect())] == [
         (202101, "rejected", "unreadable", 0, 0),
         (202102, "rejected", "missing_columns", 0, 0),
         (202103, "rejected", "too_few_rows", 0, 0),
