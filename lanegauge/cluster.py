@@ -43,6 +43,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, which pays off in two cases.
+
+    Later scans of a large result read only the columns that they need. And Spark knows a table's
+    true size, whereas a checkpoint inherits an estimate, which a loop of self-joins squares at
+    every step until planning stalls on the huge numbers.
+    """
+    folder = scratch_folder(frame.sparkSession, "table")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to decode.
 

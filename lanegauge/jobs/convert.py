@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
+from lanegauge.cluster import materialize, materialize_table
 from lanegauge.functions.cells import is_registry_workbook
 from lanegauge.jobs.ledger import LOGGED_EXAMPLES
 from lanegauge.operators.file_checks import MISSING_COLUMNS, UNREADABLE, absent_headers
@@ -50,7 +50,7 @@ def _unconverted(files: DataFrame, out_dir: str, key: str) -> DataFrame:
 
 
 def _convert_all(workbooks: DataFrame, out_dir: str, key: str) -> DataFrame:
-    records = materialize(read_workbooks(workbooks.select(key, "file_name", "content")))
+    records = materialize_table(read_workbooks(workbooks.select(key, "file_name", "content")))
     reason = F.when(~F.col("readable"), UNREADABLE).when(
         F.size(absent_headers()) > 0, MISSING_COLUMNS
     )

@@ -7,7 +7,7 @@ long chain takes only a polylogarithmic number of steps, and no step adds edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
+from lanegauge.cluster import materialize_table
 from lanegauge.operators.skew import join_lookup
 
 
@@ -48,4 +48,4 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _tidy(links: DataFrame) -> DataFrame:
-    return materialize(links.where(F.col("node") != F.col("parent")).distinct())
+    return materialize_table(links.where(F.col("node") != F.col("parent")).distinct())

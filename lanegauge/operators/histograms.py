@@ -1,0 +1,120 @@
+"""Exact order statistics of groups that are too large for one task, without sorting them.
+
+A task gets only a group's histogram, and runs the statistic on that, guessing the values inside a
+bin. Spark then splits just the bins that the answer relied on, and the task tries again. Once it
+relies only on bins that hold a single value, the answer is exact.
+
+A split makes bins about a thousand times smaller and costs one scan, in which nothing but partial
+counts is shuffled. A statistic of many steps needs hardly more scans than a median, because the
+guesses already point at the right bins for all of its steps.
+"""
+
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanegauge.cluster import group_limit, materialize, ship_with_tasks
+from lanegauge.operators.skew import join_lookup
+
+ship_with_tasks(__name__)
+
+_PARTS = 1024
+
+
+class SortedValues:
+    """A group's values in ascending order, as far as its histogram tells. Ranks count from 0."""
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray) -> None:
+        self._lows, self._highs, self._counts = lows, highs, counts
+        self._ends = counts.cumsum()
+        self._relied_on: list[int] = []
+
+    def __len__(self) -> int:
+        return int(self._ends[-1])
+
+    def __getitem__(self, rank: int) -> float:
+        index = self._ends.searchsorted(rank, side="right")
+        self._relied_on.append(index)
+        low, high = float(self._lows[index]), float(self._highs[index])
+        if not low < high:
+            return low
+        share_above = (self._ends[index] - 1 - rank) / (self._counts[index] - 1)
+        return max(low, high - float(share_above) * (high - low))
+
+    def first_where(self, start: int, stop: int, holds: Callable[[int], bool]) -> int:
+        """The first rank of a span from which on a test holds, or ``stop`` if there is none."""
+        known = len(self._relied_on)
+        found = bisect_left(range(stop), True, start, key=holds)
+        # Only the tests on either side of the answer vouch for it, not the search for it.
+        del self._relied_on[known:]
+        for rank in range(max(found - 1, start), min(found + 1, stop)):
+            holds(rank)
+        return found
+
+    def bins_to_split(self) -> np.ndarray:
+        """Flag the bins in which a value was guessed, and their neighbours in case it was off."""
+        mixed = self._lows < self._highs
+        flags = np.zeros(len(mixed), dtype=bool)
+        if mixed[self._relied_on].any():
+            for index in self._relied_on:
+                flags[max(index - 1, 0) : index + 2] = True
+        return flags & mixed
+
+
+def order_statistics(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    statistic: Callable[[SortedValues], Sequence[float | None]],
+) -> DataFrame:
+    """One row per group with ``figures``, the exact result of ``statistic`` on its values.
+
+    Args:
+        rows: The input, without nulls in the keys or the value. It is read several times.
+        keys: Grouping columns.
+        value: A double column.
+        statistic: Runs on executors, and should look at only a few of the ranks.
+    """
+
+    def attempt(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by("_low")
+        group = SortedValues(*(histogram[name].to_numpy() for name in ("_low", "_high", "_count")))
+        on_first_row = [list(statistic(group))] + [None] * (histogram.num_rows - 1)
+        flagged = histogram.append_column("_split", pa.array(group.bins_to_split()))
+        return flagged.append_column("figures", pa.array(on_first_row, pa.list_(pa.float64())))
+
+    # The first bins widen away from zero, so that they suit values of any size.
+    zone = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _PARTS)
+    values = rows.select(*keys, zone.alias("_zone"), F.col(value).alias("_value"))
+    bins = values.groupBy(*keys, "_zone").agg(*_extent())
+    schema = f"{bins.schema.toDDL()}, _split boolean, figures array<double>"
+    while True:
+        tried = materialize(bins.groupBy(*keys).applyInArrow(attempt, schema))
+        coarse = tried.where("_split").select(bins.columns)
+        if coarse.isEmpty():
+            return tried.where(F.isnotnull("figures")).select(*keys, "figures")
+        fine_enough = tried.where(~F.col("_split")).select(bins.columns)
+        bins = fine_enough.unionByName(_split(coarse, values, [*keys, "_zone"]))
+
+
+def _split(bins: DataFrame, values: DataFrame, zone: list[str]) -> DataFrame:
+    """Cut each bin into equal parts, or into its single values if it holds few enough."""
+    value, parts = F.col("_value"), min(_PARTS, group_limit(bins.sparkSession))
+    equal_part = F.width_bucket(value, "_low", "_high", parts)
+    part = F.when(F.col("_count") <= parts, value).otherwise(equal_part)
+    return (
+        join_lookup(values, bins, zone)
+        .where(value.between(F.col("_low"), F.col("_high")))
+        .groupBy(*zone, F.col("_low").alias("_bin"), part)
+        .agg(*_extent())
+        .select(bins.columns)
+    )
+
+
+def _extent() -> list[Column]:
+    low, high = F.min("_value").alias("_low"), F.max("_value").alias("_high")
+    return [low, high, F.count("*").alias("_count")]

@@ -1,44 +1,47 @@
 """Single rows whose price is implausible for their lane and month.
 
 Both operators need exact medians of each lane-month's rows. Groups that fit in a task are
-finished in one shuffle; larger ones stay spread out and use distributed quantiles.
+finished in one shuffle. Larger ones stay spread out, and are judged from their histograms.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
+from lanegauge.cluster import ship_with_tasks
 from lanegauge.functions.binding import fields_of, let
 from lanegauge.functions.numbers import row_rate, unit_rate
-from lanegauge.functions.robust import array_median_and_mad, robust_score
-from lanegauge.operators.quantiles import with_median_and_mad
+from lanegauge.functions.robust import NORMAL_MAD, array_median_and_mad, robust_score
+from lanegauge.operators.histograms import SortedValues, order_statistics
 from lanegauge.operators.skew import join_lookup, split_hot_groups
 from lanegauge.rules import OutlierRules
 
+ship_with_tasks(__name__)
+ship_with_tasks(OutlierRules.__module__)
+
 _GROUP = ["month_key", "lane"]
 
 
 def flag_outliers(rows: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
     """The lane rows whose log rate lies too far from their lane-month's median."""
     shown = [*_GROUP, "commodity_code", "trips", "kg", "km", "paid"]
-    small, hot = split_hot_groups(_weighed(rows).select(*shown), _GROUP)
+    small, hot = split_hot_groups(_with_log_rate(rows.select(*shown)), _GROUP)
 
     group = Window.partitionBy(*_GROUP)
-    centre = {"group_rows": F.count("*").over(group), "median": F.median("x").over(group)}
-    mad = F.median(F.abs(F.col("x") - F.col("median"))).over(group)
-    described = _with_log_rate(small).withColumns(centre)
-    described = described.where(F.col("group_rows") >= rules.min_rows).withColumn("mad", mad)
+    described = (
+        small.withColumns({"size": F.count("*").over(group), "median": F.median("x").over(group)})
+        .where(F.col("size") >= rules.min_rows)
+        .withColumn("mad", F.median(F.abs(F.col("x") - F.col("median"))).over(group))
+        .drop("size")
+    )
     if hot is not None:
-        described = described.unionByName(with_median_and_mad(_with_log_rate(hot), _GROUP, "x"))
+        centres = order_statistics(hot, _GROUP, "x", lambda xs: _centre(xs, rules))
+        described = described.unionByName(_with_figures(hot, centres, "median", "mad"))
 
-    return described.where(_is_outlier(rules)).select(
-        *shown,
-        row_rate().alias("row_rate"),
-        F.exp("median").alias("typical_rate"),
-        _row_score(rules).alias("z"),
+    z = robust_score(F.col("x"), F.col("median"), F.col("mad"), rules.mad_floor)
+    return described.where(F.abs(z) > rules.max_score).select(
+        *shown, row_rate().alias("row_rate"), F.exp("median").alias("typical_rate"), z.alias("z")
     )
 
 
@@ -47,14 +50,12 @@ def clip_outliers(rows: DataFrame, rules: OutlierRules = OutlierRules()) -> Data
 
     Removing gross errors tightens the MAD and can expose lesser ones, so the test is repeated.
     """
-    small, hot = split_hot_groups(_weighed(rows).select(*_GROUP, "kg", "km", "paid"), _GROUP)
-    clipped = _clip_within_rows(_with_log_rate(small), rules)
-    if hot is not None:
-        clipped = clipped.unionByName(_clip_across_tasks(_with_log_rate(hot), rules))
-    return clipped
+    small, hot = split_hot_groups(_with_log_rate(rows.select(*_GROUP, "kg", "km", "paid")), _GROUP)
+    clipped = _clip_small_groups(small, rules)
+    return clipped if hot is None else clipped.unionByName(_clip_hot_groups(hot, rules))
 
 
-def _clip_within_rows(rows: DataFrame, rules: OutlierRules) -> DataFrame:
+def _clip_small_groups(rows: DataFrame, rules: OutlierRules) -> DataFrame:
     """Sort each group into an array. Outliers lie at its two ends, so what is kept is a slice."""
 
     def state(start: Column, size: Column, passes: Column, done: Column) -> Column:
@@ -95,43 +96,78 @@ def _clip_within_rows(rows: DataFrame, rules: OutlierRules) -> DataFrame:
     )
 
 
-def _clip_across_tasks(rows: DataFrame, rules: OutlierRules) -> DataFrame:
-    """Repeat the test as Spark jobs, on ever fewer groups, with the rows left where they lie."""
-    rate = unit_rate(F.sum("paid"), F.sum("kg"), F.avg("km"))
-    before = rows.groupBy(*_GROUP).agg(F.count("*").alias("row_count"), rate.alias("raw_rate"))
-    finished = []
-    for passes in count():
-        judged = with_median_and_mad(rows, _GROUP, "x").withColumn("outlier", _is_outlier(rules))
-        groups = materialize(
-            judged.groupBy(*_GROUP).agg(
-                F.count("*").alias("kept_rows"),
-                F.lit(passes).alias("rounds"),
-                rate.alias("clipped_rate"),
-                F.bool_or("outlier").alias("shrinking"),
-            )
+def _clip_hot_groups(rows: DataFrame, rules: OutlierRules) -> DataFrame:
+    """Find the range of log rates that each group keeps, then total its rows where they lie."""
+
+    def rate(counted: Column) -> Column:
+        paid, kg, km = (F.when(counted, F.col(name)) for name in ("paid", "kg", "km"))
+        return unit_rate(F.sum(paid), F.sum(kg), F.avg(km))
+
+    ranges = order_statistics(rows, _GROUP, "x", lambda xs: _kept_range(xs, rules))
+    kept = F.col("x").between(F.col("low"), F.col("high"))
+    return (
+        _with_figures(rows, ranges, "low", "high", "passes")
+        .groupBy(*_GROUP)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(kept).alias("kept_rows"),
+            F.max("passes").cast("int").alias("rounds"),
+            rate(F.lit(True)).alias("raw_rate"),
+            rate(kept).alias("clipped_rate"),
         )
-        finished.append(groups.where(~F.col("shrinking")).drop("shrinking"))
-        shrinking = groups.where("shrinking").select(*_GROUP)
-        if shrinking.isEmpty():
-            return before.join(reduce(DataFrame.unionByName, finished), _GROUP)
-        survivors = judged.where(~F.col("outlier")).select(rows.columns)
-        rows = materialize(join_lookup(survivors, shrinking, _GROUP))
+    )
 
 
-def _weighed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("kg") > 0)
+def _centre(xs: SortedValues, rules: OutlierRules) -> tuple[float | None, float | None]:
+    return _median_and_mad(xs, 0, len(xs)) if len(xs) >= rules.min_rows else (None, None)
 
 
-def _with_log_rate(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("x", F.log(row_rate()))
+def _kept_range(xs: SortedValues, rules: OutlierRules) -> tuple[float, float, int]:
+    """The least and greatest value that survive, and the passes that removed something."""
+    span = (0, len(xs))
+    for passes in count():
+        start, stop = span
+        if stop - start >= rules.min_rows:
+            span = _plausible_span(xs, start, stop, rules)
+        if span == (start, stop):
+            return xs[start], xs[stop - 1], passes
+
+
+def _plausible_span(
+    xs: SortedValues, start: int, stop: int, rules: OutlierRules
+) -> tuple[int, int]:
+    median, mad = _median_and_mad(xs, start, stop)
 
+    def score(rank: int) -> float:
+        return NORMAL_MAD * (xs[rank] - median) / max(mad, rules.mad_floor)
 
-def _row_score(rules: OutlierRules) -> Column:
-    return robust_score(F.col("x"), F.col("median"), F.col("mad"), rules.mad_floor)
+    return (
+        xs.first_where(start, stop, lambda rank: score(rank) >= -rules.max_score),
+        xs.first_where(start, stop, lambda rank: score(rank) > rules.max_score),
+    )
+
+
+def _median_and_mad(xs: SortedValues, start: int, stop: int) -> tuple[float, float]:
+    lower, upper = (stop - start - 1) // 2, (stop - start) // 2
+    median = (xs[start + lower] + xs[start + upper]) / 2
+
+    def reach(size: int) -> float:
+        """How far the ``size`` values nearest to the median extend. They are consecutive."""
+        first = xs.first_where(
+            start, stop - size, lambda rank: median - xs[rank] <= xs[rank + size] - median
+        )
+        return max(median - xs[first], xs[first + size - 1] - median)
 
+    return median, (reach(lower + 1) + reach(upper + 1)) / 2
 
-def _is_outlier(rules: OutlierRules) -> Column:
-    return (F.col("group_rows") >= rules.min_rows) & (F.abs(_row_score(rules)) > rules.max_score)
+
+def _with_figures(rows: DataFrame, groups: DataFrame, *names: str) -> DataFrame:
+    figures = [F.col("figures")[index].alias(name) for index, name in enumerate(names)]
+    return join_lookup(rows, groups.select(*_GROUP, *figures), _GROUP)
+
+
+def _with_log_rate(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("kg") > 0).withColumn("x", F.log(row_rate()))
 
 
 def _array_rate(rows: Column) -> Column:

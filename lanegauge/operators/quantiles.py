@@ -1,20 +1,20 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` is exact, but it gathers every distinct value of a group in one task. For
-a group over the size limit, histograms first find a narrow range that holds each wanted rank.
-Values outside the ranges are then moved onto the ranges' edges. That keeps their order and the
-values at the wanted ranks, and leaves ``percentile`` few distinct values to gather.
+Spark's ``percentile`` is exact, but it gathers every distinct value of a group in one task. It is
+left the groups that fit there, and the others are worked out from histograms.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import group_limit, materialize
-from lanegauge.operators.skew import join_lookup
+from lanegauge.cluster import group_limit, ship_with_tasks
+from lanegauge.operators.histograms import SortedValues, order_statistics
+from lanegauge.operators.skew import join_lookup, split_hot_groups
 
-_BINS = 16_384
+ship_with_tasks(__name__)
 
 
 def exact_quantiles(
@@ -35,91 +35,23 @@ def exact_quantiles(
         also: Further aggregates to compute in the same pass.
         largest_group: A known bound on the size of every group, which saves measuring them.
     """
-    limit = group_limit(rows.sparkSession)
     wanted = list(fractions.values())
-    ranked = F.col(value)
-    if largest_group is None or largest_group > limit:
-        values = rows.select(*keys, ranked.alias("_value")).where(F.col("_value").isNotNull())
-        hot = materialize(values.groupBy(*keys).agg(*_extent()).where(F.col("_inside") > limit))
-        if not hot.isEmpty():
-            rows = join_lookup(rows, _ranges(values, keys, hot, wanted), keys, "left")
-            ranked = _onto_ranges(ranked, len(wanted))
-    quantiles = F.percentile(ranked, wanted)
+    quantiles, hot = F.percentile(value, wanted), None
+    if largest_group is None or largest_group > group_limit(rows.sparkSession):
+        _, hot = split_hot_groups(rows.select(*keys, value).where(F.isnotnull(value)), keys)
+    if hot is not None:
+        known = order_statistics(hot, keys, value, lambda group: _quantiles(group, wanted))
+        rows = join_lookup(rows, known, keys, "left")
+        still_open = F.when(F.isnull("figures"), F.col(value))
+        quantiles = F.coalesce(F.any_value("figures"), F.percentile(still_open, wanted))
     named = [quantiles[index].alias(name) for index, name in enumerate(fractions)]
     return rows.groupBy(*keys).agg(*named, *also)
 
 
-def with_median_and_mad(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add to every row its group's ``group_rows``, exact ``median`` and exact ``mad``."""
-    size = F.count(value).alias("group_rows")
-    centred = join_lookup(rows, exact_quantiles(rows, keys, value, {"median": 0.5}, [size]), keys)
-    deviations = centred.withColumn("deviation", F.abs(F.col(value) - F.col("median")))
-    return join_lookup(centred, exact_quantiles(deviations, keys, "deviation", {"mad": 0.5}), keys)
+def _quantiles(group: SortedValues, fractions: Sequence[float]) -> list[float]:
+    def at(position: float) -> float:
+        lower, upper = group[math.floor(position)], group[math.ceil(position)]
+        weight = position % 1
+        return lower if lower == upper else (1 - weight) * lower + weight * upper
 
-
-def _extent() -> list[Column]:
-    return [
-        F.count("*").alias("_inside"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
-    ]
-
-
-def _ranges(
-    values: DataFrame, keys: Sequence[str], hot: DataFrame, fractions: Sequence[float]
-) -> DataFrame:
-    """Narrow a range per group and fraction until its distinct values fit in a task.
-
-    A search seeks the rank ``_position``, counted from 0. Its range runs from ``_low`` to
-    ``_high``, holds ``_inside`` values and has ``_below`` values under it.
-    """
-    limit = group_limit(values.sparkSession)
-    positions = F.array(*[(F.col("_inside") - 1) * float(fraction) for fraction in fractions])
-    searches = hot.select(
-        "*",
-        F.lit(0).cast("bigint").alias("_below"),
-        F.posexplode(positions).alias("_search", "_position"),
-    )
-    too_wide = (F.col("_inside") > limit) & (F.col("_low") < F.col("_high"))
-    while not searches.where(too_wide).isEmpty():
-        narrowed = _narrow(values, keys, searches.where(too_wide), min(_BINS, limit))
-        searches = materialize(searches.where(~too_wide).unionByName(narrowed))
-    ranges = F.sort_array(F.collect_list(F.struct("_low", "_high")))
-    return searches.groupBy(*keys).agg(ranges.alias("_ranges"))
-
-
-def _narrow(values: DataFrame, keys: Sequence[str], searches: DataFrame, bins: int) -> DataFrame:
-    """Replace each range with the bin of its histogram that holds the rank sought."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    inside, below, position = F.col("_inside"), F.col("_below"), F.col("_position")
-    search = [*keys, "_search", "_position"]
-
-    # Both edges get a bin of their own, so a range shrinks even if its width is not finite.
-    inner_bin = F.coalesce(F.width_bucket(value, low, high, bins), F.lit(0))
-    value_bin = F.when(value == low, -1).when(value == high, bins + 2).otherwise(inner_bin)
-    histogram = (
-        join_lookup(values, searches.drop("_inside"), keys)
-        .where(value.between(low, high))
-        .groupBy(*search, "_below", value_bin.alias("_bin"))
-        .agg(*_extent())
-    )
-    earlier = F.sum(inside).over(Window.partitionBy(*search).orderBy("_bin")) - inside
-    holding = histogram.withColumn("_below", below + earlier).where(
-        (below <= F.ceil(position)) & (F.floor(position) < below + inside)
-    )
-    # A position between two bins needs only the last value of one and the first of the other.
-    one_bin = F.count("*") == 1
-    return holding.groupBy(*search).agg(
-        F.min(below).alias("_below"),
-        F.when(one_bin, F.min(inside)).otherwise(0).alias("_inside"),
-        F.when(one_bin, F.min(low)).otherwise(F.min(high)).alias("_low"),
-        F.when(one_bin, F.max(high)).otherwise(F.max(low)).alias("_high"),
-    )
-
-
-def _onto_ranges(value: Column, count: int) -> Column:
-    """Move a value down to the nearest range, or up to the lowest. Without ranges it stays."""
-    ranges = [F.col("_ranges")[index] for index in range(count)]
-    reached = [F.when(value >= each["_low"], F.least(value, each["_high"])) for each in ranges]
-    moved = F.greatest(ranges[0]["_low"], *reached)
-    return F.when(value.isNotNull(), F.coalesce(moved, value))
+    return [at((len(group) - 1) * fraction) for fraction in fractions]

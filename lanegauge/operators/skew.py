@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from lanegauge.cluster import broadcast_limit, group_limit, materialize
+from lanegauge.cluster import broadcast_limit, group_limit, materialize, materialize_table
 
 # Any key beyond this many of the heaviest holds under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
@@ -29,13 +29,12 @@ def join_lookup(
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Return the rows of groups that fit in a task, and the other rows if there are any."""
-    hot_keys = materialize(_hot_keys(rows, keys).select(*keys, F.lit(True).alias("_hot")))
+    """Return the rows of groups that fit in a task, and a table of the others if there are any."""
+    hot_keys = materialize(_hot_keys(rows, keys).select(*keys))
     if hot_keys.isEmpty():
         return rows, None
-    tagged = join_lookup(rows, hot_keys, keys, "left")
-    hot = F.isnotnull("_hot")
-    return tagged.where(~hot).drop("_hot"), materialize(tagged.where(hot).drop("_hot"))
+    hot = materialize_table(join_lookup(rows, hot_keys, keys, "left_semi"))
+    return join_lookup(rows, hot_keys, keys, "left_anti"), hot
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

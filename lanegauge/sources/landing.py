@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
+from lanegauge.cluster import materialize_table
 from lanegauge.functions.cells import named_month
 from lanegauge.schema import CELL_COLUMNS
 from lanegauge.sources.files import TOP_FOLDER, list_files, read_files
@@ -64,7 +64,7 @@ class Landing:
         """Decode ``file_id``, ``folder``, ``file_name`` and ``content``; strays stay unopened."""
         named = with_named_month(workbooks.select("file_id", "folder", "file_name", "content"))
         content = F.when(is_well_named(), F.col("content")).otherwise(F.lit(b""))
-        records = materialize(read_workbooks(named.withColumn("content", content)))
+        records = materialize_table(read_workbooks(named.withColumn("content", content)))
         files = records.where(is_outline()).drop("row_no", "row_count", *CELL_COLUMNS)
         rows = records.where(~is_outline()).select(
             "file_id", "folder", "file_month", F.col("row_no").alias("row_id"), *CELL_COLUMNS

@@ -14,6 +14,7 @@ from lanegauge.models import bootstrap, comovement
 from lanegauge.operators import sketches
 from lanegauge.plans import inputs, modelling, quality, rates
 from lanegauge.plans.inputs_sql import CHANGES
+from lanegauge.plans.quality_sql import ROW_RATE_OUTLIERS
 from tests.builders import month, read_rows, series, shipment, write_tables
 from tests.comparing import assert_same_rows, records, run_sql
 
@@ -302,6 +303,24 @@ def test_clipping_repeats_while_outliers_hide_behind_others(spark, tmp_path):
     assert_same_rows(quality.clipped_lane_rates(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_hot_groups_are_judged_like_small_ones(spark, tmp_path):
+    random = np.random.default_rng(11)
+    log_rates = {
+        "heavy tails": 5 + 0.05 * random.standard_t(2, 1001),
+        "skewed": 0.1 * random.lognormal(sigma=1.2, size=600),
+        "ties": random.choice([-9.0, -0.1, 0.0, 0.0, 0.1, 0.2], 200),
+        "two clumps": np.repeat([1.0, 2.0], 20),
+    }
+    rows = [
+        shipment(lane=f"{name} → Z", rate=math.exp(x)) for name, xs in log_rates.items() for x in xs
+    ]
+    data_dir = write_tables(tmp_path, shipments=rows)
+    assert_same_rows(quality.clipped_lane_rates(spark, data_dir), clipped(data_dir))
+    flagged = quality.row_rate_outliers(spark, data_dir)
+    assert_same_rows(flagged, run_sql(ROW_RATE_OUTLIERS, data_dir))
+
+
 def resolved(data_dir: str) -> list[dict]:
     mentions, links = Counter(), {}
     for row, end in product(read_rows(data_dir, "shipments"), ["origin", "dest"]):

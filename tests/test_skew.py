@@ -39,7 +39,7 @@ def test_quantiles_are_exact_for_any_spread_of_values(spark):
 
 
 @pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = spark.range(300, numPartitions=6).selectExpr("nullif(least(id % 9, 5), 0) AS key")
     lookup = spark.range(2, 8).selectExpr("id AS key", "id * 10 AS value")
