@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import scratch_folder
 from lanegauge.plans.inputs import SMALL_FILE_RULES
-from lanegauge.sources.tables import read_table, stream_table
+from lanegauge.sources.tables import read_table
 from lanegauge.streaming import arrivals, movers, rates
+from lanegauge.streaming.feeds import stream_table
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,13 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``, a file or a folder."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``, a file or a folder.
+
+* ``shipments``: the stored monthly extracts. A row totals some trips and has no key.
+* ``drop_files`` and ``drop_rows``: the national landing folder, and its rows as unchecked text.
+* ``workbooks``: the files of regional landing folders, as bytes.
+* ``index_files``: every write of an index document, by edition.
+* ``published_months``: what the published copy of the store holds.
+* ``towns``: the registry's list of town codes.
+* ``route_watch``: the routes that analysts follow, as regular expressions over lanes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,14 +38,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
-) -> DataFrame:
-    """Read a table's files as a stream, in order of arrival."""
-    # A file stream insists that a plain path is a folder. A pattern may also match one file.
-    pattern = f"{escape_glob(str(data_dir))}/{name}[.]parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(table_path(data_dir, name)))

@@ -27,7 +27,8 @@ ship_with_tasks(__name__)
 
 _HEADER_ROW = 1
 _ROWS_PER_BATCH = 10_000
-_CHUNK_BYTES = 1 << 16
+# Small chunks leave few elements alive, which spares the garbage collector half the run time.
+_CHUNK_BYTES = 4096
 _RECORD_SCHEMA = (
     f"row_no bigint, readable boolean, header array<string>, row_count bigint, {CELL_SCHEMA}"
 )

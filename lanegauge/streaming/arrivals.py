@@ -1,7 +1,5 @@
 """Checking and loading monthly files while they arrive."""
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,14 +10,11 @@ from lanegauge.jobs.ingest import load_folders
 from lanegauge.jobs.ledger import LEDGER_COLUMNS, close_ledger
 from lanegauge.operators.row_checks import faulty_row_counts
 from lanegauge.rules import IngestRules
-from lanegauge.sources.files import with_name_parts
 from lanegauge.sources.keyed_table import KeyedTable
 from lanegauge.sources.landing import Landing
 from lanegauge.sources.partitions import read_if_present, replace_partitions
-from lanegauge.sources.paths import escape_glob, full_url
 from lanegauge.streaming.runner import start
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _COUNTS_SCHEMA = (
     "file_id bigint, month_key bigint, row_count bigint, not_numeric_rows bigint, "
     "negative_rows bigint, wrong_month_rows bigint, unlabelled_rows bigint, trips bigint, "
@@ -27,20 +22,6 @@ _COUNTS_SCHEMA = (
 )
 
 
-def arriving_files(spark: SparkSession, raw_dir: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Stream the files that land under a folder, in the form that :func:`follow_workbooks` takes.
-
-    Spark delivers each path once, so a file must be whole when it gets its name. One that is
-    replaced after its rejection is picked up by a batch ingest into the same extracts.
-    """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
-    files = reader.options(**options).load(escape_glob(raw_dir))
-    root = unquote(urlsplit(full_url(spark, raw_dir)).path).rstrip("/")
-    relative = F.regexp_replace("path", rf"\A[\w+.-]+:(//[^/]*)?\Q{root}/\E", "")
-    return with_name_parts(files.select(relative.alias("file_id"), "content"))
-
-
 def follow_workbooks(
     files: DataFrame, out_dir: str, rules: IngestRules = IngestRules(), every: str | None = None
 ) -> StreamingQuery:
@@ -48,7 +29,8 @@ def follow_workbooks(
 
     ``files`` has ``file_id``, ``folder``, ``file_name`` and ``content``. A replayed batch replaces
     its own extracts and its own part of the ledger. No batch lists or reads what earlier ones
-    stored, so the ledger leaves the size of extracts unmeasured.
+    stored, so the ledger leaves the size of extracts unmeasured. A stream sees a path only once;
+    a rejected file's replacement is loaded by a batch ingest into the same extracts.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:

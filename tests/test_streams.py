@@ -1,5 +1,6 @@
 """Streams end with the batch result however their input is cut up, ordered or replayed."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
@@ -12,9 +13,11 @@ from lanegauge import IndexRules, IngestRules
 from lanegauge.jobs.ingest import ingest_folders
 from lanegauge.plans import streams, streams_sql
 from lanegauge.sources.extracts import read_extracts
-from lanegauge.sources.tables import read_table, stream_table, table_path
+from lanegauge.sources.tables import read_table, table_path
 from lanegauge.streaming import arrivals, movers, rates, runner
+from lanegauge.streaming.feeds import stream_files, stream_table
 from tests.builders import (
+    NOON,
     arrow_table,
     drop,
     read_rows,
@@ -29,9 +32,14 @@ RULES = IngestRules(min_rows=10)
 
 
 def arrive(data_dir: Path, name: str, rows: list[dict]) -> None:
+    """Add a file to a table, dated a year before the file that came before it."""
     folder = Path(table_path(str(data_dir), name))
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    earlier_files = len(list(folder.iterdir()))
+    path = folder / f"{earlier_files}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    dated = NOON.replace(year=NOON.year - earlier_files).timestamp()
+    os.utime(path, (dated, dated))
 
 
 def start_and_crash(stream, write_batch, *options):
@@ -136,8 +144,7 @@ def test_each_workbook_is_judged_on_its_own(spark, tmp_path):
 
 def test_workbooks_in_folders_are_loaded_once(spark, tmp_path):
     def follow():
-        files = arrivals.arriving_files(spark, str(raw))
-        arrivals.follow_workbooks(files, out, RULES).awaitTermination()
+        arrivals.follow_workbooks(stream_files(spark, str(raw)), out, RULES).awaitTermination()
 
     raw, out = tmp_path / "raw año [1]+", str(tmp_path / "out")
     write_workbooks(raw / "el norte", drop(202102), drop(202103, size=1))
