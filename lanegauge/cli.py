@@ -33,7 +33,8 @@ from lanegauge.session import build_session
 from lanegauge.sources.extracts import ExtractStore, read_extracts
 from lanegauge.sources.files import list_files, read_files
 from lanegauge.sources.landing import Landing
-from lanegauge.streaming.arrivals import arriving_files, follow_workbooks
+from lanegauge.streaming.arrivals import follow_workbooks
+from lanegauge.streaming.feeds import stream_files
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def watch(
     spark: SparkSession, raw_dir: str, out_dir: str, rules: IngestRules, every: str | None = None
 ) -> None:
     """Load workbooks as they land. With --every "5 minutes", keep looking for more."""
-    follow_workbooks(arriving_files(spark, raw_dir), out_dir, rules, every).awaitTermination()
+    follow_workbooks(stream_files(spark, raw_dir), out_dir, rules, every).awaitTermination()
 
 
 def inventory(spark: SparkSession, raw_dir: str) -> None:
@@ -90,7 +91,7 @@ def reload(spark: SparkSession, raw_dir: str, store_dir: str, rules: IngestRules
 
 
 def quarantine(spark: SparkSession, raw_dir: str, store_dir: str, quarantine_dir: str) -> None:
-    """Store the sound rows of rejected workbooks, and set the offending rows aside."""
+    """Store each workbook's sound rows as its month, and set the offending rows aside."""
     landing, store = Landing.from_folder(spark, raw_dir), ExtractStore(spark, store_dir)
     aside = salvage(landing.only(F.col("readable")), store, quarantine_dir)
     _show(aside.groupBy("file_id").count().orderBy("file_id"))

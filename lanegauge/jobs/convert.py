@@ -10,7 +10,7 @@ from lanegauge.functions.cells import is_registry_workbook
 from lanegauge.jobs.ledger import LOGGED_EXAMPLES
 from lanegauge.operators.file_checks import MISSING_COLUMNS, UNREADABLE, absent_headers
 from lanegauge.operators.row_checks import typed_rows
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.skew import join_lookup
 from lanegauge.schema import SHIPMENT_SCHEMA
 from lanegauge.sources.files import list_files, read_files
 from lanegauge.sources.partitions import read_if_present, replace_partitions
@@ -55,12 +55,10 @@ def _convert_all(workbooks: DataFrame, out_dir: str, key: str) -> DataFrame:
         F.size(absent_headers()) > 0, MISSING_COLUMNS
     )
     files = records.where(is_outline()).select(key, "file_name", reason.alias("reason"))
+    failures = files.where(F.isnotnull("reason"))
 
-    usable = files.where(F.isnull("reason")).select(key)
-    rows = join_lookup(records.where(~is_outline()), usable, [key])
+    rows = join_lookup(records.where(~is_outline()), failures.select(key), [key], "left_anti")
     replace_partitions(typed_rows(rows, key, "row_no"), out_dir, [key])
-
-    failures = files.where(F.isnotnull("reason"))
     for failure in failures.orderBy(key).limit(LOGGED_EXAMPLES).collect():
         log.warning("Could not convert %s (%s): %s", *failure)
     return failures

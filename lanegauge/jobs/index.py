@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
-from lanegauge.functions.months import is_calendar_month, month_array
+from lanegauge.functions.months import is_calendar_month
 from lanegauge.operators import basket
 from lanegauge.operators.bulletin import top_movers
-from lanegauge.operators.lanes import distinct_months, lane_months
+from lanegauge.operators.lanes import distinct_months, lane_months, month_table
 from lanegauge.operators.scenarios import VINTAGE, vintage_panels
 from lanegauge.rules import IndexRules
 from lanegauge.sources.documents import read_documents, write_documents
@@ -99,7 +99,7 @@ def publish_vintages(
     latest = basket.latest_period(basket.with_shadow_scores(panels, rules, VINTAGE))
     rows = basket.lane_snapshot(latest.where(basket.is_kept()), VINTAGE)
     # A vintage without lanes gets one blank row, so that it still replaces an earlier run.
-    every_vintage = spark.tvf.explode(month_array(vintages)).toDF(*VINTAGE)
+    every_vintage = month_table(spark, vintages).toDF(*VINTAGE)
     table = every_vintage.join(rows, list(VINTAGE), "left").select(*VINTAGE, *INDEX_COLUMNS)
     replace_partitions(table, vintage_dir, VINTAGE)
     stored = read_if_present(spark, vintage_dir, table.schema)

@@ -8,8 +8,8 @@ from lanegauge.functions.months import by_month
 from lanegauge.jobs.ledger import close_ledger
 from lanegauge.operators.file_checks import LOADED, validate, with_load_status
 from lanegauge.operators.row_checks import typed_rows
-from lanegauge.operators.skew import join_lookup
 from lanegauge.rules import IngestRules
+from lanegauge.scale.skew import join_lookup
 from lanegauge.sources.extracts import ExtractStore, list_stores, write_extracts
 from lanegauge.sources.files import read_files
 from lanegauge.sources.landing import Landing, discover_drops, is_well_named
@@ -67,7 +67,8 @@ def load_folders(
 ) -> DataFrame:
     """Check the files of any number of folders, store the accepted ones and return the verdicts."""
     decisions = materialize(with_load_status(validate(landing, rules), stop_at_failure))
-    accepted = decisions.where(F.col("status") == LOADED).select("file_id")
-    rows = join_lookup(landing.rows, accepted, ["file_id"])
+    # Most files pass, so the list of those that do not is the likelier to fit a broadcast.
+    held_back = decisions.where(F.col("status") != LOADED).select("file_id")
+    rows = join_lookup(landing.rows, held_back, ["file_id"], "left_anti")
     write_extracts(typed_rows(rows, "folder"), out_dir, under=["folder"])
     return decisions

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.jobs.repairs import sort_out
-from lanegauge.operators.lanes import lane_months
+from lanegauge.operators.lanes import distinct_months, lane_months, month_table
 from lanegauge.operators.row_checks import typed_rows
 from lanegauge.rules import IndexRules, IngestRules
 from lanegauge.sources.landing import Landing
@@ -23,8 +23,8 @@ def write_rate_table(cells: DataFrame, table_dir: str) -> None:
 
 
 def read_rate_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored lane-month rates, without the markers of deleted rows."""
-    return read_if_present(spark, table_dir, _SCHEMA).where(F.isnotnull("row_count"))
+    """The stored lane-month rates."""
+    return read_if_present(spark, table_dir, _SCHEMA).where(F.isnotnull("lane"))
 
 
 def merge_rates(
@@ -35,22 +35,24 @@ def merge_rates(
 ) -> DataFrame:
     """Let each valid file supply its month of the rate table anew, and rewrite only those months.
 
-    A deleted lane stays behind as a marker with null values, so that even a month that loses all
-    its lanes has rows to be replaced with. Returns every lane-month with its ``action``.
+    Returns every lane-month of the table before or after, with its ``action``.
     """
     spark = landing.files.sparkSession
     supplied, _ = sort_out(landing, ingest_rules)
     is_supplied = F.col("month_key").isin(*supplied)
     fresh = lane_months(typed_rows(landing.rows_of(supplied.values())), index_rules)
-    stored = read_if_present(spark, table_dir, _SCHEMA).where(is_supplied)
+    stale = read_rate_table(spark, table_dir).where(is_supplied)
 
-    existed = F.col("existed")
-    action = F.when(F.isnull("row_count"), F.when(existed, "deleted")).when(existed, "updated")
+    action = F.when(F.isnull("row_count"), "deleted").when(F.col("existed"), "updated")
     merged = materialize(
-        stored.select(*_KEYS, F.isnotnull("row_count").alias("existed"))
+        stale.select(*_KEYS, F.lit(True).alias("existed"))
         .join(fresh, _KEYS, "full")
         .select(*_KEYS, action.otherwise("inserted").alias("action"), *_VALUES)
     )
-    write_rate_table(merged, table_dir)
+    remaining = merged.where(F.col("action") != "deleted")
+    # A month that loses all its lanes gets one blank row, or nothing would replace them.
+    emptied = month_table(spark, supplied.keys() - distinct_months(remaining))
+    write_rate_table(remaining.unionByName(emptied, allowMissingColumns=True), table_dir)
+
     kept = read_rate_table(spark, table_dir).where(~is_supplied).withColumn("action", F.lit("kept"))
-    return merged.where(F.isnotnull("action")).unionByName(kept)
+    return merged.unionByName(kept)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import ship_with_tasks
-from lanegauge.operators.ranking import with_rank
+from lanegauge.scale.ranking import with_rank
 
 ship_with_tasks(__name__)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize, ship_with_tasks
 from lanegauge.models.series import dense_rows
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.skew import join_lookup
 
 ship_with_tasks(__name__)
 

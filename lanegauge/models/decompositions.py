@@ -14,8 +14,8 @@ from lanegauge.functions.robust import array_median
 from lanegauge.models.series import established_lanes, month_gram
 from lanegauge.operators.lanes import distinct_months
 from lanegauge.operators.moves import exclude_volatile_lanes
-from lanegauge.operators.quantiles import exact_quantiles
 from lanegauge.rules import IndexRules
+from lanegauge.scale.quantiles import exact_quantiles
 
 _MIN_VARIANCE_SHARE = 1e-9
 

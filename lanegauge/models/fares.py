@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize, ship_with_tasks
 from lanegauge.functions.months import month_number
 from lanegauge.functions.numbers import density
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.skew import join_lookup
 
 ship_with_tasks(__name__)
 

@@ -16,9 +16,9 @@ from lanegauge.functions.binding import fields_of
 from lanegauge.functions.months import along_calendar, month_label
 from lanegauge.functions.numbers import density, publish_round, total, totals
 from lanegauge.operators.moves import is_light, lane_volatility, log_change, published_moves
-from lanegauge.operators.ranking import top_per_group, with_rank
 from lanegauge.operators.scores import robust_z
 from lanegauge.rules import IndexRules
+from lanegauge.scale.ranking import top_per_group, with_rank
 from lanegauge.schema import LANE_FIGURES
 
 KEPT, LIGHT, VOLATILE, OUTSIDE_TOP = "kept", "light", "volatile", "outside_top"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize
 from lanegauge.functions.months import is_calendar_month, missing_months
 from lanegauge.operators.file_checks import column_difference
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.skew import join_lookup
 from lanegauge.schema import CELL_COLUMNS
 from lanegauge.sources.landing import Landing, is_well_named, with_named_month
 from lanegauge.sources.workbooks import read_workbooks

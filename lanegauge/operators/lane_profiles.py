@@ -11,9 +11,9 @@ from lanegauge.functions.months import month_number
 from lanegauge.functions.numbers import KG_PER_TONNE, density, total, unit_rate
 from lanegauge.operators.lanes import freight_totals, pool_cells
 from lanegauge.operators.moves import on_own_axis, previous
-from lanegauge.operators.quantiles import exact_quantiles
-from lanegauge.operators.ranking import most_frequent
 from lanegauge.rules import BulletinRules
+from lanegauge.scale.quantiles import exact_quantiles
+from lanegauge.scale.ranking import most_frequent
 
 
 def distance_spread(rows: DataFrame) -> DataFrame:

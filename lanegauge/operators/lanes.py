@@ -5,13 +5,13 @@ means, so they can be pooled again without going back to the rows.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.functions.months import period_of
+from lanegauge.functions.months import month_array, period_of
 from lanegauge.functions.numbers import density, totals, unit_rate
 from lanegauge.functions.text import contains_match
 from lanegauge.rules import IndexRules
@@ -82,6 +82,11 @@ def distinct_months(frame: DataFrame) -> list[int]:
     return sorted(row.month_key for row in frame.select("month_key").distinct().collect())
 
 
+def month_table(spark: SparkSession, month_keys: Iterable[int]) -> DataFrame:
+    """The reverse of :func:`distinct_months`: a table with one ``month_key`` per row."""
+    return spark.tvf.explode(month_array(month_keys)).toDF("month_key")
+
+
 def _with_rate(sums: DataFrame) -> DataFrame:
     # km is the length of the route on every row, so it is averaged and not summed or weighted.
     mean_km = F.col("km_sum") / F.col("row_count")

@@ -9,8 +9,8 @@ from lanegauge.functions.numbers import tonne_km, total, totals, unit_rate
 from lanegauge.operators.basket import with_price_level
 from lanegauge.operators.lanes import freight_totals
 from lanegauge.operators.moves import log_change, on_own_axis, previous
-from lanegauge.operators.quantiles import exact_quantiles
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.quantiles import exact_quantiles
+from lanegauge.scale.skew import join_lookup
 
 ALL, UNKNOWN = "(all)", "(unknown)"
 

@@ -13,9 +13,9 @@ from lanegauge.cluster import materialize
 from lanegauge.functions.months import month_array
 from lanegauge.functions.numbers import density, publish_round
 from lanegauge.operators.lanes import distinct_months
-from lanegauge.operators.quantiles import exact_quantiles
-from lanegauge.operators.ranking import top_per_group
 from lanegauge.rules import IndexRules
+from lanegauge.scale.quantiles import exact_quantiles
+from lanegauge.scale.ranking import top_per_group
 
 
 def with_step(cells: DataFrame, axis: Sequence[int]) -> DataFrame:

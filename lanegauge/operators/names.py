@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize
 from lanegauge.functions.numbers import total
 from lanegauge.functions.text import plain_form
-from lanegauge.operators.components import connected_components
 from lanegauge.operators.lanes import freight_totals, pool_cells, with_lane
-from lanegauge.operators.ranking import most_frequent
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.components import connected_components
+from lanegauge.scale.ranking import most_frequent
+from lanegauge.scale.skew import join_lookup
 
 
 def town_mentions(shipments: DataFrame) -> DataFrame:
@@ -94,8 +94,9 @@ def commodity_labels(shipments: DataFrame) -> DataFrame:
 
 
 def fill_commodity_labels(shipments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give unlabelled rows their code's label. Existing labels are never changed."""
-    useful = labels.where(F.col("filled_rows") > 0).select("commodity_code", "label")
-    joined = join_lookup(shipments, useful, ["commodity_code"], "left")
-    filled = joined.withColumn("commodity", F.coalesce("commodity", "label"))
-    return filled.select(shipments.columns)
+    """Give unlabelled rows their code's label. The other rows never enter the join."""
+    blank = F.isnull("commodity") & F.isnotnull("commodity_code")
+    useful = labels.where("filled_rows > 0").selectExpr("commodity_code", "label AS commodity")
+    unlabelled = shipments.where(blank).drop("commodity")
+    filled = join_lookup(unlabelled, useful, ["commodity_code"], "left")
+    return shipments.where(~blank).unionByName(filled)

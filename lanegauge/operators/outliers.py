@@ -13,9 +13,9 @@ from lanegauge.cluster import ship_with_tasks
 from lanegauge.functions.binding import fields_of, let
 from lanegauge.functions.numbers import row_rate, unit_rate
 from lanegauge.functions.robust import NORMAL_MAD, array_median_and_mad, robust_score
-from lanegauge.operators.histograms import SortedValues, order_statistics
-from lanegauge.operators.skew import join_lookup, split_hot_groups
 from lanegauge.rules import OutlierRules
+from lanegauge.scale.histograms import SortedValues, order_statistics
+from lanegauge.scale.skew import join_lookup, split_hot_groups
 
 ship_with_tasks(__name__)
 ship_with_tasks(OutlierRules.__module__)

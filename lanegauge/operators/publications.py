@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lanegauge.functions.months import month_number
 from lanegauge.operators.bulletin import standout_lanes
-from lanegauge.operators.ranking import newest
 from lanegauge.rules import BulletinRules
+from lanegauge.scale.ranking import newest
 
 DOCUMENT = ["edition_id", "month_key"]
 # Of two writes of a document, the later one counts.

@@ -10,7 +10,7 @@ from lanegauge.cluster import materialize
 from lanegauge.functions.months import along_calendar, month_array
 from lanegauge.functions.robust import array_median
 from lanegauge.operators import basket
-from lanegauge.operators.lanes import freight_totals, lane_rows
+from lanegauge.operators.lanes import freight_totals, lane_rows, month_table
 from lanegauge.rules import IndexRules
 
 VINTAGE = ("vintage",)
@@ -68,7 +68,7 @@ def revisions(panels: DataFrame, vintages: Sequence[int]) -> DataFrame:
         F.when(month == F.col("vintage"), F.col("factor")).alias("first_factor"),
     )
     as_restated = kept.where(is_current).select(month, F.col("factor").alias("current_factor"))
-    every_vintage = panels.sparkSession.tvf.explode(month_array(vintages)).toDF("month_key")
+    every_vintage = month_table(panels.sparkSession, vintages)
     months = (
         as_published.unionByName(as_restated, allowMissingColumns=True)
         .unionByName(every_vintage, allowMissingColumns=True)

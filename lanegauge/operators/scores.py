@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize
 from lanegauge.functions.binding import fields_of
 from lanegauge.functions.robust import array_median_and_mad, robust_score
-from lanegauge.operators.quantiles import exact_quantiles
 from lanegauge.rules import IndexRules
+from lanegauge.scale.quantiles import exact_quantiles
 
 
 def robust_z(

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """Every function that the query modules define, under its own name."""
+    """Every query of the library."""
+    return queries_of(loading, quality, index, bulletins, rates, modelling, streams)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The functions that some query modules define, each under its own name."""
     return {
         name: function
-        for module in (loading, quality, index, bulletins, rates, modelling, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
     }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize_table
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.skew import join_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import group_limit, materialize, ship_with_tasks
-from lanegauge.operators.skew import join_lookup
+from lanegauge.scale.skew import join_lookup
 
 ship_with_tasks(__name__)
 

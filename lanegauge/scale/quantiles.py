@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import group_limit, ship_with_tasks
-from lanegauge.operators.histograms import SortedValues, order_statistics
-from lanegauge.operators.skew import join_lookup, split_hot_groups
+from lanegauge.scale.histograms import SortedValues, order_statistics
+from lanegauge.scale.skew import join_lookup, split_hot_groups
 
 ship_with_tasks(__name__)
 

@@ -8,12 +8,12 @@ from urllib.parse import unquote
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import ship_with_tasks
 from lanegauge.functions.text import percent_decode
-from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
+from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA, Field
 from lanegauge.sources.files import list_files, locate
 from lanegauge.sources.partitions import read_if_present, replace_partitions
 from lanegauge.sources.paths import escape_glob, exists, size_in_bytes, subfolders
@@ -125,17 +125,16 @@ def read_drifted_extracts(spark: SparkSession, path: str) -> DataFrame:
 def union_extracts(extracts: Collection[DataFrame]) -> DataFrame:
     """Stack extracts by column name under the declared types, keeping repeated rows."""
 
+    def conformed(field: Field, types: dict[str, str]) -> Column:
+        # Extracts from other tools keep the workbook's headers as their column names.
+        source = next((name for name in types if name.lower() in (field.name, field.cell)), None)
+        value = F.col(source) if source else F.lit(None)
+        if types.get(source) in ("float", "double"):
+            value = F.when(~F.isnan(value), value)
+        return value.try_cast(field.type).alias(field.name)
+
     def conform(extract: DataFrame) -> DataFrame:
-        types = {name.lower(): kind for name, kind in extract.dtypes}
-        columns = []
-        for field in FIELDS:
-            # Older extracts keep the workbook's headers as their column names.
-            source = next((name for name in (field.name, field.cell) if name in types), None)
-            value = F.col(source) if source else F.lit(None)
-            if types.get(source) in ("float", "double"):
-                value = F.when(~F.isnan(value), value)
-            columns.append(value.try_cast(field.type).alias(field.name))
-        return extract.select(*columns)
+        return extract.select([conformed(field, dict(extract.dtypes)) for field in FIELDS])
 
     return reduce(DataFrame.unionByName, map(conform, extracts))
 

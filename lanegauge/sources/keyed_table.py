@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanegauge.cluster import materialize
-from lanegauge.operators.ranking import newest
+from lanegauge.scale.ranking import newest
 from lanegauge.sources.partitions import gathered, read_if_present, replace_partitions
 from lanegauge.sources.paths import exists
 

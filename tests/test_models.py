@@ -1,34 +1,17 @@
-"""The models and sketches against brute-force versions, error bounds and held-out months."""
+"""The statistical models against brute-force versions and held-out months."""
 
 import math
-import unicodedata
-from collections import Counter
 from itertools import product
-from statistics import median
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from lanegauge.models import bootstrap, comovement
-from lanegauge.operators import sketches
-from lanegauge.plans import inputs, modelling, quality, rates
-from lanegauge.plans.inputs_sql import CHANGES
-from lanegauge.plans.quality_sql import ROW_RATE_OUTLIERS
+from lanegauge.plans import modelling
+from tests.brute_force import month_number, table
 from tests.builders import month, read_rows, series, shipment, write_tables
-from tests.comparing import assert_same_rows, records, run_sql
-
-
-def table(data_dir: str, name: str, condition: str = "true") -> pd.DataFrame:
-    return run_sql(f"WITH {CHANGES} SELECT * FROM {name} WHERE {condition}", data_dir).to_pandas()
-
-
-def month_number(month_key):
-    return month_key // 100 * 12 + month_key % 100
-
-
-def pooled_rate(rows: pd.DataFrame) -> float:
-    return rows.paid.sum() / (rows.kg.sum() / 1000 * rows.km.mean())
+from tests.comparing import assert_same_rows, records
 
 
 def test_fixed_effects_solve_the_full_regression(spark, awkward_dir):
@@ -270,161 +253,6 @@ def test_correlations_do_not_depend_on_the_block_size(spark):
     assert_same_rows(comovement.origin_correlations(panel, block_size=2), whole)
 
 
-def clipped(data_dir: str) -> list[dict]:
-    weighed = table(data_dir, "lane_rows", "kg > 0")[["month_key", "lane", "paid", "kg", "km"]]
-    weighed["x"] = np.log(weighed.paid / (weighed.kg / 1000 * weighed.km))
-    expected = []
-    for (key, lane), rows in weighed.groupby(["month_key", "lane"]):
-        kept, passes = rows, 0
-        while len(kept) >= 5:
-            distance = (kept.x - median(kept.x)).abs()
-            plausible = 0.6745 * distance / max(median(distance), 0.02) <= 3.5
-            if plausible.all():
-                break
-            kept, passes = kept[plausible], passes + 1
-        counts = {"row_count": len(rows), "kept_rows": len(kept), "rounds": passes}
-        prices = {"raw_rate": pooled_rate(rows), "clipped_rate": pooled_rate(kept)}
-        expected.append({"month_key": key, "lane": lane, **counts, **prices})
-    return expected
-
-
-def test_clipping_matches_brute_force(spark, data_dir):
-    assert_same_rows(quality.clipped_lane_rates(spark, data_dir), clipped(data_dir))
-
-
-@pytest.mark.usefixtures("either_limits")
-def test_clipping_repeats_while_outliers_hide_behind_others(spark, tmp_path):
-    layered = [100 * math.exp(1e-4 * 1.6**at) for at in range(24)]
-    lanes = {"A → B": layered, "C → D": layered[12:], "E → F": [100] * 30, "G → H": [1, 1, 1, 900]}
-    rows = [shipment(lane=lane, rate=rate) for lane, prices in lanes.items() for rate in prices]
-    data_dir = write_tables(tmp_path, shipments=rows)
-    expected = clipped(data_dir)
-    assert max(row["rounds"] for row in expected) > 1
-    assert_same_rows(quality.clipped_lane_rates(spark, data_dir), expected)
-
-
-@pytest.mark.usefixtures("tight_limits")
-def test_hot_groups_are_judged_like_small_ones(spark, tmp_path):
-    random = np.random.default_rng(11)
-    log_rates = {
-        "heavy tails": 5 + 0.05 * random.standard_t(2, 1001),
-        "skewed": 0.1 * random.lognormal(sigma=1.2, size=600),
-        "ties": random.choice([-9.0, -0.1, 0.0, 0.0, 0.1, 0.2], 200),
-        "two clumps": np.repeat([1.0, 2.0], 20),
-    }
-    rows = [
-        shipment(lane=f"{name} → Z", rate=math.exp(x)) for name, xs in log_rates.items() for x in xs
-    ]
-    data_dir = write_tables(tmp_path, shipments=rows)
-    assert_same_rows(quality.clipped_lane_rates(spark, data_dir), clipped(data_dir))
-    flagged = quality.row_rate_outliers(spark, data_dir)
-    assert_same_rows(flagged, run_sql(ROW_RATE_OUTLIERS, data_dir))
-
-
-def resolved(data_dir: str) -> list[dict]:
-    mentions, links = Counter(), {}
-    for row, end in product(read_rows(data_dir, "shipments"), ["origin", "dest"]):
-        name, code = row[f"{end}_name"], row[f"{end}_code"]
-        if name is not None:
-            bare = [c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c)]
-            mentions[name] += 1
-            for link in {code, " ".join("".join(bare).upper().split())} - {None}:
-                links.setdefault(link, set()).add(name)
-    group_of = {name: {name} for name in mentions}
-    for names in links.values():
-        merged = set().union(*(group_of[name] for name in names))
-        group_of.update(dict.fromkeys(merged, merged))
-    return [
-        {
-            "name": name,
-            "place": min(group, key=lambda each: (-mentions[each], each)),
-            "mentions": mentions[name],
-            "spellings": len(group),
-        }
-        for name, group in group_of.items()
-    ]
-
-
-def test_place_names_match_brute_force(spark, data_dir):
-    assert_same_rows(quality.place_name_resolution(spark, data_dir), resolved(data_dir))
-
-
-def test_resolved_rates_are_the_rates_of_renamed_rows(spark, awkward_dir):
-    rows = table(awkward_dir, "lane_rows")
-    place_of = {row["name"]: row["place"] for row in resolved(awkward_dir)}
-    lanes = rows.origin_name.map(place_of) + " → " + rows.dest_name.map(place_of)
-    expected = [
-        {
-            "month_key": key,
-            "lane": lane,
-            "spellings": group.lane.nunique(),
-            "row_count": len(group),
-            "trips": int(group.trips.sum()),
-            "rate": pooled_rate(group) if group.kg.sum() else None,
-        }
-        for (key, lane), group in rows.groupby(["month_key", lanes])
-    ]
-    assert max(row["spellings"] for row in expected) > 1
-    assert_same_rows(rates.resolved_lane_rates(spark, awkward_dir), expected)
-
-
-def test_place_names_are_linked_through_a_long_chain(spark, tmp_path):
-    codes = [(at * 7) % 23 for at in range(23)]
-    rows = [
-        shipment(lane=f"PEÑA {at} → pena  {at} ", origin_code=code, dest_code=following)
-        for at, (code, following) in enumerate(zip(codes, codes[1:]))
-    ]
-    data_dir = write_tables(tmp_path, shipments=rows)
-    result = records(quality.place_name_resolution(spark, data_dir))
-    assert {(row["place"], row["spellings"]) for row in result} == {("PEÑA 0", 44)}
-
-
-def test_rate_quantiles_are_close_in_rank(spark, data_dir):
-    priced = "paid > 0 AND kg > 0 AND km > 0 AND zero_value_trips + liquid_trips = 0"
-    rows = table(data_dir, "shipments", priced).fillna({"vehicle_config": ""})
-    groups = (rows.paid / (rows.kg / 1000 * rows.km)).groupby([rows.month_key, rows.vehicle_config])
-    result = records(rates.approx_rate_quantiles(spark, data_dir))
-    assert len(result) == groups.ngroups
-    for row in result:
-        values = np.sort(groups.get_group((row["month_key"], row["vehicle_config"] or "")))
-        assert row["row_count"] == len(values)
-        for name, p in {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
-            first, last = (p - 0.002) * len(values), (p + 0.002) * len(values)
-            low, high = values.take([math.floor(first) - 1, math.ceil(last)], mode="clip")
-            assert low <= row[name] <= high
-
-
-def test_network_size_is_within_three_percent(spark, data_dir):
-    rows = table(data_dir, "shipments").dropna(subset=["origin_name", "dest_name"])
-    lanes = rows.groupby(["origin_name", "dest_name"]).ngroup()
-    result = records(rates.approx_network_size(spark, data_dir))
-    assert len(result) == rows.month_key.nunique()
-    for row in result:
-        age = month_number(row["month_key"]) - month_number(rows.month_key)
-        assert row["row_count"] == (age == 0).sum()
-        for name, span in {"lanes_month": 0, "lanes_year": 11, "lanes_ever": math.inf}.items():
-            assert row[name] == pytest.approx(lanes[age.between(0, span)].nunique(), rel=0.03)
-
-
-@pytest.mark.parametrize(("min_share", "counters"), [(0.005, 2000), (0.08, 20)])
-def test_busiest_lanes_miss_no_heavy_lane(spark, data_dir, min_share, counters):
-    cells = table(data_dir, "cells", "trips > 0")
-    trips = cells.groupby([cells.month_key // 100, "lane"]).trips.sum()
-    year_trips = trips.groupby(level=0).sum()
-    rows = inputs.rows(spark, data_dir).repartition(3)
-    shortlist = sketches.busiest_lanes(rows, min_share, counters)
-    found = {(row["year"], row["lane"]): row for row in records(shortlist)}
-    assert found.keys() <= set(trips.index)
-    for (year, lane), true_trips in trips.items():
-        row, slack = found.get((year, lane)), year_trips[year] / counters
-        if row is None:
-            assert true_trips < min_share * year_trips[year]
-        else:
-            assert row["year_trips"] == year_trips[year]
-            assert true_trips - slack <= row["trips_estimate"] <= true_trips
-            assert true_trips >= min_share * year_trips[year] - slack
-
-
 @pytest.mark.parametrize(
     "query",
     [modelling.lane_month_effects, modelling.market_components, modelling.unpaid_value_estimate],

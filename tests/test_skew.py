@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import CHECKPOINT_SETTING, shared_folder
-from lanegauge.operators.components import connected_components
-from lanegauge.operators.quantiles import exact_quantiles
-from lanegauge.operators.ranking import with_rank
-from lanegauge.operators.skew import join_lookup, split_hot_groups
+from lanegauge.scale.components import connected_components
+from lanegauge.scale.quantiles import exact_quantiles
+from lanegauge.scale.ranking import with_rank
+from lanegauge.scale.skew import join_lookup, split_hot_groups
 from tests.comparing import assert_same_rows
 
 
