@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lanegauge.cluster import materialize
 from lanegauge.scale.ranking import newest
-from lanegauge.sources.partitions import gathered, read_if_present, replace_partitions
+from lanegauge.sources.partitions import read_if_present, replace_partitions
 from lanegauge.sources.paths import exists
 
 
@@ -63,5 +63,8 @@ class KeyedTable:
         return read_if_present(spark, f"{self.path}/_journal/merge=last", self.schema)
 
     def _replace(self, rows: DataFrame) -> None:
-        ordered = gathered(rows, self.partition).sortWithinPartitions(self.partition, *self.keys)
+        # Ranges give few, sorted files and split a large partition. A rebalance would need
+        # adaptive execution, which Spark turns off in stateful streams.
+        order = [self.partition, *self.keys]
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         replace_partitions(ordered, self.path, [self.partition])

@@ -23,7 +23,8 @@ def spark() -> SparkSession:
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         ),
     }
-    session = build_session("local[*]", settings)
+    # A second attempt per task lets tests lose one.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
