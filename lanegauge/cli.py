@@ -7,7 +7,7 @@ if it could not run on its input at all.
 import dataclasses
 import inspect
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import get_args
 
@@ -21,7 +21,7 @@ from lanegauge.jobs.cycle import run_cycle
 from lanegauge.jobs.index import index_folder, publish_history, publish_vintages
 from lanegauge.jobs.ingest import ingest_folder, ingest_folders
 from lanegauge.jobs.matrices import export_wide_panel
-from lanegauge.jobs.publishing import publish_folder
+from lanegauge.jobs.publishing import publish_folder, sync_extracts
 from lanegauge.jobs.repairs import reload_months, salvage
 from lanegauge.operators import file_profiles
 from lanegauge.operators.file_checks import REJECTED, check_report
@@ -30,7 +30,7 @@ from lanegauge.operators.routes import pooled_route
 from lanegauge.plans.catalog import named_queries
 from lanegauge.rules import BulletinRules, IndexRules, IngestRules
 from lanegauge.session import build_session
-from lanegauge.sources.extracts import ExtractStore, read_extracts
+from lanegauge.sources.extracts import ExtractStore, read_drifted_extracts, read_extracts
 from lanegauge.sources.files import list_files, read_files
 from lanegauge.sources.landing import Landing
 from lanegauge.streaming.arrivals import follow_workbooks
@@ -102,6 +102,11 @@ def publish(spark: SparkSession, store_dir: str, published_dir: str) -> None:
     _show(publish_folder(spark, store_dir, published_dir).orderBy("month_key"))
 
 
+def adopt(spark: SparkSession, extract_dir: str, store_dir: str) -> None:
+    """Copy extracts that another tool wrote into a store, so that cycles carry on from them."""
+    sync_extracts(read_drifted_extracts(spark, extract_dir), ExtractStore(spark, store_dir))
+
+
 def index(
     spark: SparkSession,
     extract_dir: str,
@@ -177,18 +182,16 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str | None = None)
         _show(result)
 
 
-COMMANDS = [
-    *(cycle, ingest, publish, index, bulletin),
-    *(watch, inventory, profile, check, convert, reload, quarantine),
-    *(history, vintages, export, route, query),
-]
+_ROUTINE = [cycle, ingest, publish, index, bulletin]
+_UPKEEP = [watch, inventory, profile, check, convert, adopt, reload, quarantine]
+_ANALYSIS = [history, vintages, export, route, query]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name, and return its exit code."""
     parser = ArgumentParser(prog="lanegauge", description="A road-freight price index on Spark.")
     choices = parser.add_subparsers(metavar="command", required=True)
-    for command in COMMANDS:
+    for command in _ROUTINE + _UPKEEP + _ANALYSIS:
         summary = command.__doc__
         _declare(command, choices.add_parser(command.__name__, help=summary, description=summary))
     options = vars(parser.parse_args(arguments))
@@ -209,22 +212,25 @@ def _parameters(command: Callable) -> list[inspect.Parameter]:
 
 def _declare(command: Callable, parser: ArgumentParser) -> None:
     """Mirror a command's signature: rules and defaults become options, the rest arguments."""
-
-    def add_option(name: str, **settings: object) -> None:
-        parser.add_argument("--" + name.replace("_", "-"), **settings)
-
+    parser.formatter_class = RawDescriptionHelpFormatter
     parser.set_defaults(command=command)
     for parameter in _parameters(command):
         kind = parameter.annotation
         if dataclasses.is_dataclass(kind):
+            group = parser.add_argument_group("thresholds", inspect.getdoc(kind))
             for rule in dataclasses.fields(kind):
-                add_option(rule.name, type=rule.type, default=rule.default, help="(%(default)s)")
+                usual = {"default": rule.default, "help": "default: %(default)s"}
+                group.add_argument(_flag(rule.name), type=rule.type, **usual)
         elif parameter.default is parameter.empty:
             parser.add_argument(parameter.name)
         elif kind is bool:
-            add_option(parameter.name, action="store_true")
+            parser.add_argument(_flag(parameter.name), action="store_true")
         else:
-            add_option(parameter.name, type=get_args(kind)[0])
+            parser.add_argument(_flag(parameter.name), type=get_args(kind)[0])
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
 
 
 def _run(command: Callable, options: dict[str, object]) -> int | None:
