@@ -47,8 +47,8 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, which pays off in two cases.
 
     Later scans of a large result read only the columns that they need. And Spark knows a table's
-    true size, whereas a checkpoint inherits an estimate, which a loop of self-joins squares at
-    every step until planning stalls on the huge numbers.
+    true size, whereas a checkpoint inherits an estimate. After a step that multiplies rows, that
+    is low enough to have anything broadcast. In a loop of self-joins, it is squared at every step.
     """
     folder = scratch_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)

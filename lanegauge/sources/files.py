@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanegauge.cluster import materialize, ship_with_tasks
+from lanegauge.cluster import materialize_table, ship_with_tasks
 from lanegauge.sources.paths import exists, full_url, make_folder
 
 ship_with_tasks(__name__)
@@ -46,8 +46,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     start = spark.sql("SELECT '' AS file_id, true AS is_folder").to(StructType.fromDDL(_ENTRY))
     top = _open_folders(start, url, recursive=False)
     shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_id")
-    entries = _open_folders(shared_out, url, recursive=True)
-    return materialize(with_name_parts(entries.where(~F.col("is_folder")).drop("is_folder")))
+    files = _open_folders(shared_out, url, recursive=True).where(~F.col("is_folder"))
+    return materialize_table(with_name_parts(files.drop("is_folder")))
 
 
 def with_name_parts(files: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from lanegauge.cluster import BROADCAST_LIMIT_SETTING
 from lanegauge.plans import bulletins, index, quality, rates
+from lanegauge.sources.files import list_files
 
 
 @pytest.fixture
@@ -43,3 +45,13 @@ def test_an_inventory_reads_no_workbook(plan_of):
 @pytest.mark.parametrize("query", [bulletins.bulletin_headlines, bulletins.bulletin_pages])
 def test_a_document_is_parsed_once(plan_of, query):
     assert plan_of(query).count("from_json(") == 1
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_a_listing_over_the_limit_is_not_broadcast(spark, tmp_path, capsys):
+    for number in range(500):
+        (tmp_path / f"{number}.xlsx").touch()
+    spark.conf.set(BROADCAST_LIMIT_SETTING, "1k")
+    others = spark.range(1_000_000).selectExpr("string(id) AS file_id")
+    others.join(list_files(spark, str(tmp_path)), "file_id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
