@@ -34,7 +34,8 @@ from lanegauge.sources.extracts import ExtractStore, read_drifted_extracts, read
 from lanegauge.sources.files import list_files, read_files
 from lanegauge.sources.landing import Landing
 from lanegauge.streaming.arrivals import follow_workbooks
-from lanegauge.streaming.feeds import stream_files
+from lanegauge.streaming.feeds import stream_extracts, stream_files
+from lanegauge.streaming.rates import follow_index, follow_lane_rates
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,19 @@ def watch(
     follow_workbooks(stream_files(spark, raw_dir), out_dir, rules, every).awaitTermination()
 
 
+def follow(
+    spark: SparkSession,
+    extract_dir: str,
+    out_dir: str,
+    rules: IndexRules,
+    basket: bool = False,
+    every: str | None = None,
+) -> None:
+    """Keep every lane's rates current as extracts arrive, or with --basket the latest index."""
+    job = follow_index if basket else follow_lane_rates
+    job(stream_extracts(spark, extract_dir), out_dir, rules, every).awaitTermination()
+
+
 def inventory(spark: SparkSession, raw_dir: str) -> None:
     """Show each folder's months, holes, late arrivals and strays, without opening a file."""
     _show(file_profiles.folder_inventory(list_files(spark, raw_dir)).orderBy("folder"))
@@ -183,7 +197,7 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str | None = None)
 
 
 _ROUTINE = [cycle, ingest, publish, index, bulletin]
-_UPKEEP = [watch, inventory, profile, check, convert, adopt, reload, quarantine]
+_UPKEEP = [watch, follow, inventory, profile, check, convert, adopt, reload, quarantine]
 _ANALYSIS = [history, vintages, export, route, query]
 
 

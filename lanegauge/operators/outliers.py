@@ -119,7 +119,7 @@ def _clip_hot_groups(rows: DataFrame, rules: OutlierRules) -> DataFrame:
 
 
 def _centre(xs: SortedValues, rules: OutlierRules) -> tuple[float | None, float | None]:
-    return _median_and_mad(xs, 0, len(xs)) if len(xs) >= rules.min_rows else (None, None)
+    return xs.median_and_mad(0, len(xs)) if len(xs) >= rules.min_rows else (None, None)
 
 
 def _kept_range(xs: SortedValues, rules: OutlierRules) -> tuple[float, float, int]:
@@ -136,7 +136,7 @@ def _kept_range(xs: SortedValues, rules: OutlierRules) -> tuple[float, float, in
 def _plausible_span(
     xs: SortedValues, start: int, stop: int, rules: OutlierRules
 ) -> tuple[int, int]:
-    median, mad = _median_and_mad(xs, start, stop)
+    median, mad = xs.median_and_mad(start, stop)
 
     def score(rank: int) -> float:
         return NORMAL_MAD * (xs[rank] - median) / max(mad, rules.mad_floor)
@@ -147,20 +147,6 @@ def _plausible_span(
     )
 
 
-def _median_and_mad(xs: SortedValues, start: int, stop: int) -> tuple[float, float]:
-    lower, upper = (stop - start - 1) // 2, (stop - start) // 2
-    median = (xs[start + lower] + xs[start + upper]) / 2
-
-    def reach(size: int) -> float:
-        """How far the ``size`` values nearest to the median extend. They are consecutive."""
-        first = xs.first_where(
-            start, stop - size, lambda rank: median - xs[rank] <= xs[rank + size] - median
-        )
-        return max(median - xs[first], xs[first + size - 1] - median)
-
-    return median, (reach(lower + 1) + reach(upper + 1)) / 2
-
-
 def _with_figures(rows: DataFrame, groups: DataFrame, *names: str) -> DataFrame:
     figures = [F.col("figures")[index].alias(name) for index, name in enumerate(names)]
     return join_lookup(rows, groups.select(*_GROUP, *figures), _GROUP)

@@ -47,7 +47,8 @@ def gap_tolerant_scores(panel: DataFrame, rules: IndexRules = IndexRules()) -> D
 def backtest_alerts(scores: DataFrame, first_step: int = 40, fraction: float = 0.99) -> DataFrame:
     """Flag the scores that would have alerted, from the ``first_step``-th axis month on.
 
-    A month's threshold is the ``fraction`` quantile of all lanes' absolute scores before it.
+    A month's threshold is the ``fraction`` quantile of all lanes' absolute scores before it. Each
+    score is repeated for the judged months that follow it, whose number the calendar bounds.
     """
     scores = materialize(scores.select("month_key", "step", "lane", "residual", "z"))
     last_step = scores.agg(F.max("step")).collect()[0][0] or 0

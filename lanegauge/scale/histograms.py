@@ -9,6 +9,7 @@ counts is shuffled. A statistic of many steps needs hardly more scans than a med
 guesses already point at the right bins for all of its steps.
 """
 
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 
@@ -55,6 +56,27 @@ class SortedValues:
             holds(rank)
         return found
 
+    def quantile(self, fraction: float) -> float:
+        """The value at ``fraction`` of the way through the ranks, interpolated linearly."""
+        position = (len(self) - 1) * fraction
+        lower, upper = self[math.floor(position)], self[math.ceil(position)]
+        weight = position % 1
+        return lower if lower == upper else (1 - weight) * lower + weight * upper
+
+    def median_and_mad(self, start: int, stop: int) -> tuple[float, float]:
+        """The median of a span of ranks, and the span's median absolute deviation from it."""
+        lower, upper = (stop - start - 1) // 2, (stop - start) // 2
+        median = (self[start + lower] + self[start + upper]) / 2
+
+        def reach(size: int) -> float:
+            """How far the ``size`` values nearest to the median extend. They are consecutive."""
+            first = self.first_where(
+                start, stop - size, lambda rank: median - self[rank] <= self[rank + size] - median
+            )
+            return max(median - self[first], self[first + size - 1] - median)
+
+        return median, (reach(lower + 1) + reach(upper + 1)) / 2
+
     def bins_to_split(self) -> np.ndarray:
         """Flag the bins in which a value was guessed, and their neighbours in case it was off."""
         mixed = self._lows < self._highs

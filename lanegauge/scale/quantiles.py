@@ -1,21 +1,18 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` is exact, but it gathers every distinct value of a group in one task. It is
-left the groups that fit there, and the others are worked out from histograms.
+Spark's ``percentile`` is exact, but it gathers every distinct value of a group in one task. It gets
+the groups that fit there, and the others are worked out from histograms.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import group_limit, ship_with_tasks
-from lanegauge.scale.histograms import SortedValues, order_statistics
+from lanegauge.cluster import group_limit
+from lanegauge.scale.histograms import order_statistics
 from lanegauge.scale.skew import join_lookup, split_hot_groups
 
-ship_with_tasks(__name__)
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -40,18 +37,9 @@ def exact_quantiles(
     if largest_group is None or largest_group > group_limit(rows.sparkSession):
         _, hot = split_hot_groups(rows.select(*keys, value).where(F.isnotnull(value)), keys)
     if hot is not None:
-        known = order_statistics(hot, keys, value, lambda group: _quantiles(group, wanted))
+        known = order_statistics(hot, keys, value, lambda group: [*map(group.quantile, wanted)])
         rows = join_lookup(rows, known, keys, "left")
         still_open = F.when(F.isnull("figures"), F.col(value))
         quantiles = F.coalesce(F.any_value("figures"), F.percentile(still_open, wanted))
     named = [quantiles[index].alias(name) for index, name in enumerate(fractions)]
     return rows.groupBy(*keys).agg(*named, *also)
-
-
-def _quantiles(group: SortedValues, fractions: Sequence[float]) -> list[float]:
-    def at(position: float) -> float:
-        lower, upper = group[math.floor(position)], group[math.ceil(position)]
-        weight = position % 1
-        return lower if lower == upper else (1 - weight) * lower + weight * upper
-
-    return [at((len(group) - 1) * fraction) for fraction in fractions]

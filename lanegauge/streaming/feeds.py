@@ -1,4 +1,4 @@
-"""Streams of what arrives in a folder: the files of a table, or whole workbooks."""
+"""Streams of what arrives in a folder: the files of a table, extracts, or whole workbooks."""
 
 from urllib.parse import unquote, urlsplit
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from lanegauge.schema import SHIPMENT_SCHEMA
 from lanegauge.sources.files import with_name_parts
 from lanegauge.sources.paths import escape_glob, full_url
 from lanegauge.sources.tables import SCHEMAS
@@ -22,11 +23,20 @@ def stream_table(
     return _reader(spark, SCHEMAS[name], files_per_batch).parquet(pattern)
 
 
+def stream_extracts(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
+    """Read a store's shipments as its months appear.
+
+    A stream only adds rows. After a month was replaced, follow the store anew into a new folder.
+    """
+    reader = _reader(spark, SHIPMENT_SCHEMA, files_per_batch)
+    return reader.parquet(escape_glob(path), pathGlobFilter="*.parquet", recursiveFileLookup=True)
+
+
 def stream_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the ``file_id``, ``folder``, ``file_name`` and ``content`` of files as they land.
 
-    Spark delivers each path once, so a file must be whole when it gets its name. An empty file
-    is held back until it has content.
+    Spark delivers each path once, and an empty file never, so a file must be whole when it gets
+    its name.
     """
     reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
     files = reader.option("recursiveFileLookup", True).load(escape_glob(root))

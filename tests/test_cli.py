@@ -62,6 +62,7 @@ def test_commands_that_only_look(work, capsys, command, folder, options, exit_co
     [
         ("convert", "raw", [], "file_id=*202103.xlsx"),
         ("watch", "raw", SMALL, "extracts/*/month=202102"),
+        ("follow", "extracts", [], "rates/month_key=202102"),
         ("adopt", "extracts", [], "month=202102"),
         ("history", "extracts", [], "indice_202101.json"),
         ("vintages", "extracts", [], "vintage=202101"),
