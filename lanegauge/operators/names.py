@@ -94,9 +94,9 @@ def commodity_labels(shipments: DataFrame) -> DataFrame:
 
 
 def fill_commodity_labels(shipments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give unlabelled rows their code's label. The other rows never enter the join."""
-    blank = F.isnull("commodity") & F.isnotnull("commodity_code")
-    useful = labels.where("filled_rows > 0").selectExpr("commodity_code", "label AS commodity")
-    unlabelled = shipments.where(blank).drop("commodity")
-    filled = join_lookup(unlabelled, useful, ["commodity_code"], "left")
-    return shipments.where(~blank).unionByName(filled)
+    """Give unlabelled rows their code's label. Existing labels are never changed."""
+    useful = labels.where(F.col("filled_rows") > 0).select("commodity_code", "label")
+    blank = F.isnull("commodity")
+    joined = join_lookup(shipments, useful, ["commodity_code"], "left", needed=blank)
+    filled = joined.withColumn("commodity", F.coalesce("commodity", "label"))
+    return filled.select(shipments.columns)

@@ -14,18 +14,26 @@ _FIELD_BYTES = 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    needed: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, never sending a hot key to one task.
 
     The lookup is computed once and measured. It is broadcast if it fits the session's broadcast
-    limit; otherwise both sides are shuffled, with the heavy keys salted.
+    limit; otherwise both sides are shuffled, with the heavy keys salted. In a left join, rows for
+    which the lookup is not ``needed`` may skip that shuffle and get nulls.
     """
     keys = list(keys)
     lookup = materialize(lookup)
     if _size_in_bytes(lookup) <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    if needed is None:
+        return _salted_join(rows, lookup, keys, how)
+    joined = _salted_join(rows.where(needed), lookup, keys, how)
+    return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
