@@ -4,14 +4,21 @@ import re
 import sys
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from lanegauge.sources.paths import hadoop_location
+
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.lanegauge.maxGroupRows"
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DEFAULT_GROUP_LIMIT = 200_000
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -50,9 +57,21 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     true size, whereas a checkpoint inherits an estimate. After a step that multiplies rows, that
     is low enough to have anything broadcast. In a loop of self-joins, it is squared at every step.
     """
-    folder = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _write_table(frame, scratch_folder(frame.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Yield a function like :func:`materialize_table` whose tables end with the block.
+
+    Whatever outlives the block must have been stored elsewhere or passed to :func:`materialize`.
+    """
+    folder = scratch_folder(spark, "table")
+    try:
+        yield lambda frame: _write_table(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = hadoop_location(spark, folder)
+        file_system.delete(location, True)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
@@ -79,3 +98,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with their tasks, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _write_table(frame: DataFrame, folder: str) -> DataFrame:
+    """The table replaces the lineage, so the shuffle files behind it are dropped at once."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(frame.schema).parquet(folder)

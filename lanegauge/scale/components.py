@@ -1,14 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Even a
-long chain takes only a polylogarithmic number of steps, and no step adds edges.
+long chain takes only a polylogarithmic number of steps, and no step adds edges. A node's least
+neighbour is a partial aggregate, and adaptive execution splits the join at the hub of a large star.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize_table
-from lanegauge.scale.skew import join_lookup
+from lanegauge.cluster import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,25 +19,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent")
     )
-    links = _tidy(links)
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    return links.withColumnRenamed("parent", "component")
+    with scratch_tables(edges.sparkSession) as store:
+        links = store(_tidy(links))
+        while not _are_stars(links):
+            links = store(_tidy(_large_star(_small_star(links))))
+        return materialize(links.withColumnRenamed("parent", "component"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node that it knows."""
     least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    moved = join_lookup(links, least, ["parent"], "left")
-    return _tidy(moved.select("node", F.coalesce("least", "parent").alias("parent")))
+    moved = links.join(least, "parent", "left")
+    return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = join_lookup(links, least, ["node"])
-    return _tidy(moved.select(child.alias("node"), F.col("least").alias("parent")))
+    return links.join(least, "node").select(child.alias("node"), F.col("least").alias("parent"))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -48,4 +48,4 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _tidy(links: DataFrame) -> DataFrame:
-    return materialize_table(links.where(F.col("node") != F.col("parent")).distinct())
+    return links.where(F.col("node") != F.col("parent")).distinct()

@@ -7,32 +7,32 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, location = _hadoop_location(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.exists(location)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders directly in ``path``, which need not exist."""
-    file_system, location = _hadoop_location(spark, path)
+    file_system, location = hadoop_location(spark, path)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
-    file_system, location = _hadoop_location(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
-    file_system, location = _hadoop_location(spark, path)
+    file_system, location = hadoop_location(spark, path)
     file_system.mkdirs(location)
 
 
 def full_url(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every executor."""
-    file_system, location = _hadoop_location(spark, path)
+    file_system, location = hadoop_location(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
@@ -41,6 +41,7 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _hadoop_location(spark: SparkSession, path: str) -> tuple:
+def hadoop_location(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
