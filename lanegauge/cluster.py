@@ -74,6 +74,20 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees each action's shuffle files as soon as the action ends.
+
+    That suits jobs that store every step, so that nothing goes back to an earlier shuffle.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to decode.
 
@@ -101,12 +115,5 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _write_table(frame: DataFrame, folder: str) -> DataFrame:
-    """The table replaces the lineage, so the shuffle files behind it are dropped at once."""
-    spark = frame.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        frame.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(frame.schema).parquet(folder)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
