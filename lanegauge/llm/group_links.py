@@ -116,7 +116,8 @@ def _search_tiles(tiles: DataFrame, matcher: Matcher, guests_only: bool) -> Data
             place = batch.schema.get_field_index("payload")
             batch = batch.set_column(place, "payload", pc.if_else(crowded, payloads, None))
             batch = batch.append_column("root", pa.array(ids[roots]))
-            yield batch.append_column("loose", pa.array(loose)).filter(crowded | (ids[roots] != ids))
+            batch = batch.append_column("loose", pa.array(loose))
+            yield batch.filter(crowded | (ids[roots] != ids))
 
     ordered = tiles.repartition("group", "tile").sortWithinPartitions(
         "group", "tile", F.desc("guest"), "doc_id", "payload"

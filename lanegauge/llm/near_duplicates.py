@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import Store, materialize, scratch_tables
+from lanegauge.cluster import Store, materialize, scratch_tables, short_lived_shuffles
 from lanegauge.llm import ragged
 from lanegauge.llm.batches import map_slices
 from lanegauge.llm.corpus import quoted, whole_text
@@ -84,7 +84,7 @@ def near_duplicate_classes(
     its own result row. Other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, short_lived_shuffles(docs.sparkSession):
         signatures = store(map_slices(texts, partial(_sign, rules=rules), _SIGNATURES, 1 << 20))
         distinct, copies = _collapse_equal_sets(signatures, store)
         clusters = _screened_clusters(distinct, rules, store)
@@ -216,8 +216,9 @@ def _full_set_test(texts: pa.Array, rules: NearDuplicateRules) -> LinkTest:
     holder = np.full(ids.max(initial=0) + 1, -1, np.int32)
 
     def linked(row: int, others: np.ndarray) -> np.ndarray:
-        smaller, larger = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
-        lengths = np.where(100 * smaller >= percent * larger, sizes[others], 0)
+        theirs = sizes[others]
+        smaller, larger = np.minimum(theirs, sizes[row]), np.maximum(theirs, sizes[row])
+        lengths = np.where(100 * smaller >= percent * larger, theirs, 0)
         holder[ids[offsets[row] : offsets[row + 1]]] = row
         held = holder[ids[ragged.ranges(offsets[others], lengths)]] == row
         shared = ragged.sums(held, ragged.offsets_of(lengths))

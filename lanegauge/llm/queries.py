@@ -4,13 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.llm.corpus import read_corpus_table, single_spaced
+from lanegauge.llm.decontamination import flag_contamination
+from lanegauge.llm.labels import held_out, training_examples
+from lanegauge.llm.mixing import mix_corpus
 from lanegauge.llm.near_duplicates import near_duplicate_classes
+from lanegauge.llm.quality_classifier import train_quality_model
 from lanegauge.llm.quality_rules import judge_documents
 from lanegauge.llm.repeated_passages import remove_repeated_passages
 from lanegauge.llm.secret_scan import BASE_KINDS, scan_secrets
 from lanegauge.llm.token_counts import count_tokens, load_merge_table
+from lanegauge.llm.toxicity import train_toxicity_model
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model of the labelled documents that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = train_quality_model(training_examples(docs, labels, "quality"))
+    return _predictions(docs, model.score(), QUALITY_THRESHOLD)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +68,27 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it and its source pass the quality rules."""
     return judge_documents(read_corpus_table(spark, data_dir, "documents")).drop("row_hash")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other parameters."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for a mixture with more even sources, languages and topics."""
+    return mix_corpus(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, with insults learnt from the labels that are not held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(training_examples(docs, labels, "toxic"))
+    return _predictions(docs, model.assess()["score"], TOXICITY_THRESHOLD)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

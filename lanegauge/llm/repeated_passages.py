@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize_table, scratch_tables
+from lanegauge.cluster import materialize_table, scratch_tables, short_lived_shuffles
 from lanegauge.llm import ragged
 from lanegauge.llm.batches import map_slices
 from lanegauge.llm.corpus import whole_text
@@ -75,7 +75,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     known = texts.where(F.col("doc_id").isNotNull())
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, short_lived_shuffles(docs.sparkSession):
         anchored = known.join(store(_shared_anchors(known, rules)), "doc_id")
         repeats = materialize_table(_repeated_windows(anchored, rules))
     marked = texts.join(repeats, "doc_id", "left")
@@ -130,7 +130,7 @@ def _window_rows(batch: pa.RecordBatch, rules: PassageRules) -> dict:
 
 
 def _settle_locally(doc_ids: np.ndarray, **keys: np.ndarray) -> dict:
-    """A row per key and document. All but a key's first document are salted: their fate is known."""
+    """A row per key and document. All but a key's first are salted, as their fate is known."""
     order = np.lexsort((doc_ids, *keys.values()))
     order = order[ragged.opens_run(doc_ids[order], *(key[order] for key in keys.values()))]
     keys = {name: key[order].view(np.int64) for name, key in keys.items()}

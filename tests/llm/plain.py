@@ -39,7 +39,7 @@ def unrepeated_words(texts: dict[int, str | None], width: int = 50) -> dict[int,
     for doc_id in sorted(texts):
         items = words(texts[doc_id])
         own = [" ".join(window) for window in windows(items, width)]
-        cut = {start + k for start, window in enumerate(own) if window in seen for k in range(width)}
+        cut = {at + k for at, window in enumerate(own) if window in seen for k in range(width)}
         kept[doc_id] = [word for place, word in enumerate(items) if place not in cut]
         seen.update(own)
     return kept
