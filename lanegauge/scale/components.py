@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize, scratch_tables
+from lanegauge.scale.skew import group_figures
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,18 +29,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node that it knows."""
-    least = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("least"))
-    moved = links.join(least, "parent", "left")
+    moved = links.join(_least_parents(links).toDF("parent", "least"), "parent", "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    least = links.groupBy("node").agg(F.min("parent").alias("least"))
+    least = _least_parents(links)
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return links.join(least, "node").select(child.alias("node"), F.col("least").alias("parent"))
 
 
+def _least_parents(links: DataFrame) -> DataFrame:
+    return group_figures(links, "node", F.min("parent").alias("least"))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))

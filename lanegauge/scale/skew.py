@@ -36,6 +36,15 @@ def join_lookup(
     return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 
+def group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """Aggregate by a key that may be hot, in order to join the figures back to the rows.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Passing
+    the key through a function hides that the figures are partitioned by it, which gives them one.
+    """
+    return rows.groupBy(key).agg(*figures).withColumn(key, F.least(key, key))
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of groups that fit in a task, and a table of the others if there are any."""
     hot_keys = materialize(_hot_keys(rows, keys).select(*keys))
