@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import Store
-from lanegauge.llm import ragged
+from lanegauge.scale.groups import whole_groups
+from lanegauge.scale.skew import group_figures
 
 #: Tells which of the rows in its second argument are linked to the row in its first.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -40,7 +41,9 @@ def spanning_links(
         block_weight: The expected weight of a block.
         store: Keeps intermediate tables; the result reads from them.
     """
-    groups = members.groupBy("group").agg(
+    groups = group_figures(
+        members,
+        "group",
         F.min("doc_id").alias("leader"),
         F.max("doc_id").alias("last"),
         _blocks_for(block_weight).alias("blocks"),
@@ -86,8 +89,9 @@ def component_roots(size: int, linked: LinkTest, sides: np.ndarray | None = None
 
 def _loose_tiles(crowded: DataFrame, block_weight: int) -> DataFrame:
     """Pair every block of a group with every block of its loose members, who come as guests."""
-    loose = crowded.where("loose").groupBy("group").agg(_blocks_for(block_weight).alias("visits"))
-    rows = crowded.join(loose, "group")
+    loose = crowded.where("loose")
+    visits = group_figures(loose, "group", _blocks_for(block_weight).alias("visits"))
+    rows = crowded.join(visits, "group")
     shared = ["group", "doc_id", "payload", "blocks"]
     hosts = rows.select(*shared, F.lit(False), "block", F.explode(_all_of("visits")))
     guests = rows.where("loose").select(
@@ -101,7 +105,7 @@ def _search_tiles(tiles: DataFrame, matcher: Matcher, guests_only: bool) -> Data
     """Add ``root`` and ``loose``. Only rows that may be needed again keep their payload."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, cuts in _whole_tiles(batches):
+        for batch, cuts in whole_groups(batches, ["group", "tile"]):
             ids, payloads = batch["doc_id"].to_numpy(), batch["payload"]
             guests = batch["guest"].to_numpy(zero_copy_only=False)
             crowded = (batch["blocks"].to_numpy() > 1) & (not guests_only)
@@ -126,19 +130,6 @@ def _search_tiles(tiles: DataFrame, matcher: Matcher, guests_only: bool) -> Data
     return ordered.mapInArrow(search, ", ".join([*fields, "root long", "loose boolean"]))
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Re-cut sorted batches so that no tile is split, and give the offsets of their tiles."""
-    rest = None
-    for batch in filter(len, batches):
-        batch = batch if rest is None else pa.concat_batches([rest, batch])
-        opens = ragged.opens_run(batch["group"].to_numpy(), batch["tile"].to_numpy())
-        cuts = np.flatnonzero(opens).tolist()
-        yield batch[: cuts[-1]], cuts
-        rest = batch[cuts[-1] :]
-    if rest is not None:
-        yield rest, [0, len(rest)]
-
-
 def _blocks_for(block_weight: int) -> Column:
     return F.ceil(F.sum("weight") / block_weight)
 

@@ -21,7 +21,7 @@ from lanegauge.llm import ragged
 from lanegauge.llm.batches import map_text
 from lanegauge.llm.corpus import quoted
 from lanegauge.llm.words import hash_strings, split_words
-from lanegauge.scale.skew import join_lookup
+from lanegauge.scale.skew import group_figures, join_lookup
 
 ADDED_COLUMNS = ("mix_cell", "mix_tokens", "mix_probability")
 
@@ -161,11 +161,12 @@ def _rake_in_memory(cells: DataFrame, axes: int, rules: MixRules) -> DataFrame:
 
 
 def _rake_by_joins(cells: DataFrame, axes: int, rules: MixRules, store: Store) -> DataFrame:
+    drawn_tokens = F.sum(F.col("tokens") * _probability()).alias("drawn")
     for _ in range(rules.max_sweeps):
         cells = cells.withColumn("before", _probability())
         for axis in range(axes):
             key = f"level_{axis}"
-            drawn = cells.groupBy(key).agg(F.sum(F.col("tokens") * _probability()).alias("drawn"))
+            drawn = group_figures(cells, key, drawn_tokens)
             factor = F.coalesce(F.try_divide(f"target_{axis}", "drawn"), F.lit(1.0))
             weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
             cells = store(cells.join(drawn, key).withColumn("weight", weight).drop("drawn"))
