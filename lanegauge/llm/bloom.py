@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,14 @@ def build_bloom_filter(rows: DataFrame, key: str, max_bytes: int) -> BloomFilter
     words = np.zeros(size, np.uint64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return BloomFilter(words)
+
+
+def probable_matches(rows: DataFrame, wanted: DataFrame, key: str, max_bytes: int) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, and a few more, without shuffling ``rows``."""
+    bloom = build_bloom_filter(wanted.select(F.xxhash64(key).alias(key)), key, max_bytes)
+    words = rows.sparkSession.sparkContext.broadcast(bloom.words)
+
+    def might_match(hashes: pa.Array) -> pa.Array:
+        return pa.array(BloomFilter(words.value).might_contain(hashes.to_numpy().view(np.uint64)))
+
+    return rows.where(F.arrow_udf(might_match, "boolean")(F.xxhash64(key)))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import Store, materialize, scratch_tables, short_lived_shuffles
 from lanegauge.llm import ragged
 from lanegauge.llm.batches import map_slices
+from lanegauge.llm.bloom import probable_matches
 from lanegauge.llm.corpus import quoted, whole_text
 from lanegauge.llm.group_links import LinkTest, spanning_links
 from lanegauge.llm.words import hash_windows, odd_constants, scramble, split_words, window_starts
@@ -55,6 +56,8 @@ class NearDuplicateRules:
     #: The sketches, or the bytes of text, in one block of a group.
     block_sketches: int = 4096
     block_bytes: int = 2 << 20
+    #: The bound on a filter that keeps texts outside all clusters from being shuffled.
+    max_filter_bytes: int = 32 << 20
 
     @property
     def samples(self) -> int:
@@ -199,7 +202,8 @@ def _confirmed_links(
     heaviest = F.lit(rules.block_bytes // 2)
     weight = F.least(F.greatest("n_bytes", F.lit(_LEAST_TEXT_WEIGHT)), heaviest).alias("weight")
     members = store(clusters.join(distinct.select("doc_id", weight), "doc_id"))
-    payloads = texts.withColumnRenamed("text", "payload")
+    needed = probable_matches(texts, members, "doc_id", rules.max_filter_bytes)
+    payloads = needed.withColumnRenamed("text", "payload")
     matcher = partial(_full_set_test, rules=rules)
     return spanning_links(members, payloads, matcher, rules.block_bytes, store)
 
