@@ -1,8 +1,9 @@
 """Correlations between the residuals of lanes that leave the same town.
 
-The answer has a row per pair, but no pair is ever shuffled. Each lane is reduced to one vector,
-an origin's lanes are cut into blocks, and a task compares just two blocks with matrix arithmetic.
-A port with thousands of destinations thus spreads over many small tasks.
+Comparing each lane with the rest of its town takes linear time. Comparing lanes in pairs has a row
+per pair in its answer, but no pair is ever shuffled: each lane is reduced to one vector, an
+origin's lanes are cut into blocks, and a task compares just two blocks with matrix arithmetic. A
+port with thousands of destinations thus spreads over many small tasks.
 """
 
 import numpy as np
@@ -21,6 +22,28 @@ _PAIR_SCHEMA = "origin_name string, dest_a string, dest_b string, months bigint,
 _MIN_SPAN = 1e-9
 
 
+def origin_cohesion(panel: DataFrame, min_months: int = 12) -> DataFrame:
+    """Pearson's correlation of each lane's residuals with the mean of its origin's other lanes.
+
+    Only months in which the lane has company count. It is null if either side is constant.
+    """
+    town_month, residual = ["origin_name", "month_key"], F.col("residual")
+    moves = panel.where(residual.isNotNull()).select(*town_month, "dest_name", "residual")
+    towns = moves.groupBy(town_month).agg(F.sum(residual).alias("sum"), F.count("*").alias("lanes"))
+    rest = (F.col("sum") - residual) / (F.col("lanes") - 1)
+    varies = F.least(F.max(residual) - F.min(residual), F.max(rest) - F.min(rest)) >= _MIN_SPAN
+    scale = F.stddev_pop(residual) * F.stddev_pop(rest)
+    return (
+        join_lookup(moves, towns.where("lanes > 1"), town_month)
+        .groupBy("origin_name", "dest_name")
+        .agg(
+            F.count("*").alias("months"),
+            F.when(varies, F.covar_pop(residual, rest) / scale).alias("correlation"),
+        )
+        .where(F.col("months") >= min_months)
+    )
+
+
 def origin_correlations(panel: DataFrame, min_months: int = 12, block_size: int = 128) -> DataFrame:
     """Pearson's correlation for the lanes of an origin that have ``min_months`` in common."""
     entry = F.struct("month_key", F.col("residual").alias("value"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.functions.months import month_number
-from lanegauge.functions.numbers import KG_PER_TONNE, density, total, unit_rate
+from lanegauge.functions.numbers import KG_PER_TONNE, density, total, totals, unit_rate
 from lanegauge.operators.lanes import freight_totals, pool_cells
 from lanegauge.operators.moves import on_own_axis, previous
 from lanegauge.rules import BulletinRules
@@ -33,17 +33,33 @@ def distance_spread(rows: DataFrame) -> DataFrame:
 
 
 def density_spread(rows: DataFrame, rules: BulletinRules = BulletinRules()) -> DataFrame:
-    """Each lane's overall load, the quartiles of its rows' loads, and its lightly loaded months."""
-    trips = F.col("trips")
-    light = (trips > 0) & (F.col("kg") < rules.headline_density * KG_PER_TONNE * trips)
-    counts = [F.count("*").alias("months"), F.count_if(light).alias("light_months")]
-    lanes = materialize(pool_cells(freight_totals(rows, ["month_key", "lane"]), ["lane"], counts))
+    """Each lane's overall load, the quartiles of its rows' loads, and its lightly loaded months.
+
+    The rows are read once, into counts of each lane-month's distinct loads.
+    """
+    trips, kg = F.col("trips"), F.col("kg")
+    loads = materialize(
+        rows.groupBy("lane", "month_key", density(kg, trips).alias("load")).agg(
+            F.count("*").alias("rows"), *totals("trips", "kg")
+        )
+    )
+    months = loads.groupBy("lane", "month_key").agg(F.count("*").alias("n"), *totals("trips", "kg"))
+    light = (trips > 0) & (kg < rules.headline_density * KG_PER_TONNE * trips)
+    lanes = materialize(
+        months.groupBy("lane").agg(
+            density(F.sum(kg), F.sum(trips)).alias("density"),
+            F.count("*").alias("months"),
+            F.count_if(light).alias("light_months"),
+            F.sum("n").alias("loads"),
+        )
+    )
     quartiles = exact_quantiles(
-        rows.withColumn("load", density(F.col("kg"), trips)),
+        loads,
         ["lane"],
         "load",
         {"p25": 0.25, "p50": 0.5, "p75": 0.75},
-        largest_group=lanes.agg(F.max("row_count")).collect()[0][0] or 0,
+        largest_group=lanes.agg(F.max("loads")).first()[0] or 0,
+        frequency="rows",
     )
     return lanes.join(quartiles, "lane").select(
         "lane", "density", "p25", "p50", "p75", "months", "light_months"

@@ -4,23 +4,30 @@ Both operators need exact medians of each lane-month's rows. Groups that fit in
 finished in one shuffle. Larger ones stay spread out, and are judged from their histograms.
 """
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from itertools import count, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import ship_with_tasks
-from lanegauge.functions.binding import fields_of, let
-from lanegauge.functions.numbers import row_rate, unit_rate
-from lanegauge.functions.robust import NORMAL_MAD, array_median_and_mad, robust_score
+from lanegauge.cluster import materialize, ship_with_tasks
+from lanegauge.functions.numbers import KG_PER_TONNE, row_rate, unit_rate
+from lanegauge.functions.robust import NORMAL_MAD, robust_score
 from lanegauge.rules import OutlierRules
-from lanegauge.scale.histograms import SortedValues, order_statistics
+from lanegauge.scale.groups import whole_groups
+from lanegauge.scale.histograms import KnownValues, SortedValues, order_statistics
 from lanegauge.scale.skew import join_lookup, split_hot_groups
 
 ship_with_tasks(__name__)
 ship_with_tasks(OutlierRules.__module__)
 
 _GROUP = ["month_key", "lane"]
+_CLIPPED_SCHEMA = (
+    "month_key bigint, lane string, row_count bigint, kept_rows bigint, rounds int, "
+    "raw_rate double, clipped_rate double"
+)
 
 
 def flag_outliers(rows: DataFrame, rules: OutlierRules = OutlierRules()) -> DataFrame:
@@ -50,50 +57,32 @@ def clip_outliers(rows: DataFrame, rules: OutlierRules = OutlierRules()) -> Data
 
     Removing gross errors tightens the MAD and can expose lesser ones, so the test is repeated.
     """
-    small, hot = split_hot_groups(_with_log_rate(rows.select(*_GROUP, "kg", "km", "paid")), _GROUP)
+    weighed = materialize(_with_log_rate(rows.select(*_GROUP, "kg", "km", "paid")))
+    small, hot = split_hot_groups(weighed, _GROUP)
     clipped = _clip_small_groups(small, rules)
     return clipped if hot is None else clipped.unionByName(_clip_hot_groups(hot, rules))
 
 
 def _clip_small_groups(rows: DataFrame, rules: OutlierRules) -> DataFrame:
-    """Sort each group into an array. Outliers lie at its two ends, so what is kept is a slice."""
-
-    def state(start: Column, size: Column, passes: Column, done: Column) -> Column:
-        fields = {"start": start, "size": size, "passes": passes, "done": done}
-        return F.struct(*[value.alias(name) for name, value in fields.items()])
-
-    def scores_of(values: Column) -> Column:
-        def about(centre: Column) -> Column:
-            median, mad = centre["median"], centre["mad"]
-            return F.transform(values, lambda x: robust_score(x, median, mad, rules.mad_floor))
-
-        return let(array_median_and_mad(values), about)
-
-    def next_state(last: Column, _: Column) -> Column:
-        def trimmed(scores: Column) -> Column:
-            too_low = F.size(F.filter(scores, lambda score: score < -rules.max_score))
-            size = F.size(F.filter(scores, lambda score: F.abs(score) <= rules.max_score))
-            shrank = size < last["size"]
-            passes = last["passes"] + shrank.cast("int")
-            return state(last["start"] + too_low, size, passes, ~shrank)
-
-        scores = let(F.slice("all.x", last["start"], last["size"]), scores_of)
-        finished = last["done"] | (last["size"] < rules.min_rows)
-        return F.when(finished, last).otherwise(let(scores, trimmed))
-
-    in_order = F.sort_array(F.collect_list(F.struct("x", "kg", "km", "paid")))
-    groups = rows.groupBy(*_GROUP).agg(in_order.alias("all"))
-    whole = state(F.lit(1), F.size("all"), F.lit(0), F.lit(False))
-    # Every pass but the last removes a row, so one step per row is always enough.
-    ended = groups.select("*", fields_of(F.aggregate("all", whole, next_state)))
-    return ended.select(
-        *_GROUP,
-        F.size("all").cast("bigint").alias("row_count"),
-        F.col("size").cast("bigint").alias("kept_rows"),
-        F.col("passes").alias("rounds"),
-        _array_rate(F.col("all")).alias("raw_rate"),
-        let(F.slice("all", "start", "size"), _array_rate).alias("clipped_rate"),
-    )
+    """Let Spark sort each group. Outliers lie at its two ends, so what is kept is a slice."""
+
+    def clip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, cuts in whole_groups(batches, _GROUP):
+            xs, starts, sizes = batch["x"].to_numpy(), cuts[:-1], np.diff(cuts)
+            ranges = [_kept_range(KnownValues(xs[a:b].tolist()), rules) for a, b in pairwise(cuts)]
+            low, high, passes = np.array(ranges).T
+            kept = (np.repeat(low, sizes) <= xs) & (xs <= np.repeat(high, sizes))
+            figures = {
+                "row_count": sizes,
+                "kept_rows": np.add.reduceat(kept, starts),
+                "rounds": passes.astype(np.int32),
+                "raw_rate": _group_rates(batch, starts, np.ones_like(kept)),
+                "clipped_rate": _group_rates(batch, starts, kept),
+            }
+            yield pa.record_batch({key: batch[key].take(starts) for key in _GROUP} | figures)
+
+    ordered = rows.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "x")
+    return ordered.mapInArrow(clip, _CLIPPED_SCHEMA)
 
 
 def _clip_hot_groups(rows: DataFrame, rules: OutlierRules) -> DataFrame:
@@ -156,9 +145,8 @@ def _with_log_rate(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("kg") > 0).withColumn("x", F.log(row_rate()))
 
 
-def _array_rate(rows: Column) -> Column:
+def _group_rates(batch: pa.RecordBatch, starts: list[int], counted: np.ndarray) -> np.ndarray:
     paid, kg, km = (
-        F.aggregate(rows[name], F.lit(0.0), lambda sum_, value: sum_ + value)
-        for name in ("paid", "kg", "km")
+        np.add.reduceat(batch[name].to_numpy() * counted, starts) for name in ("paid", "kg", "km")
     )
-    return unit_rate(paid, kg, km / F.size(rows))
+    return paid / (kg / KG_PER_TONNE * (km / np.add.reduceat(counted, starts)))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
 from lanegauge.functions.binding import fields_of
+from lanegauge.functions.months import by_month
 from lanegauge.functions.robust import array_median_and_mad, robust_score
 from lanegauge.rules import IndexRules
-from lanegauge.scale.quantiles import exact_quantiles
+from lanegauge.scale.quantiles import running_quantile
 
 
 def robust_z(
@@ -47,26 +48,18 @@ def gap_tolerant_scores(panel: DataFrame, rules: IndexRules = IndexRules()) -> D
 def backtest_alerts(scores: DataFrame, first_step: int = 40, fraction: float = 0.99) -> DataFrame:
     """Flag the scores that would have alerted, from the ``first_step``-th axis month on.
 
-    A month's threshold is the ``fraction`` quantile of all lanes' absolute scores before it. Each
-    score is repeated for the judged months that follow it, whose number the calendar bounds.
+    A month's threshold is the ``fraction`` quantile of all lanes' absolute scores before it.
     """
     scores = materialize(scores.select("month_key", "step", "lane", "residual", "z"))
-    last_step = scores.agg(F.max("step")).collect()[0][0] or 0
-    first_informed = F.greatest(F.col("step") + 1, F.lit(first_step))
-    evidence = scores.where(first_informed <= last_step).select(
-        F.abs("z").alias("size"),
-        F.explode(F.sequence(first_informed, F.lit(last_step))).alias("step"),
-    )
-    one_per_month = exact_quantiles(
-        evidence, ["step"], "size", {"threshold": fraction}, [F.count("*").alias("past_scores")]
-    )
-    judged = scores.where(F.col("step") >= first_step)
-    return judged.join(F.broadcast(one_per_month), "step", "left").select(
-        "month_key",
-        "lane",
-        "residual",
-        "z",
-        "threshold",
-        F.coalesce("past_scores", F.lit(0)).alias("past_scores"),
-        F.coalesce(F.abs("z") > F.col("threshold"), F.lit(False)).alias("alert"),
+    judged_steps = range(first_step, (scores.agg(F.max("step")).first()[0] or 0) + 1)
+    sizes = scores.withColumn("size", F.abs("z"))
+    learnt = running_quantile(sizes, "step", "size", fraction, judged_steps)
+    thresholds = by_month({step: threshold for step, (threshold, _) in learnt.items()}, "double")
+    counts = by_month({step: count for step, (_, count) in learnt.items()}, "bigint")
+    step = F.col("step")
+    return sizes.where(step >= first_step).select(
+        *["month_key", "lane", "residual", "z"],
+        thresholds[step].alias("threshold"),
+        F.zeroifnull(counts[step]).alias("past_scores"),
+        F.coalesce(F.col("size") > thresholds[step], F.lit(False)).alias("alert"),
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.cluster import scratch_folder, spread
-from lanegauge.operators.lanes import lane_months, lane_rows
-from lanegauge.operators.moves import log_change, on_own_axis
+from lanegauge.operators.lanes import freight_totals, lane_months, lane_rows
+from lanegauge.operators.moves import log_change, on_own_axis, with_residual
 from lanegauge.rules import IngestRules
 from lanegauge.sources.documents import parse_documents, with_document_month
 from lanegauge.sources.extracts import ExtractStore
@@ -35,6 +35,13 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_change(on_own_axis(cells(spark, data_dir).select("month_key", "lane", "rate")))
 
 
+def residuals_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lane's changes and residuals, keyed by the names of its two towns."""
+    ends = ["origin_name", "dest_name"]
+    sums = freight_totals(rows(spark, data_dir), ["month_key", *ends])
+    return with_residual(log_change(on_own_axis(sums.select("month_key", *ends, "rate")), ends))
+
+
 def landing(spark: SparkSession, data_dir: str) -> Landing:
     """The national landing folder."""
     files, cell_rows = (read_table(spark, data_dir, name) for name in ("drop_files", "drop_rows"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanegauge.models import bootstrap, comovement, decompositions, fares, forecast, peers, trends
 from lanegauge.operators import moves
-from lanegauge.operators.lanes import freight_totals
 from lanegauge.plans import inputs
 
 
@@ -40,10 +39,12 @@ def lane_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def origin_comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely lanes from one town move together once the market is removed."""
-    ends = ["origin_name", "dest_name"]
-    cells = freight_totals(inputs.rows(spark, data_dir), ["month_key", *ends])
-    changes = moves.log_change(moves.on_own_axis(cells.select("month_key", *ends, "rate")), ends)
-    return comovement.origin_correlations(moves.with_residual(changes))
+    return comovement.origin_correlations(inputs.residuals_by_town(spark, data_dir))
+
+
+def origin_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each lane moves with the rest of its town, at a cost linear in the lanes."""
+    return comovement.origin_cohesion(inputs.residuals_by_town(spark, data_dir))
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:

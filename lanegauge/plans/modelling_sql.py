@@ -32,14 +32,27 @@ SELECT lane, count(*) AS months, exp(12 * slope) AS annual_growth,
        exp(median(y + slope * (last_t - t))) AS trend_rate
 FROM points JOIN slopes USING (lane) GROUP BY lane, slope"""
 
-ORIGIN_COMOVEMENT = f"""
-WITH {_MOVES},
+_RESIDUALS = f"""{_MOVES},
 residuals AS (
     SELECT origin_name, dest_name, month_key, change - factor AS r
     FROM moves JOIN (SELECT DISTINCT lane, origin_name, dest_name FROM lane_rows) USING (lane)
-)
+)"""
+
+ORIGIN_COMOVEMENT = f"""
+WITH {_RESIDUALS}
 SELECT origin_name, a.dest_name AS dest_a, b.dest_name AS dest_b, count(*) AS months,
        if(least(max(a.r) - min(a.r), max(b.r) - min(b.r)) < 1e-9, NULL, corr(a.r, b.r))
            AS correlation
 FROM residuals a JOIN residuals b USING (origin_name, month_key)
 WHERE a.dest_name < b.dest_name GROUP BY ALL HAVING count(*) >= 12"""
+
+ORIGIN_COHESION = f"""
+WITH {_RESIDUALS},
+rests AS (
+    SELECT origin_name, a.dest_name, month_key, a.r, avg(b.r) AS rest
+    FROM residuals a JOIN residuals b USING (origin_name, month_key)
+    WHERE a.dest_name <> b.dest_name GROUP BY ALL
+)
+SELECT origin_name, dest_name, count(*) AS months,
+       if(least(max(r) - min(r), max(rest) - min(rest)) < 1e-9, NULL, corr(r, rest)) AS correlation
+FROM rests GROUP BY ALL HAVING count(*) >= 12"""

@@ -87,11 +87,25 @@ class SortedValues:
         return flags & mixed
 
 
+class KnownValues(SortedValues):
+    """The ascending values of a group that a task holds whole."""
+
+    def __init__(self, values: list[float]) -> None:
+        self._values, self._relied_on = values, []
+
+    def __len__(self) -> int:
+        return len(self._values)
+
+    def __getitem__(self, rank: int) -> float:
+        return self._values[rank]
+
+
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
     statistic: Callable[[SortedValues], Sequence[float | None]],
+    frequency: str | None = None,
 ) -> DataFrame:
     """One row per group with ``figures``, the exact result of ``statistic`` on its values.
 
@@ -100,6 +114,7 @@ def order_statistics(
         keys: Grouping columns.
         value: A double column.
         statistic: Runs on executors, and should look at only a few of the ranks.
+        frequency: A column with the number of times that each row counts; by default once.
     """
 
     def attempt(histogram: pa.Table) -> pa.Table:
@@ -111,7 +126,8 @@ def order_statistics(
 
     # The first bins widen away from zero, so that they suit values of any size.
     zone = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _PARTS)
-    values = rows.select(*keys, zone.alias("_zone"), F.col(value).alias("_value"))
+    times = (F.col(frequency) if frequency else F.lit(1)).alias("_times")
+    values = rows.select(*keys, zone.alias("_zone"), F.col(value).alias("_value"), times)
     bins = values.groupBy(*keys, "_zone").agg(*_extent())
     schema = f"{bins.schema.toDDL()}, _split boolean, figures array<double>"
     while True:
@@ -139,4 +155,4 @@ def _split(bins: DataFrame, values: DataFrame, zone: list[str]) -> DataFrame:
 
 def _extent() -> list[Column]:
     low, high = F.min("_value").alias("_low"), F.max("_value").alias("_high")
-    return [low, high, F.count("*").alias("_count")]
+    return [low, high, F.sum("_times").alias("_count")]

@@ -4,15 +4,20 @@ Spark's ``percentile`` is exact, but it gathers every distinct value of a group
 the groups that fit there, and the others are worked out from histograms.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import group_limit
 from lanegauge.scale.histograms import order_statistics
+from lanegauge.scale.ranking import with_rank
 from lanegauge.scale.skew import join_lookup, split_hot_groups
 
+_BIN_BITS = 8
+
 
 def exact_quantiles(
     rows: DataFrame,
@@ -21,6 +26,7 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     also: Sequence[Column] = (),
     largest_group: int | None = None,
+    frequency: str | None = None,
 ) -> DataFrame:
     """Return one row per group with its linearly interpolated quantiles, ignoring null values.
 
@@ -31,15 +37,61 @@ def exact_quantiles(
         fractions: Output column names, and the fraction between 0 and 1 that each stands for.
         also: Further aggregates to compute in the same pass.
         largest_group: A known bound on the size of every group, which saves measuring them.
+        frequency: A column with the number of times that each row counts; by default once.
     """
-    wanted = list(fractions.values())
-    quantiles, hot = F.percentile(value, wanted), None
+    wanted, times = list(fractions.values()), F.col(frequency) if frequency else F.lit(1)
+    quantiles, hot = F.percentile(value, wanted, times), None
     if largest_group is None or largest_group > group_limit(rows.sparkSession):
-        _, hot = split_hot_groups(rows.select(*keys, value).where(F.isnotnull(value)), keys)
+        counted = rows.select(*keys, F.col(value).cast("double"), times.alias("_frequency"))
+        _, hot = split_hot_groups(counted.where(F.isnotnull(value)), keys)
     if hot is not None:
-        known = order_statistics(hot, keys, value, lambda group: [*map(group.quantile, wanted)])
+        known = order_statistics(
+            hot, keys, value, lambda group: [*map(group.quantile, wanted)], "_frequency"
+        )
         rows = join_lookup(rows, known, keys, "left")
         still_open = F.when(F.isnull("figures"), F.col(value))
-        quantiles = F.coalesce(F.any_value("figures"), F.percentile(still_open, wanted))
+        quantiles = F.coalesce(F.any_value("figures"), F.percentile(still_open, wanted, times))
     named = [quantiles[index].alias(name) for index, name in enumerate(fractions)]
     return rows.groupBy(*keys).agg(*named, *also)
+
+
+def running_quantile(
+    rows: DataFrame, step: str, value: str, fraction: float, bounds: Iterable[int]
+) -> dict[int, tuple[float, int]]:
+    """For each bound, the exact quantile and the number of the values whose ``step`` is below it.
+
+    No row is repeated per bound. All values are ranked once, counted per step in bins of ranks, and
+    only the bins that hold a wanted value are split further. Steps must be few, like months, since
+    those counts are collected. A bound with no values below it is left out.
+    """
+    ranked = with_rank(rows.select(step, value), [value], "_rank")
+    sizes = dict(ranked.groupBy(step).count().collect())
+    counts = {bound: sum(size for at, size in sizes.items() if at < bound) for bound in bounds}
+    places = {bound: (count - 1) * fraction for bound, count in counts.items() if count}
+    # Each search knows the bin that its value is in, and how many values precede it there.
+    searches = {
+        (bound, rounded): (0, rounded(place))
+        for bound, place in places.items()
+        for rounded in (math.floor, math.ceil)
+    }
+    for shift in reversed(range(0, sum(sizes.values()).bit_length(), _BIN_BITS)):
+        part = F.shiftright("_rank", shift)
+        wide_bins = {wide_bin for wide_bin, _ in searches.values()}
+        open_bins = ranked.where(F.shiftright(part, _BIN_BITS).isin(wide_bins))
+        parts, steps, found = map(np.asarray, open_bins.groupBy(part, step).count().toArrow())
+        for (bound, rounded), (wide_bin, preceding) in searches.items():
+            inside = np.flatnonzero((parts >> _BIN_BITS == wide_bin) & (steps < bound))
+            inside = inside[np.argsort(parts[inside])]
+            chosen = parts[inside[found[inside].cumsum().searchsorted(preceding, "right")]]
+            skipped = found[inside][parts[inside] < chosen].sum()
+            searches[bound, rounded] = int(chosen), int(preceding - skipped)
+
+    wanted = ranked.where(F.col("_rank").isin({rank for rank, _ in searches.values()}))
+    values = dict(wanted.select("_rank", value).collect())
+
+    def interpolated(bound: int) -> float:
+        lower, upper = (values[searches[bound, rounded][0]] for rounded in (math.floor, math.ceil))
+        weight = places[bound] % 1
+        return lower if lower == upper else (1 - weight) * lower + weight * upper
+
+    return {bound: (interpolated(bound), counts[bound]) for bound in places}
