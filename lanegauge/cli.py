@@ -14,27 +14,28 @@ from typing import get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.functions.cells import is_registry_workbook
+from lanegauge.cluster import materialize, scratch_tables
 from lanegauge.jobs.bulletin import FAILED, publish_bulletins
 from lanegauge.jobs.convert import convert_folder
 from lanegauge.jobs.cycle import run_cycle
 from lanegauge.jobs.index import index_folder, publish_history, publish_vintages
 from lanegauge.jobs.ingest import ingest_folder, ingest_folders
 from lanegauge.jobs.matrices import export_wide_panel
+from lanegauge.jobs.profiling import profile_folder
 from lanegauge.jobs.publishing import publish_folder, sync_extracts
+from lanegauge.jobs.regions import run_regional_cycle
 from lanegauge.jobs.repairs import reload_months, salvage
-from lanegauge.operators import file_profiles
 from lanegauge.operators.file_checks import REJECTED, check_report
+from lanegauge.operators.file_profiles import folder_inventory
 from lanegauge.operators.lanes import lane_months
 from lanegauge.operators.routes import pooled_route
-from lanegauge.plans.catalog import named_queries
+from lanegauge.plans.catalog import named_queries, with_thresholds
 from lanegauge.rules import BulletinRules, IndexRules, IngestRules
 from lanegauge.session import build_session
-from lanegauge.sources.extracts import ExtractStore, read_drifted_extracts, read_extracts
+from lanegauge.sources.extracts import ExtractStore, open_extracts, read_extracts
 from lanegauge.sources.files import list_files, read_files
 from lanegauge.sources.landing import Landing
-from lanegauge.streaming.arrivals import follow_workbooks
-from lanegauge.streaming.feeds import stream_extracts, stream_files
+from lanegauge.streaming.arrivals import watch_folder
 from lanegauge.streaming.rates import follow_index, follow_lane_rates
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def watch(
     spark: SparkSession, raw_dir: str, out_dir: str, rules: IngestRules, every: str | None = None
 ) -> None:
     """Load workbooks as they land. With --every "5 minutes", keep looking for more."""
-    follow_workbooks(stream_files(spark, raw_dir), out_dir, rules, every).awaitTermination()
+    watch_folder(spark, raw_dir, out_dir, rules, every).awaitTermination()
 
 
 def follow(
@@ -66,29 +67,32 @@ def follow(
     basket: bool = False,
     every: str | None = None,
 ) -> None:
-    """Keep every lane's rates current as extracts arrive, or with --basket the latest index."""
+    """Keep every lane's rates current as extracts change, or with --basket the latest index."""
     job = follow_index if basket else follow_lane_rates
-    job(stream_extracts(spark, extract_dir), out_dir, rules, every).awaitTermination()
+    job(spark, extract_dir, out_dir, rules, every).awaitTermination()
 
 
-def inventory(spark: SparkSession, raw_dir: str) -> None:
+def inventory(spark: SparkSession, raw_dir: str, out: str | None = None) -> None:
     """Show each folder's months, holes, late arrivals and strays, without opening a file."""
-    _show(file_profiles.folder_inventory(list_files(spark, raw_dir)).orderBy("folder"))
+    with scratch_tables(spark) as scratch:
+        files = list_files(spark, raw_dir, scratch, hidden=True)
+        _present(folder_inventory(files).orderBy("folder"), out)
 
 
-def profile(spark: SparkSession, raw_dir: str) -> None:
-    """Show each workbook's size, and how its columns differ from its folder's first."""
-    workbooks = list_files(spark, raw_dir).where(is_registry_workbook(F.col("file_name")))
-    profiles = file_profiles.workbook_profile(read_files(workbooks, raw_dir))
+def profile(spark: SparkSession, raw_dir: str, out: str | None = None) -> None:
+    """Show each workbook's size and drift in columns, and each folder's range of sizes."""
+    files, folders = profile_folder(spark, raw_dir)
     shown = ["readable", "row_count", "column_count", "missing_columns", "extra_columns"]
-    _show(file_profiles.schema_drift(profiles).select("file_id", *shown).orderBy("file_id"))
+    _present(files.select("file_id", *shown).orderBy("file_id"), out and f"{out}/files")
+    _present(folders.orderBy("folder"), out and f"{out}/folders")
 
 
-def check(spark: SparkSession, raw_dir: str, rules: IngestRules) -> int:
-    """Show every check that a folder's workbooks do not pass, and store nothing."""
-    report = check_report(Landing.from_folder(spark, raw_dir), rules)
-    _show(report.where(F.col("outcome") != "pass").orderBy("file_id"))
-    return _exit_code(report, F.col("outcome") == "fail")
+def check(spark: SparkSession, raw_dir: str, rules: IngestRules, out: str | None = None) -> int:
+    """Show every check that a folder's workbooks do not pass, and load nothing."""
+    with scratch_tables(spark) as scratch:
+        report = scratch(check_report(Landing.from_folder(spark, raw_dir, scratch), rules))
+        _present(report.where(F.col("outcome") != "pass").orderBy("file_id"), out)
+        return _exit_code(report, F.col("outcome") == "fail")
 
 
 def convert(spark: SparkSession, raw_dir: str, out_dir: str) -> int:
@@ -98,27 +102,31 @@ def convert(spark: SparkSession, raw_dir: str, out_dir: str) -> int:
 
 def reload(spark: SparkSession, raw_dir: str, store_dir: str, rules: IngestRules) -> int:
     """Replace stored months with their corrected downloads."""
-    landing, store = Landing.from_folder(spark, raw_dir), ExtractStore(spark, store_dir)
-    months = reload_months(landing, store, rules)
-    _show(months.where(F.col("action") != "untouched").orderBy("month_key"))
-    return _exit_code(months, F.col("action") == "refused")
+    with scratch_tables(spark) as scratch:
+        landing = Landing.from_folder(spark, raw_dir, scratch)
+        months = reload_months(landing, ExtractStore(spark, store_dir), rules)
+    _show_months(months.where(F.col("action") != "untouched").orderBy("month_key"))
+    return _exit_code(months, F.col("action").isin("refused", "lost"))
 
 
-def quarantine(spark: SparkSession, raw_dir: str, store_dir: str, quarantine_dir: str) -> None:
-    """Store each workbook's sound rows as its month, and set the offending rows aside."""
-    landing, store = Landing.from_folder(spark, raw_dir), ExtractStore(spark, store_dir)
-    aside = salvage(landing.only(F.col("readable")), store, quarantine_dir)
-    _show(aside.groupBy("file_id").count().orderBy("file_id"))
+def quarantine(
+    spark: SparkSession, raw_dir: str, store_dir: str, quarantine_dir: str, replace: bool = False
+) -> None:
+    """Store each workbook's sound rows and set the rest aside; --replace overrides whole months."""
+    with scratch_tables(spark) as scratch:
+        landing = Landing.from_folder(spark, raw_dir, scratch).only(F.col("readable"))
+        aside = salvage(landing, ExtractStore(spark, store_dir), quarantine_dir, replace)
+    _show_months(aside.groupBy("file_id").count().orderBy("file_id"))
 
 
 def publish(spark: SparkSession, store_dir: str, published_dir: str) -> None:
     """Copy the extracts that the published store lacks."""
-    _show(publish_folder(spark, store_dir, published_dir).orderBy("month_key"))
+    _show_months(publish_folder(spark, store_dir, published_dir).orderBy("month_key"))
 
 
 def adopt(spark: SparkSession, extract_dir: str, store_dir: str) -> None:
-    """Copy extracts that another tool wrote into a store, so that cycles carry on from them."""
-    sync_extracts(read_drifted_extracts(spark, extract_dir), ExtractStore(spark, store_dir))
+    """Copy extracts that another tool wrote into a store, whose months can be read singly."""
+    sync_extracts(open_extracts(spark, extract_dir), ExtractStore(spark, store_dir))
 
 
 def index(
@@ -127,10 +135,9 @@ def index(
     index_dir: str,
     rules: IndexRules,
     as_of: int | None = None,
-    drifted: bool = False,
 ) -> None:
-    """Write the index of the latest month, or --as-of yyyyMM. --drifted takes foreign extracts."""
-    index_folder(spark, extract_dir, index_dir, rules, as_of, drifted)
+    """Write the index of the latest month, or --as-of yyyyMM."""
+    index_folder(spark, extract_dir, index_dir, rules, as_of)
 
 
 def history(spark: SparkSession, extract_dir: str, index_dir: str, rules: IndexRules) -> None:
@@ -148,10 +155,12 @@ def export(spark: SparkSession, extract_dir: str, out_dir: str, rules: IndexRule
     export_wide_panel(read_extracts(spark, extract_dir), out_dir, rules)
 
 
-def route(spark: SparkSession, extract_dir: str, pattern: str, rules: IndexRules) -> None:
+def route(
+    spark: SparkSession, extract_dir: str, pattern: str, rules: IndexRules, out: str | None = None
+) -> None:
     """Show the monthly rate of all lanes that match a regular expression, latest month first."""
     cells = lane_months(read_extracts(spark, extract_dir), rules)
-    _show(pooled_route(cells, pattern).orderBy(F.desc("month_key")))
+    _present(pooled_route(cells, pattern).orderBy(F.desc("month_key")), out)
 
 
 def bulletin(spark: SparkSession, index_dir: str, report_dir: str, rules: BulletinRules) -> int:
@@ -167,33 +176,44 @@ def cycle(
     ingest_rules: IngestRules,
     index_rules: IndexRules,
     bulletin_rules: BulletinRules,
+    regional: bool = False,
 ) -> int:
-    """Ingest, publish, index and issue the bulletin, each in a subfolder of work_dir."""
-    working = ExtractStore(spark, f"{work_dir}/extracts")
-    result = run_cycle(
-        Landing.from_folder(spark, raw_dir, working.months()),
-        working,
-        ExtractStore(spark, f"{work_dir}/published"),
-        f"{work_dir}/index",
-        f"{work_dir}/reports",
-        ingest_rules,
-        index_rules,
-        bulletin_rules,
-    )
-    _show(result.bulletin.select("month", "months_loaded", "headline"))
+    """Ingest, publish, index and issue the bulletin. With --regional, do so for each subfolder."""
+    rules = ingest_rules, index_rules, bulletin_rules
+    if regional:
+        regions = run_regional_cycle(spark, raw_dir, work_dir, *rules)
+        return _exit_code(regions, F.isnotnull("rejected_file") | (F.col("status") == FAILED))
+    working, published = (ExtractStore(spark, f"{work_dir}/{n}") for n in ("extracts", "published"))
+    with scratch_tables(spark) as scratch:
+        landing = Landing.from_folder(spark, raw_dir, scratch, working.months())
+        folders = f"{work_dir}/index", f"{work_dir}/reports"
+        result = run_cycle(landing, working, published, *folders, *rules)
+    _show_months(result.bulletin.select("month", "months_loaded", "headline"))
     return _exit_code(result.ledger, F.col("status") == REJECTED)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, out: str | None = None) -> None:
-    """Run a named query over a data folder. With --out, store all its rows in a new folder."""
+def query(
+    spark: SparkSession,
+    name: str,
+    data_dir: str,
+    out: str | None = None,
+    min_rows: int | None = None,
+    max_unlabelled_share: float | None = None,
+    max_score: float | None = None,
+    mad_floor: float | None = None,
+) -> None:
+    """Run a named query over a data folder. Queries that judge files or rows take thresholds."""
     queries = named_queries()
     if name not in queries:
         raise ValueError(f"No query is called {name}. There are: {', '.join(sorted(queries))}")
-    result = queries[name](spark, data_dir)
-    if out:
-        result.write.parquet(out)
-    else:
-        _show(result)
+    thresholds = {
+        "min_rows": min_rows,
+        "max_unlabelled_share": max_unlabelled_share,
+        "max_score": max_score,
+        "mad_floor": mad_floor,
+    }
+    given = {rule: value for rule, value in thresholds.items() if value is not None}
+    _present(with_thresholds(queries[name], given)(spark, data_dir), out)
 
 
 _ROUTINE = [cycle, ingest, publish, index, bulletin]
@@ -257,8 +277,20 @@ def _run(command: Callable, options: dict[str, object]) -> int | None:
     return command(build_session(), *map(value_of, _parameters(command)))
 
 
-def _show(table: DataFrame) -> None:
-    table.show(_SHOWN_ROWS, truncate=False)
+def _present(table: DataFrame, out: str | None) -> None:
+    """Store a whole result as Parquet in the new folder ``out``, or else show its beginning."""
+    if out:
+        table.write.parquet(out)
+        return
+    beginning = materialize(table.limit(_SHOWN_ROWS + 1))
+    beginning.show(_SHOWN_ROWS, truncate=False)
+    if beginning.count() > _SHOWN_ROWS:
+        log.warning("There are more than %d rows. Store them all with --out", _SHOWN_ROWS)
+
+
+def _show_months(table: DataFrame) -> None:
+    """Show all of a table that has at most a row per month."""
+    table.show(table.count(), truncate=False)
 
 
 def _exit_code(report: DataFrame, needs_attention: Column) -> int:

@@ -30,11 +30,6 @@ def title_case(text: Column) -> Column:
     return F.array_join(F.transform(runs, capitalise), "")
 
 
-def percent_decode(text: Column) -> Column:
-    """Undo the %-escapes in a path or partition name, where a plus is not a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def plain_form(name: Column) -> Column:
     """A name without accents, in upper case, with single spaces between its words."""
     return F.pandas_udf(_plain_forms, "string")(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanegauge.cluster import materialize
 from lanegauge.functions.months import month_digits
 from lanegauge.functions.pages import html_page, markdown_page
-from lanegauge.jobs.ledger import LOGGED_EXAMPLES
+from lanegauge.jobs.reports import store_report
 from lanegauge.operators.bulletin import bulletins
 from lanegauge.rules import BulletinRules
 from lanegauge.sources.documents import read_latest_documents
@@ -26,16 +26,19 @@ def publish_bulletins(
     """Word each edition's newest document, and store it under its month and as the latest issue.
 
     Other months' issues are kept. An edition whose newest document is unreadable has ``status``
-    'failed' and writes nothing: passing an older month off as the latest would mislead.
+    'failed' and writes nothing: passing an older month off as the latest would mislead. Every
+    edition's status is stored as a report.
     """
     worded = bulletins(read_latest_documents(spark, index_dir), rules)
     status = F.when(F.col("readable"), PUBLISHED).otherwise(FAILED).alias("status")
     issues = materialize(worded.select("edition", "month_key", status, *BULLETIN_COLUMNS, "table"))
     write_bulletins(issues.where(F.col("status") == PUBLISHED), report_dir)
 
-    failures = issues.where(F.col("status") == FAILED).select("edition", "month_key")
-    for failure in failures.orderBy("edition").limit(LOGGED_EXAMPLES).collect():
-        log.warning("No bulletin for edition %s: its %s document is unreadable", *failure)
+    store_report(issues.select("edition", "month_key", "status"), report_dir)
+    failures = issues.where(F.col("status") == FAILED)
+    count, name = failures.agg(F.count("*"), F.min("edition")).first()
+    if count:
+        log.warning("No bulletin for edition %s (%d in all): unreadable document", name, count)
     return issues.drop("table")
 
 

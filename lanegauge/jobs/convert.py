@@ -5,32 +5,35 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize, materialize_table
+from lanegauge.cluster import materialize, scratch_tables
 from lanegauge.functions.cells import is_registry_workbook
-from lanegauge.jobs.ledger import LOGGED_EXAMPLES
+from lanegauge.jobs.reports import read_reports, store_report
 from lanegauge.operators.file_checks import MISSING_COLUMNS, UNREADABLE, absent_headers
 from lanegauge.operators.row_checks import typed_rows
 from lanegauge.scale.skew import join_lookup
 from lanegauge.schema import SHIPMENT_SCHEMA
 from lanegauge.sources.files import list_files, read_files
 from lanegauge.sources.partitions import read_if_present, replace_partitions
-from lanegauge.sources.paths import exists
 from lanegauge.sources.workbooks import is_outline, read_workbooks
 
 log = logging.getLogger(__name__)
 
 
 def convert(workbooks: DataFrame, out_dir: str, key: str = "workbook_id") -> DataFrame:
-    """Write a typed extract under ``<key>=<value>`` for each registry workbook that has none.
+    """Write a typed extract under ``<key>=<value>`` for each registry workbook not yet converted.
 
-    Returns the ``key``, ``file_name`` and ``reason`` of the files that could not be converted.
+    Stores and returns a report with the ``key``, ``file_name`` and ``row_count`` of every workbook
+    that it opened, and the ``reason`` if one could not be converted. Those are tried again next
+    time. The reports, not the extracts, say what is done, so a sheet without rows is opened once.
     """
     return _convert_all(_unconverted(workbooks, out_dir, key), out_dir, key)
 
 
 def convert_folder(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """:func:`convert` the files under a folder, keyed by path, reading only the new ones."""
-    new = materialize(_unconverted(list_files(spark, raw_dir), out_dir, "file_id"))
+    with scratch_tables(spark) as scratch:
+        files = list_files(spark, raw_dir, scratch, hidden=True)
+        new = materialize(_unconverted(files, out_dir, "file_id"))
     return _convert_all(read_files(new, raw_dir), out_dir, "file_id")
 
 
@@ -41,24 +44,25 @@ def read_converted(spark: SparkSession, out_dir: str, key: str, key_type: str) -
 
 
 def _unconverted(files: DataFrame, out_dir: str, key: str) -> DataFrame:
-    spark = files.sparkSession
-    candidates = files.where(is_registry_workbook(F.col("file_name")))
-    if not exists(spark, out_dir):
-        return candidates
-    done = read_converted(spark, out_dir, key, dict(files.dtypes)[key]).select(key).distinct()
-    return join_lookup(candidates, done, [key], "left_anti")
+    schema = f"{key} {dict(files.dtypes)[key]}, reason string"
+    done = read_reports(files.sparkSession, out_dir, schema).where(F.isnull("reason"))
+    downloads = files.where(is_registry_workbook(F.col("file_name")))
+    return downloads.join(done.select(key), key, "left_anti")
 
 
 def _convert_all(workbooks: DataFrame, out_dir: str, key: str) -> DataFrame:
-    records = materialize_table(read_workbooks(workbooks.select(key, "file_name", "content")))
     reason = F.when(~F.col("readable"), UNREADABLE).when(
         F.size(absent_headers()) > 0, MISSING_COLUMNS
     )
-    files = records.where(is_outline()).select(key, "file_name", reason.alias("reason"))
-    failures = files.where(F.isnotnull("reason"))
-
-    rows = join_lookup(records.where(~is_outline()), failures.select(key), [key], "left_anti")
-    replace_partitions(typed_rows(rows, key, "row_no"), out_dir, [key])
-    for failure in failures.orderBy(key).limit(LOGGED_EXAMPLES).collect():
-        log.warning("Could not convert %s (%s): %s", *failure)
-    return failures
+    with scratch_tables(workbooks.sparkSession) as scratch:
+        records = scratch(read_workbooks(workbooks.select(key, "file_name", "content")))
+        outlines = records.where(is_outline())
+        files = outlines.select(key, "file_name", reason.alias("reason"), "row_count")
+        failed = files.where(F.isnotnull("reason")).select(key)
+        rows = join_lookup(records.where(~is_outline()), failed, [key], "left_anti")
+        replace_partitions(typed_rows(rows, key, "row_no"), out_dir, [key])
+        report = store_report(files, out_dir)
+    failures = report.where(F.isnotnull("reason")).groupBy("reason")
+    for why, count, name in sorted(failures.agg(F.count("*"), F.min("file_name")).collect()):
+        log.warning("Could not convert %d workbook(s), such as %s: %s", count, name, why)
+    return report

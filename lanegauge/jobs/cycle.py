@@ -44,10 +44,14 @@ def run_cycle(
     Each stage reads what the one before it stored, not what that stage did in this run. After a
     stop at any point, running again therefore finishes the work with the same stored outputs. A
     rejected file is logged and ends the loading, but the months before it are still indexed.
+
+    Raises:
+        ValueError: If a stored month is not on the calendar. It has not been published then.
     """
     ledger = ingest(landing, working, ingest_rules)
-    sync_extracts(working.read(), published)
-    publish_index(published.read(), index_dir, index_rules)
+    working.require_calendar_months()
+    sync_extracts(working, published)
+    publish_index(published, index_dir, index_rules)
     issue = publish_bulletins(working.spark, index_dir, report_dir, bulletin_rules)
 
     loaded = month_array(distinct_months(ledger.where(F.col("status") == LOADED)))

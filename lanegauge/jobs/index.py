@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
-from lanegauge.functions.months import is_calendar_month
 from lanegauge.operators import basket
 from lanegauge.operators.bulletin import top_movers
 from lanegauge.operators.lanes import distinct_months, lane_months, month_table
 from lanegauge.operators.scenarios import VINTAGE, vintage_panels
 from lanegauge.rules import IndexRules
 from lanegauge.sources.documents import read_documents, write_documents
-from lanegauge.sources.extracts import read_drifted_extracts, read_extracts
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.extracts import ExtractStore, open_extracts
+from lanegauge.sources.partitions import read_if_present, replace_partitions, restate_partitions
 
 log = logging.getLogger(__name__)
 
@@ -23,16 +22,18 @@ SCORE_COLUMNS = ["month_key", "lane", "residual", "past_median", "past_mad", "z"
 
 
 def publish_index(
-    shipments: DataFrame, index_dir: str, rules: IndexRules = IndexRules()
+    store: ExtractStore, index_dir: str, rules: IndexRules = IndexRules(), as_of: int | None = None
 ) -> DataFrame:
     """Index all history and store the last month's document. Scores are stored, never alerted on.
 
-    Returns the document, or no row if no lane carries comparable freight.
+    Months after ``as_of`` are not opened, which reproduces a past publication. Returns the
+    document, or no row if no lane carries comparable freight.
 
     Raises:
         ValueError: If any row's month is not a calendar month.
     """
-    _require_calendar_months(shipments)
+    store.require_calendar_months(as_of)
+    shipments = store.read() if as_of is None else store.read().where(F.col("month_key") <= as_of)
     latest = basket.latest_period(_scored_panel(shipments, rules))
     document = materialize(basket.index_documents(basket.lane_snapshot(latest)))
     write_documents(document, index_dir)
@@ -46,21 +47,13 @@ def index_folder(
     index_dir: str,
     rules: IndexRules = IndexRules(),
     as_of: int | None = None,
-    drifted: bool = False,
 ) -> DataFrame:
     """:func:`publish_index` for a folder of extracts.
 
-    Args:
-        as_of: Leave out the months after this one, to reproduce a past publication.
-        drifted: Whether another tool wrote the extracts, with its own column names or types.
-
     Raises:
         FileNotFoundError: If the folder has no extract.
     """
-    shipments = (read_drifted_extracts if drifted else read_extracts)(spark, extract_dir)
-    if as_of is not None:
-        shipments = shipments.where(F.isnull("month_key") | (F.col("month_key") <= as_of))
-    return publish_index(shipments, index_dir, rules)
+    return publish_index(open_extracts(spark, extract_dir), index_dir, rules, as_of)
 
 
 def restated_documents(shipments: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
@@ -84,8 +77,8 @@ def publish_scores(
     Each run restates all history, so it replaces the run before it as a whole.
     """
     scored = _scored_panel(shipments, rules).where(basket.is_kept() & F.col("has_moves"))
-    table = scored.select(*SCORE_COLUMNS, F.lit("latest").alias("issue"))
-    replace_partitions(table, score_dir, ["issue"])
+    table = materialize(scored.select(*SCORE_COLUMNS, F.lit("latest").alias("issue")))
+    restate_partitions(table, score_dir, "issue")
     return read_if_present(table.sparkSession, score_dir, table.schema).drop("issue")
 
 
@@ -111,13 +104,6 @@ def _scored_panel(shipments: DataFrame, rules: IndexRules) -> DataFrame:
     return basket.with_shadow_scores(panel, rules)
 
 
-def _require_calendar_months(shipments: DataFrame) -> None:
-    invalid = shipments.where(~is_calendar_month(F.col("month_key")))
-    count, example = invalid.agg(F.count("*"), F.min("month_key")).collect()[0]
-    if count:
-        raise ValueError(f"{count} row(s) have no yyyyMM month, such as {example}")
-
-
 def _log_movers(document: DataFrame) -> None:
     shown = document.select("month", "factor_pct", F.size("lanes"), top_movers(F.col("lanes")))
     for month, factor_pct, lanes, movers in shown.collect():

@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
+from lanegauge.cluster import materialize, scratch_tables
 from lanegauge.functions.months import by_month
 from lanegauge.jobs.ledger import close_ledger
 from lanegauge.operators.file_checks import LOADED, validate, with_load_status
 from lanegauge.operators.row_checks import typed_rows
 from lanegauge.rules import IngestRules
 from lanegauge.scale.skew import join_lookup
-from lanegauge.sources.extracts import ExtractStore, list_stores, write_extracts
+from lanegauge.sources.extracts import ExtractStore, with_extract_size, write_extracts
 from lanegauge.sources.files import read_files
 from lanegauge.sources.landing import Landing, discover_drops, is_well_named
 from lanegauge.sources.paths import exists
 
-_EXTRACT = ["folder", "month_key"]
-
 
 def pending_months(landing: Landing, store: ExtractStore) -> Landing:
     """The well-named files whose month the store lacks."""
@@ -27,15 +25,16 @@ def ingest(landing: Landing, store: ExtractStore, rules: IngestRules = IngestRul
     """Add one folder's new months to a store in order, up to its first bad file.
 
     Stored months are neither checked nor touched, so a second run writes nothing and a run after
-    a repair carries on where the last one stopped. Returns the ledger.
+    a repair carries on where the last one stopped. Returns the ledger, which is stored as a report.
     """
     decisions = materialize(with_load_status(validate(pending_months(landing, store), rules)))
     accepted = decisions.where(F.col("status") == LOADED)
     file_of_month = dict(accepted.select("month_key", "file_id").collect())
     if file_of_month:
-        store.write(typed_rows(landing.rows_of(file_of_month.values())))
+        store.write(typed_rows(landing.rows_of(file_of_month.values())), in_month_order=True)
     sizes = by_month({month: store.extract_bytes(month) for month in file_of_month}, "bigint")
-    return close_ledger(landing.files, decisions.withColumn("size", sizes[F.col("month_key")]))
+    measured = decisions.withColumn("size", sizes[F.col("month_key")])
+    return close_ledger(landing.files, measured, store.path)
 
 
 def ingest_folder(
@@ -43,7 +42,8 @@ def ingest_folder(
 ) -> DataFrame:
     """:func:`ingest` the workbooks directly in ``raw_dir``, opening only those of new months."""
     store = ExtractStore(spark, store_dir)
-    return ingest(Landing.from_folder(spark, raw_dir, store.months()), store, rules)
+    with scratch_tables(spark) as scratch:
+        return ingest(Landing.from_folder(spark, raw_dir, scratch, store.months()), store, rules)
 
 
 def ingest_folders(
@@ -52,14 +52,16 @@ def ingest_folders(
     """Ingest every folder under ``raw_dir`` at once, each into ``<out_dir>/folder=<name>``.
 
     A bad file stops only its own folder. Workbooks that already have an extract are not read.
-    Returns the ledger.
+    Returns the ledger, which is stored as a report.
     """
-    files = discover_drops(spark, raw_dir)
-    new = files.where(is_well_named())
-    if exists(spark, out_dir):
-        new = materialize(new.join(list_stores(spark, out_dir), _EXTRACT, "left_anti"))
-    decisions = load_folders(Landing.from_workbooks(read_files(new, raw_dir)), out_dir, rules)
-    return close_ledger(files, decisions.join(list_stores(spark, out_dir), _EXTRACT, "left"))
+    with scratch_tables(spark) as scratch:
+        files = discover_drops(spark, raw_dir, scratch)
+        new = files.where(is_well_named())
+        if exists(spark, out_dir):
+            done = with_extract_size(new.drop("size"), out_dir).where(F.isnotnull("size"))
+            new = scratch(new.join(done.select("file_id"), "file_id", "left_anti"))
+        landing = Landing.from_workbooks(read_files(new, raw_dir), scratch)
+        return close_ledger(files, load_folders(landing, out_dir, rules), out_dir)
 
 
 def load_folders(
@@ -71,4 +73,4 @@ def load_folders(
     held_back = decisions.where(F.col("status") != LOADED).select("file_id")
     rows = join_lookup(landing.rows, held_back, ["file_id"], "left_anti")
     write_extracts(typed_rows(rows, "folder"), out_dir, under=["folder"])
-    return decisions
+    return with_extract_size(decisions, out_dir)

@@ -1,69 +1,80 @@
-"""The ledger of an ingest: what became of every file, and the log lines that call for a person."""
+"""The ledger of an ingest: what became of every file, and the figures behind each verdict."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
-from lanegauge.operators.file_checks import ALREADY_LOADED, LOADED, REJECTED, SKIPPED
+from lanegauge.jobs.reports import store_report
+from lanegauge.operators.file_checks import (
+    ALREADY_LOADED,
+    FILE_FIGURES,
+    LOADED,
+    REJECTED,
+    SKIPPED,
+    UNREADABLE,
+)
 from lanegauge.sources.landing import is_well_named
 
 log = logging.getLogger(__name__)
 
-# A log names this many files at most. The table that a job returns has them all.
-LOGGED_EXAMPLES = 20
-
 LEDGER_COLUMNS = (
     "folder string, file_name string, month_key bigint, status string, reason string, "
-    "bad_columns array<string>, warned boolean, rows_written bigint, trips_written bigint, "
-    "bytes_written bigint"
+    "row_count bigint, bad_columns array<string>, months_found array<string>, "
+    "undated_rows bigint, unlabelled_share double, warned boolean, rows_written bigint, "
+    "trips_written bigint, bytes_written bigint"
 )
 
 
-def close_ledger(files: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Log and return one row per file: its ``status``, any ``reason``, and what was written.
+def ledger_entries(files: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One row per file: its ``status``, any ``reason``, its figures and what was written.
+
+    Only files that were tried and could be read have figures. ``trips_written`` is null if it
+    does not fit 64 bits.
 
     Args:
         files: Every file that was seen.
         decisions: The verdict and load status of those that were checked, with the ``size`` of
-            each one's extract where that was measured.
+            each one's extract.
     """
     loaded = F.col("status") == LOADED
+    was_read = loaded | (F.col("reason") != UNREADABLE)
     unchecked = F.when(is_well_named(), ALREADY_LOADED).otherwise(SKIPPED)
     seen = files.select("file_id", "folder", "file_name", "month_key", unchecked.alias("unchecked"))
     outcomes = decisions.drop("folder", "file_name", "month_key")
-    entries = seen.join(outcomes, "file_id", "left").select(
+    return seen.join(outcomes, "file_id", "left").select(
         *seen.drop("unchecked").columns,
         F.coalesce("status", "unchecked").alias("status"),
         "reason",
-        "bad_columns",
+        *[F.when(was_read, F.col(name)).alias(name) for name in FILE_FIGURES],
         F.when(loaded, F.col("warned")).otherwise(False).alias("warned"),
         F.when(loaded, F.col("row_count")).otherwise(0).alias("rows_written"),
-        F.when(loaded, F.zeroifnull("trips")).otherwise(0).alias("trips_written"),
-        F.when(loaded, F.col("size")).otherwise(0).cast("bigint").alias("bytes_written"),
+        F.when(loaded, F.col("trips")).otherwise(0).alias("trips_written"),
+        F.when(loaded, F.zeroifnull("size")).otherwise(0).cast("bigint").alias("bytes_written"),
     )
-    ledger = materialize(entries)
-    _log_totals(ledger)
-    _log_problems(ledger)
-    return ledger
 
 
-def _log_totals(ledger: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        written = [F.sum("rows_written"), F.sum("bytes_written")]
-        for totals in sorted(ledger.groupBy("status").agg(F.count("*"), *written).collect()):
-            log.info("%s: %s file(s); rows written: %s, bytes: %s", *totals)
+def close_ledger(files: DataFrame, decisions: DataFrame, out_dir: str) -> DataFrame:
+    """Store the :func:`ledger_entries` as the report of ``out_dir``, log and return them."""
+    entries = ledger_entries(files, decisions)
+    ledger = store_report(entries, out_dir, is_news=F.col("status") != ALREADY_LOADED)
+    log_ledger(ledger)
+    return ledger
 
 
-def _log_problems(ledger: DataFrame) -> None:
-    notable = ledger.where(F.col("status").isin(REJECTED, SKIPPED) | F.col("warned"))
-    gravest_first = [F.isnull("reason"), F.desc("warned"), "folder", "file_name"]
-    for file in notable.orderBy(*gravest_first).limit(LOGGED_EXAMPLES).collect():
-        name = f"{file.folder}/{file.file_name}"
-        if file.status == REJECTED:
-            log.warning("Rejected %s: %s", name, " ".join([file.reason, *file.bad_columns]))
-        elif file.status == SKIPPED:
-            log.warning("Skipped %s: not the name of a monthly download", name)
+def log_ledger(ledger: DataFrame) -> None:
+    """Log a line per kind of outcome, with the number of its files and the first of them."""
+    first = F.min(F.struct(F.concat_ws("/", "folder", "file_name"), "bad_columns"))
+    outcomes = ledger.groupBy("status", "warned", F.ifnull("reason", F.lit(""))).agg(
+        F.count("*"), first, F.sum("rows_written"), F.sum("bytes_written")
+    )
+    for status, warned, reason, count, (name, columns), *written in sorted(outcomes.collect()):
+        if status == REJECTED:
+            fault = " ".join([reason, *(columns or [])])
+            log.warning("Rejected %d file(s), such as %s: %s", count, name, fault)
+        elif status == SKIPPED:
+            log.warning("Skipped %d file(s), such as %s: no monthly download", count, name)
         else:
-            log.warning("Loaded %s, but many of its commodities have no label", name)
+            log.info("%s: %d file(s); rows written: %d, bytes: %d", status, count, *written)
+        if warned:
+            log.warning("Loaded %d file(s), such as %s, but many labels are blank", count, name)

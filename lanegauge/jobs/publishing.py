@@ -4,24 +4,23 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lanegauge.operators.audits import month_totals
-from lanegauge.operators.lanes import distinct_months, eligible_shipments, with_lane, with_period
+from lanegauge.operators.lanes import eligible_shipments, with_lane, with_period
 from lanegauge.rules import IndexRules
-from lanegauge.sources.extracts import ExtractStore, read_extracts
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.extracts import ExtractStore, open_extracts
+from lanegauge.sources.partitions import gathered, read_if_present, restate_partitions
 
 log = logging.getLogger(__name__)
 
 
 def sync_extracts(
-    shipments: DataFrame, published: ExtractStore, listed: Collection[int] = ()
+    source: ExtractStore, published: ExtractStore, listed: Collection[int] = ()
 ) -> list[int]:
     """Copy the months that a published store neither holds nor has ``listed``, and return them."""
-    new = sorted(set(distinct_months(shipments)) - {*published.months(), *listed})
+    new = sorted(set(source.months()) - {*published.months(), *listed})
     if new:
-        published.write(shipments.where(F.col("month_key").isin(new)))
+        published.write(source.read(new), in_month_order=source.history is None)
     log.info("Published %d new month(s): %s", len(new), new)
     return new
 
@@ -31,16 +30,16 @@ def publish_folder(
 ) -> DataFrame:
     """:func:`sync_extracts` between folders. Returns the new months' totals as read back."""
     published = ExtractStore(spark, published_dir)
-    new = sync_extracts(read_extracts(spark, source_dir), published, listed)
+    new = sync_extracts(open_extracts(spark, source_dir), published, listed)
     return month_totals(published.read(new))
 
 
 def publish_eligible(
     shipments: DataFrame, table_dir: str, rules: IndexRules = IndexRules()
 ) -> DataFrame:
-    """Store the comparable freight by ``period``, and return the table as read back."""
+    """Restate the table of comparable freight, kept by ``period``, and return it as read back."""
     curated = with_lane(with_period(eligible_shipments(shipments, rules))).select(
         "period", "lane", "vehicle_config", "commodity_code", "trips", "kg", "km", "paid"
     )
-    replace_partitions(curated, table_dir, ["period"])
+    restate_partitions(gathered(curated, "period"), table_dir, "period")
     return read_if_present(curated.sparkSession, table_dir, curated.schema).select(curated.columns)

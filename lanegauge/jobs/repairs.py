@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
@@ -13,11 +13,13 @@ from lanegauge.operators.names import commodity_labels, fill_commodity_labels
 from lanegauge.operators.row_checks import offending_rows, sound_rows, typed_rows
 from lanegauge.rules import IngestRules
 from lanegauge.sources.extracts import ExtractStore
-from lanegauge.sources.landing import Landing
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.landing import Landing, is_well_named
+from lanegauge.sources.partitions import read_if_present, replace_partitions, restate_partitions
 
 log = logging.getLogger(__name__)
 
+_JOURNAL_SCHEMA = "month_key bigint, rows_before bigint, paid_before double"
+
 
 def sort_out(landing: Landing, rules: IngestRules) -> tuple[dict[int, object], list[int]]:
     """Judge one folder: the id of each month's valid file, and the months of the invalid ones."""
@@ -38,40 +40,59 @@ def reload_months(
     """Replace each stored month that was downloaded again, if its file passes every check.
 
     Returns every stored month with its ``action`` and its rows and pesos before and after.
+
+    Swapping a month in is a delete and a rename. The months are noted in a journal first, so one
+    that a stop between the two left missing still counts as stored, and the next run brings it in.
+    Until a valid file does, its action is 'lost'.
     """
 
     def figures(shipments: DataFrame, when: str) -> DataFrame:
         sums = month_totals(shipments).select("month_key", "row_count", "paid")
         return materialize(sums.toDF("month_key", f"rows_{when}", f"paid_{when}"))
 
-    before = figures(store.read(), "before")
-    again = landing.only(F.col("month_key").isin(distinct_months(before)))
-    corrected, refused = sort_out(again, rules)
+    month, journal_dir, present = F.col("month_key"), f"{store.path}/_reloading", store.months()
+    noted = read_if_present(store.spark, f"{journal_dir}/run=last", _JOURNAL_SCHEMA)
+    before = figures(store.read(), "before").union(materialize(noted.where(~month.isin(present))))
+    corrected, refused = sort_out(landing.only(month.isin(distinct_months(before))), rules)
     if corrected:
-        store.write(typed_rows(landing.rows_of(corrected.values())))
+        at_risk = before.where(month.isin(*corrected) | ~month.isin(present))
+        replace_partitions(at_risk.withColumn("run", F.lit("last")), journal_dir, ["run"])
+        store.write(typed_rows(landing.rows_of(corrected.values())), in_month_order=True)
     after = figures(store.read(corrected), "after")
 
-    month = F.col("month_key")
-    action = F.when(month.isin(*corrected), "replaced").when(month.isin(refused), "refused")
+    def now(name: str) -> Column:
+        unchanged = F.when(month.isin(present), F.col(f"{name}_before"))
+        return F.coalesce(f"{name}_after", unchanged, F.lit(0)).alias(f"{name}_after")
+
+    action = (
+        F.when(month.isin(*corrected), "replaced")
+        .when(~month.isin(present), "lost")
+        .when(month.isin(refused), "refused")
+        .otherwise("untouched")
+    )
     return before.join(after, "month_key", "left").select(
-        "month_key",
-        action.otherwise("untouched").alias("action"),
-        "rows_before",
-        F.coalesce("rows_after", "rows_before").alias("rows_after"),
-        "paid_before",
-        F.coalesce("paid_after", "paid_before").alias("paid_after"),
+        "month_key", action.alias("action"), "rows_before", now("rows"), "paid_before", now("paid")
     )
 
 
-def salvage(landing: Landing, store: ExtractStore, quarantine_dir: str) -> DataFrame:
+def salvage(
+    landing: Landing, store: ExtractStore, quarantine_dir: str, replace: bool = False
+) -> DataFrame:
     """Store the sound rows of every well-named file, and set the others aside unchanged.
 
-    Both outputs are kept by month, and a run replaces the months for which it has rows. Returns
-    the quarantine as read back, each row with its ``problems``.
+    Both outputs are kept by month, and a run replaces both for every month that it examines, even
+    by no rows. A month that was stored whole is not examined unless ``replace`` is set. Returns the
+    quarantine as read back, each row with its ``problems``.
     """
-    store.write(typed_rows(sound_rows(landing.rows)))
-    offending = offending_rows(landing.rows.drop("folder"))
-    replace_partitions(offending, quarantine_dir, ["file_month"])
+    months = set(distinct_months(landing.files.where(is_well_named())))
+    whole = {month for month in months & set(store.months()) if not store.is_salvaged(month)}
+    if whole and not replace:
+        log.warning("Left alone the months that are already stored whole: %s", sorted(whole))
+        months -= whole
+    rows = landing.only(F.col("month_key").isin(months)).rows
+    offending = offending_rows(rows.drop("folder"))
+    restate_partitions(offending, quarantine_dir, "file_month", [f"{key:06d}" for key in months])
+    store.write_salvaged(typed_rows(sound_rows(rows)), months)
     return read_if_present(store.spark, quarantine_dir, offending.schema)
 
 

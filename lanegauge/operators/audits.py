@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanegauge.cluster import materialize
 from lanegauge.functions.months import missing_months, month_label
 from lanegauge.functions.numbers import total, totals, unit_rate
+from lanegauge.operators.file_checks import validate
 from lanegauge.operators.lanes import distinct_months, eligibility_tests, has_lane, lane_rows
 from lanegauge.operators.row_checks import typed_rows
-from lanegauge.rules import IndexRules
+from lanegauge.rules import IndexRules, IngestRules
 from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, Field
 from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.landing import Landing, is_well_named
@@ -124,16 +126,23 @@ def changed_rows(landing: Landing, store: ExtractStore) -> DataFrame:
     return counts.where(F.col("stored_copies") != F.col("file_copies"))
 
 
-def month_progress(landing: Landing, shipments: DataFrame, published: DataFrame) -> DataFrame:
+def month_progress(
+    landing: Landing, shipments: DataFrame, published: DataFrame, rules: IngestRules = IngestRules()
+) -> DataFrame:
     """Where each month stands between landing, store and publication, and its ``next_step``.
 
-    A month is to 'ingest' if it only landed, to 'restore' if only the published copy has it, to
-    'publish' if it is stored but not published, and to 'compare' if it landed again afterwards.
+    A month that only landed is to 'download_again' if its file fails a check, 'blocked' if it waits
+    behind such a file, and otherwise to 'ingest'. A month is to 'restore' if only the published
+    copy has it, to 'publish' if it is stored but not published, and to 'compare' if it landed again
+    afterwards.
     """
+    stored = materialize(month_totals(shipments))
+    pending = landing.only(~F.col("month_key").isin(distinct_months(stored)))
+    faulty = distinct_months(validate(pending, rules).where(~F.col("valid")))
     sightings = (
         landing.files.where(is_well_named())
         .select("month_key", "landed_at")
-        .unionByName(month_totals(shipments), allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
         .unionByName(published, allowMissingColumns=True)
     )
     months = sightings.groupBy("month_key").agg(
@@ -142,8 +151,11 @@ def month_progress(landing: Landing, shipments: DataFrame, published: DataFrame)
         F.max("published_at").alias("published_at"),
     )
     unstored = F.col("stored_rows") == 0
+    waiting, month = unstored & F.isnotnull("landed_at"), F.col("month_key")
     next_step = (
-        F.when(unstored & F.isnotnull("landed_at"), "ingest")
+        F.when(month.isin(faulty), "download_again")
+        .when(waiting & (month > F.lit(min(faulty, default=None))), "blocked")
+        .when(waiting, "ingest")
         .when(unstored, "restore")
         .when(F.isnull("published_at"), "publish")
         .when(F.col("landed_at") > F.col("published_at"), "compare")

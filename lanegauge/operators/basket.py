@@ -104,9 +104,11 @@ def split_moves(
     )
 
 
-def basket_panel(cells: DataFrame, rules: IndexRules = IndexRules()) -> DataFrame:
+def basket_panel(
+    cells: DataFrame, rules: IndexRules = IndexRules(), scope: Sequence[str] = ()
+) -> DataFrame:
     """The index over all history: one row per top lane and axis month, unrounded."""
-    return _panel_of(lane_histories(cells), rules)
+    return _panel_of(lane_histories(cells, scope), rules, scope)
 
 
 def with_shadow_scores(
@@ -206,9 +208,9 @@ def market_coverage(cells: DataFrame, rules: IndexRules = IndexRules()) -> DataF
     )
 
 
-def _panel_of(histories: DataFrame, rules: IndexRules) -> DataFrame:
-    grid = lane_grid(top_lanes(histories, rules.top_n), rules.min_density)
-    return split_moves(grid, rules.max_volatility)
+def _panel_of(histories: DataFrame, rules: IndexRules, scope: Sequence[str] = ()) -> DataFrame:
+    grid = lane_grid(top_lanes(histories, rules.top_n, scope), rules.min_density, scope)
+    return split_moves(grid, rules.max_volatility, scope)
 
 
 def _busiest_first() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanegauge.functions.cells import to_bigint
 from lanegauge.operators.row_checks import CELL_CHECKS, WRONG_MONTH, first_fault, with_faults
 from lanegauge.rules import IngestRules
-from lanegauge.schema import COMMODITY, REQUIRED_HEADERS, TRIPS
+from lanegauge.schema import COMMODITY, MONTH, REQUIRED_HEADERS, TRIPS
 from lanegauge.sources.landing import Landing, is_well_named
 
 LOADED, REJECTED, NOT_TRIED = "loaded", "rejected", "not_tried"
@@ -14,6 +14,9 @@ ALREADY_LOADED, SKIPPED = "already_loaded", "skipped"
 
 UNREADABLE, MISSING_COLUMNS, TOO_FEW_ROWS = "unreadable", "missing_columns", "too_few_rows"
 
+# What a verdict says about a file's first sheet.
+FILE_FIGURES = ["row_count", "bad_columns", "months_found", "undated_rows", "unlabelled_share"]
+
 
 def column_difference(headers: Column, others: Column) -> Column:
     """The distinct names in ``headers`` that ``others`` lacks, ascending."""
@@ -58,7 +61,9 @@ def validate(landing: Landing, rules: IngestRules = IngestRules()) -> DataFrame:
         landing,
         F.min(first_fault()).alias("turn"),
         # An absurd count in one file must not fail the check of all the others.
-        F.try_sum(to_bigint(F.col(TRIPS.cell))).alias("trips"),
+        F.try_sum(F.zeroifnull(to_bigint(F.col(TRIPS.cell)))).alias("trips"),
+        F.sort_array(F.collect_set(MONTH.cell)).alias("months_found"),
+        F.count_if(F.isnull(MONTH.cell)).alias("undated_rows"),
     )
     problem = F.get(F.lit([check.problem for check in CELL_CHECKS]), "turn")
     header = F.get(F.lit([check.field.header for check in CELL_CHECKS]), "turn")
@@ -83,7 +88,10 @@ def validate(landing: Landing, rules: IngestRules = IngestRules()) -> DataFrame:
         "reason",
         bad_columns.alias("bad_columns"),
         "row_count",
-        "trips",
+        F.coalesce("months_found", F.array()).alias("months_found"),
+        F.zeroifnull("undated_rows").alias("undated_rows"),
+        "unlabelled_share",
+        F.when(F.col("row_count") > 0, F.col("trips")).otherwise(0).alias("trips"),
         (valid & _poorly_labelled(rules)).alias("warned"),
     )
 

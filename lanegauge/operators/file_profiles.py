@@ -1,14 +1,16 @@
 """Looking over landed files before anything is loaded: names, sizes, headers and months."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import materialize
+from lanegauge.functions.cells import is_registry_workbook
 from lanegauge.functions.months import is_calendar_month, missing_months
 from lanegauge.operators.file_checks import column_difference
+from lanegauge.scale.quantiles import exact_quantiles
 from lanegauge.scale.skew import join_lookup
 from lanegauge.schema import CELL_COLUMNS
-from lanegauge.sources.landing import Landing, is_well_named, with_named_month
+from lanegauge.sources.landing import is_well_named, with_named_month
 from lanegauge.sources.workbooks import read_workbooks
 
 
@@ -18,12 +20,11 @@ def workbook_profile(workbooks: DataFrame) -> DataFrame:
     return outlines.withColumn("column_count", F.array_size("header"))
 
 
-def file_profile(landing: Landing) -> DataFrame:
-    """Add ``row_count`` and ``column_count`` to a landing's well-named files."""
-    counts = landing.rows.groupBy("file_id").agg(F.count("*").alias("row_count"))
+def file_profile(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``row_count`` and ``column_count`` to every decoded file, whatever its name."""
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("row_count"))
     return (
-        landing.files.where(is_well_named())
-        .withColumn("header", F.coalesce(F.array_compact("header"), F.array()))
+        files.withColumn("header", F.coalesce(F.array_compact("header"), F.array()))
         .withColumn("column_count", F.array_size("header"))
         .join(counts, "file_id", "left")
         .fillna(0, ["row_count"])
@@ -31,9 +32,10 @@ def file_profile(landing: Landing) -> DataFrame:
 
 
 def schema_drift(profiles: DataFrame, folder: str = "folder") -> DataFrame:
-    """Add ``missing_columns`` and ``extra_columns`` against each folder's first readable file."""
+    """Add ``missing_columns`` and ``extra_columns`` against a folder's first readable download."""
     profiles = materialize(profiles)
-    first_header = F.min_by("header", "file_name").alias("baseline")
+    strays_last = F.struct(~is_registry_workbook(F.col("file_name")), "file_name")
+    first_header = F.min_by("header", strays_last).alias("baseline")
     baselines = profiles.where("readable").groupBy(folder).agg(first_header)
     header, baseline = F.col("header"), F.col("baseline")
     drift = {
@@ -45,14 +47,26 @@ def schema_drift(profiles: DataFrame, folder: str = "folder") -> DataFrame:
 
 def row_count_stats(profiles: DataFrame) -> DataFrame:
     """The smallest, largest and median size of one folder's months; the earliest wins a tie."""
-    rows = F.col("row_count")
-    return profiles.agg(
-        F.count("*").alias("files"),
-        F.min(rows).alias("min_rows"),
-        F.min_by("month_key", F.struct(rows, "month_key")).alias("min_month"),
-        F.max(rows).alias("max_rows"),
-        F.min_by("month_key", F.struct(-rows, "month_key")).alias("max_month"),
-        F.floor(F.median(rows)).alias("median_rows"),
+    return profiles.where(is_well_named()).agg(
+        *_extremes("month_key", "month"), F.floor(F.median("row_count")).alias("median_rows")
+    )
+
+
+def folder_row_counts(profiles: DataFrame, listing: DataFrame) -> DataFrame:
+    """The smallest, largest and median size of the readable workbooks in each listed folder.
+
+    The first name wins a tie. A folder without a readable workbook has null statistics.
+    """
+    readable = profiles.where("readable")
+    extremes = _extremes("file_name", "file")
+    sizes = exact_quantiles(readable, ["folder"], "row_count", {"median": 0.5}, extremes)
+    flagged = listing.select("folder").unionByName(profiles, allowMissingColumns=True)
+    folders = flagged.groupBy("folder").agg(F.count_if(~F.col("readable")).alias("unreadable"))
+    return folders.join(sizes, "folder", "left").select(
+        "folder",
+        F.zeroifnull("files").alias("files"),
+        *["unreadable", "min_rows", "min_file", "max_rows", "max_file"],
+        F.floor("median").alias("median_rows"),
     )
 
 
@@ -101,3 +115,15 @@ def folder_inventory(files: DataFrame, folder: str = "folder") -> DataFrame:
             F.sort_array(F.collect_list("file_name")).alias("stray_names"),
         )
     )
+
+
+def _extremes(label: str, noun: str) -> list[Column]:
+    """How many files there are, and the least and most rows, each with its first ``label``."""
+    rows = F.col("row_count")
+    return [
+        F.count("*").alias("files"),
+        F.min(rows).alias("min_rows"),
+        F.min_by(label, F.struct(rows, label)).alias(f"min_{noun}"),
+        F.max(rows).alias("max_rows"),
+        F.min_by(label, F.struct(-rows, label)).alias(f"max_{noun}"),
+    ]

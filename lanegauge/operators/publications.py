@@ -75,7 +75,7 @@ def consistency(writes: DataFrame) -> DataFrame:
     Both counts allow for rounding.
     """
     documents = standing_documents(writes, "factor_pct", "lanes")
-    entries = documents.select(*DOCUMENT, "doc_id", "factor_pct", F.inline("lanes"))
+    entries = documents.select(*DOCUMENT, "doc_id", "factor_pct", F.inline_outer("lanes"))
     rate, before, change = F.col("rate"), F.col("rate_before"), F.col("change_pct")
     unbalanced = F.abs(change - F.col("factor_pct") - F.col("residual_pct")) > 3 * _ROUNDING
     slack = _ROUNDING * (1 + F.try_divide(F.lit(100), rate) + F.try_divide(F.lit(100), before))
@@ -84,7 +84,7 @@ def consistency(writes: DataFrame) -> DataFrame:
         entries.withColumn("rate_before", _month_before(rate))
         .groupBy(*DOCUMENT, "doc_id")
         .agg(
-            F.count("*").alias("lanes"),
+            F.count("lane").alias("lanes"),
             (F.max("factor_pct") - F.median(change)).alias("factor_gap"),
             F.count_if(unbalanced).alias("unbalanced_lanes"),
             F.count_if(restated).alias("restated_lanes"),

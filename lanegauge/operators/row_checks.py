@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanegauge.functions.cells import is_numeric, is_plain_count, to_bigint, to_double
-from lanegauge.functions.numbers import total
 from lanegauge.schema import COMMODITY, FIELDS, MEASURES, MONTH, TRIPS, Field
 
 NOT_NUMERIC, NEGATIVE, WRONG_MONTH = "not_numeric", "negative", "wrong_month"
@@ -88,7 +87,10 @@ def offending_rows(rows: DataFrame) -> DataFrame:
 
 
 def faulty_row_counts(rows: DataFrame) -> DataFrame:
-    """Count each file's rows, and those with each kind of problem. Works on streams too."""
+    """Count each file's rows, and those with each kind of problem. Works on streams too.
+
+    ``trips`` is null for a file whose total does not fit 64 bits.
+    """
 
     def rows_with(problem: str) -> Column:
         failures = [check.failed() for check in CELL_CHECKS if check.problem == problem]
@@ -102,7 +104,7 @@ def faulty_row_counts(rows: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             *map(rows_with, (NOT_NUMERIC, NEGATIVE, WRONG_MONTH)),
             F.count_if(F.isnull(COMMODITY.cell)).alias("unlabelled_rows"),
-            total(to_bigint(F.col(TRIPS.cell))).alias("trips"),
+            F.try_sum(F.zeroifnull(to_bigint(F.col(TRIPS.cell)))).alias("trips"),
         )
     )
 

@@ -176,11 +176,16 @@ months_before AS (
     SELECT edition_id, month_key + if(month_key % 100 = 12, 89, 1) AS month_key, lane, rate AS old
     FROM archive WHERE rate > 0
 )
-SELECT edition_id, month_key, doc_id, count(*) AS lanes,
+SELECT edition_id, month_key, doc_id, count(lane) AS lanes,
        max(factor_pct) - median(change_pct) AS factor_gap,
        count(*) FILTER (abs(change_pct - factor_pct - residual_pct) > 0.1503) AS unbalanced_lanes,
        count(*) FILTER (
            abs(change_pct - 100 * ln(if(rate > 0, rate / old, NULL)))
                > 0.0501 + 5.01 / rate + 5.01 / old
        ) AS restated_lanes
-FROM archive LEFT JOIN months_before USING (edition_id, month_key, lane) GROUP BY ALL"""
+FROM (
+    SELECT DISTINCT ON (edition_id, month_key) edition_id, month_key, doc_id FROM documents
+    ORDER BY written_at DESC, doc_id DESC
+)
+LEFT JOIN archive USING (edition_id, month_key, doc_id)
+LEFT JOIN months_before USING (edition_id, month_key, lane) GROUP BY ALL"""

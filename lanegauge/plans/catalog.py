@@ -1,7 +1,9 @@
 """Finding the named queries by name."""
 
+import dataclasses
 import inspect
 from collections.abc import Callable
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,3 +26,17 @@ def queries_of(*modules: ModuleType) -> dict[str, Query]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
     }
+
+
+def with_thresholds(query: Query, thresholds: dict[str, object]) -> Query:
+    """The query with some of its ``rules`` changed.
+
+    Raises:
+        ValueError: If it has no such threshold.
+    """
+    if not thresholds:
+        return query
+    rules = inspect.signature(query).parameters.get("rules")
+    if unknown := [name for name in thresholds if not (rules and hasattr(rules.default, name))]:
+        raise ValueError(f"{query.__name__} has no threshold {', '.join(unknown)}")
+    return partial(query, rules=dataclasses.replace(rules.default, **thresholds))

@@ -8,27 +8,33 @@ from lanegauge.jobs import convert, ingest, publishing, rate_table, repairs
 from lanegauge.jobs.cycle import run_cycle
 from lanegauge.operators.lanes import distinct_months
 from lanegauge.plans import inputs
+from lanegauge.rules import IngestRules
 from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.tables import read_table, table_path
 
 
-def ingest_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_new_months(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
     """Load the landing folder's new months up to its first bad file, and list every file's fate."""
     landing, store = inputs.landing(spark, data_dir), inputs.store(spark, data_dir)
-    return ingest.ingest(landing, store, inputs.SMALL_FILE_RULES).select(
+    return ingest.ingest(landing, store, rules).select(
         "file_id", "file_name", "month_key", "status", "reason", "rows_written", "trips_written"
     )
 
 
-def monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_cycle(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
     """Ingest, publish, index and word the month: the whole routine, returning the bulletin."""
+    working = inputs.store(spark, data_dir)
     return run_cycle(
         inputs.landing(spark, data_dir),
-        working=inputs.store(spark, data_dir),
-        published=inputs.store(spark, data_dir),
+        working,
+        published=working.sibling(scratch_folder(spark, "published")),
         index_dir=scratch_folder(spark, "index"),
         report_dir=scratch_folder(spark, "reports"),
-        ingest_rules=inputs.SMALL_FILE_RULES,
+        ingest_rules=rules,
     ).bulletin
 
 
@@ -46,18 +52,22 @@ def publish_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.publish_folder(spark, source_dir, scratch_folder(spark, "published"), listed)
 
 
-def reload_corrected_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_corrected_months(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
     """Replace stored months with their valid new downloads, and compare before and after."""
     landing, store = inputs.landing(spark, data_dir), inputs.store(spark, data_dir)
-    return repairs.reload_months(landing, store, inputs.SMALL_FILE_RULES)
+    return repairs.reload_months(landing, store, rules)
 
 
-def lane_month_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_month_upsert(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
     """Store all lane-month rates, merge the valid landed files in, and say what each row did."""
     table_dir = scratch_folder(spark, "rates")
     rate_table.write_rate_table(inputs.cells(spark, data_dir), table_dir)
     landing = inputs.landing(spark, data_dir)
-    return rate_table.merge_rates(landing, table_dir, inputs.SMALL_FILE_RULES)
+    return rate_table.merge_rates(landing, table_dir, rules)
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanegauge.functions.cells import is_registry_workbook
 from lanegauge.operators import audits, file_checks, file_profiles, names, outliers
 from lanegauge.plans import inputs
+from lanegauge.rules import IngestRules, OutlierRules
 from lanegauge.sources.tables import read_table
 
 
@@ -30,15 +31,21 @@ def profile_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_check_report(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
     """Every check's measured value on every landed file, so all faults can be fixed at once."""
-    return file_checks.check_report(inputs.landing(spark, data_dir), inputs.SMALL_FILE_RULES)
+    return file_checks.check_report(inputs.landing(spark, data_dir), rules)
 
 
-def drop_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_verdicts(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
     """A dry run of the ingest: whether each landed file would pass, and its first failure."""
-    verdicts = file_checks.validate(inputs.landing(spark, data_dir), inputs.SMALL_FILE_RULES)
-    return verdicts.drop("folder", "file_name", "trips")
+    verdicts = file_checks.validate(inputs.landing(spark, data_dir), rules)
+    return verdicts.select(
+        "file_id", "month_key", "valid", "reason", "bad_columns", "row_count", "warned"
+    )
 
 
 def drop_month_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +56,25 @@ def drop_month_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_row_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest, largest and typical size of a landed month."""
-    profiles = file_profiles.file_profile(inputs.landing(spark, data_dir))
-    return file_profiles.row_count_stats(profiles)
+    landing = inputs.landing(spark, data_dir)
+    return file_profiles.row_count_stats(file_profiles.file_profile(landing.files, landing.rows))
 
 
 def drop_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed month's size, and the columns that it lacks or adds against the first month."""
-    profiles = file_profiles.file_profile(inputs.landing(spark, data_dir))
-    return file_profiles.schema_drift(profiles).select(
+    """Each landed file's size, and the columns that it lacks or adds against the first download."""
+    files, rows = inputs.landing(spark, data_dir).files, read_table(spark, data_dir, "drop_rows")
+    return file_profiles.schema_drift(file_profiles.file_profile(files, rows)).select(
         "file_id", "month_key", "row_count", "column_count", "missing_columns", "extra_columns"
     )
 
 
-def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which months still have to be ingested, published, restored or compared with a new file."""
+def month_reconciliation(
+    spark: SparkSession, data_dir: str, rules: IngestRules = inputs.SMALL_FILE_RULES
+) -> DataFrame:
+    """The step that each month still needs, from a new download to a comparison with one."""
     landing, shipments = inputs.landing(spark, data_dir), inputs.shipments(spark, data_dir)
     published = read_table(spark, data_dir, "published_months")
-    return audits.month_progress(landing, shipments, published)
+    return audits.month_progress(landing, shipments, published, rules)
 
 
 def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +118,15 @@ def place_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.resolve_places(inputs.shipments(spark, data_dir))
 
 
-def row_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_rate_outliers(
+    spark: SparkSession, data_dir: str, rules: OutlierRules = OutlierRules()
+) -> DataFrame:
     """The single rows, such as mistyped prices, that distort their lane's monthly rate."""
-    return outliers.flag_outliers(inputs.rows(spark, data_dir))
+    return outliers.flag_outliers(inputs.rows(spark, data_dir), rules)
 
 
-def clipped_lane_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_lane_rates(
+    spark: SparkSession, data_dir: str, rules: OutlierRules = OutlierRules()
+) -> DataFrame:
     """Each lane-month's rate before and after removing implausible rows until none is left."""
-    return outliers.clip_outliers(inputs.rows(spark, data_dir))
+    return outliers.clip_outliers(inputs.rows(spark, data_dir), rules)

@@ -1,6 +1,6 @@
 """DuckDB statements of the quality queries."""
 
-from lanegauge.plans.inputs_sql import CELLS, LANDING, TRIPS, VERDICTS, cells_of
+from lanegauge.plans.inputs_sql import CELLS, LANDING, LOAD_DECISIONS, TRIPS, VERDICTS, cells_of
 from lanegauge.schema import FIELDS, Field
 
 
@@ -142,22 +142,27 @@ QUALIFY count(*) OVER cell >= 5 AND abs(z) > 3.5"""
 DROP_SCHEMA_DRIFT = f"""
 WITH {LANDING},
 headers AS (
-    SELECT file_id, list_filter(coalesce(header, []), lambda name: name IS NOT NULL) AS names,
-           first_value(names) OVER (ORDER BY file_name) AS baseline
-    FROM named
+    SELECT file_id, month_key, list_filter(coalesce(header, []), lambda n: n IS NOT NULL) AS names,
+           first_value(names) OVER (
+               ORDER BY file_name GLOB 'EstadisticasRNDC_*.xlsx' DESC, file_name
+           ) AS baseline,
+           (SELECT count(*) FROM drop_rows WHERE drop_rows.file_id = files.file_id) AS row_count
+    FROM files
 )
 SELECT file_id, month_key, row_count, len(names)::INTEGER AS column_count,
        list_sort(list_distinct(list_filter(baseline, lambda n: n NOT IN names))) AS missing_columns,
        list_sort(list_distinct(list_filter(names, lambda n: n NOT IN baseline))) AS extra_columns
-FROM sizes JOIN headers USING (file_id)"""
+FROM headers"""
 
 MONTH_RECONCILIATION = f"""
-WITH {LANDING}
+WITH {LOAD_DECISIONS}
 SELECT month_key, landed_at, coalesce(n, 0) AS stored_rows, published_at,
-       CASE WHEN n IS NULL THEN if(landed_at IS NULL, 'restore', 'ingest')
+       CASE WHEN reason IS NOT NULL THEN 'download_again'
+            WHEN status = 'not_tried' THEN 'blocked'
+            WHEN n IS NULL THEN if(landed_at IS NULL, 'restore', 'ingest')
             WHEN published_at IS NULL THEN 'publish'
             WHEN landed_at > published_at THEN 'compare' END AS next_step
-FROM named
+FROM named LEFT JOIN decisions USING (file_id, month_key)
 FULL JOIN (SELECT month_key, count(*) AS n FROM shipments GROUP BY ALL) USING (month_key)
 FULL JOIN (SELECT month_key, max(published_at) AS published_at FROM published_months GROUP BY ALL)
     USING (month_key)"""

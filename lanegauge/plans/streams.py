@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import scratch_folder
 from lanegauge.plans.inputs import SMALL_FILE_RULES
-from lanegauge.sources.tables import read_table
+from lanegauge.rules import IngestRules
+from lanegauge.sources.tables import read_table, table_path
 from lanegauge.streaming import arrivals, movers, rates
 from lanegauge.streaming.feeds import stream_table
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, rules: IngestRules = SMALL_FILE_RULES
+) -> DataFrame:
     """The ledger of ingesting workbooks as they land, where a bad file holds up no other."""
     out_dir = scratch_folder(spark, "workbook-stream")
     files = stream_table(spark, data_dir, "workbooks").withColumns(
         {"file_id": F.col("workbook_id"), "folder": F.col("folder_id").cast("string")}
     )
-    arrivals.follow_workbooks(files, out_dir, SMALL_FILE_RULES).awaitTermination()
+    arrivals.follow_workbooks(files, out_dir, rules).awaitTermination()
     return arrivals.read_ledger(spark, out_dir).select(
         F.col("file_id").cast("bigint").alias("workbook_id"),
         "month_key",
@@ -39,15 +42,15 @@ def stream_drop_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lane_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lane's monthly rate, kept current as shipments arrive, however late."""
     out_dir = scratch_folder(spark, "rate-stream")
-    rates.follow_lane_rates(stream_table(spark, data_dir, "shipments"), out_dir).awaitTermination()
-    stored = rates.rates_table(out_dir).read(spark)
+    rates.follow_lane_rates(spark, table_path(data_dir, "shipments"), out_dir).awaitTermination()
+    stored = rates.read_rates(spark, out_dir)
     return stored.select("month_key", "lane", "row_count", "trips", "rate", "density")
 
 
 def stream_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest index, republished whenever shipments arrive."""
     out_dir = scratch_folder(spark, "index-stream")
-    rates.follow_index(stream_table(spark, data_dir, "shipments"), out_dir).awaitTermination()
+    rates.follow_index(spark, table_path(data_dir, "shipments"), out_dir).awaitTermination()
     return rates.read_latest_index(spark, out_dir)
 
 

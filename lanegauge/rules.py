@@ -38,6 +38,10 @@ class IndexRules:
     min_history: int = 12
     mad_floor: float = 0.02
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.top_n, int) or self.top_n < 1:
+            raise ValueError("top_n must be a positive number; the network index takes every lane")
+
 
 @dataclass(frozen=True)
 class BulletinRules:

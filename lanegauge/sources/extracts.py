@@ -1,148 +1,165 @@
 """Monthly extracts: the typed Parquet copies that all later work reads instead of workbooks."""
 
-import re
 from collections.abc import Collection
-from functools import cached_property, reduce
-from urllib.parse import unquote
+from functools import cached_property
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import ship_with_tasks
-from lanegauge.functions.text import percent_decode
-from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, SHIPMENT_SCHEMA, Field
-from lanegauge.sources.files import list_files, locate
-from lanegauge.sources.partitions import read_if_present, replace_partitions
-from lanegauge.sources.paths import escape_glob, exists, size_in_bytes, subfolders
+from lanegauge.schema import SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
+from lanegauge.sources.files import folder_sizes
+from lanegauge.sources.foreign import EXTRACT_SUFFIX, read_foreign_extracts
+from lanegauge.sources.partitions import (
+    gathered,
+    partition_folder,
+    partition_values,
+    read_if_present,
+    replace_partitions,
+    restate_partitions,
+)
+from lanegauge.sources.paths import escape_glob, exists, holds_any, is_file, size_in_bytes, touch
 
-ship_with_tasks(__name__)
+_SALVAGED_MARK = "_salvaged"
 
 
 class ExtractStore:
     """A folder with one extract per month, under ``month=<yyyyMM>``, each with all 17 columns.
 
-    A month's folder appears only once it is complete, so the folder names alone say what is
-    loaded. A store may continue a read-only ``history`` of older shipments, which is never
-    copied or changed. A month in the folder takes the place of the same month in the history.
+    A month's folder appears only once it is complete, so the folder names alone say what is loaded,
+    and a filter on ``month_key`` opens no other month.
+
+    A store may continue a read-only history of older shipments, which is never copied or changed.
+    Unless one is given, it is whatever extracts another tool left directly in the folder. A month's
+    own folder takes the place of the same month in the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.history = history
+        if history is not None:
+            self.history = history
+
+    @cached_property
+    def history(self) -> DataFrame | None:
+        """The shipments that the store continues, if any."""
+        if is_file(self.spark, self.path) or holds_any(self.spark, self.path, f"*{EXTRACT_SUFFIX}"):
+            return read_foreign_extracts(self.spark, self.path, not self._folder_months())
+        return None
 
     def months(self) -> list[int]:
         """The months that the store holds, ascending."""
-        return sorted(self._history_months | self._folder_months())
+        return sorted((self._history_months - {None}) | self._folder_months())
+
+    def require_calendar_months(self, up_to: int | None = None) -> None:
+        """Raise a ValueError that says what to remove if a stored month is not on the calendar."""
+        keys = [key for key in self.months() if up_to is None or key <= up_to]
+        invalid = [key for key in keys if not (0 < key < 10**6 and 1 <= key % 100 <= 12)]
+        own = self._folder_months()
+        culprits = [
+            f"{self.path}/month={key}" if key in own else f"the rows whose month is {key}"
+            for key in [*invalid, *(self._history_months & {None})]
+        ]
+        if culprits:
+            raise ValueError(
+                f"Some extracts have no yyyyMM month. Remove {', '.join(culprits)}, "
+                "along with any copy in another store and the workbook behind it"
+            )
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """All shipments, or only those of the given months."""
-        own = self._folder_months()
-        extracts = read_if_present(self.spark, self.path, f"{SHIPMENT_SCHEMA}, month bigint")
-        if months is not None:
-            extracts = extracts.where(F.col("month").isin(*months))
-        stored = extracts.select(*SHIPMENT_COLUMNS)
+        own, month = self._folder_months(), F.col("month_key")
+        wanted = own if months is None else own & set(months)
+        folders = [escape_glob(f"{self.path}/month={key}") for key in sorted(wanted)]
+        reader = self.spark.read.schema(f"{SHIPMENT_SCHEMA}, month bigint")
+        scan = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        stored = scan.withColumn("month_key", F.col("month")).select(SHIPMENT_COLUMNS)
         if self.history is None:
             return stored
-        month = F.col("month_key")
         inherited = ~month.isin(*own) if months is None else month.isin(*set(months) - own)
-        return stored.unionByName(self.history.select(*SHIPMENT_COLUMNS).where(inherited))
+        return stored.unionByName(self.history.select(SHIPMENT_COLUMNS).where(inherited))
+
+    def write(self, shipments: DataFrame, in_month_order: bool = False) -> None:
+        """Store every month that ``shipments`` has, whole, and leave all other months alone.
+
+        Unless the rows of a month already lie together, they are gathered first, or every task
+        would write a file for every month.
+        """
+        write_extracts(shipments if in_month_order else gathered(shipments, "month_key"), self.path)
 
-    def write(self, shipments: DataFrame) -> None:
-        """Store every month that ``shipments`` has, whole, and leave all other months alone."""
-        write_extracts(shipments, self.path)
+    def write_salvaged(self, shipments: DataFrame, months: Collection[int]) -> None:
+        """Replace the given months, even by no rows, and mark them as incomplete."""
+        restate_partitions(_with_month_folder(shipments), self.path, "month", months)
+        for key in self._folder_months() & set(months):
+            touch(self.spark, f"{self.path}/month={key}/{_SALVAGED_MARK}")
+
+    def is_salvaged(self, month_key: int) -> bool:
+        """Whether :meth:`write_salvaged` was the last to write a month."""
+        return exists(self.spark, f"{self.path}/month={month_key}/{_SALVAGED_MARK}")
 
     def extract_bytes(self, month_key: int) -> int:
         """The size of a month that lies in the folder."""
         return size_in_bytes(self.spark, f"{self.path}/month={month_key}")
 
+    def sibling(self, path: str) -> "ExtractStore":
+        """A store in another folder with the same history, which is scanned for months once."""
+        other = ExtractStore(self.spark, path, self.history)
+        other._history_months = self._history_months
+        return other
+
     @cached_property
-    def _history_months(self) -> set[int]:
+    def _history_months(self) -> set[int | None]:
         if self.history is None:
             return set()
         return {row.month_key for row in self.history.select("month_key").distinct().collect()}
 
     def _folder_months(self) -> set[int]:
-        matches = (re.fullmatch(r"month=(\d+)", name) for name in subfolders(self.spark, self.path))
-        return {int(match[1]) for match in matches if match}
+        names = partition_values(self.spark, self.path, "month")
+        return {int(name) for name in names if name.isdecimal()}
 
 
-def write_extracts(shipments: DataFrame, path: str, under: Collection[str] = ()) -> None:
-    """Write one extract per month, in one store per value of the ``under`` columns.
-
-    Nothing is shuffled: each task writes the rows that it has, so no month waits on one task.
-    """
-    rows = shipments.select(*SHIPMENT_COLUMNS, *under, F.col("month_key").alias("month"))
-    replace_partitions(rows, path, [*under, "month"])
-
-
-def list_stores(spark: SparkSession, path: str) -> DataFrame:
-    """The ``folder``, ``month_key`` and ``size`` of each extract under ``folder=<name>``."""
-    layout = r"\Afolder=([^/]+)/month=([0-9]+)\z"
-    files = list_files(spark, path).where(F.col("folder").rlike(layout))
-    return files.groupBy(
-        percent_decode(F.regexp_extract("folder", layout, 1)).alias("folder"),
-        F.regexp_extract("folder", layout, 2).try_cast("bigint").alias("month_key"),
-    ).agg(F.sum("size").alias("size"))
-
-
-def read_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """Read extracts that have the declared column types, from a store, flat folder or file.
+def open_extracts(spark: SparkSession, path: str) -> ExtractStore:
+    """Open existing extracts as a store, whatever their layout and whichever names they use.
 
     Raises:
         FileNotFoundError: If there is no extract.
+        ValueError: If a file has neither our column names nor the registry's.
     """
-    if exists(spark, path):
-        reader = spark.read.schema(SHIPMENT_SCHEMA).option("pathGlobFilter", "*.parquet")
-        scan = reader.option("recursiveFileLookup", True).parquet(escape_glob(path))
-        if not scan.isEmpty() or scan.inputFiles():
-            return scan
-    raise FileNotFoundError(f"No extracts in {path}")
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No extracts in {path}")
+    if partition_values(spark, path, "month"):
+        return ExtractStore(spark, path)
+    return ExtractStore(spark, path, read_foreign_extracts(spark, path))
 
 
-def read_drifted_extracts(spark: SparkSession, path: str) -> DataFrame:
-    """Read extracts whose column types, order or presence differ from file to file.
+def read_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """All shipments of :func:`open_extracts`."""
+    return open_extracts(spark, path).read()
 
-    Tools that infer types month by month store a weight as an integer in one file and a float in
-    the next, which no single Parquet scan accepts. Executors read the footers, and files with the
-    same layout share a scan, whose paths Spark's file index needs. Absent columns and NaN become
-    null.
 
-    Raises:
-        FileNotFoundError: If there is no extract.
-    """
-    urls = pa.array(read_extracts(spark, path).inputFiles(), pa.string())
-    files = spark.createDataFrame(pa.table({"url": urls}))
-    paths_by_layout: dict[str, list[str]] = {}
-    for url, layout in files.select("url", F.pandas_udf(_layouts, "string")("url")).collect():
-        paths_by_layout.setdefault(layout, []).append(escape_glob(unquote(url)))
-    return union_extracts([spark.read.parquet(*paths) for paths in paths_by_layout.values()])
+def write_extracts(shipments: DataFrame, path: str, under: Collection[str] = ()) -> None:
+    """Write one extract per month, in one store per value of the ``under`` columns.
 
+    Nothing is shuffled: each task writes the rows that it has, so no month waits on one task.
+    """
+    replace_partitions(_with_month_folder(shipments, *under), path, [*under, "month"])
 
-def union_extracts(extracts: Collection[DataFrame]) -> DataFrame:
-    """Stack extracts by column name under the declared types, keeping repeated rows."""
 
-    def conformed(field: Field, types: dict[str, str]) -> Column:
-        # Extracts from other tools keep the workbook's headers as their column names.
-        source = next((name for name in types if name.lower() in (field.name, field.cell)), None)
-        value = F.col(source) if source else F.lit(None)
-        if types.get(source) in ("float", "double"):
-            value = F.when(~F.isnan(value), value)
-        return value.try_cast(field.type).alias(field.name)
+def read_stores(spark: SparkSession, path: str) -> DataFrame:
+    """The shipments of all stores under ``folder=<name>``, each with that ``folder``."""
+    scan = read_if_present(spark, path, f"{SHIPMENT_SCHEMA}, folder string, month bigint")
+    return scan.withColumn("month_key", F.col("month")).drop("month")
 
-    def conform(extract: DataFrame) -> DataFrame:
-        return extract.select([conformed(field, dict(extract.dtypes)) for field in FIELDS])
 
-    return reduce(DataFrame.unionByName, map(conform, extracts))
+def with_extract_size(files: DataFrame, path: str) -> DataFrame:
+    """Add the ``size`` of the extract for each row's ``folder`` and ``month_key``, if it exists.
 
+    Only those extracts are looked up, however many others lie under ``path``.
+    """
+    store = partition_folder("folder", F.col("folder"))
+    located = files.withColumn("extract", F.concat(store, F.lit("/month="), "month_key"))
+    sizes = folder_sizes(located.select("extract"), path).toDF("extract", "size")
+    return located.join(sizes, "extract", "left").drop("extract")
 
-def _layouts(urls: pd.Series) -> pd.Series:
-    def layout(url: str) -> str:
-        file_system, path = locate(url)
-        schema = pq.read_schema(path, filesystem=file_system)
-        return repr(sorted((field.name, str(field.type)) for field in schema))
 
-    return urls.map(layout)
+def _with_month_folder(shipments: DataFrame, *under: str) -> DataFrame:
+    return shipments.select(*SHIPMENT_COLUMNS, *under, F.col("month_key").alias("month"))

@@ -15,11 +15,11 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanegauge.cluster import materialize_table, ship_with_tasks
+from lanegauge.cluster import Store, materialize_table, ship_with_tasks
 from lanegauge.sources.paths import exists, full_url, make_folder
 
 ship_with_tasks(__name__)
@@ -27,15 +27,21 @@ ship_with_tasks(__name__)
 TOP_FOLDER = "."
 
 _BYTES_PER_TASK = 32 << 20
-_HIDDEN = r"(\A|/)[._]"
 _ENTRY = "file_id string, is_folder boolean, size bigint, landed_at timestamp"
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """A snapshot of the files under ``root`` with their ``size`` and ``landed_at``.
+def list_files(
+    spark: SparkSession,
+    root: str,
+    scratch: Store = materialize_table,
+    hidden: bool = False,
+    recursive: bool = True,
+) -> DataFrame:
+    """A snapshot, kept by ``scratch``, of the files under ``root`` with ``size`` and ``landed_at``.
 
     ``file_id`` is the path relative to ``root``, which splits into ``folder`` and ``file_name``.
-    Hidden names, starting with a dot or an underscore, are not listed.
+    Names that start with a dot or an underscore are a store's own bookkeeping, and are listed only
+    if ``hidden`` is set, as it should be for a landing folder.
 
     Raises:
         FileNotFoundError: If there is no such folder.
@@ -43,11 +49,34 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     if not exists(spark, root):
         raise FileNotFoundError(f"No such folder: {root}")
     url = full_url(spark, root)
-    start = spark.sql("SELECT '' AS file_id, true AS is_folder").to(StructType.fromDDL(_ENTRY))
-    top = _open_folders(start, url, recursive=False)
-    shared_out = top.repartition(spark.sparkContext.defaultParallelism, "file_id")
-    files = _open_folders(shared_out, url, recursive=True).where(~F.col("is_folder"))
-    return materialize_table(with_name_parts(files.drop("is_folder")))
+    entries = _open_folders(_as_folders(spark.sql("SELECT ''")), url, recursive=False)
+    if not hidden:
+        entries = entries.where(~is_hidden())
+    if recursive:
+        shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        entries = _open_folders(shared_out, url, recursive=True)
+    files = entries.where(~F.col("is_folder") & (F.lit(hidden) | ~is_hidden()))
+    return scratch(with_name_parts(files.drop("is_folder")))
+
+
+def folder_sizes(folders: DataFrame, root: str) -> DataFrame:
+    """The ``size`` of the data files in each of a column of distinct folders, if it has any."""
+    spark = folders.sparkSession
+    shared_out = _as_folders(folders).repartition(spark.sparkContext.defaultParallelism, "file_id")
+    entries = with_name_parts(_open_folders(shared_out, full_url(spark, root), recursive=False))
+    return entries.where(~is_hidden()).groupBy("folder").agg(F.sum("size").alias("size"))
+
+
+def is_hidden() -> Column:
+    """Whether Spark's own readers would pass over a ``file_id``."""
+    return F.col("file_id").rlike(r"(\A|/)[._]")
+
+
+def share_out(files: DataFrame) -> DataFrame:
+    """Deal some rows that have a ``size`` out to as many tasks as their bytes call for."""
+    count, size = files.agg(F.count("*"), F.sum("size")).collect()[0]
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
+    return files.repartition(max(1, min(count, tasks)))
 
 
 def with_name_parts(files: DataFrame) -> DataFrame:
@@ -63,8 +92,7 @@ def with_name_parts(files: DataFrame) -> DataFrame:
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add the binary ``content`` to some rows of :func:`list_files`, in tasks of similar size."""
-    spark = files.sparkSession
-    url = full_url(spark, root)
+    url = full_url(files.sparkSession, root)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = locate(url)
@@ -74,10 +102,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
                     content = pa.array([file.read()], pa.binary())
                 yield batch.slice(index, 1).append_column("content", content)
 
-    count, size = files.agg(F.count("*"), F.sum("size")).collect()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
-    shares = files.repartition(max(1, min(count, tasks)))
-    return shares.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
+    return share_out(files).mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -111,6 +136,10 @@ def locate(url: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", ascii_url))
 
 
+def _as_folders(paths: DataFrame) -> DataFrame:
+    return paths.toDF("file_id").withColumn("is_folder", F.lit(True)).to(StructType.fromDDL(_ENTRY))
+
+
 def _open_folders(entries: DataFrame, url: str, recursive: bool) -> DataFrame:
     """Replace each folder among the entries with what it holds."""
 
@@ -119,7 +148,8 @@ def _open_folders(entries: DataFrame, url: str, recursive: bool) -> DataFrame:
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for name in batch["file_id"].filter(batch["is_folder"]).to_pylist():
-                found = file_system.get_file_info(FileSelector(f"{base}/{name}", False, recursive))
+                folder = FileSelector(f"{base}/{name}", allow_not_found=True, recursive=recursive)
+                found = file_system.get_file_info(folder)
                 columns = [
                     [posixpath.relpath(entry.path, base) for entry in found],
                     [entry.type == FileType.Directory for entry in found],
@@ -128,4 +158,4 @@ def _open_folders(entries: DataFrame, url: str, recursive: bool) -> DataFrame:
                 ]
                 yield pa.record_batch(columns, schema=batch.schema)
 
-    return entries.mapInArrow(visit, _ENTRY).where(~F.col("file_id").rlike(_HIDDEN))
+    return entries.mapInArrow(visit, _ENTRY)

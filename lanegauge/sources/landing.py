@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize_table
+from lanegauge.cluster import Store
 from lanegauge.functions.cells import named_month
 from lanegauge.schema import CELL_COLUMNS
 from lanegauge.sources.files import TOP_FOLDER, list_files, read_files
@@ -28,9 +28,11 @@ def is_well_named() -> Column:
     return F.col("file_month").isNotNull()
 
 
-def discover_drops(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """List the files under a folder with the months that their names promise."""
-    return with_named_month(list_files(spark, raw_dir))
+def discover_drops(
+    spark: SparkSession, raw_dir: str, scratch: Store, recursive: bool = True
+) -> DataFrame:
+    """List all files of a landing folder, however named, with the months that they promise."""
+    return with_named_month(list_files(spark, raw_dir, scratch, hidden=True, recursive=recursive))
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,14 @@ class Landing:
         return cls(files, rows.join(F.broadcast(one_per_month), "file_id"))
 
     @classmethod
-    def from_workbooks(cls, workbooks: DataFrame) -> Self:
-        """Decode ``file_id``, ``folder``, ``file_name`` and ``content``; strays stay unopened."""
+    def from_workbooks(cls, workbooks: DataFrame, scratch: Store) -> Self:
+        """Decode ``file_id``, ``folder``, ``file_name`` and ``content``; strays stay unopened.
+
+        The decoded rows are a ``scratch`` table, and the landing lasts only as long as that.
+        """
         named = with_named_month(workbooks.select("file_id", "folder", "file_name", "content"))
         content = F.when(is_well_named(), F.col("content")).otherwise(F.lit(b""))
-        records = materialize_table(read_workbooks(named.withColumn("content", content)))
+        records = scratch(read_workbooks(named.withColumn("content", content)))
         files = records.where(is_outline()).drop("row_no", "row_count", *CELL_COLUMNS)
         rows = records.where(~is_outline()).select(
             "file_id", "folder", "file_month", F.col("row_no").alias("row_id"), *CELL_COLUMNS
@@ -73,12 +78,12 @@ class Landing:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, raw_dir: str, skip_months: Collection[int] = ()
+        cls, spark: SparkSession, raw_dir: str, scratch: Store, skip_months: Collection[int] = ()
     ) -> Self:
         """The workbooks directly in a folder. Those of ``skip_months`` are listed but not read."""
-        listing = discover_drops(spark, raw_dir).where(F.col("folder") == TOP_FOLDER)
+        listing = discover_drops(spark, raw_dir, scratch, recursive=False)
         wanted = is_well_named() & ~F.col("month_key").isin(*skip_months)
-        opened = cls.from_workbooks(read_files(listing.where(wanted), raw_dir))
+        opened = cls.from_workbooks(read_files(listing.where(wanted), raw_dir), scratch)
         unopened = listing.where(~wanted).drop("size", "landed_at")
         return cls(opened.files.unionByName(unopened, allowMissingColumns=True), opened.rows)
 

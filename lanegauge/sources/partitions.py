@@ -1,11 +1,15 @@
 """Partitioned tables that are rewritten one partition at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lanegauge.sources.paths import escape_glob, exists
+from lanegauge.sources.paths import escape_glob, exists, names_in
+
+# The characters that Spark writes as %XX in the name of a partition's folder.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -27,6 +31,40 @@ def replace_partitions(
     writer.partitionBy(*by).format(file_format).save(path)
 
 
+def restate_partitions(
+    rows: DataFrame, path: str, by: str, values: Collection[object] | None = None
+) -> None:
+    """Make ``rows`` all that the table holds, or all that it holds for the given ``values``.
+
+    A partition that is stored but now has no rows is replaced by an empty one. Only where there
+    could be such a partition is ``rows`` computed twice.
+    """
+    stale = set(partition_values(rows.sparkSession, path, by))
+    if values is not None:
+        stale &= set(map(str, values))
+    if stale:
+        stale -= {row[0] for row in rows.select(F.col(by).cast("string")).distinct().collect()}
+    replace_partitions(rows, path, [by])
+    for value in sorted(stale):
+        rows.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={value}")
+
+
+def partition_values(spark: SparkSession, path: str, by: str) -> list[str]:
+    """The values of a table's first partition column, from the names of its folders."""
+    return [name.removeprefix(f"{by}=") for name in names_in(spark, path, f"{by}=*")]
+
+
+def partition_folder(by: str, value: Column) -> Column:
+    """The name of the folder in which Spark stores the partition of a value."""
+
+    def spelt(character: Column) -> Column:
+        escaped = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(_ESCAPED), escaped).otherwise(character)
+
+    characters = F.transform(F.split(value.cast("string"), ""), spelt)
+    return F.concat(F.lit(f"{by}="), F.array_join(characters, ""))
+
+
 def gathered(rows: DataFrame, *by: str) -> DataFrame:
     """Bring each partition's rows together before a write, still splitting the large ones."""
     return rows.hint("rebalance", *by)

@@ -1,6 +1,7 @@
 """Questions about a single path, answered by the file system that Spark would use for it."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -11,11 +12,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The names of the folders directly in ``path``, which need not exist."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file rather than a folder or nothing."""
     file_system, location = hadoop_location(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def names_in(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The names that match a glob directly in ``path``, which need not exist."""
+    return [entry.getPath().getName() for entry in _matches(spark, path, pattern)]
+
+
+def holds_any(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether :func:`names_in` would find anything, without fetching the names."""
+    return len(_matches(spark, path, pattern)) > 0
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -30,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    file_system, location = hadoop_location(spark, path)
+    file_system.createNewFile(location)
+
+
 def full_url(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, so that it means the same on every executor."""
     file_system, location = hadoop_location(spark, path)
@@ -45,3 +61,8 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple:
     """Hadoop's file system for a path, and the path in the form that it takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _matches(spark: SparkSession, path: str, pattern: str) -> Sequence:
+    file_system, location = hadoop_location(spark, f"{escape_glob(path)}/{pattern}")
+    return file_system.globStatus(location) or []

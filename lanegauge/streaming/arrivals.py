@@ -3,18 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from lanegauge.cluster import spread
+from lanegauge.cluster import scratch_tables, spread
 from lanegauge.functions.months import year_of
 from lanegauge.jobs.ingest import load_folders
-from lanegauge.jobs.ledger import LEDGER_COLUMNS, close_ledger
+from lanegauge.jobs.ledger import LEDGER_COLUMNS, ledger_entries, log_ledger
+from lanegauge.operators.file_checks import REJECTED, SKIPPED, UNREADABLE
 from lanegauge.operators.row_checks import faulty_row_counts
 from lanegauge.rules import IngestRules
+from lanegauge.sources.files import is_hidden
 from lanegauge.sources.keyed_table import KeyedTable
-from lanegauge.sources.landing import Landing
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.landing import Landing, discover_drops, is_well_named
+from lanegauge.sources.partitions import read_if_present, replace_partitions, restate_partitions
+from lanegauge.streaming.feeds import stream_files
 from lanegauge.streaming.runner import start
 
+_LEDGER_SCHEMA = f"file_id string, {LEDGER_COLUMNS}, batch_id bigint"
+_NO_BATCH = -1
 _COUNTS_SCHEMA = (
     "file_id bigint, month_key bigint, row_count bigint, not_numeric_rows bigint, "
     "negative_rows bigint, wrong_month_rows bigint, unlabelled_rows bigint, trips bigint, "
@@ -28,25 +34,41 @@ def follow_workbooks(
     """Load a stream of workbooks into ``<out_dir>/extracts``, judging each on its own.
 
     ``files`` has ``file_id``, ``folder``, ``file_name`` and ``content``. A replayed batch replaces
-    its own extracts and its own part of the ledger. No batch lists or reads what earlier ones
-    stored, so the ledger leaves the size of extracts unmeasured. A stream sees a path only once;
-    a rejected file's replacement is loaded by a batch ingest into the same extracts.
+    its own extracts and its own part of the ledger, and no batch reads what earlier ones stored. A
+    stream sees a path only once; a rejected file's replacement is loaded by a batch ingest into the
+    same extracts.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        landing = Landing.from_workbooks(spread(batch, "file_id"))
-        decisions = load_folders(landing, f"{out_dir}/extracts", rules, stop_at_failure=False)
-        ledger = close_ledger(landing.files, decisions.withColumn("size", F.lit(None)))
-        entries = ledger.withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(entries, f"{out_dir}/ledger", ["batch_id"])
+        _load_batch(batch, batch_id, out_dir, rules)
 
     return start(files.withColumn("file_id", F.col("file_id").cast("string")), load, out_dir, every)
 
 
+def watch_folder(
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    rules: IngestRules = IngestRules(),
+    every: str | None = None,
+) -> StreamingQuery:
+    """:func:`follow_workbooks` for a landing folder, with its empty and hidden files reported too.
+
+    No stream delivers those, so they are listed at the start and after every batch. They stand in
+    the ledger for as long as they exist: an empty download as rejected, the others as skipped.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        _load_batch(batch, batch_id, out_dir, rules)
+        _report_undelivered(batch.sparkSession, raw_dir, out_dir)
+
+    _report_undelivered(spark, raw_dir, out_dir)
+    return start(stream_files(spark, raw_dir), load, out_dir, every)
+
+
 def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every workbook that :func:`follow_workbooks` has seen, rejected and skipped ones included."""
-    schema = f"file_id string, {LEDGER_COLUMNS}, batch_id bigint"
-    return read_if_present(spark, f"{out_dir}/ledger", schema)
+    return read_if_present(spark, f"{out_dir}/ledger", _LEDGER_SCHEMA)
 
 
 def counts_table(out_dir: str) -> KeyedTable:
@@ -65,3 +87,29 @@ def follow_rows(
 
     counts = faulty_row_counts(Landing.from_tables(files, rows).rows)
     return start(counts, store, out_dir, every, "update")
+
+
+def _load_batch(batch: DataFrame, batch_id: int, out_dir: str, rules: IngestRules) -> None:
+    with scratch_tables(batch.sparkSession) as scratch:
+        landing = Landing.from_workbooks(spread(batch, "file_id"), scratch)
+        decisions = load_folders(landing, f"{out_dir}/extracts", rules, stop_at_failure=False)
+        entries = ledger_entries(landing.files, decisions).withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(entries, f"{out_dir}/ledger", ["batch_id"])
+    stored = f"{out_dir}/ledger/batch_id={batch_id}"
+    log_ledger(read_if_present(batch.sparkSession, stored, LEDGER_COLUMNS))
+
+
+def _report_undelivered(spark: SparkSession, raw_dir: str, out_dir: str) -> None:
+    is_download = is_well_named() & ~is_hidden()
+    outcome = {
+        "status": F.when(is_download, REJECTED).otherwise(SKIPPED),
+        "reason": F.when(is_download, UNREADABLE),
+        "warned": F.lit(False),
+        "batch_id": F.lit(_NO_BATCH),
+        **dict.fromkeys(["rows_written", "trips_written", "bytes_written"], F.lit(0)),
+    }
+    with scratch_tables(spark) as scratch:
+        files = discover_drops(spark, raw_dir, scratch).where(is_hidden() | (F.col("size") == 0))
+        entries = files.withColumns(outcome).to(StructType.fromDDL(_LEDGER_SCHEMA))
+        restate_partitions(entries, f"{out_dir}/ledger", "batch_id", [_NO_BATCH])
+        log_ledger(entries)

@@ -1,15 +1,16 @@
 """Streams of what arrives in a folder: the files of a table, extracts, or whole workbooks."""
 
+import re
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lanegauge.schema import SHIPMENT_SCHEMA
+from lanegauge.schema import FIELDS, SHIPMENT_SCHEMA
 from lanegauge.sources.files import with_name_parts
 from lanegauge.sources.paths import escape_glob, full_url
-from lanegauge.sources.tables import SCHEMAS
+from lanegauge.sources.tables import SCHEMAS, table_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -18,25 +19,29 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read the files of a data folder's table as a stream, oldest first."""
-    # A file stream insists that a plain path is a folder. A pattern may also match one file.
-    pattern = f"{escape_glob(str(data_dir))}/{name}[.]parquet"
-    return _reader(spark, SCHEMAS[name], files_per_batch).parquet(pattern)
+    path = _as_pattern(table_path(str(data_dir), name))
+    return _reader(spark, SCHEMAS[name], files_per_batch).parquet(path)
 
 
 def stream_extracts(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read a store's shipments as its months appear.
+    """Read shipments as their files appear, under our column names or the registry's.
 
-    A stream only adds rows. After a month was replaced, follow the store anew into a new folder.
+    A replaced month arrives again in full. Files that it displaced before they were read are gone,
+    and are passed over.
     """
-    reader = _reader(spark, SHIPMENT_SCHEMA, files_per_batch)
-    return reader.parquet(escape_glob(path), pathGlobFilter="*.parquet", recursiveFileLookup=True)
+    registry_schema = ", ".join(f"{field.cell} {field.type}" for field in FIELDS)
+    reader = _reader(spark, f"{SHIPMENT_SCHEMA}, {registry_schema}", files_per_batch)
+    files = reader.option("ignoreMissingFiles", True).parquet(
+        _as_pattern(path), pathGlobFilter="*.parquet", recursiveFileLookup=True
+    )
+    return files.select([F.coalesce(field.name, field.cell).alias(field.name) for field in FIELDS])
 
 
 def stream_files(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
     """Stream the ``file_id``, ``folder``, ``file_name`` and ``content`` of files as they land.
 
-    Spark delivers each path once, and an empty file never, so a file must be whole when it gets
-    its name.
+    Spark delivers each path once, so a file must be whole when it gets its name. It never delivers
+    an empty or a hidden file.
     """
     reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
     files = reader.option("recursiveFileLookup", True).load(escape_glob(root))
@@ -45,6 +50,11 @@ def stream_files(spark: SparkSession, root: str, files_per_batch: int = 10_000)
     return with_name_parts(files.select(relative.alias("file_id"), "content"))
 
 
+def _as_pattern(path: str) -> str:
+    # A file stream insists that a plain path is a folder. A pattern may also match one file.
+    return re.sub(r"\.(?=parquet\Z)", "[.]", escape_glob(path))
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     # By default Spark ignores a file dated a week before the newest, as a late copy can be.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}

@@ -1,65 +1,111 @@
-"""Lane rates and the index, kept current while shipments arrive.
+"""Lane rates and the index, kept current while extracts arrive or are replaced.
 
-Both jobs hold one cell of running sums per lane and month in Spark's state store. They set no
-watermark on purpose: the registry delivers months years late, and those must still count.
+A batch only says which months have new files. Those months are then summed afresh from the store,
+so a month that was replaced is never added to its old self, a replayed batch changes nothing, and
+no month is ever too late. The stream keeps no state but its offsets.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lanegauge.cluster import materialize
+from lanegauge.functions.months import year_of
+from lanegauge.functions.numbers import totals
 from lanegauge.operators import basket
-from lanegauge.operators.lanes import lane_months
+from lanegauge.operators.lanes import distinct_months, lane_months
 from lanegauge.rules import IndexRules
-from lanegauge.sources.keyed_table import KeyedTable
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.extracts import open_extracts
+from lanegauge.sources.partitions import (
+    gathered,
+    read_if_present,
+    replace_partitions,
+    restate_partitions,
+)
+from lanegauge.streaming.feeds import stream_extracts
 from lanegauge.streaming.runner import start
 
 _RATES_SCHEMA = (
-    "lane string, row_count bigint, trips bigint, rate double, density double, batch_id bigint, "
+    "lane string, row_count bigint, trips bigint, kg double, rate double, density double, "
     "month_key bigint"
 )
+_VOLUMES_SCHEMA = "lane string, trips bigint, year int"
 _INDEX_SCHEMA = (
     "lanes array<struct<lane: string, month_key: bigint, rate: double, change: double, "
     "factor: double, residual: double>>"
 )
 
 
-def rates_table(out_dir: str) -> KeyedTable:
-    """The rates that :func:`follow_lane_rates` keeps, one row per month and lane."""
-    keys = ["month_key", "lane"]
-    return KeyedTable(f"{out_dir}/rates", _RATES_SCHEMA, keys, ["batch_id"], "month_key")
-
-
 def follow_lane_rates(
-    shipments: DataFrame, out_dir: str, rules: IndexRules = IndexRules(), every: str | None = None
+    spark: SparkSession,
+    extract_dir: str,
+    out_dir: str,
+    rules: IndexRules = IndexRules(),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Upsert the lane-months that each batch changes, rewriting only their months."""
+    """Keep a table of all lane-month rates, rewriting only the months that a batch touches."""
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        rates_table(out_dir).upsert(changed.withColumn("batch_id", F.lit(batch_id)))
+    def refresh(arrived: DataFrame, _: int) -> None:
+        _refresh_rates(arrived, extract_dir, out_dir, rules)
 
-    return start(lane_months(shipments, rules), store, out_dir, every, "update")
+    return start(stream_extracts(spark, extract_dir), refresh, out_dir, every)
 
 
 def follow_index(
-    shipments: DataFrame, out_dir: str, rules: IndexRules = IndexRules(), every: str | None = None
+    spark: SparkSession,
+    extract_dir: str,
+    out_dir: str,
+    rules: IndexRules = IndexRules(),
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Choose the basket afresh after each batch and replace the stored latest index.
+    """Keep the rates too, choose the basket afresh after each batch and replace the latest index.
 
-    The index is rebuilt from the cells in state, never from earlier shipments. It is stored as
-    one nested row, so lanes that left the basket vanish even if none remains.
+    The busiest lanes are found from stored yearly totals, and only their cells are read. The index
+    is stored as one nested row, so lanes that left the basket vanish even if none remains.
     """
 
-    def refresh(cells: DataFrame, _: int) -> None:
-        latest = basket.latest_period(basket.basket_panel(cells, rules)).where(basket.is_kept())
+    def refresh(arrived: DataFrame, _: int) -> None:
+        months = _refresh_rates(arrived, extract_dir, out_dir, rules)
+        cells = read_rates(arrived.sparkSession, out_dir)
+        volumes = _refresh_volumes(cells, months, f"{out_dir}/volumes")
+        busiest = [row.lane for row in basket.top_lanes(volumes, rules.top_n).collect()]
+        panel = basket.basket_panel(cells.where(F.col("lane").isin(busiest)), rules)
+        latest = basket.latest_period(panel).where(basket.is_kept())
         entry = F.struct("lane", "month_key", "rate", "change", "factor", "residual")
         index = latest.agg(F.collect_list(entry).alias("lanes"), F.lit("latest").alias("issue"))
         replace_partitions(index, f"{out_dir}/index", ["issue"])
 
-    return start(lane_months(shipments, rules), refresh, out_dir, every, "complete")
+    return start(stream_extracts(spark, extract_dir), refresh, out_dir, every)
+
+
+def read_rates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rates that either stream keeps, one row per month and lane."""
+    return read_if_present(spark, f"{out_dir}/rates", _RATES_SCHEMA)
 
 
 def read_latest_index(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lanes of the index that :func:`follow_index` stored last."""
     return read_if_present(spark, f"{out_dir}/index", _INDEX_SCHEMA).select(F.inline("lanes"))
+
+
+def _refresh_rates(
+    arrived: DataFrame, extract_dir: str, out_dir: str, rules: IndexRules
+) -> list[int]:
+    """Restate the months that have new rows, sorted by lane so that a few lanes are found fast."""
+    months = distinct_months(arrived.where(F.isnotnull("month_key")))
+    if months:
+        cells = lane_months(open_extracts(arrived.sparkSession, extract_dir).read(months), rules)
+        cells = materialize(cells.select("month_key", "lane", "row_count", *basket.MONTHLY_FIGURES))
+        ordered = gathered(cells, "month_key").sortWithinPartitions("month_key", "lane")
+        restate_partitions(ordered, f"{out_dir}/rates", "month_key", months)
+    return months
+
+
+def _refresh_volumes(cells: DataFrame, months: list[int], table_dir: str) -> DataFrame:
+    """Restate each lane's trips in the years of some months, and return its trips of all time."""
+    years = {month // 100 for month in months}
+    touched = cells.withColumn("year", year_of(F.col("month_key"))).where(F.col("year").isin(years))
+    yearly = touched.groupBy("year", "lane").agg(*totals("trips"))
+    restate_partitions(gathered(yearly, "year"), table_dir, "year", years)
+    stored = read_if_present(cells.sparkSession, table_dir, _VOLUMES_SCHEMA)
+    return stored.groupBy("lane").agg(*totals("trips"))
