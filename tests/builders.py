@@ -126,7 +126,13 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def stored_files(folder: Path | str) -> dict[Path, int]:
     """The modification time of each data file under a folder, to show that none was rewritten."""
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
+    return {path: path.stat().st_mtime_ns for path in output_files(folder, "part-*")}
+
+
+def output_files(folder: Path | str, pattern: str = "*") -> list[Path]:
+    """The files under a folder, apart from the reports of the runs that wrote them."""
+    files = (path for path in Path(folder).rglob(pattern) if path.is_file())
+    return [path for path in files if "_report" not in path.relative_to(folder).parts]
 
 
 def package(sheet_data: str, strings: str = "") -> bytes:

@@ -1,9 +1,15 @@
 """The command line, from a folder of made-up workbooks to the bulletin."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from lanegauge import cli
-from tests.builders import drop, drop_of, shipment, stored_files, write_workbooks
+from lanegauge.schema import REQUIRED_HEADERS
+from lanegauge.sources.extracts import read_extracts
+from tests.builders import drop, drop_of, output_files, shipment, stored_files, write_workbooks
+from tests.comparing import records
 
 SMALL = ["--min-rows", "10"]
 
@@ -33,7 +39,7 @@ def test_a_cycle_issues_the_bulletin_of_the_months_before_a_bad_file(work):
 def test_single_steps_give_the_same_bulletin(work, tmp_path):
     assert run("ingest", work / "raw", tmp_path / "store", *SMALL) == 1
     assert run("publish", tmp_path / "store", tmp_path / "copy") == 0
-    assert run("index", tmp_path / "copy", tmp_path / "index", "--drifted") == 0
+    assert run("index", tmp_path / "copy", tmp_path / "index") == 0
     assert run("bulletin", tmp_path / "index", tmp_path) == 0
     assert (tmp_path / "index.html").read_bytes() == (work / "reports/index.html").read_bytes()
 
@@ -48,6 +54,7 @@ def test_thresholds_are_options(work, tmp_path):
     [
         ("inventory", "raw", [], 0, "202103"),
         ("profile", "raw", [], 0, "|17 "),
+        ("profile", "raw", [], 0, "median_rows"),
         ("check", "raw", SMALL, 1, "|not_numeric|GALONES"),
         ("route", "extracts", ["a.*b"], 0, "125.0"),
     ],
@@ -87,6 +94,62 @@ def test_a_named_query_can_be_stored(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().first_month == "2020-11"
 
 
+def test_every_fault_can_be_stored_when_there_are_too_many_to_show(spark, tmp_path, caplog):
+    write_workbooks(tmp_path / "raw", *[drop(202101 + at, header=["X"]) for at in range(7)])
+    assert run("check", tmp_path / "raw") == 1
+    assert "Store them all with --out" in caplog.text
+    assert run("check", tmp_path / "raw", "--out", tmp_path / "faults") == 1
+    assert spark.read.parquet(str(tmp_path / "faults")).count() == 7 * (17 + 1)
+
+
+def test_a_named_query_takes_its_thresholds(spark, awkward_dir, tmp_path):
+    out = str(tmp_path / "verdicts")
+    assert run("query", "drop_verdicts", awkward_dir, "--min-rows", 9999, "--out", out) == 0
+    assert spark.read.parquet(out).where("valid").isEmpty()
+    assert run("query", "store_coverage", awkward_dir, "--min-rows", 5) == 2
+
+
+@pytest.fixture(scope="module")
+def registry_named(work, tmp_path_factory):
+    """The extracts of ``work`` as one flat folder whose columns have the registry's names."""
+    folder = tmp_path_factory.mktemp("registry")
+    for at, path in enumerate(stored_files(work / "extracts")):
+        table = pq.ParquetFile(path).read().rename_columns(REQUIRED_HEADERS)
+        pq.write_table(table.replace_schema_metadata(), folder / f"extracto_{at}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "command", [["history"], ["vintages"], ["export"], ["route", "a", "--out"]]
+)
+def test_both_namings_give_the_same_answer(work, registry_named, tmp_path, command):
+    def output(extract_dir, out_dir) -> list[str]:
+        assert run(command[0], extract_dir, *command[1:], out_dir) == 0
+        return sorted(str(content(path)) for path in output_files(out_dir, "[!._]*"))
+
+    def content(path) -> object:
+        return records(pq.read_table(path)) if path.suffix == ".parquet" else path.read_bytes()
+
+    expected = output(work / "extracts", tmp_path / "own")
+    assert expected and output(registry_named, tmp_path / "registry") == expected
+
+
+def test_an_ingest_carries_on_from_registry_named_extracts(spark, registry_named, tmp_path):
+    store = shutil.copytree(registry_named, tmp_path / "store")
+    write_workbooks(tmp_path / "raw", drop(202102), drop(202103))
+    assert run("ingest", tmp_path / "raw", store, *SMALL) == 0
+    months = read_extracts(spark, str(store)).groupBy("month_key").count()
+    assert sorted(months.collect()) == [(202101, 12), (202102, 12), (202103, 10)]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_month_off_the_calendar_is_named_and_not_published(tmp_path, caplog):
+    write_workbooks(tmp_path / "raw", drop(202113))
+    assert run("cycle", tmp_path / "raw", tmp_path, *SMALL) == 2
+    assert f"Remove {tmp_path}/extracts/month=202113" in caplog.text
+    assert not (tmp_path / "published").exists()
+
+
 @pytest.mark.usefixtures("spark")
 def test_wrong_input_is_explained(tmp_path, caplog):
     assert run("index", tmp_path, tmp_path / "index") == 2

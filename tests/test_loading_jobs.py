@@ -116,12 +116,14 @@ def test_conversion_returns_the_rows_that_went_into_the_workbooks(spark, awkward
 def test_conversion_skips_what_is_done_and_reports_what_it_cannot_do(spark, tmp_path):
     raw, out = tmp_path / "raw", str(tmp_path / "out")
     write_workbooks(raw, drop(202101, size=2), drop(202102, header=["MES"]))
-    failures = convert.convert_folder(spark, str(raw), out).collect()
-    assert [row[1:] for row in failures] == [(download_name(202102), "missing_columns")]
+    write_workbooks(raw, drop(202103, size=0))
+    report = sorted(convert.convert_folder(spark, str(raw), out).collect())
+    assert [row[2:] for row in report] == [(None, 2), ("missing_columns", 10), (None, 0)]
     first_run = stored_files(out)
 
     write_workbooks(raw, drop(202101, size=5), drop(202102, size=1))
-    assert convert.convert_folder(spark, str(raw), out).isEmpty()
+    (opened,) = convert.convert_folder(spark, str(raw), out).collect()
+    assert opened[1:] == (download_name(202102), None, 1)
     assert first_run.items() <= stored_files(out).items()
     assert convert.read_converted(spark, out, "file_id", "string").count() == 3
 

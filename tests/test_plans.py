@@ -1,10 +1,20 @@
 """The physical plans keep the shapes that the jobs rely on at scale."""
 
+from collections.abc import Callable
+
 import pytest
+from pyspark.sql import DataFrame
 
+from lanegauge import IngestRules
 from lanegauge.cluster import BROADCAST_LIMIT_SETTING
+from lanegauge.jobs.cycle import run_cycle
+from lanegauge.operators.lane_profiles import density_spread
+from lanegauge.operators.lanes import lane_rows
+from lanegauge.operators.outliers import clip_outliers
 from lanegauge.plans import bulletins, index, quality, rates
+from lanegauge.sources.extracts import ExtractStore, read_extracts
 from lanegauge.sources.files import list_files
+from tests.builders import drop, frame, landing_of, series, stored_files
 
 
 @pytest.fixture
@@ -55,3 +65,45 @@ def test_a_listing_over_the_limit_is_not_broadcast(spark, tmp_path, capsys):
     others = spark.range(1_000_000).selectExpr("string(id) AS file_id")
     others.join(list_files(spark, str(tmp_path)), "file_id").explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_filter_on_the_month_prunes_a_store(spark, tmp_path, capsys):
+    ExtractStore(spark, str(tmp_path)).write(frame(spark, "shipments", series("A → B", [1, 2, 3])))
+    read_extracts(spark, str(tmp_path)).where("month_key <= 202102").explain("formatted")
+    (filters,) = [line for line in capsys.readouterr().out.splitlines() if "PartitionFil" in line]
+    assert "<= 202102" in filters
+
+
+def test_files_do_not_multiply_with_the_tasks_that_write_them(spark, tmp_path):
+    mixed = frame(spark, "shipments", series("A → B", [1, 2, 3]) * 50).repartition(8)
+    ExtractStore(spark, str(tmp_path)).write(mixed)
+    assert len(stored_files(tmp_path)) == 3
+
+
+def counting_passes(spark, rows: list[dict]) -> tuple[DataFrame, Callable[[], float]]:
+    """Some shipments, and a function that tells how often they have been read."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    shipments = frame(spark, "shipments", rows)
+    return shipments.mapInArrow(count, shipments.schema), lambda: seen.value / len(rows)
+
+
+def test_a_cycle_reads_a_flat_history_twice(spark, tmp_path):
+    history, passes = counting_passes(spark, series("A → B", [1, 2, 3]))
+    working = ExtractStore(spark, f"{tmp_path}/working", history)
+    stores = working, working.sibling(f"{tmp_path}/published")
+    run_cycle(landing_of(spark, drop(202104)), *stores, *[f"{tmp_path}/out"] * 2, IngestRules(10))
+    assert passes() == 2
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("operator", [density_spread, clip_outliers])
+def test_a_hot_lane_costs_no_second_pass_over_shipments(spark, operator):
+    rows = [row for kg in range(1, 30) for row in series("A → B", [kg], kg=1000.0 * kg)]
+    shipments, passes = counting_passes(spark, rows)
+    assert len(operator(lane_rows(shipments)).collect()) == passes() == 1

@@ -19,6 +19,7 @@ from tests.builders import (
     frame,
     index_file,
     landing_of,
+    output_files,
     series,
     shipment,
     stored_files,
@@ -34,13 +35,16 @@ HISTORY = [
 
 
 def texts(folder) -> dict[str, str]:
-    files = (path for path in folder.rglob("*") if path.is_file())
-    return {str(path.relative_to(folder)): path.read_text("utf-8") for path in files}
+    return {str(path.relative_to(folder)): path.read_text("utf-8") for path in output_files(folder)}
+
+
+def store_of(spark, folder, rows: list[dict]) -> ExtractStore:
+    return ExtractStore(spark, str(folder / "extracts"), frame(spark, "shipments", rows))
 
 
 def test_the_document_names_exclusions_and_keeps_nulls_and_accents(spark, tmp_path, caplog):
     caplog.set_level(logging.INFO, "lanegauge")
-    index.publish_index(frame(spark, "shipments", HISTORY), str(tmp_path))
+    index.publish_index(store_of(spark, tmp_path, HISTORY), str(tmp_path))
     text = texts(tmp_path)["indice_202103.json"]
     stored = {name: json.loads(text)[key] for name, key in DOCUMENT_KEYS.items()}
     absent = dict.fromkeys(["rate", "trips", "density"])
@@ -74,9 +78,9 @@ def test_a_rerun_replaces_only_its_own_month(spark, tmp_path):
 
 @pytest.mark.parametrize("month_key", [202113, None])
 def test_an_invalid_month_fails_the_index_even_on_an_ineligible_row(spark, tmp_path, month_key):
-    rows = frame(spark, "shipments", [shipment(), shipment(month_key, paid=0.0)])
+    store = store_of(spark, tmp_path, [shipment(), shipment(month_key, paid=0.0)])
     with pytest.raises(ValueError, match="no yyyyMM month"):
-        index.publish_index(rows, str(tmp_path))
+        index.publish_index(store, str(tmp_path))
     assert not texts(tmp_path)
 
 

@@ -115,15 +115,21 @@ def test_drifted_extracts_share_one_schema(spark, tmp_path):
     ]
     for at, row in enumerate(as_stored):
         pq.write_table(pa.Table.from_pylist([row, row]), tmp_path / f"extracto [ñ] {at}.parquet")
-    assert_same_rows(extracts.read_drifted_extracts(spark, str(tmp_path)), rows * 2)
+    assert_same_rows(extracts.read_extracts(spark, str(tmp_path)), rows * 2)
 
 
-@pytest.mark.parametrize("read", [extracts.read_extracts, extracts.read_drifted_extracts])
-def test_a_folder_without_extracts_is_an_error(spark, tmp_path, read):
+def test_extracts_with_unknown_columns_are_refused(spark, tmp_path):
+    pq.write_table(pa.Table.from_pylist([shipment()]), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"MES": [202102], "weight": [1.0]}), tmp_path / "b.parquet")
+    with pytest.raises(ValueError, match="b.parquet is no extract"):
+        extracts.read_extracts(spark, str(tmp_path))
+
+
+def test_a_folder_without_extracts_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("no extract")
     for folder in (tmp_path, tmp_path / "mistyped"):
         with pytest.raises(FileNotFoundError):
-            read(spark, str(folder))
+            extracts.read_extracts(spark, str(folder))
 
 
 class TestKeyedTable:

@@ -10,16 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanegauge import IndexRules, IngestRules
+from lanegauge.cluster import shared_folder
 from lanegauge.jobs.ingest import ingest_folders
 from lanegauge.plans import streams, streams_sql
-from lanegauge.sources.extracts import read_extracts
+from lanegauge.sources.extracts import ExtractStore, read_extracts
+from lanegauge.sources.paths import names_in
 from lanegauge.sources.tables import read_table, table_path
 from lanegauge.streaming import arrivals, movers, rates, runner
-from lanegauge.streaming.feeds import stream_files, stream_table
+from lanegauge.streaming.feeds import stream_table
 from tests.builders import (
     NOON,
     arrow_table,
     drop,
+    drop_tables,
+    frame,
     read_rows,
     series,
     workbook_rows,
@@ -67,17 +71,17 @@ def deliver(tmp_path: Path, name: str, rows: list[dict], module, follow: Callabl
 
 def test_lane_rates(spark, awkward_dir, tmp_path):
     def follow():
-        return rates.follow_lane_rates(stream_table(spark, str(tmp_path), "shipments"), out)
+        return rates.follow_lane_rates(spark, table_path(str(tmp_path), "shipments"), out)
 
     out = str(tmp_path / "out")
     deliver(tmp_path, "shipments", read_rows(awkward_dir, "shipments"), rates, follow)
-    stored = rates.rates_table(out).read(spark).drop("batch_id")
+    stored = rates.read_rates(spark, out).drop("kg")
     assert_same_rows(stored, run_sql(streams_sql.STREAM_LANE_RATES, awkward_dir))
 
 
 def test_index(spark, awkward_dir, tmp_path):
     def follow():
-        return rates.follow_index(stream_table(spark, str(tmp_path), "shipments"), out)
+        return rates.follow_index(spark, table_path(str(tmp_path), "shipments"), out)
 
     out = str(tmp_path / "out")
     deliver(tmp_path, "shipments", read_rows(awkward_dir, "shipments"), rates, follow)
@@ -88,14 +92,31 @@ def test_index(spark, awkward_dir, tmp_path):
 def test_a_late_month_can_empty_the_basket(spark, tmp_path):
     def lanes_after(rows: list[dict]) -> list[str]:
         arrive(tmp_path, "shipments", rows)
-        shipments, out = stream_table(spark, str(tmp_path), "shipments"), str(tmp_path / "out")
-        rates.follow_index(shipments, out, IndexRules(top_n=1)).awaitTermination()
+        shipments, out = table_path(str(tmp_path), "shipments"), str(tmp_path / "out")
+        rates.follow_index(spark, shipments, out, IndexRules(top_n=1)).awaitTermination()
         return [row.lane for row in rates.read_latest_index(spark, out).collect()]
 
     assert lanes_after(series("A → B", [None, 100])) == ["A → B"]
     assert lanes_after(series("busy but light → B", [100], trips=50, kg=1000.0)) == []
 
 
+def test_a_replaced_month_takes_the_place_of_its_old_rows(spark, tmp_path):
+    store, rules = ExtractStore(spark, str(tmp_path / "store")), IndexRules(top_n=1)
+
+    def follow(rows: list[dict]) -> tuple[list, list]:
+        store.write(frame(spark, "shipments", rows))
+        rates.follow_lane_rates(spark, store.path, f"{tmp_path}/a").awaitTermination()
+        rates.follow_index(spark, store.path, f"{tmp_path}/b", rules).awaitTermination()
+        cells = rates.read_rates(spark, f"{tmp_path}/a").select("month_key", "row_count", "rate")
+        index = rates.read_latest_index(spark, f"{tmp_path}/b").select("lane", "month_key", "rate")
+        return sorted(cells.collect()), index.collect()
+
+    _, index = follow(series("A → B", [100]) * 10 + series("C → D", [None, 50], trips=99))
+    assert index == [("C → D", 202102, 50)]
+    corrected = series("A → B", [200]) * 10 + series("C → D", [None, 50], km=1.0)
+    assert follow(corrected) == ([(202101, 10, 200)], [("A → B", 202101, 200)])
+
+
 def test_movers(spark, awkward_dir, tmp_path):
     def follow():
         return movers.follow_movers(stream_table(spark, str(tmp_path), "index_files"), out)
@@ -117,6 +138,16 @@ def test_row_counts(spark, awkward_dir, tmp_path):
     assert_same_rows(stored, run_sql(streams_sql.STREAM_DROP_CHECKS, awkward_dir))
 
 
+def test_trips_beyond_counting_are_null_and_stop_no_stream(spark, tmp_path):
+    absurd = drop(202101, viajestotales="9e18")
+    absurd["rows"] *= 2
+    files = [absurd, drop(202102)]
+    data_dir = write_tables(tmp_path, **drop_tables(files), workbooks=workbook_rows(files))
+    counts = sorted(streams.stream_drop_checks(spark, data_dir).collect())
+    ledger = sorted(streams.stream_workbook_ingest(spark, data_dir).collect())
+    assert [row.trips for row in counts] == [row.trips_written for row in ledger] == [None, 10]
+
+
 def test_each_workbook_is_judged_on_its_own(spark, tmp_path):
     files = [
         {**drop(202101), "content": b"cut off"},
@@ -144,7 +175,7 @@ def test_each_workbook_is_judged_on_its_own(spark, tmp_path):
 
 def test_workbooks_in_folders_are_loaded_once(spark, tmp_path):
     def follow():
-        arrivals.follow_workbooks(stream_files(spark, str(raw)), out, RULES).awaitTermination()
+        arrivals.watch_folder(spark, str(raw), out, RULES).awaitTermination()
 
     raw, out = tmp_path / "raw año [1]+", str(tmp_path / "out")
     write_workbooks(raw / "el norte", drop(202102), drop(202103, size=1))
@@ -163,3 +194,20 @@ def test_workbooks_in_folders_are_loaded_once(spark, tmp_path):
     write_workbooks(raw / "el norte", drop(202103))
     ingest_folders(spark, str(raw), f"{out}/extracts", RULES)
     assert read_extracts(spark, f"{out}/extracts").count() == 30
+
+
+def test_watching_reports_empty_and_hidden_files_and_leaves_no_scratch(spark, tmp_path):
+    def scratch_tables() -> set[str]:
+        return set(names_in(spark, f"{shared_folder(spark)}/lanegauge", "table-*"))
+
+    raw, out, before = tmp_path / "raw", str(tmp_path / "out"), scratch_tables()
+    write_workbooks(raw, drop(202101, name="_notas.xlsx"))
+    (raw / drop(202112)["file_name"]).touch()
+    for month_key in (202101, 202102, 202103):
+        write_workbooks(raw, drop(month_key))
+        arrivals.watch_folder(spark, str(raw), out, RULES).awaitTermination()
+    ledger = sorted(arrivals.read_ledger(spark, out).collect())
+    outcomes = [("loaded", None, True)] * 3 + [("rejected", "unreadable", False)]
+    assert [(row.status, row.reason, row.bytes_written > 0) for row in ledger[:-1]] == outcomes
+    assert (ledger[-1].file_name, ledger[-1].status) == ("_notas.xlsx", "skipped")
+    assert scratch_tables() == before
