@@ -8,8 +8,9 @@ A turn is written ``<|turn|>role<|text|>content<|end|>`` and a line break. Insid
 whatever a tokenizer might take for a control string gets a backslash after its first character. So
 does whatever already looks escaped, which makes escaping reversible.
 
-A long conversation is never gathered: it is cut into segments of turns, each of which borrows its
-history from the one before.
+A long conversation is never gathered: it is cut into segments by turn number, each of which borrows
+its history from the one before. So number turns consecutively: wide gaps lose nothing, but they
+make windows shorter and leave them without history.
 """
 
 from collections.abc import Callable
