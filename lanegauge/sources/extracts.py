@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.schema import SHIPMENT_COLUMNS, SHIPMENT_SCHEMA
 from lanegauge.sources.files import folder_sizes
-from lanegauge.sources.foreign import EXTRACT_SUFFIX, read_foreign_extracts
+from lanegauge.sources.foreign import read_foreign_extracts
 from lanegauge.sources.partitions import (
     gathered,
     partition_folder,
@@ -17,7 +17,7 @@ from lanegauge.sources.partitions import (
     replace_partitions,
     restate_partitions,
 )
-from lanegauge.sources.paths import escape_glob, exists, holds_any, is_file, size_in_bytes, touch
+from lanegauge.sources.paths import count_in, escape_glob, exists, is_file, size_in_bytes, touch
 
 _SALVAGED_MARK = "_salvaged"
 
@@ -29,8 +29,8 @@ class ExtractStore:
     and a filter on ``month_key`` opens no other month.
 
     A store may continue a read-only history of older shipments, which is never copied or changed.
-    Unless one is given, it is whatever extracts another tool left directly in the folder. A month's
-    own folder takes the place of the same month in the history.
+    Unless one is given, it is whatever extracts another tool left in the folder. A month's own
+    folder takes the place of the same month in the history.
     """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame | None = None) -> None:
@@ -42,8 +42,9 @@ class ExtractStore:
     @cached_property
     def history(self) -> DataFrame | None:
         """The shipments that the store continues, if any."""
-        if is_file(self.spark, self.path) or holds_any(self.spark, self.path, f"*{EXTRACT_SUFFIX}"):
-            return read_foreign_extracts(self.spark, self.path, not self._folder_months())
+        others = count_in(self.spark, self.path, "[!._]*") - len(self._folder_months())
+        if others or is_file(self.spark, self.path):
+            return read_foreign_extracts(self.spark, self.path, own_prefix="month=")
         return None
 
     def months(self) -> list[int]:
@@ -124,11 +125,10 @@ def open_extracts(spark: SparkSession, path: str) -> ExtractStore:
         FileNotFoundError: If there is no extract.
         ValueError: If a file has neither our column names nor the registry's.
     """
-    if not exists(spark, path):
+    store = ExtractStore(spark, path)
+    if store.history is None and not store.months():
         raise FileNotFoundError(f"No extracts in {path}")
-    if partition_values(spark, path, "month"):
-        return ExtractStore(spark, path)
-    return ExtractStore(spark, path, read_foreign_extracts(spark, path))
+    return store
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:

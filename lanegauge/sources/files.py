@@ -35,13 +35,14 @@ def list_files(
     root: str,
     scratch: Store = materialize_table,
     hidden: bool = False,
-    recursive: bool = True,
+    descend: Column | None = None,
 ) -> DataFrame:
     """A snapshot, kept by ``scratch``, of the files under ``root`` with ``size`` and ``landed_at``.
 
     ``file_id`` is the path relative to ``root``, which splits into ``folder`` and ``file_name``.
     Names that start with a dot or an underscore are a store's own bookkeeping, and are listed only
-    if ``hidden`` is set, as it should be for a landing folder.
+    if ``hidden`` is set, as it should be for a landing folder. ``descend`` is a condition on the
+    ``file_id`` of the folders directly in ``root``, which says which of them to open.
 
     Raises:
         FileNotFoundError: If there is no such folder.
@@ -52,9 +53,10 @@ def list_files(
     entries = _open_folders(_as_folders(spark.sql("SELECT ''")), url, recursive=False)
     if not hidden:
         entries = entries.where(~is_hidden())
-    if recursive:
-        shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "file_id")
-        entries = _open_folders(shared_out, url, recursive=True)
+    if descend is not None:
+        entries = entries.where(~F.col("is_folder") | descend)
+    shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    entries = _open_folders(shared_out, url, recursive=True)
     files = entries.where(~F.col("is_folder") & (F.lit(hidden) | ~is_hidden()))
     return scratch(with_name_parts(files.drop("is_folder")))
 

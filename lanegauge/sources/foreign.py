@@ -3,6 +3,7 @@
 import json
 from collections.abc import Collection, Iterable, Iterator
 from functools import reduce
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,13 +18,12 @@ from lanegauge.sources.paths import escape_glob, full_url, is_file
 
 ship_with_tasks(__name__)
 
-EXTRACT_SUFFIX = ".parquet"
-
+_SUFFIX = ".parquet"
 _KNOWN_NAMES = frozenset(SHIPMENT_COLUMNS + CELL_COLUMNS)
 
 
-def read_foreign_extracts(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
-    """Read a Parquet file, or those in a folder, as shipments.
+def read_foreign_extracts(spark: SparkSession, path: str, own_prefix: str) -> DataFrame | None:
+    """Read a Parquet file, or any under a folder but outside its ``own_prefix`` ones, as shipments.
 
     Columns may have our names or the registry's. Executors read the footers, and only the distinct
     layouts are collected. Files that all agree get an ordinary scan. But tools that infer types
@@ -31,25 +31,24 @@ def read_foreign_extracts(spark: SparkSession, path: str, recursive: bool = True
     scan accepts; then the executors read each row group by its own layout.
 
     Raises:
-        FileNotFoundError: If there is no extract.
         ValueError: If a file follows neither naming.
     """
     if is_file(spark, path):
         return union_extracts([_sample(spark, path)])
     url = full_url(spark, path)
     with scratch_tables(spark) as scratch:
-        files = list_files(spark, path, scratch, recursive=recursive)
-        parts = _row_groups(files.where(F.col("file_name").endswith(EXTRACT_SUFFIX)), url)
+        files = list_files(spark, path, scratch, descend=~F.col("file_id").startswith(own_prefix))
+        parts = _row_groups(files.where(F.col("file_name").endswith(_SUFFIX)), url)
     examples = sorted(parts.groupBy("layout").agg(F.min("file_id")).collect())
     if not examples:
-        raise FileNotFoundError(f"No extracts in {path}")
+        return None
     samples = {layout: _sample(spark, f"{path}/{name}") for layout, name in examples}
     if len(samples) > 1:
         return union_extracts([_read_parts(parts, url, *sample) for sample in samples.items()])
     reader = spark.read.schema(samples.popitem()[1].schema)
-    pattern = f"*{EXTRACT_SUFFIX}"
-    root = escape_glob(path) if recursive else f"{escape_glob(path)}/{pattern}"
-    return union_extracts([reader.parquet(root, pathGlobFilter=pattern, recursiveFileLookup=True)])
+    scan = reader.parquet(escape_glob(path), pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
+    is_own = F.col("_metadata.file_path").contains(f"{urlsplit(url).path}/{own_prefix}")
+    return union_extracts([scan.where(~is_own)])
 
 
 def union_extracts(extracts: Collection[DataFrame]) -> DataFrame:

@@ -29,10 +29,10 @@ def is_well_named() -> Column:
 
 
 def discover_drops(
-    spark: SparkSession, raw_dir: str, scratch: Store, recursive: bool = True
+    spark: SparkSession, raw_dir: str, scratch: Store, descend: Column | None = None
 ) -> DataFrame:
     """List all files of a landing folder, however named, with the months that they promise."""
-    return with_named_month(list_files(spark, raw_dir, scratch, hidden=True, recursive=recursive))
+    return with_named_month(list_files(spark, raw_dir, scratch, hidden=True, descend=descend))
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class Landing:
         cls, spark: SparkSession, raw_dir: str, scratch: Store, skip_months: Collection[int] = ()
     ) -> Self:
         """The workbooks directly in a folder. Those of ``skip_months`` are listed but not read."""
-        listing = discover_drops(spark, raw_dir, scratch, recursive=False)
+        listing = discover_drops(spark, raw_dir, scratch, descend=F.lit(False))
         wanted = is_well_named() & ~F.col("month_key").isin(*skip_months)
         opened = cls.from_workbooks(read_files(listing.where(wanted), raw_dir), scratch)
         unopened = listing.where(~wanted).drop("size", "landed_at")

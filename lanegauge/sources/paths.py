@@ -23,9 +23,9 @@ def names_in(spark: SparkSession, path: str, pattern: str) -> list[str]:
     return [entry.getPath().getName() for entry in _matches(spark, path, pattern)]
 
 
-def holds_any(spark: SparkSession, path: str, pattern: str) -> bool:
-    """Whether :func:`names_in` would find anything, without fetching the names."""
-    return len(_matches(spark, path, pattern)) > 0
+def count_in(spark: SparkSession, path: str, pattern: str) -> int:
+    """How many names :func:`names_in` would find, without fetching them."""
+    return len(_matches(spark, path, pattern))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

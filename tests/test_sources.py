@@ -118,6 +118,18 @@ def test_drifted_extracts_share_one_schema(spark, tmp_path):
     assert_same_rows(extracts.read_extracts(spark, str(tmp_path)), rows * 2)
 
 
+def test_a_store_continues_the_foreign_extracts_in_its_subfolders(spark, tmp_path):
+    root = tmp_path / "año 100% [1]"
+    (root / "2021").mkdir(parents=True)
+    old = [shipment(202101), shipment(202102)]
+    pq.write_table(pa.Table.from_pylist(old), root / "2021/todo.parquet")
+    new = [shipment(202102, rate=5.0), shipment(202103)]
+    extracts.ExtractStore(spark, str(root)).write(frame(spark, "shipments", new))
+    store = extracts.open_extracts(spark, str(root))
+    assert_same_rows(store.history, old)
+    assert_same_rows(store.read(), old[:1] + new)
+
+
 def test_extracts_with_unknown_columns_are_refused(spark, tmp_path):
     pq.write_table(pa.Table.from_pylist([shipment()]), tmp_path / "a.parquet")
     pq.write_table(pa.table({"MES": [202102], "weight": [1.0]}), tmp_path / "b.parquet")
