@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize_table, scratch_tables, short_lived_shuffles
+from lanegauge.cluster import materialize, scratch_tables, short_lived_shuffles
 from lanegauge.llm import ragged
 from lanegauge.llm.batches import map_slices
 from lanegauge.llm.corpus import whole_text
@@ -77,7 +77,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     known = texts.where(F.col("doc_id").isNotNull())
     with scratch_tables(docs.sparkSession) as store, short_lived_shuffles(docs.sparkSession):
         anchored = known.join(store(_shared_anchors(known, rules)), "doc_id")
-        repeats = materialize_table(_repeated_windows(anchored, rules))
+        repeats = materialize(_repeated_windows(anchored, rules))
     marked = texts.join(repeats, "doc_id", "left")
     return map_slices(marked, partial(_cut_out, width=rules.window_words), _RESULT)
 

@@ -174,7 +174,10 @@ def _function_symbols(words: pa.Array) -> np.ndarray:
 
 
 def _candidate_terms(examples: DataFrame, rules: LexiconRules) -> list[str]:
-    """The terms found mostly in toxic examples, by their lead of toxic over clean ones."""
+    """The terms found mostly in toxic examples, by their lead of toxic over clean ones.
+
+    A stem that finds no more than a longer term does is dropped: it could only add false matches.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = map_slices(examples, _count_terms, "term string, toxic long, clean long", 4 << 20)
     totals = counts.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
@@ -182,7 +185,10 @@ def _candidate_terms(examples: DataFrame, rules: LexiconRules) -> list[str]:
         (toxic >= rules.min_toxic_documents) & (toxic >= rules.min_toxic_share * (toxic + clean))
     )
     best = telling.orderBy(F.desc(toxic - clean), "term").limit(rules.max_candidates)
-    return [row.term for row in best.collect()]
+    found = {row.term: (row.toxic, row.clean) for row in best.collect()}
+    stems = ((term, f"{term[:length]}*") for term in found for length in _STEM_LENGTHS)
+    needless = {stem for term, stem in stems if stem != term and found.get(stem) == found[term]}
+    return [term for term in found if term not in needless]
 
 
 def _count_terms(batch: pa.RecordBatch) -> dict:

@@ -53,8 +53,8 @@ def test_new_insults_are_learnt_by_their_stem_and_bystanders_are_not(spark):
     texts |= {n: f"{texts[n]} bystander" for n in range(5)}
     labels = spark.createDataFrame([(n, int(n < 60)) for n in texts], "doc_id long, toxic int")
     model = train_toxicity_model(training_examples(documents(spark, texts), labels, "toxic"))
-    scores = scores_of(spark, model, ["ein Zwakkling", "not a zwakkling", "a bystander"])
-    assert [score >= 0.5 for score in scores.values()] == [True, False, False]
+    scores = scores_of(spark, model, ["ein Zwakkling", "not a zwakkling", "a bystander", "zwakt"])
+    assert [score >= 0.5 for score in scores.values()] == [True, False, False, False]
 
 
 def test_accuracy_on_the_sample(spark, sample_dir):
