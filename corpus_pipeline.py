@@ -23,28 +23,49 @@ from lanegauge.llm.secret_scan import REDACTED, redact_secrets
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that break a rule, as null and empty texts do, or come from a bad source."""
+    """Drop the rows that break a rule, as null and empty texts do, or come from a bad source.
+
+    Each row is judged on its whole text, even if it is repeated or has no id or source. A measure
+    exactly at its limit passes.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Whole texts are compared, and a similarity exactly at the threshold links. Null and empty texts
+    are nobody's copy, and rows without an id stay. Of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold an item of the data folder's ``benchmark`` table."""
+    """Drop the rows that hold an item of the data folder's ``benchmark`` table.
+
+    Each row is judged on its whole text, even if it is repeated or has no id. A match exactly at a
+    threshold counts. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets blanked out and ``n_chars`` brought up to date."""
+    """Keep every row, with its secrets blanked out and ``n_chars`` brought up to date.
+
+    Whole texts are scanned, and overlapping secrets become one mark. Rows without a secret, null
+    and empty texts among them, are unchanged, and repeated rows stay repeated.
+    """
     length = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", length)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with the shares of sources, languages and topics made more even."""
+    """Draw half of the tokens, with the shares of sources, languages and topics made more even.
+
+    A null source or language is a level of its own. Null and empty texts weigh nothing, long ones
+    weigh in full, and repeated rows are drawn together. The three ``mix_`` columns are added, in
+    place of any that have their names.
+    """
     return mix_corpus(docs)
 
 
