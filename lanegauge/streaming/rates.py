@@ -2,7 +2,8 @@
 
 A batch only says which months have new files. Those months are then summed afresh from the store,
 so a month that was replaced is never added to its old self, a replayed batch changes nothing, and
-no month is ever too late. The stream keeps no state but its offsets.
+no month is ever too late. The stream keeps no state but its offsets. A batch is cheap if each file
+holds one month, as in a store; files that span all months make it read all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def follow_lane_rates(
     def refresh(arrived: DataFrame, _: int) -> None:
         _refresh_rates(arrived, extract_dir, out_dir, rules)
 
-    return start(stream_extracts(spark, extract_dir), refresh, out_dir, every)
+    return start(stream_extracts(spark, extract_dir).select("month_key"), refresh, out_dir, every)
 
 
 def follow_index(
@@ -75,7 +76,7 @@ def follow_index(
         index = latest.agg(F.collect_list(entry).alias("lanes"), F.lit("latest").alias("issue"))
         replace_partitions(index, f"{out_dir}/index", ["issue"])
 
-    return start(stream_extracts(spark, extract_dir), refresh, out_dir, every)
+    return start(stream_extracts(spark, extract_dir).select("month_key"), refresh, out_dir, every)
 
 
 def read_rates(spark: SparkSession, out_dir: str) -> DataFrame:
