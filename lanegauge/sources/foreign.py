@@ -28,7 +28,8 @@ def read_foreign_extracts(spark: SparkSession, path: str, own_prefix: str) -> Da
     Columns may have our names or the registry's. Executors read the footers, and only the distinct
     layouts are collected. Files that all agree get an ordinary scan. But tools that infer types
     month by month store a weight as an integer in one file and a float in the next, which no single
-    scan accepts; then the executors read each row group by its own layout.
+    scan accepts; then the executors read each row group by its own layout. Returns None if there is
+    no Parquet file.
 
     Raises:
         ValueError: If a file follows neither naming.
@@ -63,8 +64,8 @@ def union_extracts(extracts: Collection[DataFrame]) -> DataFrame:
 
     def conform(extract: DataFrame) -> DataFrame:
         types = dict(extract.dtypes)
-        # Our own layout holds no NaN. Leaving it untouched lets filters reach its scan.
-        if types == {field.name: field.type for field in FIELDS}:
+        # A table wholly in our own layout is trusted to hold no NaN, so filters reach its scan.
+        if len(extracts) == 1 and types == {field.name: field.type for field in FIELDS}:
             return extract.select(SHIPMENT_COLUMNS)
         return extract.select([conformed(field, types) for field in FIELDS])
 
