@@ -6,7 +6,8 @@ searches the tile breadth first and emits one edge per member, to the root of it
 1. Every block meets a copy of its group's *pilot* block. Members that reach the pilot's largest
    component are *settled*: they are all connected, so they need never meet each other. That ends
    the work for a group of one block, and for a flood of copies of any size, in linear time.
-2. The other members are *loose*. Only they are tested against all blocks of their group.
+2. The other members are *loose*. The caller may rule out members that provably have no link.
+3. Only the loose members that are left are tested against all blocks of their group.
 
 So the edges connect exactly what testing every pair would. Nothing is capped or sampled.
 """
@@ -30,7 +31,12 @@ Matcher = Callable[[pa.Array], LinkTest]
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int, store: Store
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    linkable: Callable[[DataFrame], DataFrame],
+    block_weight: int,
+    store: Store,
 ) -> DataFrame:
     """Edges ``(doc_id, root)`` that span the links within each group.
 
@@ -38,6 +44,8 @@ def spanning_links(
         members: A ``group``, a ``doc_id`` and its whole-number ``weight``.
         payloads: The ``payload`` of each ``doc_id``; fetched only for members that have company.
         matcher: Makes the link test for the payloads of a tile.
+        linkable: Given the ``group`` and ``doc_id`` of all members of some large groups, returns at
+            least those that have a link within their group.
         block_weight: The expected weight of a block.
         store: Keeps intermediate tables; the result reads from them.
     """
@@ -53,9 +61,11 @@ def spanning_links(
         _block_of("doc_id", "blocks").alias("block"),
         _block_of("leader", "blocks").alias("pilot"),
     )
-    tiles = grouped.join(payloads, "doc_id").distinct().select(
+    loaded = grouped.join(payloads, "doc_id").distinct()
+    is_pilot = F.col("block") == F.col("pilot")
+    tiles = loaded.select(
         *["group", "doc_id", "weight", "blocks", "block", "payload"],
-        (is_pilot := F.col("block") == F.col("pilot")).alias("guest"),
+        is_pilot.alias("guest"),
         F.explode(F.when(is_pilot, _all_of("blocks")).otherwise(F.array("block"))).alias("tile"),
     )
     met = store(_search_tiles(tiles, matcher, guests_only=False))
@@ -63,7 +73,9 @@ def spanning_links(
 
     crowded = met.where((F.col("blocks") > 1) & (F.col("tile") == F.col("block")))
     if not crowded.where("loose").isEmpty():
-        rest = _search_tiles(_loose_tiles(crowded, block_weight), matcher, guests_only=True)
+        keys = ["group", "doc_id"]
+        hopeful = store(crowded.join(linkable(crowded.select(keys)), keys, "left_semi"))
+        rest = _search_tiles(_loose_tiles(hopeful, block_weight), matcher, guests_only=True)
         links = links.union(store(rest.select("doc_id", "root")))
     return links.where(F.col("doc_id") != F.col("root"))
 

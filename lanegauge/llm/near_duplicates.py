@@ -33,6 +33,7 @@ from lanegauge.llm.corpus import quoted, whole_text
 from lanegauge.llm.group_links import LinkTest, spanning_links
 from lanegauge.llm.words import hash_windows, odd_constants, scramble, split_words, window_starts
 from lanegauge.scale.components import connected_components
+from lanegauge.scale.skew import group_figures
 
 _SIGNATURES = (
     "doc_id long, n_shingles long, n_bytes long, digest binary, bands array<long>, sketch binary"
@@ -90,8 +91,8 @@ def near_duplicate_classes(
     with scratch_tables(docs.sparkSession) as store, short_lived_shuffles(docs.sparkSession):
         signatures = store(map_slices(texts, partial(_sign, rules=rules), _SIGNATURES, 1 << 20))
         distinct, copies = _collapse_equal_sets(signatures, store)
-        clusters = _screened_clusters(distinct, rules, store)
-        links = _confirmed_links(clusters, distinct, texts, rules, store)
+        search = _LinkSearch(texts, distinct, rules, store)
+        links = search.confirmed_links(search.screened_clusters())
         components = connected_components(links.union(copies))
         component = F.coalesce("component", "doc_id")
         return materialize(
@@ -161,16 +162,26 @@ def _sign(batch: pa.RecordBatch, rules: NearDuplicateRules) -> dict:
         "doc_id": batch["doc_id"],
         "n_shingles": np.diff(offsets),
         "n_bytes": pc.binary_length(batch["text"]),
-        "digest": [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())],
+        "digest": _digests(shingles, offsets),
         "bands": pa.FixedSizeListArray.from_arrays(bands, rules.bands),
         "sketch": [row.tobytes() for row in odd_sketches(signatures, rules.sketch_bits)],
     }
 
 
+def _list_shingles(batch: pa.RecordBatch, width: int) -> dict:
+    shingles, offsets = shingle_sets(batch["text"], width)
+    lists = pa.LargeListArray.from_arrays(offsets, shingles.view(np.int64))
+    return {"digest": _digests(shingles, offsets), "shingles": lists}
+
+
+def _digests(shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
+
+
 def _collapse_equal_sets(signatures: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The first document of every distinct set, and an edge to it from each of the others."""
     usable = signatures.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    first = F.min(F.struct("doc_id", "n_bytes", "bands", "sketch")).alias("first")
+    first = F.min(F.struct("doc_id", "n_shingles", "n_bytes", "bands", "sketch")).alias("first")
     distinct = store(
         usable.groupBy("digest")
         .agg(first, F.count("*").alias("copies"))
@@ -180,32 +191,72 @@ def _collapse_equal_sets(signatures: DataFrame, store: Store) -> tuple[DataFrame
     return distinct, usable.join(copied, "digest").select("doc_id", "root")
 
 
-def _screened_clusters(distinct: DataFrame, rules: NearDuplicateRules, store: Store) -> DataFrame:
-    """The ``group`` of each ``doc_id`` that shares a band with a similar enough sketch."""
-    members = distinct.select(F.explode("bands").alias("group"), "doc_id", F.lit(1).alias("weight"))
-    sketches = distinct.select("doc_id", F.col("sketch").alias("payload"))
-    matcher = partial(_sketch_test, max_bits=rules.max_differing_bits)
-    found = connected_components(
-        spanning_links(members, sketches, matcher, rules.block_sketches, store)
-    )
-    both_ends = F.explode(F.array("node", "component")).alias("doc_id")
-    return found.select(F.col("component").alias("group"), both_ends).distinct()
-
+@dataclass(frozen=True)
+class _LinkSearch:
+    """The steps from the signatures of ``distinct`` sets to the links between their documents."""
+
+    texts: DataFrame
+    distinct: DataFrame
+    rules: NearDuplicateRules
+    store: Store
+
+    def screened_clusters(self) -> DataFrame:
+        """The ``group`` of each ``doc_id`` that shares a band with a similar enough sketch."""
+        bands = self.distinct.select(F.explode("bands").alias("group"), "doc_id")
+        links = spanning_links(
+            bands.withColumn("weight", F.lit(1)),
+            self.distinct.select("doc_id", F.col("sketch").alias("payload")),
+            partial(_sketch_test, max_bits=self.rules.max_differing_bits),
+            self._linkable,
+            self.rules.block_sketches,
+            self.store,
+        )
+        both_ends = F.explode(F.array("node", "component"))
+        members = connected_components(links).select("component", both_ends)
+        return members.toDF("group", "doc_id").distinct()
+
+    def confirmed_links(self, clusters: DataFrame) -> DataFrame:
+        """Edges that span the true links within each cluster."""
+        heaviest = F.lit(self.rules.block_bytes // 2)
+        weight = F.least(F.greatest("n_bytes", F.lit(_LEAST_TEXT_WEIGHT)), heaviest).alias("weight")
+        members = self.store(clusters.join(self.distinct.select("doc_id", weight), "doc_id"))
+        return spanning_links(
+            members,
+            self._probable_texts(members).withColumnRenamed("text", "payload"),
+            partial(_full_set_test, rules=self.rules),
+            self._linkable,
+            self.rules.block_bytes,
+            self.store,
+        )
 
-def _confirmed_links(
-    clusters: DataFrame,
-    distinct: DataFrame,
-    texts: DataFrame,
-    rules: NearDuplicateRules,
-    store: Store,
-) -> DataFrame:
-    heaviest = F.lit(rules.block_bytes // 2)
-    weight = F.least(F.greatest("n_bytes", F.lit(_LEAST_TEXT_WEIGHT)), heaviest).alias("weight")
-    members = store(clusters.join(distinct.select("doc_id", weight), "doc_id"))
-    needed = probable_matches(texts, members, "doc_id", rules.max_filter_bytes)
-    payloads = needed.withColumnRenamed("text", "payload")
-    matcher = partial(_full_set_test, rules=rules)
-    return spanning_links(members, payloads, matcher, rules.block_bytes, store)
+    def _linkable(self, members: DataFrame) -> DataFrame:
+        """Rule out, in linear time, the members with too many shingles that no other one has.
+
+        Such are texts that only share boilerplate, and the most heavily edited of a flood of
+        copies. At best a partner holds all the other shingles and is the smallest of its group.
+        """
+        own = self._probable_texts(members).join(members, "doc_id", "left_semi")
+        listed = partial(_list_shingles, width=self.rules.shingle_words)
+        holder = F.xxhash64("digest").alias("holder")
+        private = (
+            map_slices(own, listed, "digest binary, shingles array<long>")
+            .select(holder, F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("holder").alias("holder"), F.max("holder").alias("other"))
+            .where(F.col("holder") == F.col("other"))
+            .groupBy("holder")
+            .agg(F.count("*").alias("private"))
+        )
+        sets = members.join(self.distinct.select("doc_id", "n_shingles", holder), "doc_id")
+        sets = self.store(sets.join(private, "holder", "left").fillna(0, ["private"]))
+        smallest = group_figures(sets, "group", F.min("n_shingles").alias("smallest"))
+        shared = F.col("n_shingles") - F.col("private")
+        union = F.col("private") + F.greatest(shared, "smallest")
+        possible = 100 * shared >= self.rules.min_similarity_percent * union
+        return sets.join(smallest, "group").where(possible)
+
+    def _probable_texts(self, members: DataFrame) -> DataFrame:
+        return probable_matches(self.texts, members, "doc_id", self.rules.max_filter_bytes)
 
 
 def _sketch_test(sketches: pa.Array, max_bits: float) -> LinkTest:
