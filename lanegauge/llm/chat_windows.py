@@ -64,14 +64,7 @@ def format_windows(turns: DataFrame, rules: WindowRules = WindowRules()) -> Data
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     ).withColumn("tokens", rules.count_tokens(escape(F.col("text"))).cast("long") + _MARKER_TOKENS)
-    openings = rows.groupBy(F.col("conv_id").alias("opened")).agg(
-        F.min(F.struct("turn", "role", "text", "tokens")).alias("system")
-    )
-    segments = _segments(rows, rules).join(
-        openings.where(F.col("system.role") == "system"),
-        F.col("conv_id").eqNullSafe(F.col("opened")),
-        "left",
-    )
+    segments = _segments(rows, rules).join(_system_turns(rows, rules), "segment", "left")
     spans = segments.select("*", F.posexplode(_choose_spans(rules)).alias("number", "span"))
     return _render(spans, rules)
 
@@ -113,25 +106,36 @@ def _segments(rows: DataFrame, rules: WindowRules) -> DataFrame:
     is_lent = offset >= size - rules.history_turns
     copies = F.when(is_lent, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     dealt = rows.withColumn("borrowed", F.explode(copies)).withColumn(
-        "segment", _segment_of(F.col("turn"), rules) + F.col("borrowed")
+        "segment", _segment_key(rules, F.col("borrowed"))
     )
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy("segment").orderBy("turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     own_before = F.greatest(F.sum(1 - F.col("borrowed")).over(so_far) - 1, F.lit(0))
     summed = dealt.withColumns(
         {"through": F.sum("tokens").over(so_far), "part": F.floor(own_before / size)}
     )
     turn = F.struct("through", "tokens", "turn", "role", "text")
-    gathered = summed.groupBy("conv_id", "segment", "part").agg(
+    gathered = summed.groupBy("segment", "part").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sum("borrowed").cast("int").alias("n_borrowed"),
     )
     return gathered.where(F.col("n_borrowed") < F.size("turns"))
 
 
-def _segment_of(turn: Column, rules: WindowRules) -> Column:
-    size = F.lit(rules.segment_turns)
-    return F.call_function("div", turn, size) - (turn % size < 0).cast("long")
+def _system_turns(rows: DataFrame, rules: WindowRules) -> DataFrame:
+    """A copy of the ``system`` turn for each ``segment``, so that segments need not move again."""
+    text = F.when(F.col("role") == "system", F.col("text")).alias("text")
+    openings = rows.groupBy("conv_id").agg(F.min(F.struct("turn", "role", text, "tokens")))
+    systems = openings.toDF("opened", "system").where(F.col("system.role") == "system")
+    segments = rows.select(_segment_key(rules).alias("segment")).distinct()
+    return segments.join(systems, F.col("segment.conv_id").eqNullSafe(F.col("opened")))
+
+
+def _segment_key(rules: WindowRules, ahead: Column | int = 0) -> Column:
+    """A turn's segment, or a later one. As a struct it joins even where ``conv_id`` is null."""
+    turn, size = F.col("turn"), F.lit(rules.segment_turns)
+    number = F.call_function("div", turn, size) - (turn % size < 0).cast("long")
+    return F.struct("conv_id", (number + ahead).alias("segment"))
 
 
 def _holds_system() -> Column:
@@ -192,8 +196,8 @@ def _render(spans: DataFrame, rules: WindowRules) -> DataFrame:
 
     system = F.slice(F.array(written(F.col("system"))), 1, adds_system.cast("int"))
     windows = spans.select(
-        "conv_id",
-        F.struct("segment", "part", "number").alias("position"),
+        "segment.conv_id",
+        F.struct("segment.segment", "part", "number"),
         F.concat(system, F.transform(F.slice("turns", history + 1, end - history), written)),
         first - history + adds_system.cast("int"),
     ).toDF("conv_id", "position", "turns", "n_repeated")

@@ -98,3 +98,12 @@ def test_odd_rows(spark, rules):
     assert new_turns(found[2]) == [row[2:] for row in rows if row[0] == 2]
     assert new_turns(found[None]) == [("assistant", long_text), ("<|text|>", "")]
     assert not windows_of(spark, [], rules)
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_turns_are_shuffled_once_and_stay_in_the_jvm(spark, sample_dir, capsys):
+    format_windows(spark.read.parquet(f"{sample_dir}/conversations.parquet")).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffled = [step.splitlines()[1] for step in steps if ") Exchange\n" in step]
+    assert sum("text#" in columns or "turns#" in columns for columns in shuffled) == 1
+    assert not any("Python" in step or "Arrow" in step for step in steps)
