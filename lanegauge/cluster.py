@@ -5,7 +5,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.lanegauge.maxGroupRows"
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DEFAULT_GROUP_LIMIT = 200_000
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -74,18 +73,23 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, Spark frees each action's shuffle files as soon as the action ends.
 
     That suits jobs that store every step, so that nothing goes back to an earlier shuffle.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    return changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the actions that run within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
