@@ -5,16 +5,18 @@ so tasks cut each batch further. A text is never cut: one over the limit is a sl
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lanegauge.cluster import changed_setting
 from lanegauge.llm.corpus import whole_text
 
 SLICE_BYTES = 2 << 20
@@ -51,6 +53,11 @@ def map_slices(
     return rows.mapInArrow(over_slices, schema)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark sends only a few slices at a time, which spares off-heap memory."""
+    return changed_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows that hold about ``slice_bytes`` of text each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

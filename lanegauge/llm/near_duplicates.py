@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import Store, materialize, scratch_tables, short_lived_shuffles
 from lanegauge.llm import ragged
-from lanegauge.llm.batches import map_slices
+from lanegauge.llm.batches import map_slices, small_batches
 from lanegauge.llm.bloom import probable_matches
 from lanegauge.llm.corpus import quoted, whole_text
 from lanegauge.llm.group_links import LinkTest, spanning_links
@@ -88,7 +88,8 @@ def near_duplicate_classes(
     its own result row. Other columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    with scratch_tables(docs.sparkSession) as store, short_lived_shuffles(docs.sparkSession):
+    spark = docs.sparkSession
+    with scratch_tables(spark) as store, short_lived_shuffles(spark), small_batches(spark):
         signatures = store(map_slices(texts, partial(_sign, rules=rules), _SIGNATURES, 1 << 20))
         distinct, copies = _collapse_equal_sets(signatures, store)
         search = _LinkSearch(texts, distinct, rules, store)
