@@ -44,6 +44,17 @@ def test_copies_and_new_parameters_are_caught_and_lookalikes_are_not(spark, filt
     assert (rows[0].coverage, rows[6].coverage) == (1.0, 13 / 60)
 
 
+def test_a_prompt_that_all_documents_and_items_share_is_judged_in_full(spark):
+    prompt = prose(2, 16)
+    items = [(n, f"{prompt} {prose(100 + n, 24 + n % 9)}") for n in range(300)]
+    texts = {n: f"{prose(1000 + n, n % 40)} {prompt} then {prose(9000 + n, 5)}" for n in range(3000)}
+    texts[7] = f"{prose(3, 10)} {items[77][1]}"
+    flagged = flag_contamination(documents(spark, texts), benchmark_of(spark, items))
+    found = Counter(flagged.select("n_items", "item_id", "coverage").collect())
+    assert found == {(300, 0, 16 / 40): 2999, (300, 77, 1.0): 1}
+
+
+@pytest.mark.usefixtures("either_limits")
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = [prose(10, 80), prose(11, 80), prose(6, 60_000)[-300:]]
     items = [(None, leaked[0]), (2, leaked[1]), (2, leaked[1]), (3, leaked[2]), (4, None), (5, "")]
