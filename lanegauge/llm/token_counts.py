@@ -3,6 +3,9 @@
 A slice of texts is cut into pre-tokens, and the distinct ones become one ragged array of symbols.
 In each pass every sequence merges its own lowest-ranked pair, all sequences at once. What survives
 is counted. No token is ever materialised, and nothing is shuffled.
+
+A long sequence needs a pass for every rank that it holds. So sequences are first cut between any
+two bytes that no merge joins, which changes no token and keeps a megabyte without spaces cheap.
 """
 
 import json
@@ -40,6 +43,8 @@ class MergeTable:
     pair_ranks: np.ndarray
     #: The symbol that the merge of each rank makes.
     merged_ids: np.ndarray
+    #: By two adjacent bytes, whether any merge joins them.
+    joinable: np.ndarray
     special_tokens: tuple[str, ...]
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -66,11 +71,16 @@ def load_merge_table(file_name: str, folder: str | None = None) -> MergeTable:
     pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges])
     order = np.argsort(pairs)
     specials = [token["content"] for token in tokenizer["added_tokens"]]
+    byte_of = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
+    joinable = np.zeros((len(byte_of), len(byte_of)), bool)
+    for left, right in merges:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
     return MergeTable(
-        byte_ids=np.array([ids[letter] for letter in _byte_alphabet()]),
+        byte_ids=np.array([ids[letter] for letter in byte_of]),
         pairs=pairs[order],
         pair_ranks=order.astype(np.int32),
         merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
+        joinable=joinable,
         special_tokens=tuple(sorted(specials, key=len, reverse=True)),
     )
 
@@ -157,12 +167,21 @@ def _count_chunks(chunks: pa.Array, table: MergeTable) -> np.ndarray:
         for chunk in chunks.to_numpy(zero_copy_only=False)
     ]
     pre_tokens = pa.array(list(chain.from_iterable(pieces)), pa.large_string()).dictionary_encode()
-    data, bounds = ragged.to_bytes(pre_tokens.dictionary)
-    counts = merge_and_count(table.byte_ids[data], np.diff(bounds), table)
+    counts = _count_pre_tokens(pre_tokens.dictionary, table)
     offsets = ragged.offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
     return ragged.sums(counts[pre_tokens.indices.to_numpy()], offsets)
 
 
+def _count_pre_tokens(pre_tokens: pa.Array, table: MergeTable) -> np.ndarray:
+    data, bounds = ragged.to_bytes(pre_tokens)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~table.joinable[data[:-1], data[1:]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    counts = merge_and_count(table.byte_ids[data], np.diff(cuts), table)
+    return ragged.sums(counts, np.searchsorted(cuts, bounds))
+
+
 def _byte_alphabet() -> list[str]:
     """How vocabularies spell bytes: visible Latin-1 as itself, the rest from U+0100 onwards."""
     stand_ins = map(chr, range(0x100, 0x200))

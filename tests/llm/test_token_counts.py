@@ -35,6 +35,14 @@ def test_counts_match_the_library_on_awkward_texts(spark):
     assert Counter(map(tuple, counted.collect())) == expected_rows(rows, limit=9)
 
 
+def test_long_runs_without_a_space_match_the_library(spark):
+    random = Random(1)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "ACGT", "0123456789", "-=_*", "日本語のテキスト"]
+    rows = list(enumerate("".join(random.choices(letters, k=200_000)) for letters in alphabets))
+    counted = count_tokens(documents(spark, rows), load_merge_table(TOKENIZER_FILE))
+    assert Counter(map(tuple, counted.collect())) == expected_rows(rows)
+
+
 def test_odd_rows_are_counted_one_by_one(spark):
     docs, table = odd_documents(spark), load_merge_table(TOKENIZER_FILE)
     assert Counter(map(tuple, count_tokens(docs, table).collect())) == expected_rows(ODD_ROWS)
