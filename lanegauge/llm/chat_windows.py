@@ -9,8 +9,8 @@ whatever a tokenizer might take for a control string gets a backslash after its
 does whatever already looks escaped, which makes escaping reversible.
 
 A long conversation is never gathered: it is cut into segments by turn number, each of which borrows
-its history from the one before. So number turns consecutively: wide gaps lose nothing, but they
-make windows shorter and leave them without history.
+its history from the one before. Conversations whose numbers have gaps, as timestamps do, are
+numbered anew first.
 """
 
 from collections.abc import Callable
@@ -19,8 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanegauge.cluster import materialize
 from lanegauge.functions.binding import let
 from lanegauge.llm.corpus import whole_text
+from lanegauge.scale.ranking import with_rank
+from lanegauge.scale.skew import group_figures, join_lookup
 
 TURN_START, TEXT_START, TURN_END = "<|turn|>", "<|text|>", "<|end|>\n"
 
@@ -64,6 +67,7 @@ def format_windows(turns: DataFrame, rules: WindowRules = WindowRules()) -> Data
         whole_text("role").alias("role"),
         whole_text().alias("text"),
     ).withColumn("tokens", rules.count_tokens(escape(F.col("text"))).cast("long") + _MARKER_TOKENS)
+    rows = _close_gaps(rows)
     segments = _segments(rows, rules).join(_system_turns(rows, rules), "segment", "left")
     spans = segments.select("*", F.posexplode(_choose_spans(rules)).alias("number", "span"))
     return _render(spans, rules)
@@ -96,6 +100,24 @@ def loss_texts(text: Column, spans: Column) -> Column:
     return F.transform(masked, unescape)
 
 
+def _close_gaps(rows: DataFrame) -> DataFrame:
+    """Count from 0 the turns of each conversation that skips a number. Tied turns stay tied.
+
+    Only the numbers are ranked, and by a range sort, which splits a long conversation.
+    """
+    keyed, keys = rows.withColumn("chat", F.struct("conv_id")), ["chat", "turn"]
+    numbers = keyed.select(keys).distinct()
+    skips = F.min("turn") + (F.count("*") - 1) < F.max("turn")
+    gapped = materialize(numbers.groupBy("chat").agg(skips.alias("skips")).where("skips"))
+    if gapped.isEmpty():
+        return rows
+    ranked = with_rank(join_lookup(numbers, gapped, ["chat"], "left_semi"), keys, "rank")
+    firsts = group_figures(ranked, "chat", F.min("rank").alias("first"))
+    place = (F.col("rank") - F.col("first")).alias("place")
+    placed = join_lookup(keyed, ranked.join(firsts, "chat").select(*keys, place), keys, "left")
+    return placed.withColumn("turn", F.coalesce("place", "turn")).select(rows.columns)
+
+
 def _segments(rows: DataFrame, rules: WindowRules) -> DataFrame:
     """Each segment's ``turns`` in order, with the prefix sum ``through`` of their tokens.
 

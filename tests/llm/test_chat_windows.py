@@ -73,6 +73,25 @@ def test_windows_fit_repeat_history_and_read_back(spark):
     assert any(window.position.number == 0 and window.n_repeated > 1 for window in later)
 
 
+@pytest.mark.usefixtures("either_limits")
+def test_gaps_in_the_numbering_change_no_window(spark):
+    roles = ["system"] + ["user", "assistant"] * 10
+    numberings = {
+        1: range(21),
+        2: range(-5000, 16_000, 1000),
+        3: [*range(10), *range(11, 22)],
+        None: [-(2**63), *range(19), None],
+    }
+    rows = [
+        (conv_id, number, roles[place], f"turn {place}")
+        for conv_id, numbers in numberings.items()
+        for place, number in enumerate(numbers)
+    ]
+    found = windows_of(spark, rows, SMALL)
+    for conv_id in numberings:
+        assert [window[1:] for window in found[conv_id]] == [window[1:] for window in found[1]]
+
+
 def test_no_control_string_survives_escaping(spark):
     random = Random(1)
     texts = [("".join(random.choices(PIECES, k=8)),) for _ in range(2000)]
