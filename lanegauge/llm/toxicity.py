@@ -132,7 +132,7 @@ def find_attacks(texts: pa.Array, terms: pa.Array, grammar: Transducer) -> Attac
     symbols = symbols[words.ids]
 
     ends = np.union1d(np.flatnonzero(np.isin(words.data, list(_CLAUSE_ENDS))), words.bounds)
-    quotes = np.flatnonzero(words.data == ord('"'))
+    quotes = _paired_quotes(words)
     triggers = words.starts[(symbols == INSULT) | (symbols == HARM)]
     found = [
         (word, clause, factor)
@@ -144,12 +144,21 @@ def find_attacks(texts: pa.Array, terms: pa.Array, grammar: Transducer) -> Attac
     return Attacks(words.owners[places], clauses, factors, entries[words.ids[places]])
 
 
+def _paired_quotes(words: Words) -> np.ndarray:
+    """The places of the quotation marks that pair up within a line; a lone one quotes nothing."""
+    marks = np.flatnonzero(words.data == ord('"'))
+    breaks = np.union1d(np.flatnonzero(words.data == ord("\n")), words.bounds)
+    before_line = np.searchsorted(marks, breaks)
+    return np.delete(marks, before_line[1:][np.diff(before_line) % 2 == 1] - 1)
+
+
 def _read_clause(
     words: Words, symbols: np.ndarray, quotes: np.ndarray, extent: np.ndarray, grammar: Transducer
 ) -> Iterable[tuple[int, float]]:
-    """Feed the words and quotation marks within a range of bytes to the grammar."""
+    """Feed the grammar a range of bytes, after the mark of any quotation that is still open."""
     first, end = np.searchsorted(words.starts, extent)
-    marks = quotes[slice(*np.searchsorted(quotes, extent))]
+    passed, reached = np.searchsorted(quotes, extent)
+    marks = quotes[passed - passed % 2 : reached]
     order = np.argsort(np.concatenate((words.starts[first:end], marks)))
     clause = np.concatenate((symbols[first:end], np.full(len(marks), QUOTE)))[order]
     return ((first + order[place], factor) for place, factor in grammar.attacks(clause.tolist()))

@@ -17,12 +17,15 @@ TOXIC = [
     "It is not late, but you’re a jerk",
     "She said hello. You idiot!",
     "idiot,moron",
+    'It is a 5" nail, you idiot',
+    'It reads "Stop. Go back", you idiot',
 ]
 HARMLESS = [
     "You are not an idiot.",
     "You aren't a moron",
     "He called you an idiot",
     "The sign read “you idiot” in red",
+    "The sign read “Keep out. You idiot! Go home” in red",
     "I will never hurt you",
     "This will kill the process",
     "It was a stupid mistake",
