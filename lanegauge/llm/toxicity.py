@@ -78,6 +78,7 @@ class ToxicityModel:
         weights: GrammarWeights = GrammarWeights(),
     ) -> None:
         self.lexicon = dict(lexicon)
+        self.weights = weights
         self.grammar = attack_grammar(weights)
 
     def assess(self, text: Column | str = "text") -> Column:
