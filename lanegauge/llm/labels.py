@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lanegauge.llm.corpus import whole_text
 
+MAX_EXAMPLES = 20_000
+
 _FOLDS = 5
 
 
@@ -14,7 +16,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_examples(
-    docs: DataFrame, labels: DataFrame, label: str, max_examples: int = 20_000
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
     """The ``doc_id``, whole ``text`` and 0 or 1 ``label`` of documents that are not held out.
 
