@@ -10,6 +10,7 @@ import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -44,28 +45,33 @@ def list_files(
     if ``hidden`` is set, as it should be for a landing folder. ``descend`` is a condition on the
     ``file_id`` of the folders directly in ``root``, which says which of them to open.
 
+    The tree is opened a level at a time, and each level's folders are shared out anew. So a task
+    holds one folder's entries at once, even if a single branch has nearly all the files.
+
     Raises:
         FileNotFoundError: If there is no such folder.
     """
     if not exists(spark, root):
         raise FileNotFoundError(f"No such folder: {root}")
     url = full_url(spark, root)
-    entries = _open_folders(_as_folders(spark.sql("SELECT ''")), url, recursive=False)
-    if not hidden:
-        entries = entries.where(~is_hidden())
+    wanted = F.lit(hidden) | ~is_hidden()
+    entries = _open_folders(_as_folders(spark.sql("SELECT ''")), url).where(wanted)
     if descend is not None:
         entries = entries.where(~F.col("is_folder") | descend)
-    shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "file_id")
-    entries = _open_folders(shared_out, url, recursive=True)
-    files = entries.where(~F.col("is_folder") & (F.lit(hidden) | ~is_hidden()))
-    return scratch(with_name_parts(files.drop("is_folder")))
+    levels = []
+    while not levels or not entries.isEmpty():
+        shared_out = entries.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        levels.append(scratch(_open_folders(shared_out, url).where(wanted)))
+        entries = levels[-1].where("is_folder")
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    return with_name_parts(files.drop("is_folder"))
 
 
 def folder_sizes(folders: DataFrame, root: str) -> DataFrame:
     """The ``size`` of the data files in each of a column of distinct folders, if it has any."""
     spark = folders.sparkSession
     shared_out = _as_folders(folders).repartition(spark.sparkContext.defaultParallelism, "file_id")
-    entries = with_name_parts(_open_folders(shared_out, full_url(spark, root), recursive=False))
+    entries = with_name_parts(_open_folders(shared_out, full_url(spark, root)))
     return entries.where(~is_hidden()).groupBy("folder").agg(F.sum("size").alias("size"))
 
 
@@ -142,15 +148,15 @@ def _as_folders(paths: DataFrame) -> DataFrame:
     return paths.toDF("file_id").withColumn("is_folder", F.lit(True)).to(StructType.fromDDL(_ENTRY))
 
 
-def _open_folders(entries: DataFrame, url: str, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries with what it holds."""
+def _open_folders(entries: DataFrame, url: str) -> DataFrame:
+    """Replace each folder among the entries with what lies directly in it."""
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = locate(url)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
             for name in batch["file_id"].filter(batch["is_folder"]).to_pylist():
-                folder = FileSelector(f"{base}/{name}", allow_not_found=True, recursive=recursive)
+                folder = FileSelector(f"{base}/{name}", allow_not_found=True)
                 found = file_system.get_file_info(folder)
                 columns = [
                     [posixpath.relpath(entry.path, base) for entry in found],
