@@ -17,7 +17,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +129,9 @@ def _search_tiles(tiles: DataFrame, matcher: Matcher, guests_only: bool) -> Data
                     core = np.bincount(component_roots(guests[tile].sum(), linked)).argmax()
                     loose[tile] = found != found[core]
             place = batch.schema.get_field_index("payload")
-            batch = batch.set_column(place, "payload", pc.if_else(crowded, payloads, None))
+            # In PyArrow 23, if_else with a null scalar garbles the strings of a sliced batch.
+            needed = payloads.take(pa.array(np.arange(len(batch)), mask=~crowded))
+            batch = batch.set_column(place, "payload", needed)
             batch = batch.append_column("root", pa.array(ids[roots]))
             batch = batch.append_column("loose", pa.array(loose))
             yield batch.filter(crowded | (ids[roots] != ids))
