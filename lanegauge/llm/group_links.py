@@ -7,9 +7,11 @@ searches the tile breadth first and emits one edge per member, to the root of it
    component are *settled*: they are all connected, so they need never meet each other. That ends
    the work for a group of one block, and for a flood of copies of any size, in linear time.
 2. The other members are *loose*. The caller may rule out members that provably have no link.
-3. Only the loose members that are left are tested against all blocks of their group.
+3. A group *sprawls* if each member resembles only a few others, as in a long chain of revisions.
+   Where the caller knows buckets of candidates, such a group is searched bucket by bucket.
+4. In the other groups, the loose members that are left are tested against all blocks.
 
-So the edges connect exactly what testing every pair would. Nothing is capped or sampled.
+So the edges connect all that testing every pair of candidates would. Nothing is capped or sampled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -22,12 +24,15 @@ from pyspark.sql import functions as F
 
 from lanegauge.cluster import Store
 from lanegauge.scale.groups import whole_groups
-from lanegauge.scale.skew import group_figures
+from lanegauge.scale.skew import group_figures, join_lookup
 
 #: Tells which of the rows in its second argument are linked to the row in its first.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], LinkTest]
 
+# Bringing a member into one more tile costs about as much as so many tests.
+_TESTS_PER_COPY = 32
+
 
 def spanning_links(
     members: DataFrame,
@@ -36,6 +41,7 @@ def spanning_links(
     linkable: Callable[[DataFrame], DataFrame],
     block_weight: int,
     store: Store,
+    buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Edges ``(doc_id, root)`` that span the links within each group.
 
@@ -47,6 +53,7 @@ def spanning_links(
             least those that have a link within their group.
         block_weight: The expected weight of a block.
         store: Keeps intermediate tables; the result reads from them.
+        buckets: Each ``bucket`` of a ``doc_id``, if only members that share one are candidates.
     """
     groups = group_figures(
         members,
@@ -74,6 +81,13 @@ def spanning_links(
     if not crowded.where("loose").isEmpty():
         keys = ["group", "doc_id"]
         hopeful = store(crowded.join(linkable(crowded.select(keys)), keys, "left_semi"))
+        if buckets is not None and not _visits(hopeful, block_weight).where("visits > 1").isEmpty():
+            sprawling, parts = _split_sprawling(hopeful, buckets, store)
+            if not sprawling.isEmpty():
+                own = hopeful.select("doc_id", "payload")
+                finer = spanning_links(store(parts), own, matcher, linkable, block_weight, store)
+                links = links.union(finer)
+                hopeful = join_lookup(hopeful, sprawling, ["group"], "left_anti")
         rest = _search_tiles(_loose_tiles(hopeful, block_weight), matcher, guests_only=True)
         links = links.union(store(rest.select("doc_id", "root")))
     return links.where(F.col("doc_id") != F.col("root"))
@@ -98,11 +112,43 @@ def component_roots(size: int, linked: LinkTest, sides: np.ndarray | None = None
     return roots
 
 
+def _split_sprawling(
+    crowded: DataFrame, buckets: DataFrame, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The groups that take fewer tests bucket by bucket, and those buckets as groups of members.
+
+    A bucket is needed only if a loose member has company in it. Of buckets with the same members,
+    one is enough.
+    """
+    members = crowded.groupBy("group", "doc_id").agg(
+        F.max("weight").alias("weight"), F.max("loose").alias("loose")
+    )
+    part = F.xxhash64("group", "bucket").alias("part")
+    placed = members.join(buckets, "doc_id").select(*members.columns, part).distinct()
+    size, loose = F.count("*").cast("double"), F.count_if("loose")
+    figures = placed.groupBy("group", "part").agg(
+        ((size > 1) & (loose > 0)).alias("needed"),
+        (size * (loose + _TESTS_PER_COPY)).alias("tests"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("company"),
+    )
+    alike = figures.where("needed").groupBy("group", "tests", "company")
+    parts = store(alike.agg(F.min("part").alias("part")))
+    whole = members.groupBy("group").agg((size * loose).alias("whole"))
+    costs = whole.join(parts.groupBy("group").agg(F.sum("tests").alias("split")), "group", "left")
+    sprawling = store(costs.where(F.coalesce("split", F.lit(0)) < F.col("whole")).select("group"))
+    chosen = join_lookup(parts, sprawling, ["group"], "left_semi").select("part")
+    regrouped = placed.join(chosen, "part").select(F.col("part").alias("group"), "doc_id", "weight")
+    return sprawling, regrouped
+
+
+def _visits(crowded: DataFrame, block_weight: int) -> DataFrame:
+    """How many blocks the loose members of each group fill."""
+    return group_figures(crowded.where("loose"), "group", _blocks_for(block_weight).alias("visits"))
+
+
 def _loose_tiles(crowded: DataFrame, block_weight: int) -> DataFrame:
     """Pair every block of a group with every block of its loose members, who come as guests."""
-    loose = crowded.where("loose")
-    visits = group_figures(loose, "group", _blocks_for(block_weight).alias("visits"))
-    rows = crowded.join(visits, "group")
+    rows = crowded.join(_visits(crowded, block_weight), "group")
     shared = ["group", "doc_id", "payload", "blocks"]
     hosts = rows.select(*shared, F.lit(False), "block", F.explode(_all_of("visits")))
     guests = rows.where("loose").select(

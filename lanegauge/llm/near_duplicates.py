@@ -7,7 +7,8 @@
    samples cancel in the XOR of two sketches, so its population count measures how many differ,
    most precisely when few do (Mitzenmacher, Pagh and Pham, 2014). Candidates that pass this screen
    form clusters.
-4. Only the texts in clusters are fetched, and every link is confirmed on the full sets.
+4. Only the texts in clusters are fetched, and every link is confirmed on the full sets. A large
+   cluster whose members resemble only their neighbours is searched band by band.
 
 No link is false. With the default rules, a pair exactly at the threshold escapes the bands or the
 screen about three times in a million, and a pair at 0.8 less than once in a hundred million.
@@ -228,6 +229,7 @@ class _LinkSearch:
             self._linkable,
             self.rules.block_bytes,
             self.store,
+            self.distinct.select("doc_id", F.explode("bands").alias("bucket")),
         )
 
     def _linkable(self, members: DataFrame) -> DataFrame:
