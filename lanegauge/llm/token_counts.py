@@ -10,6 +10,8 @@ two bytes that no merge joins, which changes no token and keeps a megabyte witho
 
 import json
 import os
+from base64 import b64decode
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -55,34 +57,25 @@ class MergeTable:
 
 
 def load_merge_table(file_name: str, folder: str | None = None) -> MergeTable:
-    """Read a ``tokenizers`` JSON file from ``folder``, by default the one in ``TOKENIZER_DIR``.
+    """Read a vocabulary from ``folder``, by default the one in ``TOKENIZER_DIR``.
 
+    It is a ``tokenizers`` JSON file or a ``.tiktoken`` file of ranks. The latter names neither
+    special tokens nor a pattern, so it must have been trained with the usual byte-level pattern.
     The table travels with the tasks, so executors need no copy of the file.
 
     Raises:
         ValueError: If the file describes anything but plain byte-level BPE.
     """
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name), "rb") as file:
+        if file_name.endswith(".tiktoken"):
+            return _table_of_ranks(file)
         tokenizer = json.load(file)
     if not _is_plain_byte_bpe(tokenizer):
         raise ValueError(f"{file_name} is not a plain byte-level BPE tokenizer")
-    ids = tokenizer["model"]["vocab"]
-    merges = [m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"]]
-    pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges])
-    order = np.argsort(pairs)
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in tokenizer["model"]["merges"]]
+    merges = [(rank, left, right) for rank, (left, right) in enumerate(pairs)]
     specials = [token["content"] for token in tokenizer["added_tokens"]]
-    byte_of = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
-    joinable = np.zeros((len(byte_of), len(byte_of)), bool)
-    for left, right in merges:
-        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
-    return MergeTable(
-        byte_ids=np.array([ids[letter] for letter in byte_of]),
-        pairs=pairs[order],
-        pair_ranks=order.astype(np.int32),
-        merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
-        joinable=joinable,
-        special_tokens=tuple(sorted(specials, key=len, reverse=True)),
-    )
+    return _merge_table(tokenizer["model"]["vocab"], merges, _byte_alphabet(), specials)
 
 
 def count_tokens(docs: DataFrame, table: MergeTable, limit: int = 1024) -> DataFrame:
@@ -182,6 +175,44 @@ def _count_pre_tokens(pre_tokens: pa.Array, table: MergeTable) -> np.ndarray:
     return ragged.sums(counts, np.searchsorted(cuts, bounds))
 
 
+def _table_of_ranks(lines: Iterable[bytes]) -> MergeTable:
+    """A file of ranks lists no merges: any two tokens that spell a third merge at its rank."""
+    ids = {b64decode(token).decode("latin-1"): int(rank) for token, rank in map(bytes.split, lines)}
+    merges = [
+        (rank, token[:cut], token[cut:])
+        for token, rank in ids.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ids and token[cut:] in ids
+    ]
+    return _merge_table(ids, merges, bytes(range(0x100)).decode("latin-1"), specials=[])
+
+
+def _merge_table(
+    ids: dict[str, int],
+    merges: list[tuple[int, str, str]],
+    alphabet: Sequence[str],
+    specials: list[str],
+) -> MergeTable:
+    """Index merges, each a rank and two tokens. The alphabet gives the letter of each byte."""
+    ranks = np.array([rank for rank, _, _ in merges], np.int32)
+    pairs = np.array([ids[left] << 32 | ids[right] for _, left, right in merges])
+    order = np.argsort(pairs)
+    byte_of = {letter: byte for byte, letter in enumerate(alphabet)}
+    merged_ids = np.zeros(ranks.max() + 1, np.int32)
+    joinable = np.zeros((len(alphabet), len(alphabet)), bool)
+    for rank, left, right in merges:
+        merged_ids[rank] = ids[left + right]
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
+    return MergeTable(
+        byte_ids=np.array([ids[letter] for letter in alphabet]),
+        pairs=pairs[order],
+        pair_ranks=ranks[order],
+        merged_ids=merged_ids,
+        joinable=joinable,
+        special_tokens=tuple(sorted(specials, key=len, reverse=True)),
+    )
+
+
 def _byte_alphabet() -> list[str]:
     """How vocabularies spell bytes: visible Latin-1 as itself, the rest from U+0100 onwards."""
     stand_ins = map(chr, range(0x100, 0x200))

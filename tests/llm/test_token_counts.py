@@ -1,14 +1,16 @@
 """Token counts against the tokenizer library's own."""
 
 import os
+from base64 import b64decode
 from collections import Counter
 from random import Random
 
 import pytest
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from lanegauge.llm.queries import TOKENIZER_FILE
-from lanegauge.llm.token_counts import count_tokens, load_merge_table
+from lanegauge.llm.token_counts import _PRE_TOKEN, count_tokens, load_merge_table
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 
 
@@ -21,7 +23,7 @@ def expected_rows(rows, limit: int = 1024) -> Counter:
     )
 
 
-def test_counts_match_the_library_on_awkward_texts(spark):
+def awkward_texts() -> list[str]:
     random = Random(0)
     pieces = [
         *["a", "aaa", "the", "ing", "'s", "'LL", "'", "0", "123", "=", "==", ".", "é", "日本", "🚚"],
@@ -29,12 +31,27 @@ def test_counts_match_the_library_on_awkward_texts(spark):
         *["<|endoftext|>", "<|endoftext", "՘", "꟎"],
     ]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 25))) for _ in range(3000)]
-    texts += [f"a{chr(code)}1 {chr(code)}'s" for code in range(0, 0xD800, 3)]
-    rows = list(enumerate(texts))
+    return texts + [f"a{chr(code)}1 {chr(code)}'s" for code in range(0, 0xD800, 3)]
+
+
+def test_counts_match_the_library_on_awkward_texts(spark):
+    rows = list(enumerate(awkward_texts()))
     counted = count_tokens(documents(spark, rows), load_merge_table(TOKENIZER_FILE), limit=9)
     assert Counter(map(tuple, counted.collect())) == expected_rows(rows, limit=9)
 
 
+@pytest.mark.parametrize("file_name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_counts_from_a_file_of_ranks_match_its_library(spark, file_name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], file_name), "rb") as lines:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    library = Encoding(file_name, pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    runs = [piece * times for piece in ["a", "ha", ".", "-", "0", " ", "ー"] for times in range(70)]
+    texts = awkward_texts() + runs
+    counted = count_tokens(documents(spark, enumerate(texts)), load_merge_table(file_name))
+    expected = [len(library.encode_ordinary(text)) for text in texts]
+    assert [row.n_tokens for row in sorted(counted.collect())] == expected
+
+
 def test_long_runs_without_a_space_match_the_library(spark):
     random = Random(1)
     alphabets = ["abcdefghijklmnopqrstuvwxyz", "ACGT", "0123456789", "-=_*", "日本語のテキスト"]
