@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lanegauge import build_session
 from lanegauge.llm import model_store
+from lanegauge.llm.alignments import LeakRules
 from lanegauge.llm.chat_windows import WindowRules, format_windows
-from lanegauge.llm.decontamination import LeakRules, drop_contaminated, flag_contamination
+from lanegauge.llm.decontamination import drop_contaminated, flag_contamination
 from lanegauge.llm.labels import MAX_EXAMPLES, training_examples
 from lanegauge.llm.mixing import MixRules, mix_corpus
 from lanegauge.llm.near_duplicates import (

@@ -2,53 +2,31 @@
 
 Items and documents are both read twice, literally and as templates, and their windows are joined by
 hash. A Bloom filter of the items' windows keeps nearly all of the corpus out of that shuffle.
-Documents that hold the same windows in the same arrangement are one *case*, which meets the items
-once. So a prompt that opens every item and fills a third of the corpus is not paired with them all.
-
-Matches at one shift between document and item form an *alignment*. It counts only if its slots are
-consistent: a value that recurs in the item recurs in the document, and different values stay
-different. That tells the same question with new parameters from another one in similar words.
+:mod:`lanegauge.llm.alignments` then checks the slots and decides which items a document holds.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import Store, materialize, scratch_tables
+from lanegauge.cluster import materialize, scratch_tables
 from lanegauge.llm import ragged
+from lanegauge.llm.alignments import LeakRules, best_alignments
 from lanegauge.llm.batches import map_slices
 from lanegauge.llm.bloom import BloomFilter, build_bloom_filter
 from lanegauge.llm.corpus import whole_text, without_rows
 from lanegauge.llm.templates import PRONOUN, Reading, read_both_ways
 from lanegauge.llm.words import hash_windows, window_starts
-from lanegauge.scale.skew import join_lookup
 
-_WINDOW_KEY = ["hash", "is_template", "width"]
 _WINDOWS = (
     "id long, text_hash long, is_template boolean, hash long, start long, width long, "
     "n_tokens long, slots array<long>"
 )
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    """How much of an item a document must hold to be contaminated."""
-
-    window_tokens: int = 8
-    #: An item shorter than a window must match whole. Below this length it is too common to mark.
-    min_item_tokens: int = 5
-    min_coverage: float = 0.7
-    #: So many matched tokens suffice, however long the item.
-    min_literal_tokens: int = 13
-    min_template_tokens: int = 25
-    min_slot_consistency: float = 0.75
-    max_filter_bytes: int = 32 << 20
-
-
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
@@ -89,11 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         widths = sorted(row.width for row in wanted.select("width").distinct().collect())
         bloom = build_bloom_filter(wanted, "hash", rules.max_filter_bytes)
         found = _document_windows(texts.select("row.*", "text"), widths or [1], bloom)
-        keys = wanted.select(_WINDOW_KEY).distinct()
-        held = join_lookup(store(found), keys, _WINDOW_KEY, "left_semi")
-        rows, cases = _collapse_equal_cases(held, store)
-        best = _best_matches(_matches(cases, wanted, rules))
-        return materialize(join_lookup(rows, best, ["case"]).drop("case"))
+        return materialize(best_alignments(store(found), wanted, rules, store))
 
 
 def _row_key(docs: DataFrame) -> Column:
@@ -156,61 +130,3 @@ def _describe_windows(
             "slots": pa.LargeListArray.from_arrays(ragged.offsets_of(is_slot.sum(axis=1)), slots),
         }
     )
-
-
-def _collapse_equal_cases(held: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """The ``case`` of each ``row``, a 128-bit fingerprint of its windows, and each case's windows.
-
-    Places count from a reading's first window, so it does not matter what stands before that.
-    """
-    described = [*_WINDOW_KEY, "start", "slots"]
-    windows = held.select(F.struct("id", "text_hash").alias("row"), *described).distinct()
-    origin = F.min("start").over(Window.partitionBy("row", "is_template"))
-    halves = [
-        F.bit_xor(F.xxhash64(F.lit(half), *described)).over(Window.partitionBy("row")).alias(half)
-        for half in ("high", "low")
-    ]
-    shifted = windows.repartition("row").withColumn("start", F.col("start") - origin)
-    cases = store(shifted.withColumn("case", F.struct(*halves)))
-    return cases.select("row", "case").distinct(), store(cases.drop("row").distinct())
-
-
-def _matches(cases: DataFrame, wanted: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each case, item and reading whose consistent alignments cover enough of the item.
-
-    The sets gathered here hold places in one item, so its length bounds them.
-    """
-    joined = cases.alias("d").join(wanted.alias("i"), _WINDOW_KEY)
-    hits = joined.select(
-        "case",
-        F.struct("i.id", "i.text_hash").alias("item"),
-        *["is_template", "i.n_tokens"],
-        (F.col("d.start") - F.col("i.start")).alias("shift"),
-        F.sequence("i.start", F.col("i.start") + F.col("width") - 1).alias("places"),
-        F.arrays_zip(F.col("i.slots").alias("old"), F.col("d.slots").alias("new")).alias("slots"),
-    )
-    keys = ["case", "item", "is_template", "n_tokens"]
-    alignments = hits.groupBy(*keys, "shift").agg(
-        *[F.array_distinct(F.flatten(F.collect_set(c))).alias(c) for c in ("places", "slots")]
-    )
-    old, new = (F.size(F.array_distinct(f"slots.{side}")) for side in ("old", "new"))
-    consistent = alignments.where(F.least(old, new) >= rules.min_slot_consistency * F.size("slots"))
-    places = consistent.select(*keys, F.explode("places").alias("place"))
-    totals = places.groupBy(*keys).agg(F.size(F.collect_set("place")).alias("covered"))
-    enough = F.when(F.col("is_template"), rules.min_template_tokens).otherwise(
-        rules.min_literal_tokens
-    )
-    return totals.withColumn("coverage", F.col("covered") / F.col("n_tokens")).where(
-        (F.col("covered") >= enough) | (F.col("coverage") >= rules.min_coverage)
-    )
-
-
-def _best_matches(matches: DataFrame) -> DataFrame:
-    rank = F.struct((-F.col("coverage")).alias("gap"), "is_template", "item.id")
-    best = matches.groupBy("case").agg(F.count_distinct("item"), F.min(rank))
-    return best.toDF("case", "n_items", "best").select(
-        *["case", "n_items"],
-        F.col("best.id").alias("item_id"),
-        (-F.col("best.gap")).alias("coverage"),
-        F.col("best.is_template").alias("reparameterised"),
-    )

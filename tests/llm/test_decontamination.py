@@ -1,10 +1,13 @@
 """Which documents count as holding a benchmark item. All questions are made up for the test."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
-from lanegauge.llm.decontamination import LeakRules, drop_contaminated, flag_contamination
+from lanegauge.llm import alignments
+from lanegauge.llm.alignments import LeakRules
+from lanegauge.llm.decontamination import drop_contaminated, flag_contamination
 from tests.llm.corpora import ODD_ROWS, by_id, documents, edited, odd_documents, prose
 
 QUESTION = (
@@ -47,13 +50,47 @@ def test_copies_and_new_parameters_are_caught_and_lookalikes_are_not(spark, filt
 def test_a_prompt_that_all_documents_and_items_share_is_judged_in_full(spark):
     prompt = prose(2, 16)
     items = [(n, f"{prompt} {prose(100 + n, 24 + n % 9)}") for n in range(300)]
-    texts = {n: f"{prose(1000 + n, n % 40)} {prompt} then {prose(9000 + n, 5)}" for n in range(3000)}
+    texts = {
+        n: f"{prose(1000 + n, n % 40)} {prompt} then {prose(9000 + n, 5)}" for n in range(3000)
+    }
     texts[7] = f"{prose(3, 10)} {items[77][1]}"
     flagged = flag_contamination(documents(spark, texts), benchmark_of(spark, items))
     found = Counter(flagged.select("n_items", "item_id", "coverage").collect())
     assert found == {(300, 0, 16 / 40): 2999, (300, 77, 1.0): 1}
 
 
+def test_different_leaks_of_items_with_one_prompt_are_not_paired_with_them_all(spark, monkeypatch):
+    def counted(hits, rules):
+        met.append(hits.select("case", "item").distinct().count())
+        return covering(hits, rules)
+
+    met, covering = [], alignments._covering
+    monkeypatch.setattr(alignments, "_covering", counted)
+    items = [(n, f"{prose(2, 16)} {prose(100 + n, 24 + n % 9)}") for n in range(200)]
+    rows = by_id(flag_contamination(documents(spark, items), benchmark_of(spark, items)))
+    assert [rows[n][2:5] for n, _ in items] == [(200, n, 1.0) for n, _ in items]
+    assert sum(met) < 3 * len(items)
+
+
+def test_families_give_the_same_result_as_meeting_every_item(spark):
+    def mingled(pieces: list[str]) -> str:
+        names, numbers = random.choices(["Ana", "Eva", "Luz"], k=4), random.choices("123", k=3)
+        question = QUESTION.format(*names[:3], numbers[0], "kg", *numbers[1:], "her", names[3])
+        return " ".join(random.sample([*pieces, question], random.randint(1, 3)))
+
+    random = Random(0)
+    prompts = [prose(n, words) for n, words in enumerate([6, 9, 12, 16])]
+    items = [(n or None, mingled([*prompts, prose(100 + n, n % 12)])) for n in range(120)]
+    texts = {n: mingled([*prompts, random.choice(items)[1], prose(900 + n, 9)]) for n in range(150)}
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    by_family, by_item = (
+        by_id(flag_contamination(docs, benchmark, LeakRules(stock_uses=uses)))
+        for uses in (12, 10_000)
+    )
+    assert by_family == by_item
+    assert {row.reparameterised for row in by_item.values()} == {None, False, True}
+
+
 @pytest.mark.usefixtures("either_limits")
 def test_odd_rows_are_judged_by_their_own_text(spark):
     leaked = [prose(10, 80), prose(11, 80), prose(6, 60_000)[-300:]]
