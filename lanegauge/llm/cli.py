@@ -13,7 +13,7 @@ from lanegauge.llm.alignments import LeakRules
 from lanegauge.llm.chat_windows import WindowRules, format_windows
 from lanegauge.llm.decontamination import drop_contaminated, flag_contamination
 from lanegauge.llm.labels import MAX_EXAMPLES, training_examples
-from lanegauge.llm.mixing import MixRules, mix_corpus
+from lanegauge.llm.mixing import MixRules, mix_corpus, mixture_plan
 from lanegauge.llm.near_duplicates import (
     NearDuplicateRules,
     drop_near_duplicates,
@@ -94,7 +94,8 @@ def _chats(job: Job) -> None:
 
 def _mix(job: Job) -> None:
     """Draw documents to meet target shares of sources, languages and topics."""
-    job.write(mix_corpus(job.read(), job.options.rules))
+    operator = mixture_plan if job.options.plan else mix_corpus
+    job.write(operator(job.read(), job.options.rules))
 
 
 def _train_quality(job: Job) -> None:
@@ -131,6 +132,7 @@ def _write_scores(job: Job, score: Column) -> None:
 
 _OPTIONS = {
     "--report": {"action": "store_true", "help": "write a verdict per row, not the documents"},
+    "--plan": {"action": "store_true", "help": "write the tokens per level, not the documents"},
     "--host": {"default": "source", "help": "the column that names a document's domain"},
     "--benchmark": {"required": True, "help": "a Parquet table of item_id and text"},
     "--min-score": {"type": float, "default": 0.5, "help": "from which a literal is a secret"},
@@ -164,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     add("secrets", _secrets, None, "--min-score", "--report")
     add("tokens", _tokens, None, "--tokenizer", "--limit")
     add("chats", _chats, WindowRules)
-    add("mix", _mix, MixRules)
+    add("mix", _mix, MixRules, "--plan")
     add("train-quality", _train_quality, FtrlRules, "--labels", "--max-examples")
     add("train-toxicity", _train_toxicity, LexiconRules, "--labels", "--max-examples")
     add("score-quality", _score_quality, None, "--model")

@@ -47,9 +47,25 @@ class MixRules:
 
 def mix_corpus(docs: DataFrame, rules: MixRules = MixRules(), topics: int = 8) -> DataFrame:
     """:func:`mix` by ``source``, ``lang`` and the ``topic`` and words of :func:`text_profile`."""
-    profile = text_profile("text", topics)
-    dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": profile["topic"]}
-    return mix(docs, dimensions, profile["n_words"], rules)
+    return mix(docs, *_corpus_measures(topics), rules)
+
+
+def mixture_plan(docs: DataFrame, rules: MixRules = MixRules(), topics: int = 8) -> DataFrame:
+    """What :func:`mix_corpus` would draw, to see beforehand which targets it cannot meet.
+
+    Returns:
+        For each ``dimension`` and ``level``, the ``tokens`` that it has, its ``target`` and the
+        tokens ``expected`` in the draw. Odd rows count as in :func:`mix`.
+    """
+    dimensions, tokens = _corpus_measures(topics)
+    cells = calibrate(docs.select(_cell_and_tokens(dimensions, tokens)), list(dimensions), rules)
+    levels = F.arrays_zip(F.lit(list(dimensions)), "cell", "targets")
+    spread = cells.select("*", F.inline(levels).alias("dimension", "level", "target"))
+    return spread.groupBy("dimension", "level").agg(
+        F.sum("tokens").alias("tokens"),
+        F.max("target").alias("target"),
+        F.sum(F.col("tokens") * F.col("probability")).alias("expected"),
+    )
 
 
 def mix(
@@ -57,18 +73,16 @@ def mix(
 ) -> DataFrame:
     """The drawn rows of ``docs``, with their levels, tokens and probability as ``ADDED_COLUMNS``.
 
-    A level that has fewer tokens than its target gives all it has. A null level is a level of its
-    own, and null or negative tokens count as none. A row without tokens is drawn like the others in
-    its cell. The draw depends only on ``doc_id``, ``text`` and the seed, so repeated rows come or
-    go together and a retried task draws the same. Input columns named like the added ones are
+    A level that has fewer tokens than its target gives all it has, and the other levels of its
+    dimension make up the budget in proportion. A null level is a level of its own, and null or
+    negative tokens count as none. A row without tokens is drawn like the others in its cell. The
+    draw depends only on ``doc_id``, the whole ``text`` and the seed, so repeated rows come or go
+    together and a retried task draws the same. Input columns named like the added ones are
     replaced, and the others stay. An empty table gives an empty one.
     """
     own = [name for name in docs.columns if name.lower() not in ADDED_COLUMNS]
-    rows = docs.select(
-        F.struct(*map(quoted, own)).alias("row"),
-        F.array(*[level.cast("string") for level in dimensions.values()]).alias("cell"),
-        F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
-    )
+    packed = F.struct(*map(quoted, own)).alias("row")
+    rows = docs.select(packed, *_cell_and_tokens(dimensions, tokens))
     cells = calibrate(rows, list(dimensions), rules).select("cell", "probability")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(rules.seed), "row.doc_id", "row.text"), 11) / 2**53
     drawn = join_lookup(rows, cells, ["cell"]).where(draw < F.col("probability"))
@@ -78,8 +92,8 @@ def mix(
 def calibrate(rows: DataFrame, dimensions: list[str], rules: MixRules = MixRules()) -> DataFrame:
     """Total the ``tokens`` of each ``cell``, an array of levels, and give it a ``probability``.
 
-    Cells that fit one task are raked in memory. More, as when every host is a source, are raked by
-    the same steps as joins.
+    Its ``targets`` are those of its levels, in tokens. Cells that fit one task are raked in memory.
+    More, as when every host is a source, are raked by the same steps as joins.
     """
     if unknown := set(rules.targets) - set(dimensions):
         raise ValueError(f"Targets for unknown dimensions: {sorted(unknown)}")
@@ -87,14 +101,17 @@ def calibrate(rows: DataFrame, dimensions: list[str], rules: MixRules = MixRules
     with scratch_tables(spark) as store:
         cells = store(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
         count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+        cells = cells.withColumn("supply", _supply(dimensions, rules))
         for axis, name in enumerate(dimensions):
             cells = _with_target(cells, axis, rules.targets.get(name), total or 0, rules)
-        cells = cells.withColumn("weight", F.lit(float(rules.budget_share)))
+        targets = F.array(*[f"target_{axis}" for axis in range(len(dimensions))])
+        cells = cells.withColumns({"weight": F.lit(float(rules.budget_share)), "targets": targets})
         if count <= group_limit(spark):
             raked = _rake_in_memory(cells, len(dimensions), rules)
         else:
             raked = _rake_by_joins(store(cells), len(dimensions), rules, store)
-        return materialize(raked.select("cell", "tokens", _probability().alias("probability")))
+        probability = _probability().alias("probability")
+        return materialize(raked.select("cell", "tokens", probability, "targets"))
 
 
 def text_profile(text: Column | str, topics: int) -> Column:
@@ -120,10 +137,37 @@ def text_profile(text: Column | str, topics: int) -> Column:
     return map_text(text, profile, "struct<n_words: long, topic: long>")
 
 
+def _corpus_measures(topics: int) -> tuple[dict[str, Column], Column]:
+    profile = text_profile("text", topics)
+    dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": profile["topic"]}
+    return dimensions, profile["n_words"]
+
+
+def _cell_and_tokens(dimensions: Mapping[str, Column], tokens: Column) -> list[Column]:
+    return [
+        F.array(*[level.cast("string") for level in dimensions.values()]).alias("cell"),
+        F.greatest(tokens.cast("long"), F.lit(0)).alias("tokens"),
+    ]
+
+
 def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
+def _stated_weight(level: Column, wanted: Mapping[str, float]) -> Column:
+    pairs = [F.lit(item) for name in wanted for item in (str(name), float(wanted[name]))]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), level), F.lit(0.0))
+
+
+def _supply(dimensions: list[str], rules: MixRules) -> Column:
+    """A cell's tokens, or none if a stated target leaves out one of its levels."""
+    supply = F.col("tokens")
+    for name, wanted in rules.targets.items():
+        level = F.col("cell")[dimensions.index(name)]
+        supply = F.when(_stated_weight(level, wanted) > 0, supply).otherwise(0)
+    return supply
+
+
 def _with_target(
     cells: DataFrame, axis: int, wanted: Mapping[str, float] | None, total: int, rules: MixRules
 ) -> DataFrame:
@@ -132,14 +176,31 @@ def _with_target(
     cells = cells.withColumn(key, F.to_json(F.array(level)))
     pull = F.pow(F.sum("tokens"), rules.smoothing)
     if wanted is not None:
-        pairs = [F.lit(item) for name in wanted for item in (str(name), float(wanted[name]))]
-        pull = F.coalesce(F.try_element_at(F.create_map(*pairs), F.first(level)), F.lit(0.0))
-    levels = cells.groupBy(key).agg(F.when(F.sum("tokens") > 0, pull).otherwise(0.0).alias("pull"))
-    levels = materialize(levels)
-    scale = rules.budget_share * total / (levels.agg(F.sum("pull")).first()[0] or 1.0)
+        pull = _stated_weight(F.first(level), wanted)
+    pull = F.when(F.sum("supply") > 0, pull).otherwise(0.0).alias("pull")
+    levels = materialize(cells.groupBy(key).agg(pull, F.sum("supply").alias("supply")))
+    scale = _filling_scale(levels.where(F.col("pull") > 0), rules.budget_share * total)
     return cells.join(levels.select(key, (F.col("pull") * scale).alias(f"target_{axis}")), key)
 
 
+def _filling_scale(levels: DataFrame, budget: float) -> float:
+    """The tokens per unit of ``pull`` that fill the budget, though none gives over its ``supply``.
+
+    All dimensions then ask for the same total, without which raking would never settle. Each step
+    shares out what the levels that have run dry leave open.
+    """
+    scale, dry_at = 0.0, F.col("supply") / F.col("pull")
+    while True:
+        is_dry = dry_at <= scale
+        given, pull, next_dry = levels.agg(
+            F.sum(F.when(is_dry, F.col("supply")).otherwise(0)),
+            F.sum(F.when(~is_dry, F.col("pull"))),
+            F.min(F.when(~is_dry, dry_at)),
+        ).first()
+        if not pull or (scale := max(scale, (budget - given) / pull)) <= next_dry:
+            return scale
+
+
 def _rake_in_memory(cells: DataFrame, axes: int, rules: MixRules) -> DataFrame:
     table = cells.toArrow().sort_by([(f"level_{axis}", "ascending") for axis in range(axes)])
     tokens, weights = table["tokens"].to_numpy(), table["weight"].to_numpy()
@@ -156,7 +217,7 @@ def _rake_in_memory(cells: DataFrame, axes: int, rules: MixRules) -> DataFrame:
             weights = np.minimum(weights * factors, _MAX_WEIGHT)
         if np.all(np.abs(np.minimum(weights, 1) - before) <= rules.tolerance * before):
             break
-    raked = table.select(["cell", "tokens"]).append_column("weight", pa.array(weights))
+    raked = table.select(["cell", "tokens", "targets"]).append_column("weight", pa.array(weights))
     return cells.sparkSession.createDataFrame(raked)
 
 
