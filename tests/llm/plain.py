@@ -69,5 +69,5 @@ def base_secrets(text: str | None) -> dict[str, list[tuple[int, int]]]:
         ("access", "(AKIA[A-Z0-9]+)", 20),
         ("hex", "([0-9a-f]+)", 24),
     ]:
-        found[kind] = [m.span(1) for m in re.finditer(pattern, text or "") if len(m[1]) >= least]
+        found[kind] = [m.span() for m in re.finditer(pattern, text or "") if len(m[1]) >= least]
     return found
