@@ -10,7 +10,7 @@ from lanegauge.operators.file_checks import LOADED, validate, with_load_status
 from lanegauge.operators.row_checks import typed_rows
 from lanegauge.rules import IngestRules
 from lanegauge.scale.skew import join_lookup
-from lanegauge.sources.extracts import ExtractStore, with_extract_size, write_extracts
+from lanegauge.sources.extracts import ExtractStore, with_extract_size, write_stores
 from lanegauge.sources.files import read_files
 from lanegauge.sources.landing import Landing, discover_drops, is_well_named
 from lanegauge.sources.paths import exists
@@ -72,5 +72,5 @@ def load_folders(
     # Most files pass, so the list of those that do not is the likelier to fit a broadcast.
     held_back = decisions.where(F.col("status") != LOADED).select("file_id")
     rows = join_lookup(landing.rows, held_back, ["file_id"], "left_anti")
-    write_extracts(typed_rows(rows, "folder"), out_dir, under=["folder"])
+    write_stores(typed_rows(rows, "folder"), out_dir)
     return with_extract_size(decisions, out_dir)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanegauge.cluster import materialize
+from lanegauge.cluster import materialize, scratch_tables
 from lanegauge.functions.months import is_calendar_month
 from lanegauge.jobs.bulletin import BULLETIN_COLUMNS, FAILED, PUBLISHED, publish_bulletins
 from lanegauge.jobs.ingest import ingest_folders
@@ -47,10 +47,11 @@ def run_regional_cycle(
     rejected = F.max(F.when(F.col("status") == REJECTED, F.col("file_name")))
     landed = ledger.groupBy(_REGION).agg(rejected.alias("rejected_file"))
 
-    shipments = read_stores(spark, f"{work_dir}/extracts")
-    stores = materialize(_describe_stores(shipments))
-    sound = join_lookup(shipments, stores.where("broken").select(_REGION), _REGION, "left_anti")
-    documents = materialize(_latest_documents(sound, index_rules))
+    with scratch_tables(spark) as scratch:
+        shipments = scratch(read_stores(spark, f"{work_dir}/extracts"))
+        stores = materialize(_describe_stores(shipments))
+        sound = join_lookup(shipments, stores.where("broken").select(_REGION), _REGION, "left_anti")
+        documents = materialize(_latest_documents(sound, index_rules))
     write_documents(documents, f"{work_dir}/index", edition="folder")
 
     issues = publish_bulletins(spark, f"{work_dir}/index", f"{work_dir}/reports", bulletin_rules)

@@ -13,11 +13,11 @@ from lanegauge.sources.partitions import (
     gathered,
     partition_folder,
     partition_values,
-    read_if_present,
     replace_partitions,
     restate_partitions,
 )
 from lanegauge.sources.paths import count_in, escape_glob, exists, is_file, size_in_bytes, touch
+from lanegauge.sources.small_partitions import read_small_partitions, replace_small_partitions
 
 _SALVAGED_MARK = "_salvaged"
 
@@ -136,17 +136,25 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     return open_extracts(spark, path).read()
 
 
-def write_extracts(shipments: DataFrame, path: str, under: Collection[str] = ()) -> None:
-    """Write one extract per month, in one store per value of the ``under`` columns.
+def write_extracts(shipments: DataFrame, path: str) -> None:
+    """Write one extract per month.
 
     Nothing is shuffled: each task writes the rows that it has, so no month waits on one task.
     """
-    replace_partitions(_with_month_folder(shipments, *under), path, [*under, "month"])
+    replace_partitions(_with_month_folder(shipments), path, ["month"])
+
+
+def write_stores(shipments: DataFrame, path: str) -> None:
+    """Write one extract per ``folder`` and month, in a store under ``folder=<name>``.
+
+    Each comes from a single workbook, which bounds the rows that its task has to write.
+    """
+    replace_small_partitions(_with_month_folder(shipments, "folder"), path, ["folder", "month"])
 
 
 def read_stores(spark: SparkSession, path: str) -> DataFrame:
     """The shipments of all stores under ``folder=<name>``, each with that ``folder``."""
-    scan = read_if_present(spark, path, f"{SHIPMENT_SCHEMA}, folder string, month bigint")
+    scan = read_small_partitions(spark, path, SHIPMENT_SCHEMA, "folder string, month bigint")
     return scan.withColumn("month_key", F.col("month")).drop("month")
 
 

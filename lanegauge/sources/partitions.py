@@ -61,8 +61,9 @@ def partition_folder(by: str, value: Column) -> Column:
         escaped = F.format_string("%%%02X", F.ascii(character))
         return F.when(character.rlike(_ESCAPED), escaped).otherwise(character)
 
-    characters = F.transform(F.split(value.cast("string"), ""), spelt)
-    return F.concat(F.lit(f"{by}="), F.array_join(characters, ""))
+    text = value.cast("string")
+    respelt = F.array_join(F.transform(F.split(text, ""), spelt), "")
+    return F.concat(F.lit(f"{by}="), F.when(text.rlike(_ESCAPED), respelt).otherwise(text))
 
 
 def gathered(rows: DataFrame, *by: str) -> DataFrame:
