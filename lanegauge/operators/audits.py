@@ -10,6 +10,7 @@ from lanegauge.operators.file_checks import validate
 from lanegauge.operators.lanes import distinct_months, eligibility_tests, has_lane, lane_rows
 from lanegauge.operators.row_checks import typed_rows
 from lanegauge.rules import IndexRules, IngestRules
+from lanegauge.scale.skew import count_copies
 from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, Field
 from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.landing import Landing, is_well_named
@@ -164,4 +165,4 @@ def month_progress(
 
 
 def _count_copies(shipments: DataFrame) -> DataFrame:
-    return shipments.groupBy(*SHIPMENT_COLUMNS).agg(F.count("*").alias("copies"))
+    return count_copies(shipments.select(SHIPMENT_COLUMNS))

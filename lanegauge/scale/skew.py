@@ -11,6 +11,8 @@ from lanegauge.cluster import broadcast_limit, group_limit, materialize, materia
 # Any key beyond this many of the heaviest holds under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
 _FIELD_BYTES = 8
+# Of every task's worth of rows, so many are drawn to look for hot ones, and so many draws make one.
+_DRAWS_PER_TASK, _HOT_DRAWS = 100, 10
 
 
 def join_lookup(
@@ -54,6 +56,31 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return join_lookup(rows, hot_keys, keys, "left_anti"), hot
 
 
+def count_copies(rows: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+    """Each different row once, with its exact number of ``copies``, where most rows have just one.
+
+    A plain grouping would keep every row of an input split in a hash table only to pass it on. So
+    rows are dealt out by their hash first, to as many tasks as their number calls for. Only those
+    that a sample shows to be hot are counted before their shuffle. Either way counts every row.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*part.columns).agg(F.count("*").alias("copies")).drop("_hash")
+
+    tasks = rows.count() // rows_per_task + 1
+    if tasks == 1:
+        return counted(rows)
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    row_hash = F.xxhash64(*rows.columns).alias("_hash")
+    sample = rows.sample(min(1.0, _DRAWS_PER_TASK / rows_per_task), seed=0)
+    frequent = sample.groupBy(row_hash).count().where(F.col("count") >= _HOT_DRAWS)
+    hot = [row[0] for row in frequent.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+
+    hashed, is_hot = rows.select("*", row_hash), F.col("_hash").isin(hot)
+    others = counted(hashed.where(~is_hot).repartition(tasks, "_hash"))
+    return others.union(counted(hashed.where(is_hot))) if hot else others
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of ways to split each."""
     ways = F.ceil(F.count("*") / group_limit(rows.sparkSession)).cast("int")

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanegauge.cluster import CHECKPOINT_SETTING, shared_folder
+from lanegauge.operators.audits import repeated_rows
 from lanegauge.scale.components import connected_components
 from lanegauge.scale.quantiles import exact_quantiles
 from lanegauge.scale.ranking import with_rank
-from lanegauge.scale.skew import join_lookup, split_hot_groups
+from lanegauge.scale.skew import count_copies, join_lookup, split_hot_groups
+from tests.builders import frame, shipment
 from tests.comparing import assert_same_rows
 
 
@@ -88,3 +90,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
     assert shared_folder(cluster_session({CHECKPOINT_SETTING: "hdfs:///work/"})) == "hdfs:///work"
     assert chosen == ["hdfs:///work/"]
+
+
+def test_copies_are_counted_exactly_by_tasks_of_bounded_size(spark):
+    # Spark's hash passes over nulls, so the second row has the hash of the hot one.
+    alike = [("a", None, 1.0)] * 3000 + [(None, "a", 1.0), ("b", None, 1.0), (None, "b", 1.0)]
+    odd = [(None, None, value) for value in (None, 0.0, -0.0, float("nan"))] * 2
+    single = [("c", "d", float(number)) for number in range(3000)]
+    rows = spark.createDataFrame(alike + odd + single, "a string, b string, x double")
+    counted = count_copies(rows, rows_per_task=200)
+    expected = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    assert sorted(map(repr, counted.collect())) == sorted(map(repr, expected.collect()))
+    tasks = Counter(row[0] for row in counted.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= 200
+
+
+def test_an_audit_of_many_rows_groups_none_before_dealing_them_out(spark, capsys):
+    trips = spark.range(300_000).selectExpr("id % 299999 + 1 AS trips")
+    shipments = trips.crossJoin(F.broadcast(frame(spark, "shipments", [shipment()]).drop("trips")))
+    audit = repeated_rows(shipments)
+    audit.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert audit.first()[1:6] == (300_000, 299_999, 1, 2, 1)
