@@ -13,7 +13,7 @@ from lanegauge.operators.row_checks import typed_rows
 from lanegauge.scale.skew import join_lookup
 from lanegauge.schema import SHIPMENT_SCHEMA
 from lanegauge.sources.files import list_files, read_files
-from lanegauge.sources.partitions import read_if_present, replace_partitions
+from lanegauge.sources.small_partitions import read_small_partitions, replace_small_partitions
 from lanegauge.sources.workbooks import is_outline, read_workbooks
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,8 @@ def convert_folder(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame
 
 def read_converted(spark: SparkSession, out_dir: str, key: str, key_type: str) -> DataFrame:
     """All converted rows: the workbook's key, the sheet's ``row_no`` and the shipment columns."""
-    rows = read_if_present(spark, out_dir, f"row_no bigint, {SHIPMENT_SCHEMA}, {key} {key_type}")
+    schema = f"row_no bigint, {SHIPMENT_SCHEMA}"
+    rows = read_small_partitions(spark, out_dir, schema, f"{key} {key_type}")
     return rows.select(key, *rows.drop(key).columns)
 
 
@@ -60,7 +61,7 @@ def _convert_all(workbooks: DataFrame, out_dir: str, key: str) -> DataFrame:
         files = outlines.select(key, "file_name", reason.alias("reason"), "row_count")
         failed = files.where(F.isnotnull("reason")).select(key)
         rows = join_lookup(records.where(~is_outline()), failed, [key], "left_anti")
-        replace_partitions(typed_rows(rows, key, "row_no"), out_dir, [key])
+        replace_small_partitions(typed_rows(rows, key, "row_no"), out_dir, [key])
         report = store_report(files, out_dir)
     failures = report.where(F.isnotnull("reason")).groupBy("reason")
     for why, count, name in sorted(failures.agg(F.count("*"), F.min("file_name")).collect()):

@@ -128,6 +128,16 @@ def test_conversion_skips_what_is_done_and_reports_what_it_cannot_do(spark, tmp_
     assert convert.read_converted(spark, out, "file_id", "string").count() == 3
 
 
+def test_converted_workbooks_are_read_without_listing_them_in_one_process(spark, tmp_path):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    write_workbooks(raw / "a+b", drop(202101, size=2), drop(202102, size=1))
+    convert.convert_folder(spark, str(raw), out)
+    rows = convert.read_converted(spark, out, "file_id", "string")
+    assert len(stored_files(out)) == 2 and rows.inputFiles() == []
+    first, second = (f"a+b/{download_name(key)}" for key in (202101, 202102))
+    assert sorted(row[:2] for row in rows.collect()) == [(first, 2), (first, 3), (second, 2)]
+
+
 def test_profiles_compare_headers_with_the_first_readable_file(spark, tmp_path):
     first_folder = [
         {**drop(202101), "content": b"cut off"},
