@@ -8,12 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from lanegauge import IngestRules
-from lanegauge.jobs.ingest import ingest
+from lanegauge.jobs.ingest import ingest, load_folders
 from lanegauge.scale.skew import join_lookup
-from lanegauge.sources.extracts import ExtractStore
+from lanegauge.sources.extracts import ExtractStore, read_stores
 from lanegauge.sources.files import write_files
 from lanegauge.sources.landing import Landing
-from tests.builders import drop, landing_of, shipment
+from tests.builders import drop, landing_of, shipment, stored_files
 from tests.comparing import assert_same_rows
 
 
@@ -36,6 +36,16 @@ def test_an_ingest_counts_and_stores_each_row_once(spark, tmp_path):
     assert_same_rows(store.read(), [shipment(202101), shipment(202102)] * 10)
 
 
+def test_a_folder_gets_one_file_a_month_however_its_rows_arrive(spark, tmp_path):
+    landing = landing_of(spark, drop(202101), drop(202102))
+    scattered = Landing(landing.files, flaky(landing.rows.repartition(4)))
+    verdicts = load_folders(scattered, str(tmp_path), IngestRules(min_rows=10))
+    sizes = sorted(path.stat().st_size for path in stored_files(tmp_path))
+    assert sorted(row.size for row in verdicts.collect()) == sizes
+    stored = read_stores(spark, str(tmp_path)).drop("folder")
+    assert_same_rows(stored, [shipment(202101), shipment(202102)] * 10)
+
+
 def test_each_file_is_written_once_and_whole(spark, tmp_path):
     files = spark.range(20).selectExpr("string(id) AS file_id", "repeat('x', id) AS content")
     write_files(flaky(files), str(tmp_path))
