@@ -5,12 +5,14 @@ failed download leaves, and cannot be told by a join which files to open. Here a
 like any other, so jobs choose files with joins and only the chosen bytes are read.
 """
 
+import math
 import posixpath
 import re
 import string
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +30,9 @@ ship_with_tasks(__name__)
 TOP_FOLDER = "."
 
 _BYTES_PER_TASK = 32 << 20
+# Handing a batch to Spark costs more than reading a small file or folder, so many share one.
+_BYTES_PER_BATCH = 1 << 20
+_ENTRIES_PER_BATCH = 10_000
 _ENTRY = "file_id string, is_folder boolean, size bigint, landed_at timestamp"
 
 
@@ -81,9 +86,13 @@ def is_hidden() -> Column:
 
 
 def share_out(files: DataFrame) -> DataFrame:
-    """Deal some rows that have a ``size`` out to as many tasks as their bytes call for."""
+    """Deal some rows that have a ``size`` out to as many tasks as their bytes call for.
+
+    Every core gets the same number of tasks, so that none idles while the last few run.
+    """
     count, size = files.agg(F.count("*"), F.sum("size")).collect()[0]
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (size or 0) // _BYTES_PER_TASK)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil((size or 1) / _BYTES_PER_TASK / cores)
     return files.repartition(max(1, min(count, tasks)))
 
 
@@ -105,10 +114,15 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = locate(url)
         for batch in batches:
-            for index, name in enumerate(batch["file_id"].to_pylist()):
+            contents, size = [], 0
+            for end, name in enumerate(batch["file_id"].to_pylist(), 1):
                 with file_system.open_input_file(f"{base}/{name}") as file:
-                    content = pa.array([file.read()], pa.binary())
-                yield batch.slice(index, 1).append_column("content", content)
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BYTES_PER_BATCH or end == len(batch):
+                    owners = batch[end - len(contents) : end]
+                    yield owners.append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
 
     return share_out(files).mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
@@ -125,13 +139,15 @@ def write_files(files: DataFrame, root: str) -> None:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = locate(url)
         for batch in batches:
+            drafts = {}
             for name, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
                 folder = posixpath.dirname(f"{base}/{name}")
-                draft = f"{folder}/.{uuid.uuid4().hex}"
-                file_system.create_dir(folder)
-                with file_system.open_output_stream(draft, compression=None) as file:
+                if folder not in drafts:
+                    file_system.create_dir(folder)
+                    drafts[folder] = f"{folder}/.{uuid.uuid4().hex}"
+                with file_system.open_output_stream(drafts[folder], compression=None) as file:
                     file.write(content.as_buffer())
-                file_system.move(draft, f"{base}/{name}")
+                file_system.move(drafts[folder], f"{base}/{name}")
             yield batch.select(["file_id"])
 
     rows = files.select("file_id", F.col("content").cast("binary"))
@@ -155,14 +171,19 @@ def _open_folders(entries: DataFrame, url: str) -> DataFrame:
         file_system, base = locate(url)
         for batch in batches:
             yield batch.filter(pc.invert(batch["is_folder"]))
-            for name in batch["file_id"].filter(batch["is_folder"]).to_pylist():
-                folder = FileSelector(f"{base}/{name}", allow_not_found=True)
-                found = file_system.get_file_info(folder)
+            found = (
+                (posixpath.join(name, entry.base_name), entry)
+                for name in batch["file_id"].filter(batch["is_folder"]).to_pylist()
+                for entry in file_system.get_file_info(
+                    FileSelector(f"{base}/{name}", allow_not_found=True)
+                )
+            )
+            for chunk in batched(found, _ENTRIES_PER_BATCH):
                 columns = [
-                    [posixpath.relpath(entry.path, base) for entry in found],
-                    [entry.type == FileType.Directory for entry in found],
-                    [entry.size for entry in found],
-                    [entry.mtime for entry in found],
+                    [file_id for file_id, _ in chunk],
+                    [entry.type == FileType.Directory for _, entry in chunk],
+                    [entry.size for _, entry in chunk],
+                    [entry.mtime for _, entry in chunk],
                 ]
                 yield pa.record_batch(columns, schema=batch.schema)
 
