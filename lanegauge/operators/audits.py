repeated_row_audit: shuffle narrower rows

Symptom: The audit shuffled 321 MB for 47 MB of shipments.
Evidence: One exchange wrote it all: 3.0 million whole rows, each with its hash and three names that mostly repeat what their codes say.
Fix: Swap each code's usual text with the empty text through lookups of capped size, and work the hash out again after the shuffle. Rows are still compared exactly in all 17 columns. repeat_rate_impact also stops carrying the hash.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 308 -> 305 s, shuffle 3.15 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 1224 -> 1196 s, shuffle 19.12 -> 8.39 GB, spill 17.86 -> 7.47 GB, read 5.68 -> 5.68 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1342 -> 906 MB; with hot keys, at 1 GB of input CPU 301 -> 312 s, shuffle 3.18 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -1,5 +1,7 @@
 """Audits of stored shipments, for the faults that the checks at ingest let through."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ from lanegauge.schema import FIELDS, SHIPMENT_COLUMNS, Field
 from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.landing import Landing, is_well_named
 
+_CODED_TEXTS = [
+    ("origin_code", "origin_name"),
+    ("dest_code", "dest_name"),
+    ("commodity_code", "commodity"),
+]
+
 
 def month_totals(shipments: DataFrame, *also: Column) -> DataFrame:
     """Each month's ``row_count`` and its sums of trips, kg and paid."""
@@ -72,7 +80,7 @@ def column_profile(shipments: DataFrame) -> DataFrame:
 def repeated_rows(shipments: DataFrame) -> DataFrame:
     """How much of each month is rows that are equal in all 17 columns."""
     copies = F.col("copies")
-    months = _count_copies(shipments).groupBy("month_key")
+    months = _count_copies(shipments, _CODED_TEXTS).groupBy("month_key")
     return months.agg(
         F.sum(copies).alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -164,5 +172,5 @@ def month_progress(
     return months.withColumn("next_step", next_step)
 
 
-def _count_copies(shipments: DataFrame) -> DataFrame:
-    return count_copies(shipments.select(SHIPMENT_COLUMNS))
+def _count_copies(shipments: DataFrame, coded: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    return count_copies(shipments.select(SHIPMENT_COLUMNS), coded=coded)

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from lanegauge.cluster import broadcast_limit, group_limit, materialize, materialize_table
+from lanegauge.scale.ranking import most_frequent
 
 # Any key beyond this many of the heaviest holds under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
 _FIELD_BYTES = 8
 # Of every task's worth of rows, so many are drawn to look for hot ones, and so many draws make one.
 _DRAWS_PER_TASK, _HOT_DRAWS = 100, 10
+# A table of usual texts has at most so many, none longer than this: 10 MB at any size of input.
+_MAX_USUAL_TEXTS, _MAX_TEXT_BYTES = 5_000, 2_000
+# Even a few tasks' worth of rows give a sample that can fill such a table.
+_MIN_DRAWS = 4 * _MAX_USUAL_TEXTS
 
 
 def join_lookup(
@@ -56,29 +61,61 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return join_lookup(rows, hot_keys, keys, "left_anti"), hot
 
 
-def count_copies(rows: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
+def count_copies(
+    rows: DataFrame, rows_per_task: int = 250_000, coded: Sequence[tuple[str, str]] = ()
+) -> DataFrame:
     """Each different row once, with its exact number of ``copies``, where most rows have just one.
 
     A plain grouping would keep every row of an input split in a hash table only to pass it on. So
     rows are dealt out by their hash first, to as many tasks as their number calls for. Only those
     that a sample shows to be hot are counted before their shuffle. Either way counts every row.
+
+    ``coded`` pairs columns of codes with the columns of text that name them. Those texts are
+    compared exactly but not returned, so each code's usual one can stay out of the shuffle.
     """
 
     def counted(part: DataFrame) -> DataFrame:
-        return part.groupBy(*part.columns).agg(F.count("*").alias("copies")).drop("_hash")
+        groups = part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+        return groups.drop("_hash", *[text for _, text in coded])
 
-    tasks = rows.count() // rows_per_task + 1
+    size = rows.count()
+    tasks = size // rows_per_task + 1
     if tasks == 1:
         return counted(rows)
     tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
-    row_hash = F.xxhash64(*rows.columns).alias("_hash")
-    sample = rows.sample(min(1.0, _DRAWS_PER_TASK / rows_per_task), seed=0)
-    frequent = sample.groupBy(row_hash).count().where(F.col("count") >= _HOT_DRAWS)
+    row_hash = F.xxhash64(*rows.columns)
+    share = min(1.0, max(_DRAWS_PER_TASK / rows_per_task, _MIN_DRAWS / size))
+    sample = materialize(rows.sample(share, seed=0))
+    hot_draws = share * rows_per_task * _HOT_DRAWS / _DRAWS_PER_TASK
+    frequent = sample.groupBy(row_hash).count().where(F.col("count") >= hot_draws)
     hot = [row[0] for row in frequent.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
 
-    hashed, is_hot = rows.select("*", row_hash), F.col("_hash").isin(hot)
-    others = counted(hashed.where(~is_hot).repartition(tasks, "_hash"))
-    return others.union(counted(hashed.where(is_hot))) if hot else others
+    is_hot = row_hash.isin(hot)
+    narrow = rows.where(~is_hot)
+    for code, text in coded:
+        narrow = _blank_usual_text(narrow, sample, code, text)
+    # Grouping by the hash too lets Spark see that all copies of a row are in one task already.
+    others = counted(narrow.repartition(tasks, row_hash).withColumn("_hash", row_hash))
+    return others.union(counted(rows.where(is_hot))) if hot else others
+
+
+def _blank_usual_text(rows: DataFrame, sample: DataFrame, code: str, text: str) -> DataFrame:
+    """Swap the text that a common code mostly has in ``sample`` with the empty text.
+
+    The swap goes both ways, so rows are equal after it exactly if they were before.
+    """
+    named = sample.where(F.isnotnull(code) & (F.octet_length(text) <= _MAX_TEXT_BYTES))
+    codes = named.groupBy(code, text).count().groupBy(code)
+    usual = codes.agg(most_frequent(text, "count").alias("_usual"), F.max("count").alias("count"))
+    commonest = materialize(usual.orderBy(F.desc("count")).limit(_MAX_USUAL_TEXTS).drop("count"))
+    swapped = (
+        F.when(F.col(text) == F.col("_usual"), "")
+        .when(F.col(text) == "", F.coalesce("_usual", text))
+        .otherwise(F.col(text))
+    )
+    joined = rows.join(F.broadcast(commonest), code, "left")
+    # Empty texts compress best ahead of those whose length varies.
+    return joined.select(swapped.alias(text), *rows.drop(text).columns)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """The building blocks for hot keys give exact results and do spread the work."""
 
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -112,3 +113,40 @@ def test_an_audit_of_many_rows_groups_none_before_dealing_them_out(spark, capsys
     audit.explain()
     assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
     assert audit.first()[1:6] == (300_000, 299_999, 1, 2, 1)
+
+
+@pytest.mark.parametrize("hot_copies", [0, 3000])
+def test_leaving_out_usual_texts_merges_no_rows_and_splits_none(spark, hot_copies):
+    # Made-up spellings. Code 2 is usually blank, code 3 usually null and code 4 usually too long.
+    texts = ["SAL", "", None, "x" * 3000, "sal", "SAL "]
+    pairs = [(code, text) for code in (1, 2, 3, 4, 5, None) for text in texts]
+    pairs += [*zip((1, 2, 3, 4), texts[:4], strict=True), (6, None), (7, "x" * 3000)] * 3
+    listed = [(*pair, number) for pair in pairs for number in (0, 1, 1, None)]
+    listed += [(1, "SAL", 2)] * hot_copies
+    rows = spark.createDataFrame(listed, "code bigint, text string, number bigint")
+    counted = count_copies(rows, rows_per_task=200, coded=[("code", "text")])
+    expected = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    assert_same_rows(counted, expected.drop("text"))
+
+
+def test_codes_beyond_the_table_of_usual_texts_are_counted_exactly(spark):
+    codes = spark.range(36_000).selectExpr("id % 12000 AS code", "id % 7 = 0 AS blank")
+    rows = codes.selectExpr("code", "if(blank, '', concat('town ', code)) AS text")
+    counted = count_copies(rows, rows_per_task=10_000, coded=[("code", "text")])
+    expected = rows.groupBy(rows.columns).count().drop("text")
+    assert sorted(counted.collect()) == sorted(expected.collect())
+    assert count_copies(rows.limit(0), coded=[("code", "text")]).isEmpty()
+
+
+def test_an_audit_shuffles_each_row_once_without_its_usual_names(spark, capsys):
+    size, code = 300_000, F.col("id") % 500
+    varied = {"trips": F.col("id")}
+    varied |= dict.fromkeys(["origin_code", "dest_code", "commodity_code"], code)
+    varied |= dict.fromkeys(["origin_name", "dest_name", "commodity"], F.md5(code.cast("string")))
+    others = frame(spark, "shipments", [shipment(vehicle_config="")]).drop(*varied)
+    audit = repeated_rows(spark.range(size).withColumns(varied).crossJoin(F.broadcast(others)))
+    assert audit.collect()[0].distinct_rows == size
+    audit.explain("formatted")
+    (mebibytes,) = re.findall(r"ShuffleQueryStage.*=([\d.]+) MiB", capsys.readouterr().out)
+    # Without any text, 17 fields and their null flags take 144 bytes. Each name would add 32.
+    assert float(mebibytes) * 2**20 / size < 150
