@@ -1,6 +1,7 @@
 """Putting data right after the fact: corrected months, salvaged files and blank labels."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,13 @@ from lanegauge.operators.row_checks import offending_rows, sound_rows, typed_row
 from lanegauge.rules import IngestRules
 from lanegauge.sources.extracts import ExtractStore
 from lanegauge.sources.landing import Landing, is_well_named
-from lanegauge.sources.partitions import read_if_present, replace_partitions, restate_partitions
+from lanegauge.sources.partitions import (
+    gathered,
+    read_if_present,
+    replace_partitions,
+    restate_partitions,
+    unsorted_writes,
+)
 
 log = logging.getLogger(__name__)
 
@@ -99,5 +106,9 @@ def salvage(
 def repair_labels(shipments: DataFrame, repaired: ExtractStore) -> DataFrame:
     """Store all shipments with blank commodity labels filled, and return each code's label."""
     labels = materialize(commodity_labels(shipments))
-    repaired.write(fill_commodity_labels(shipments, labels))
+    filled = fill_commodity_labels(shipments, labels)
+    by_month = gathered(filled, "month_key", laid_out_like=shipments)
+    # Rows that needed no shuffle reach the writer in whole input splits, too large to sort.
+    with unsorted_writes(repaired.spark) if by_month is filled else nullcontext():
+        repaired.write(by_month, in_month_order=True)
     return labels

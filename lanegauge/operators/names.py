@@ -94,9 +94,14 @@ def commodity_labels(shipments: DataFrame) -> DataFrame:
 
 
 def fill_commodity_labels(shipments: DataFrame, labels: DataFrame) -> DataFrame:
-    """Give unlabelled rows their code's label. Existing labels are never changed."""
+    """Give unlabelled rows their code's label. Existing labels are never changed.
+
+    If the rows of each month lie together, they still do afterwards.
+    """
     useful = labels.where(F.col("filled_rows") > 0).select("commodity_code", "label")
     blank = F.isnull("commodity")
-    joined = join_lookup(shipments, useful, ["commodity_code"], "left", needed=blank)
+    joined = join_lookup(
+        shipments, useful, ["commodity_code"], "left", needed=blank, regroup_by="month_key"
+    )
     filled = joined.withColumn("commodity", F.coalesce("commodity", "label"))
     return filled.select(shipments.columns)

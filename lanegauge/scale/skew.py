@@ -26,12 +26,14 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     needed: Column | None = None,
+    regroup_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, never sending a hot key to one task.
 
     The lookup is computed once and measured. It is broadcast if it fits the session's broadcast
     limit; otherwise both sides are shuffled, with the heavy keys salted. In a left join, rows for
-    which the lookup is not ``needed`` may skip that shuffle and get nulls.
+    which the lookup is not ``needed`` may skip that shuffle and get nulls. The others, which it
+    scatters, are brought together again if there is a column to ``regroup_by``.
     """
     keys = list(keys)
     lookup = materialize(lookup)
@@ -40,6 +42,8 @@ def join_lookup(
     if needed is None:
         return _salted_join(rows, lookup, keys, how)
     joined = _salted_join(rows.where(needed), lookup, keys, how)
+    if regroup_by is not None:
+        joined = joined.hint("rebalance", regroup_by)
     return joined.unionByName(rows.where(~needed.eqNullSafe(True)), allowMissingColumns=True)
 
 

@@ -1,15 +1,21 @@
 """Partitioned tables that are rewritten one partition at a time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanegauge.cluster import changed_setting
 from lanegauge.sources.paths import escape_glob, exists, names_in
 
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
+# Every open file buffers a row group. All of these take less than one of Parquet's usual 128 MB.
+_MAX_OPEN_FILES, _ROW_GROUP_BYTES = 24, 4 << 20
+# Files with fewer rows than this on average are worth a shuffle to merge.
+_MIN_FILE_ROWS = 25_000
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -66,6 +72,31 @@ def partition_folder(by: str, value: Column) -> Column:
     return F.concat(F.lit(f"{by}="), F.when(text.rlike(_ESCAPED), respelt).otherwise(text))
 
 
-def gathered(rows: DataFrame, *by: str) -> DataFrame:
-    """Bring each partition's rows together before a write, still splitting the large ones."""
+def gathered(rows: DataFrame, *by: str, laid_out_like: DataFrame | None = None) -> DataFrame:
+    """Bring each partition's rows together before a write, still splitting the large ones.
+
+    If the rows are ``laid_out_like`` a scan, a pass over its ``by`` columns tells whether they lie
+    together already. If so, they are returned as they are, for use in :func:`unsorted_writes`.
+    """
+    if laid_out_like is not None and _lie_together(laid_out_like, by):
+        return rows
     return rows.hint("rebalance", *by)
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task keeps a file open per partition instead of sorting all its rows."""
+    with (
+        changed_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)),
+        changed_setting(spark, "parquet.block.size", str(_ROW_GROUP_BYTES)),
+    ):
+        yield
+
+
+def _lie_together(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether each task can write the rows that it has, without many open files or small ones."""
+    files = rows.groupBy(F.spark_partition_id().alias("_task"), *by).count()
+    tasks = files.groupBy("_task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    few_open = F.max("files") < _MAX_OPEN_FILES
+    large = F.sum("rows") >= F.sum("files") * _MIN_FILE_ROWS
+    return bool(tasks.agg(few_open & large).first()[0])
